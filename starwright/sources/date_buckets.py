@@ -1,0 +1,45 @@
+"""The partitioning of a fact table by ranges of its date key.
+
+The date key is part of the grain, so a merge never has to look beyond the buckets of the dates that
+it brings. Keys are given in order of arrival, so a daily run rewrites only the newest bucket.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starwright.schemas import DATE
+from starwright.sources.snapshots import WHOLE, Table
+
+# Changing these moves rows between buckets, so stored fact tables would have to be adopted anew.
+DATES_PER_BUCKET = 16
+BUCKETS = 256
+
+
+def date_bucket() -> Column:
+    """A fact's bucket. Numbers wrap around, and facts without a date have a bucket of their own."""
+    bucket = F.expr(f"pmod({DATE.key} DIV {DATES_PER_BUCKET}, {BUCKETS})")
+    return F.coalesce(bucket.cast("int"), F.lit(BUCKETS))
+
+
+def buckets_of(rows: DataFrame) -> set[int]:
+    """The buckets that ``rows`` fall into: at most ``BUCKETS + 1`` numbers."""
+    return {bucket for (bucket,) in rows.select(date_bucket()).distinct().collect()}
+
+
+def is_bucketed(table: Table) -> bool:
+    return any(number != WHOLE for number in table.snapshot().folders)
+
+
+def read_buckets(table: Table, buckets: Collection[int]) -> DataFrame:
+    """The stored facts of ``buckets``. An adopted table has no buckets yet and is read whole."""
+    return table.read({WHOLE, *buckets})
+
+
+def rewrite_buckets(table: Table, buckets: Collection[int], rows: DataFrame, **notes: Any) -> None:
+    """Replace what ``read_buckets`` gave by ``rows``. This also divides up an adopted table."""
+    table.swap_partitions({WHOLE, *buckets}, rows, date_bucket(), **notes)
