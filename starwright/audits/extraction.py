@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import total
 from starwright.functions.dates import calendar_date, is_fixed_width_date_id
-from starwright.operators.lookup import lookup, measured
+from starwright.operators.lookup import Skew, lookup, measured
 from starwright.operators.marks import is_above, marks_by_load, stored_mark
-from starwright.schemas import RESULT_COLUMNS
+from starwright.schemas import RESULT_COLUMNS, SOURCE_ENTRY
 from starwright.sources.inputs import SOURCE_TABLE, read_marks, read_source
 from starwright.sources.scratch import materialize
 
-_SOURCE_ENTRY = ("date_id", "id", "event", "team")
-
 
 def mark_status(source: DataFrame, marks: DataFrame) -> DataFrame:
     """One row: the stored and the current mark, and the rows pending, behind and without a mark."""
@@ -61,16 +59,16 @@ def missed_rows(source: DataFrame) -> DataFrame:
     missed = materialize(rows.where(~extracted))
 
     # Only the extracted rows of missed entries matter, which spares shuffling the whole source.
-    entries = missed.select(*_SOURCE_ENTRY).distinct()
-    rivals = lookup(rows.where(extracted), entries, _SOURCE_ENTRY, "left_semi", null_safe=True)
+    entries = missed.select(*SOURCE_ENTRY).distinct()
+    rivals = lookup(rows.where(extracted), entries, SOURCE_ENTRY, "left_semi", null_safe=True)
     rivals = measured(rivals.select(*RESULT_COLUMNS).distinct())
-    known_entries = rivals.select(*_SOURCE_ENTRY).distinct().withColumn("known", F.lit(True))
+    known_entries = rivals.select(*SOURCE_ENTRY).distinct().withColumn("known", F.lit(True))
 
     lost = lookup(missed, rivals, RESULT_COLUMNS, "left_anti", null_safe=True)
     kind = F.when(F.col("date_id").isNull(), "unmarked").when(F.col("known"), "correction")
-    return lookup(lost, known_entries, _SOURCE_ENTRY, null_safe=True, skew_of=missed).select(
+    return lookup(lost, known_entries, SOURCE_ENTRY, null_safe=True, skew=Skew(missed)).select(
         "load_no",
-        *_SOURCE_ENTRY,
+        *SOURCE_ENTRY,
         "medal",
         F.col("lower_mark").alias("mark_at_arrival"),
         kind.otherwise("new_entry").alias("kind"),

@@ -14,7 +14,7 @@ from starwright.session import side_by_side
 from starwright.sources.inputs import read_as_silver, read_star
 
 
-def change_feed(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
+def change_feed(stored: DataFrame, silver: DataFrame, dimension: Dimension = ATHLETE) -> DataFrame:
     """Preview an upsert: each member is ``new``, ``absent``, ``changed`` or ``unchanged``.
 
     A member stored twice is judged by its smallest key. ``changed_columns`` lists the attributes
@@ -90,7 +90,7 @@ def replayed_keys(silver: DataFrame) -> DataFrame:
             "first_load_no",
         )
 
-    return stack(*side_by_side(silver.sparkSession, replay, DIMENSIONS))
+    return stack(*side_by_side(silver.sparkSession, replay, DIMENSIONS).values())
 
 
 def dim_athlete_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

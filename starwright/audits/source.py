@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import total
+from starwright.operators.dimensions import conflicting_members
 from starwright.operators.frames import stack, with_blank_rows
-from starwright.schemas import DIMENSIONS, ENTRY, NUMBER_COLUMNS, RECENCY, TEXT_COLUMNS, Dimension
+from starwright.schemas import DIMENSIONS, ENTRY, NUMBER_COLUMNS, TEXT_COLUMNS
 from starwright.sources.inputs import read_as_silver, read_source
 
 
@@ -39,33 +40,19 @@ def _profile(source: DataFrame, columns: Sequence[str]) -> DataFrame:
 def member_conflicts(silver: DataFrame) -> DataFrame:
     """The business keys of all four dimensions that come with more than one set of attributes.
 
-    Where ``latest_variants`` is above 1, recency cannot choose and an upsert takes the greatest set.
+    Where ``latest_variants`` is above 1, recency cannot choose and an upsert takes the greatest.
     """
-    return stack(*(_conflicts_in(silver, dimension) for dimension in DIMENSIONS))
-
-
-def _conflicts_in(silver: DataFrame, dimension: Dimension) -> DataFrame:
-    member = dimension.business_key
-    return (
-        silver.groupBy(member, *dimension.attributes)
-        .agg(F.count("*").alias("rows"), F.max(F.struct(*RECENCY)).alias("last_seen"))
-        .groupBy(member, "last_seen")
-        .agg(F.count("*").alias("sets"), F.sum("rows").alias("rows"))
-        .groupBy(member)
-        .agg(
-            F.sum("sets").alias("variants"),
-            F.sum("rows").alias("row_count"),
-            F.max_by("sets", "last_seen").alias("latest_variants"),
-        )
-        .where(F.col("variants") > 1)
-        .select(
+    conflicts = [
+        conflicting_members(silver, dimension).select(
             F.lit(dimension.name).alias("dimension"),
-            F.col(member).cast("string").alias("business_key"),
+            F.col(dimension.business_key).cast("string").alias("business_key"),
             "variants",
             "row_count",
             "latest_variants",
         )
-    )
+        for dimension in DIMENSIONS
+    ]
+    return stack(*conflicts)
 
 
 def grain_conflicts(silver: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def reconciliation(silver: DataFrame, star: Star) -> DataFrame:
 
 
 def _dimension_rows(star: Star) -> DataFrame:
-    """The rows of all four dimensions as ``dimension``, ``key`` and ``member``, the latter as text."""
+    """The rows of all dimensions as ``dimension``, ``key`` and ``member``, the latter as text."""
     return stack(
         *(
             star.dimension(dimension).select(

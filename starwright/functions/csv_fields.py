@@ -16,25 +16,21 @@ _MISSING = ("", "NA", '"NA"')
 # Possessive quantifiers never backtrack, so a field of any length matches in constant stack.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_NUMBER = r'\A"? *+([+-]?[0-9]++)(?:\.[0-9]++)? *+"?\z'
+_NUMBER = r"\A *+([+-]?[0-9]++)(?:\.[0-9]++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a line with their quotes still on; null if the quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
+    """The untrimmed texts of a line, missing values being null; null if the quoting is broken."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    raw = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), matched)
+    return F.transform(raw, _text_of)
 
 
-def is_missing(field: Column) -> Column:
-    return field.isin(*_MISSING)
+def as_number(text: Column, integer_type: DataType) -> Column:
+    """The whole part of a field; null if it is missing, not a number or too large."""
+    return F.regexp_extract(text, _NUMBER, 1).try_cast(integer_type)
 
 
-def as_text(field: Column) -> Column:
-    """The text of a raw field, untrimmed; null if it is missing."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_missing(field), None).when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def as_number(field: Column, integer_type: DataType) -> Column:
-    """The whole part of a raw field; null if it is missing, not a number or too large."""
-    return F.regexp_extract(field, _NUMBER, 1).try_cast(integer_type)
+def _text_of(raw: Column) -> Column:
+    unquoted = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.isin(*_MISSING), None).when(raw.startswith('"'), unquoted).otherwise(raw)

@@ -9,6 +9,6 @@ from pyspark.sql import functions as F
 def none_null(*columns: str) -> Column:
     """Whether all ``columns`` have a value.
 
-    Unlike ``dropna``, this reaches the Parquet scan and lets Spark turn outer joins into inner ones.
+    Unlike ``dropna``, this reaches the Parquet scan and turns outer joins into inner ones.
     """
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from starwright.functions.measures import MEDALS
 from starwright.functions.nulls import none_null
-from starwright.operators.lookup import lookup, measured
+from starwright.operators.lookup import Skew, lookup
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.scratch import materialize
 
 # Gold is level 3 and bronze level 1. An entry without a medal is level 0.
 _LEVELS = {medal: level for level, medal in enumerate(reversed(MEDALS), start=1)}
+_CONTEST = ("games", "event")
 
 
 def strength_scores(silver: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -25,74 +26,81 @@ def strength_scores(silver: DataFrame, iterations: int = 10, damping: float = 0.
 
     Everyone passes ``damping`` of their score to those who beat them, or to all if nobody did. A
     score is thus a ``base`` that is the same for all plus what is received along links. Only
-    medallists receive anything, so the iterations leave all other athletes out.
+    medallists receive anything, so the iterations leave all other athletes out, and all that is
+    kept between them is one row per contest.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     entries = _entries(silver)
-    athletes = materialize(entries.groupBy("id").agg(F.sum("beaten_by").alias("links")))
+    athletes = _passing_rates(entries, damping)
     athlete_count = max(athletes.count(), 1)
-
-    # What an athlete passes along each of their links, per unit of their score.
-    linked = lookup(entries, athletes, ["id"], "inner").withColumn(
-        "rate", F.coalesce(F.try_divide(F.lit(damping), "links"), F.lit(0.0))
-    )
-    per_unit_base = measured(_inflows(linked, F.col("rate")))
+    rated = materialize(lookup(entries, athletes, ["id"], "inner"))
+    from_unit_base = materialize(_inflows(rated, F.col("rate")))
     medallists = materialize(
-        lookup(linked.where(F.col("level") > 0), per_unit_base, ["contest"], skew_of=entries).select(
-            "id", "contest", "level", "rate", _own_inflow().alias("from_base")
+        lookup(rated.where(F.col("level") > 0), from_unit_base, ["contest"]).select(
+            *rated.columns, _own_inflow().alias("from_unit_base")
         )
     )
-
-    base = 1 / athlete_count
-    received = _received(medallists, base * F.col("from_base"))
+    skew = Skew(medallists)
+
+    def received(base: float, passed_on: DataFrame | None) -> DataFrame:
+        """What each medallist gets out of everyone's ``base`` and what medallists ``passed_on``."""
+        rows, amount = medallists, base * F.col("from_unit_base")
+        if passed_on is not None:
+            rows, amount = lookup(rows, passed_on, ["contest"], skew=skew), amount + _own_inflow()
+        return rows.groupBy("id").agg(F.sum(amount).alias("received"))
+
+    # Scores add up to 1, so whatever does not travel along a link makes up the next base.
+    travels_per_unit_base = _travelling(from_unit_base)
+    base, passed_on = 1 / athlete_count, None
+    next_base = (1 - base * travels_per_unit_base) / athlete_count
     for _ in range(iterations - 1):
-        base = _base(received, athlete_count)
-        senders = lookup(medallists, received, ["id"], "inner")
-        inflows = measured(_inflows(senders, F.col("received") * F.col("rate")))
-        receivers = lookup(medallists, inflows, ["contest"], "inner")
-        received = _received(receivers, base * F.col("from_base") + _own_inflow())
+        senders = lookup(medallists, received(base, passed_on), ["id"], "inner", skew=skew)
+        base, passed_on = next_base, materialize(_inflows(senders, F.expr("received * rate")))
+        next_base = (1 - base * travels_per_unit_base - _travelling(passed_on)) / athlete_count
 
-    score = _base(received, athlete_count) + F.coalesce("received", F.lit(0.0))
-    return athletes.join(received, "id", "left").select("id", score.alias("score"))
+    score = next_base + F.coalesce("received", F.lit(0.0))
+    return athletes.join(received(base, passed_on), "id", "left").select("id", score.alias("score"))
 
 
 def _entries(silver: DataFrame) -> DataFrame:
-    """Per athlete and numbered ``contest``: their ``level`` and how many they were ``beaten_by``."""
+    """Per athlete and numbered ``contest``, the ``level`` of their best medal."""
     level = F.coalesce(*(F.when(F.col("medal") == m, n) for m, n in _LEVELS.items()), F.lit(0))
-    entries = materialize(
-        silver.where(none_null("id", "games", "event"))
-        .groupBy("id", "games", "event")
-        .agg(F.max(level).alias("level"))
-    )
+    rows = silver.where(none_null("id", *_CONTEST)).select("id", *_CONTEST, level.alias("level"))
+    contests = rows.select(*_CONTEST).distinct()
+    contests = materialize(contests.withColumn("contest", F.monotonically_increasing_id()))
+    numbered = lookup(rows, contests, _CONTEST, "inner")
+    return materialize(numbered.groupBy("id", "contest").agg(F.max("level").alias("level")))
+
+
+def _passing_rates(entries: DataFrame, damping: float) -> DataFrame:
+    """Per athlete, the ``rate``: what they pass along each of their links per unit of score."""
     above = [F.count_if(F.col("level") > level) for level in (0, *_LEVELS.values())]
-    contests = materialize(
-        entries.groupBy("games", "event")
-        .agg(F.array(*above).alias("above"))
-        .withColumn("contest", F.monotonically_increasing_id())
-    )
-    return lookup(entries, contests, ["games", "event"], "inner").select(
-        "id", "contest", "level", F.get("above", F.col("level")).alias("beaten_by")
-    )
+    podiums = materialize(entries.groupBy("contest").agg(F.array(*above).alias("above")))
+    links = F.sum(F.get("above", F.col("level")))
+    rate = F.coalesce(F.try_divide(F.lit(damping), links), F.lit(0.0))
+    return materialize(lookup(entries, podiums, ["contest"]).groupBy("id").agg(rate.alias("rate")))
 
 
 def _inflows(senders: DataFrame, per_link: Column) -> DataFrame:
-    """Per contest, what one athlete of each medal level gets from all the ``senders`` below."""
-    below = [F.sum(F.when(F.col("level") < n, per_link).otherwise(0.0)) for n in _LEVELS.values()]
-    return senders.groupBy("contest").agg(F.array(*below).alias("inflows"))
+    """Per contest, what one athlete of each medal level gets from all the ``senders`` below it.
+
+    ``travelling`` is what all the contest's medallists get together.
+    """
+    level = F.col("level")
+    inflows = {n: F.sum(F.when(level < n, per_link).otherwise(0.0)) for n in _LEVELS.values()}
+    travelling = sum(inflow * F.count_if(level == n) for n, inflow in inflows.items())
+    return senders.groupBy("contest").agg(
+        F.array(*inflows.values()).alias("inflows"), travelling.alias("travelling")
+    )
 
 
 def _own_inflow() -> Column:
     return F.element_at("inflows", F.col("level"))
 
 
-def _received(medallists: DataFrame, amount: Column) -> DataFrame:
-    return materialize(medallists.groupBy("id").agg(F.sum(amount).alias("received")))
-
-
-def _base(received: DataFrame, athlete_count: int) -> float:
-    """Scores add up to 1, so whatever did not travel along a link is shared out evenly."""
-    return (1 - (received.agg(F.sum("received")).first()[0] or 0.0)) / athlete_count
+def _travelling(inflows: DataFrame) -> float:
+    return inflows.agg(F.sum("travelling")).first()[0] or 0.0
 
 
 def athlete_strength_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ problem as clustering the athletes, and the iterations never touch the large tab
 
 from __future__ import annotations
 
+from math import dist
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +21,11 @@ from starwright.sources.scratch import materialize
 
 _MEASURES = ["height", "weight"]
 
-# A fit is accepted when no centre is empty and at most this share of the variance is left.
+# A fit is accepted if every centre lies this close, in standard deviations, to the mean of its
+# points, and at most this share of the variance is left.
+_MAX_DRIFT = 0.1
 _MAX_UNEXPLAINED = 0.3
 _MAX_STARTS = 10
-# The movement of the centres, in standard deviations, below which a fit has settled.
-_SETTLED = 0.02
 
 
 def body_types(silver: DataFrame, types: int = 6) -> DataFrame:
@@ -70,17 +73,23 @@ def _fit(grid: DataFrame, types: int, total_squares: float) -> KMeansModel:
     fits = []
     wanted = min(types, grid.count())
     for seed in range(_MAX_STARTS):
-        kmeans = KMeans(k=types, weightCol="count", tol=_SETTLED, maxIter=200, seed=seed)
+        kmeans = KMeans(k=types, weightCol="count", tol=_MAX_DRIFT / 5, maxIter=200, seed=seed)
         # Spread-out starts find far, small clusters; random ones always give enough centres.
         model = kmeans.setInitMode("random" if seed % 2 else "k-means||").fit(grid)
-        unused = wanted - sum(size > 0 for size in model.summary.clusterSizes)
-        cost = model.summary.trainingCost
-        if unused == 0 and cost <= _MAX_UNEXPLAINED * total_squares:
+        unsettled, cost = wanted - _settled_centres(model, grid), model.summary.trainingCost
+        if unsettled == 0 and cost <= _MAX_UNEXPLAINED * total_squares:
             return model
-        fits.append((unused, cost, seed, model))
+        fits.append((unsettled, cost, seed, model))
     return min(fits)[-1]
 
 
+def _settled_centres(model: KMeansModel, grid: DataFrame) -> int:
+    """How many centres have points and lie near the mean of them."""
+    centres, mean = model.clusterCenters(), Summarizer.mean(F.col("features"), F.col("count"))
+    means = model.transform(grid).groupBy("prediction").agg(mean).collect()
+    return sum(dist(centres[number], point) <= _MAX_DRIFT for number, point in means)
+
+
 def body_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the athletes of a data folder's source into six body types."""
     return body_types(read_as_silver(spark, data_dir))

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.measures import any_medal
 from starwright.functions.nulls import none_null
-from starwright.operators.lookup import lookup, measured
+from starwright.operators.lookup import Skew, lookup, measured
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.scratch import materialize
 
@@ -25,6 +25,11 @@ _ATHLETE_PRIOR_ENTRIES = 2
 
 _ENTRY = ("id", "year", "event", "noc")
 
+# All features are logarithms. Entries that agree in them to this step are one weighted example, so
+# that the solver's passes cost next to nothing however many entries there are.
+_FEATURES = ("id_record", "noc_record", "field_entries", "field_nations")
+_FEATURE_STEP = 0.25
+
 
 def medal_chances(silver: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """Every entry from ``first_scored_year`` on, with whether it ``won`` and its ``chance`` to."""
@@ -41,39 +46,47 @@ def medal_chances(silver: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR)
         chance = F.lit(0.5 if win_share is None else win_share)
         return entries.where(is_scored).select(*_ENTRY, "won", chance.alias("chance"))
 
-    examples = _with_features(entries, win_share)
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.where(~is_scored))
-    chance = vector_to_array("probability")[1]
-    return model.transform(examples.where(is_scored)).select(*_ENTRY, "won", chance.alias("chance"))
+    described = materialize(_with_features(entries, win_share))
+    steps = [(F.round(F.col(n) / _FEATURE_STEP) * _FEATURE_STEP).alias(n) for n in _FEATURES]
+    examples = materialize(described.where(~is_scored).groupBy("label", *steps).count())
+
+    features = array_to_vector(F.array(*_FEATURES))
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+    model = regression.fit(examples.withColumn("features", features))
+    scored = model.transform(described.where(is_scored).withColumn("features", features))
+    return scored.select(*_ENTRY, "won", vector_to_array("probability")[1].alias("chance"))
 
 
 def _with_features(entries: DataFrame, win_share: float) -> DataFrame:
-    fields = entries.groupBy("event", "year").agg(
-        F.log(F.count("*")).alias("field_entries"),
-        F.log(F.count_distinct("noc")).alias("field_nations"),
+    squads = materialize(
+        entries.groupBy("event", "year", "noc").agg(F.count("*").alias("entries"), *_outcomes())
+    )
+    fields = squads.groupBy("event", "year").agg(
+        F.log(F.sum("entries")).alias("field_entries"), F.log(F.count("*")).alias("field_nations")
     )
+    nations = squads.groupBy("noc", "year").agg(*(F.sum(n).alias(n) for n in ("wins", "losses")))
+    athletes = entries.groupBy("id", "year").agg(*_outcomes())
     tables = {
-        "id": _record(entries, "id", win_share, _ATHLETE_PRIOR_ENTRIES),
+        "id": _record(athletes, "id", win_share, _ATHLETE_PRIOR_ENTRIES),
         "event": measured(fields),
-        "noc": measured(_record(entries, "noc", win_share, _NATION_PRIOR_ENTRIES)),
+        "noc": measured(_record(nations, "noc", win_share, _NATION_PRIOR_ENTRIES)),
     }
-    rows = entries
+    rows, skew = entries, Skew(entries)
     for key, table in tables.items():
-        rows = lookup(rows, table, [key, "year"], "inner", skew_of=entries)
-    features = F.array("id_record", "noc_record", "field_entries", "field_nations")
-    return rows.withColumn("features", array_to_vector(features))
+        rows = lookup(rows, table, [key, "year"], "inner", skew=skew)
+    return rows
 
 
-def _record(entries: DataFrame, holder: str, win_share: float, prior_entries: int) -> DataFrame:
-    """Per ``holder`` and year, the log odds of a win among its training entries of earlier years."""
+def _outcomes() -> list[Column]:
+    return [F.sum("label").alias("wins"), F.sum(1 - F.col("label")).alias("losses")]
+
+
+def _record(years: DataFrame, holder: str, win_share: float, prior_entries: int) -> DataFrame:
+    """Per ``holder`` and year, the log odds of a win in its training entries of earlier years."""
     earlier = Window.partitionBy(holder).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     wins, losses = (F.coalesce(F.sum(n).over(earlier), F.lit(0.0)) for n in ("wins", "losses"))
     odds = (wins + prior_entries * win_share) / (losses + prior_entries * (1 - win_share))
-    return (
-        entries.groupBy(holder, "year")
-        .agg(F.sum("label").alias("wins"), F.sum(1 - F.col("label")).alias("losses"))
-        .select(holder, "year", F.log(odds).alias(f"{holder}_record"))
-    )
+    return years.select(holder, "year", F.log(odds).alias(f"{holder}_record"))
 
 
 def medal_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,12 +51,12 @@ def forecast_awards(silver: DataFrame) -> DataFrame:
 
 def _nation_editions(silver: DataFrame) -> DataFrame:
     """A nation's ``awards`` and ``presence`` per edition. The window sees one row per nation."""
-    field = F.sum("athletes").over(Window.partitionBy("event", "season", "year"))
-    share = F.when(F.col("event").isNotNull(), F.try_divide("athletes", field))
+    field = F.sum("entries").over(Window.partitionBy("event", "season", "year"))
+    share = F.when(F.col("event").isNotNull(), F.col("entries") / field)
     return (
         silver.where(none_null("season", "year", "noc"))
         .groupBy("event", "season", "year", "noc")
-        .agg(F.count_distinct("id").alias("athletes"), count_awards().alias("awards"))
+        .agg(F.count("*").alias("entries"), count_awards().alias("awards"))
         .withColumn("share", share)
         .groupBy("season", "year", "noc")
         .agg(F.sum("awards").alias("awards"), F.sum("share").alias("presence"))

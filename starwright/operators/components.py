@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.nulls import none_null
-from starwright.operators.lookup import lookup, measured
+from starwright.operators.lookup import Skew, lookup, measured
 from starwright.sources.scratch import materialize
 
 
@@ -82,7 +82,7 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     moved = links
     for end in ("a", "b"):
         targets = merges.select(F.col("node").alias(end), F.col("target").alias(f"new_{end}"))
-        moved = lookup(moved, targets, [end], "inner", skew_of=links)
+        moved = lookup(moved, targets, [end], "inner", skew=Skew(links))
     return (
         moved.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

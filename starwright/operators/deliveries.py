@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.csv_fields import as_number, as_text, is_missing, split_fields
+from starwright.functions.csv_fields import as_number, split_fields
 from starwright.functions.text import ascii_lower
 from starwright.operators.latest import least_per_key
 from starwright.operators.lookup import lookup
@@ -20,7 +20,6 @@ LOADED = "loaded"
 REPLACED = "replaced"
 BAD_HEADER = "bad_header"
 BAD_RECORDS = "bad_records"
-REFUSED = (BAD_HEADER, BAD_RECORDS)
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     Names match in any case and order, and other columns are ignored. ``positions`` is null if the
     header is unreadable or lacks or repeats a result column.
     """
-    names = F.transform(split_fields(F.col("line_text")), lambda raw: ascii_lower(as_text(raw)))
+    names = F.transform(split_fields(F.col("line_text")), ascii_lower)
     wanted = F.lit(list(RESULT_COLUMNS))
     found = F.filter("names", lambda name: F.array_contains(wanted, name))
     positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
@@ -80,6 +79,10 @@ def with_status(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def is_refused() -> Column:
+    return F.col("status").isin(BAD_HEADER, BAD_RECORDS)
+
+
 def typed_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The typed result columns of every record of the faultless deliveries in ``headers``."""
     records = _split(lines, headers).where("is_record")
@@ -87,7 +90,7 @@ def typed_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _split(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line with its header's layout, its raw ``fields`` and whether it ``is_record``."""
+    """Each line with its header's layout, its ``fields`` and whether it ``is_record``."""
     is_record = (F.col("line_no") > F.col("header_line_no")) & (F.col("line_text") != "")
     # As a plain column, the split would be repeated in every filter that mentions a field.
     fields = F.explode(F.array(split_fields(F.col("line_text"))))
@@ -100,7 +103,7 @@ def _judge(lines: DataFrame, headers: DataFrame) -> DataFrame:
     bad_header = F.col("positions").isNull()
     malformed = F.col("fields").isNull() | (F.size("fields") != F.col("width"))
     first_bad_number = F.coalesce(
-        *(F.when(~is_missing(_raw(name)) & _value(name).isNull(), name) for name in NUMBER_COLUMNS)
+        *(F.when(_text(name).isNotNull() & _value(name).isNull(), name) for name in NUMBER_COLUMNS)
     )
     reason = (
         F.when(bad_header, BAD_HEADER)
@@ -114,10 +117,10 @@ def _judge(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _raw(column: str) -> Column:
+def _text(column: str) -> Column:
     return F.get("fields", F.get("positions", RESULT_COLUMNS.index(column)))
 
 
 def _value(column: str) -> Column:
-    raw = _raw(column)
-    return as_number(raw, RESULT_TYPES[column]) if column in NUMBER_COLUMNS else as_text(raw)
+    text = _text(column)
+    return as_number(text, RESULT_TYPES[column]) if column in NUMBER_COLUMNS else text

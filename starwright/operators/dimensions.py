@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import lookup, measured, narrowed
 from starwright.operators.numbering import number_rows
-from starwright.schemas import Dimension
+from starwright.schemas import RECENCY, Dimension
 
 
 def split_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
@@ -21,10 +21,15 @@ def split_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) ->
     aggregation over both tables both reduces and matches, with no join for a hot key to skew.
     """
     business_key, key = dimension.business_key, dimension.key
-    ranked = F.struct(*dimension.recency, *dimension.values)
+    ranked = [*dimension.recency, *dimension.values]
+    offered = silver.select(business_key, *ranked)
+    if dimension.has_few_members:
+        # Picking a greatest row sorts its input, whereas dropping repeats only hashes it.
+        offered = offered.distinct()
+    held = narrowed(stored.select(business_key, key), silver, [business_key])
     return (
-        silver.select(business_key, ranked.alias("latest"))
-        .unionByName(stored.select(business_key, key), allowMissingColumns=True)
+        offered.select(business_key, F.struct(*ranked).alias("latest"))
+        .unionByName(held, allowMissingColumns=True)
         .groupBy(business_key)
         .agg(F.max("latest").alias("latest"), F.min(key).alias(key))
         .where(F.col("latest").isNotNull())
@@ -40,16 +45,19 @@ def assign_keys(stored: DataFrame, members: DataFrame, dimension: Dimension) ->
     return numbered.withColumn(key, F.coalesce(key, F.col("number") + greatest)).drop("number")
 
 
-def upsert_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension after merging ``silver`` into it. Keys never change and no row is removed.
+def keyed_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
+    """The members of ``silver``, each with the key that it has or is about to get."""
+    return assign_keys(stored, split_members(stored, silver, dimension), dimension)
+
+
+def apply_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension after merging the keyed ``members``. No key changes and no row is removed.
 
     Every stored row of a known business key is overwritten, even if there are several. A dimension
     that stores the recency columns is only overwritten by more recent rows, which makes the result
     independent of the order in which batches are merged.
     """
     business_key, key = dimension.business_key, dimension.key
-    members = assign_keys(stored, split_members(stored, silver, dimension), dimension)
-
     keeps_recency = set(dimension.recency) <= set(stored.columns)
     values = F.struct(*(dimension.recency if keeps_recency else ()), *dimension.values)
     choose = F.greatest if keeps_recency else F.coalesce
@@ -63,7 +71,35 @@ def upsert_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -
 
 
 def missing_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
-    """Keyed dimension rows for the non-null business keys of ``silver`` that are not stored."""
-    named = silver.where(F.col(dimension.business_key).isNotNull())
-    members = split_members(stored, named, dimension).where("is_new")
+    """Keyed dimension rows for the non-null business keys of ``silver`` that are not stored.
+
+    These are usually few, so they are found from the keys alone before any attribute is shuffled.
+    """
+    business_key = dimension.business_key
+    offered, held = (rows.select(business_key).distinct() for rows in (silver, stored))
+    unknown = measured(offered.join(held, business_key, "left_anti"))
+    rows = lookup(silver, unknown, [business_key], "left_semi")
+    members = split_members(stored.limit(0), rows, dimension)
     return assign_keys(stored, members, dimension).select(*stored.columns)
+
+
+def conflicting_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
+    """The business keys that come with more than one set of attributes.
+
+    Returns the numbers of ``variants`` and of rows, and ``latest_variants``, the number of sets
+    among the most recent rows. Where that is above 1, recency alone cannot choose.
+    """
+    member = dimension.business_key
+    return (
+        silver.groupBy(member, *dimension.attributes)
+        .agg(F.count("*").alias("rows"), F.max(F.struct(*RECENCY)).alias("last_seen"))
+        .groupBy(member, "last_seen")
+        .agg(F.count("*").alias("sets"), F.sum("rows").alias("rows"))
+        .groupBy(member)
+        .agg(
+            F.sum("sets").alias("variants"),
+            F.sum("rows").alias("row_count"),
+            F.max_by("sets", "last_seen").alias("latest_variants"),
+        )
+        .where(F.col("variants") > 1)
+    )

@@ -1,8 +1,9 @@
 """An equi-join that keeps its tasks even when one key holds a large share of the rows.
 
 If the looked-up table is small enough for Spark to broadcast, the rows are not shuffled at all.
-Otherwise the frequent keys are found in one shuffle-free pass, their rows are spread over all
-shuffle partitions, and their few table rows are repeated to meet them there.
+Otherwise the frequent keys are found in one pass over the key columns, their rows are spread over
+all shuffle partitions, and their few table rows are repeated to meet them there. Adaptive execution
+alone would not do: it leaves a skewed join alone when either side comes from an aggregation.
 """
 
 from __future__ import annotations
@@ -16,12 +17,33 @@ from pyspark.sql import functions as F
 from starwright.sources.scratch import materialize
 
 # Every key with more than this share of the rows is spread; at most 1 / HOT_SHARE keys are.
-# Lesser skew is left to adaptive execution.
 HOT_SHARE = 0.002
 
 _SALT = "_salt"
 
 
+class Skew:
+    """The frequent keys of ``rows``, each set of key columns being scanned when first asked for."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._found: dict[tuple[str, ...], Column] = {}
+
+    def is_frequent(self, *keys: str) -> Column:
+        """A predicate that holds for every frequent key. Holding for some others does no harm."""
+        if keys not in self._found:
+            self._found[keys] = self._scan(keys)
+        return self._found[keys]
+
+    def _scan(self, keys: Sequence[str]) -> Column:
+        fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        fingerprints = self._rows.selectExpr(f"{fingerprint} AS fingerprint")
+        frequent = fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0]
+        if not frequent:
+            return F.lit(False)
+        return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -29,16 +51,16 @@ def lookup(
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     *,
     null_safe: bool = False,
-    skew_of: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to ``table``, which has one or a few rows per key.
 
-    The key columns appear once in the result. With ``null_safe``, null matches null. ``skew_of``
-    is a cheaper frame with the same frequent keys as ``rows``, such as the start of a join chain.
+    The key columns appear once in the result. With ``null_safe``, null matches null. ``skew`` may
+    be taken from a cheaper frame with the same frequent keys, such as the start of a join chain.
     """
     keys = list(keys)
     if not fits_broadcast(table):
-        hot = _is_frequent(rows if skew_of is None else skew_of, keys)
+        hot = (skew or Skew(rows)).is_frequent(*keys)
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # The partition id separates even identical rows, and is the same when a task is retried.
         rows = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
@@ -54,6 +76,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(_SALT, *twins.values())
 
 
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of ``table`` that holds all its rows whose ``keys`` occur in ``batch``.
+
+    When a small batch meets a large table, the other rows are dropped as they are scanned and never
+    reach a shuffle. In all other cases the part is the whole table.
+    """
+    wanted = batch.select(*keys).distinct()
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return lookup(table, wanted, keys, "left_semi", null_safe=True)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -67,13 +101,3 @@ def measured(table: DataFrame) -> DataFrame:
     is written out, so that ``lookup`` decides by its true size.
     """
     return table if fits_broadcast(table) else materialize(table)
-
-
-def _is_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A predicate that holds for every frequent key. Holding for some others too does no harm."""
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    fingerprints = rows.selectExpr(f"{fingerprint} AS fingerprint")
-    frequent = fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0]
-    if not frequent:
-        return F.lit(False)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})")

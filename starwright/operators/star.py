@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.lookup import lookup
-from starwright.schemas import ATHLETE, COUNTRY, DATE, EVENT, Dimension
+from starwright.operators.lookup import Skew, lookup
+from starwright.schemas import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, Dimension
+
+# Per dimension, a frame with one surrogate key for each business key.
+KeyMaps = Mapping[Dimension, DataFrame]
 
 # Only the large dimensions may need a shuffle, so they are joined while the rows are narrowest.
 _SMALL_TO_LARGE = (DATE, COUNTRY, EVENT, ATHLETE)
 
 
+def key_map(stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each stored business key with its surrogate key, the smallest if it is stored twice."""
+    return stored.groupBy(dimension.business_key).agg(F.min(dimension.key).alias(dimension.key))
+
+
+def with_keys(silver: DataFrame, key_maps: KeyMaps) -> DataFrame:
+    """Add the surrogate keys of the mapped dimensions, neither dropping nor multiplying rows.
+
+    A null or unknown business key gives a null surrogate key.
+    """
+    rows, skew = silver, Skew(silver)
+    for dimension in sorted(key_maps, key=_SMALL_TO_LARGE.index):
+        rows = lookup(rows, key_maps[dimension], [dimension.business_key], skew=skew)
+    return rows
+
+
+def date_keys(silver: DataFrame, key_maps: KeyMaps) -> DataFrame:
+    """The date keys that the rows of ``silver`` get, null included."""
+    return with_keys(silver.select(DATE.business_key).distinct(), {DATE: key_maps[DATE]})
+
+
 @dataclass(frozen=True)
 class Star:
     """Access to a fact and its dimensions. A table is opened when it is asked for."""
@@ -22,23 +46,9 @@ class Star:
     fact: Callable[[], DataFrame]
     dimension: Callable[[Dimension], DataFrame]
 
-    def with_keys(
-        self, silver: DataFrame, dimensions: Sequence[Dimension] = _SMALL_TO_LARGE
-    ) -> DataFrame:
-        """Add the surrogate keys to ``silver``, neither dropping nor multiplying rows.
-
-        A business key that is stored twice gives its smallest key; a null or unknown one gives
-        a null key.
-        """
-        rows = silver
-        for dimension in dimensions:
-            keys = (
-                self.dimension(dimension)
-                .groupBy(dimension.business_key)
-                .agg(F.min(dimension.key).alias(dimension.key))
-            )
-            rows = lookup(rows, keys, [dimension.business_key], skew_of=silver)
-        return rows
+    def key_maps(self) -> KeyMaps:
+        """The keys of all four dimensions as they stand."""
+        return {which: key_map(self.dimension(which), which) for which in DIMENSIONS}
 
     def flatten(self, columns: Sequence[str], where: Column | None = None) -> DataFrame:
         """The facts, or those ``where`` says, each followed by the given dimension ``columns``.
@@ -46,9 +56,10 @@ class Star:
         These are null where a key is null or finds no row. Other dimensions are not read.
         """
         rows = facts = self.fact() if where is None else self.fact().where(where)
+        skew = Skew(facts)
         for dimension in reversed(_SMALL_TO_LARGE):
             wanted = [name for name in columns if name in dimension.schema.names]
             if wanted:
                 members = self.dimension(dimension).select(dimension.key, *wanted)
-                rows = lookup(rows, members, [dimension.key], skew_of=facts)
+                rows = lookup(rows, members, [dimension.key], skew=skew)
         return rows.select(*facts.columns, *columns)

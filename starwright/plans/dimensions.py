@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.operators.dimensions import upsert_members
+from starwright.operators.dimensions import apply_members, conflicting_members, keyed_members
+from starwright.operators.star import key_map
 from starwright.schemas import ATHLETE, COUNTRY, DATE, EVENT, Dimension
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import Table
 
+# What to do with a business key that comes with several sets of attributes in one merge.
+OnConflict = Literal["latest", "error"]
+
+
+class ConflictingMembersError(ValueError):
+    """A merge was told not to choose between the attributes of a member, and would have to."""
+
 
 def merge_dimension(
-    table: Table, silver: DataFrame, dimension: Dimension, batch: int | None = None
-) -> None:
+    table: Table,
+    silver: DataFrame,
+    dimension: Dimension,
+    batch: int | None = None,
+    on_conflict: OnConflict = "latest",
+) -> DataFrame:
     """Upsert ``silver`` into a dimension table, which is created if there is none.
 
     A numbered ``batch`` that the table holds already is passed over, so that a restart can never
-    put older attributes back.
+    put older attributes back. Returns a key map that covers the members of ``silver``, which spares
+    the fact a join with the whole dimension.
     """
-    if batch is None:
-        table.replace(upsert_members(table.read(), silver, dimension))
-    elif table.last_batch() < batch:
-        table.replace(upsert_members(table.read(), silver, dimension), batch=batch)
+    stored = table.read()
+    if batch is not None and table.last_batch() >= batch:
+        return key_map(stored, dimension)
+    if on_conflict == "error" and (found := conflicting_members(silver, dimension).first()):
+        raise ConflictingMembersError(f"{dimension.table} cannot choose attributes for {found}")
+
+    members = keyed_members(stored, silver, dimension)
+    notes = {} if batch is None else {"batch": batch}
+    table.replace(apply_members(stored, members, dimension), **notes)
+    return members.select(dimension.business_key, dimension.key)
 
 
 def dim_athlete_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,18 +40,18 @@ def csv_export(lake: Lakehouse, dimension: Dimension) -> CsvTable:
     return CsvTable(lake.spark, f"{lake.root}/export/{dimension.table}", schema)
 
 
-def export_dimensions(lake: Lakehouse, star: Star) -> dict[str, str]:
+def export_dimensions(lake: Lakehouse, star: Star) -> dict[Dimension, str]:
     """Export the country, event and date dimensions; return each one's folder of CSV files.
 
     A new export takes the place of the old one only when it is complete.
     """
 
-    def export(dimension: Dimension) -> tuple[str, str]:
+    def export(dimension: Dimension) -> str:
         table = csv_export(lake, dimension)
         table.replace(star.dimension(dimension))
-        return dimension.name, table.snapshot().folders[WHOLE]
+        return table.snapshot().folders[WHOLE]
 
-    return dict(side_by_side(lake.spark, export, EXPORTED_DIMENSIONS))
+    return side_by_side(lake.spark, export, EXPORTED_DIMENSIONS)
 
 
 def export_wide_table(lake: Lakehouse, star: Star) -> DataFrame:

@@ -66,7 +66,9 @@ def _finished_batches(lake: Lakehouse, mark: str | None) -> int:
     last = lake.bronze.snapshot().notes
     if not last:
         return 0
-    return last["batch"] - 1 if last["lower_mark"] == mark else last["batch"]
+    # A batch that has gone on to silver is final even if the mark was set back afterwards.
+    unfinished = last["lower_mark"] == mark and lake.silver.last_batch() < last["batch"]
+    return last["batch"] - 1 if unfinished else last["batch"]
 
 
 def bronze_extract(spark: SparkSession, data_dir: str) -> DataFrame:

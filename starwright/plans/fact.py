@@ -8,54 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.facts import INSERTED, apply_changes, fact_changes
-from starwright.operators.star import Star
-from starwright.schemas import DATE, ENTRY, GRAIN
-from starwright.sources.date_buckets import buckets_of, is_bucketed, read_buckets, rewrite_buckets
+from starwright.operators.star import KeyMaps, date_keys, with_keys
+from starwright.schemas import ENTRY, GRAIN
 from starwright.sources.inputs import read_as_silver, read_star
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize
-from starwright.sources.snapshots import Table
 
 
-def merge_fact(lake: Lakehouse, silver: DataFrame, **notes: Any) -> DataFrame:
+def merge_fact(
+    lake: Lakehouse, silver: DataFrame, key_maps: KeyMaps | None = None, **notes: Any
+) -> DataFrame:
     """Merge ``silver`` into the fact, creating it if need be, and return what changed.
 
-    Keys come from the dimensions as they stand, so those have to be merged first. Only the buckets
-    of silver's dates are read, and only those with a real change are rewritten.
+    Without ``key_maps`` the keys come from the dimensions as they stand. Only the facts of silver's
+    dates are compared, and only the buckets with a real change are rewritten.
     """
-    table, star = lake.fact, lake.star()
-    stored = read_buckets(table, buckets_touched(table, star, silver))
-    changes = fact_changes(stored, star.with_keys(silver))
+    table, key_maps = lake.fact, key_maps or lake.star().key_maps()
+    stored = table.read_dates_of(date_keys(silver, key_maps))
+    changes = fact_changes(stored, with_keys(silver, key_maps))
     if not table.exists():
-        rewrite_buckets(table, (), changes, **notes)
+        table.rewrite(changes, **notes)
         return table.read().withColumn("action", F.lit(INSERTED))
 
     changes = materialize(changes)
-    if buckets := buckets_of(changes):
-        merged = apply_changes(read_buckets(table, buckets), changes)
-        rewrite_buckets(table, buckets, merged, **notes)
+    if buckets := table.buckets_of(changes):
+        table.rewrite_buckets(buckets, apply_changes(table.read_buckets(buckets), changes), **notes)
     elif notes:
         table.note(**notes)
     return changes
 
 
-def buckets_touched(table: Table, star: Star, silver: DataFrame) -> set[int]:
-    """The buckets of a fact table in which rows of ``silver`` may be stored."""
-    if not is_bucketed(table):
-        return set()
-    return buckets_of(star.with_keys(silver.select(DATE.business_key), [DATE]))
-
-
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole source into the standing fact, leaving the dimensions as they are."""
     lake = Lakehouse.trial(spark)
-    lake.adopt_dimensions(data_dir)
-    lake.adopt_fact(data_dir)
+    lake.adopt_star(data_dir)
     merge_fact(lake, read_as_silver(spark, data_dir))
     return lake.fact.read()
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source row's medal and business keys, with the keys that the standing star gives it."""
-    silver = read_as_silver(spark, data_dir)
-    return read_star(spark, data_dir).with_keys(silver).select("medal", *GRAIN, *ENTRY)
+    keyed = with_keys(read_as_silver(spark, data_dir), read_star(spark, data_dir).key_maps())
+    return keyed.select("medal", *GRAIN, *ENTRY)

@@ -11,15 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators import deliveries
-from starwright.operators.deliveries import LOADED, REFUSED
+from starwright.operators.deliveries import LOADED, is_refused
 from starwright.operators.lookup import lookup
 from starwright.schemas import DELIVERY
 from starwright.sources import inputs
+from starwright.sources.csv_files import read_csv_files
 from starwright.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
 
+def load_files(lake: Lakehouse, landing: str, files: str = "*.csv") -> DataFrame:
+    """Load the landed files that match the glob ``files``, and return their ledger rows.
+
+    The bad records of refused deliveries are quarantined for the sender to repair.
+    """
+    return load_and_quarantine(lake, read_csv_files(lake.spark, landing, files))
+
+
+def load_and_quarantine(lake: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Load the deliveries in ``lines``, then quarantine the bad records of any that are refused."""
+    report = load_deliveries(lake, lines)
+    # Going by the whole ledger also covers a load that stopped before its quarantine was written.
+    refused = delivery_ledger(lake).where(is_refused()).select(*DELIVERY)
+    refused_lines = lookup(lines, refused, DELIVERY, "left_semi")
+    if not refused_lines.isEmpty():
+        quarantine_records(lake, refused_lines)
+    return report
+
+
 def load_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Load the deliveries in ``lines`` as the next load, and return their ledger rows.
 
@@ -38,15 +58,15 @@ def load_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     report = lake.deliveries.read().where(F.col("load_no") == load_no)
     winners = report.where(F.col("status") == LOADED)
 
-    accepted = headers.join(winners, list(DELIVERY), "left_semi")
-    loads = {load_no: deliveries.typed_records(lines, accepted).withColumn("load_no", F.lit(load_no))}
+    records = deliveries.typed_records(lines, headers.join(winners, list(DELIVERY), "left_semi"))
+    loads = {load_no: records.withColumn("load_no", F.lit(load_no))}
     displaced = earlier.where(F.col("status") == LOADED).join(winners, "file_name", "left_semi")
     for (stale,) in displaced.select("load_no").distinct().collect():
         rows = lake.source.read([stale])
         loads[stale] = lookup(rows, winners.select("file_name"), ["file_name"], "left_anti")
     lake.source.put_partitions(loads, load_no=load_no, ledger=lake.deliveries.snapshot().version)
 
-    if refused := report.where(F.col("status").isin(*REFUSED)).count():
+    if refused := report.where(is_refused()).count():
         log.warning("load %d refused %d deliveries; the ledger lists them", load_no, refused)
     return report
 

@@ -1,115 +1,108 @@
-"""Repairs for damage that less careful loads left in a standing star."""
+"""Repairs for damage that less careful loads left in a standing star.
+
+Each repair writes its tables in an order that leaves the star sound if it stops halfway, and
+changes nothing when it is run again.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.nulls import none_null
-from starwright.operators.lookup import lookup, measured
-from starwright.schemas import ATHLETE, FACT_SCHEMA, GRAIN, schema_of
-from starwright.sources.date_buckets import buckets_of, read_buckets, rewrite_buckets
+from starwright.operators import damage
+from starwright.operators.damage import SUPERSEDED
+from starwright.schemas import ATHLETE, DIMENSIONS, GRAIN, Dimension
+from starwright.session import side_by_side
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize
 
-SUPERSEDED = "superseded"
-KEPT = "kept"
 
+def merge_duplicate_members(
+    lake: Lakehouse, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
+    """Leave one row per member and one fact per four keys, so that every result counts once.
 
-def retired_keys(athletes: DataFrame) -> DataFrame:
-    """Each surplus key of an athlete stored more than once, with the ``survivor``, the smallest."""
-    named = athletes.where(F.col("id").isNotNull()).select("id", ATHLETE.key)
-    repeated = (
-        named.groupBy("id")
-        .agg(F.min(ATHLETE.key).alias("survivor"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
-        .drop("rows")
-    )
-    return (
-        lookup(named, measured(repeated), ["id"], "inner")
-        .where(F.col(ATHLETE.key) != F.col("survivor"))
-        .select(ATHLETE.key, "survivor")
-    )
+    Returns the repaired fact with ``merged_rows``, the number of stored rows behind each. The fact
+    is written before the dimensions, so a stop never leaves it pointing at a removed row.
+    """
+    star = lake.star()
 
+    def find_retired(dimension: Dimension) -> DataFrame:
+        return materialize(damage.retired_keys(star.dimension(dimension), dimension))
 
-def merge_duplicate_athletes(lake: Lakehouse) -> DataFrame:
-    """Leave one row per athlete and one fact per four keys, so that every result counts once.
+    def remove_retired(dimension: Dimension) -> None:
+        if not retired[dimension].isEmpty():
+            kept = star.dimension(dimension).join(retired[dimension], dimension.key, "left_anti")
+            lake.dimension(dimension).replace(kept)
 
-    Returns the repaired fact with ``merged_rows``, the number of stored rows behind each. The fact
-    is written before the dimension, so a stop never leaves it pointing at a removed row.
-    """
-    dimension = lake.dimension(ATHLETE)
-    athletes = dimension.read()
-    retired = materialize(retired_keys(athletes))
-    repaired = materialize(
-        lookup(lake.fact.read(), retired, [ATHLETE.key])
-        .withColumn(ATHLETE.key, F.coalesce("survivor", ATHLETE.key))
-        .groupBy(*GRAIN)
-        .agg(
-            F.max("medal").alias("medal"),
-            F.count("*").alias("merged_rows"),
-            F.count("survivor").alias("repointed_rows"),
-        )
-    )
-    if not repaired.where((F.col("merged_rows") > 1) | (F.col("repointed_rows") > 0)).isEmpty():
-        rewrite_buckets(lake.fact, lake.fact.snapshot().folders, repaired)
-    if not retired.isEmpty():
-        dimension.replace(athletes.join(retired, ATHLETE.key, "left_anti"))
-    return repaired.select("medal", *GRAIN, "merged_rows")
-
-
-def null_key_verdicts(fact: DataFrame) -> DataFrame:
-    """Each distinct fact with a null key, with its ``copies`` and a ``verdict``.
-
-    It is superseded if it lacks just one key and a complete fact agrees with it in all the rest:
-    that is the same result, loaded again once its member existed. Otherwise it is kept.
-    """
-    columns = FACT_SCHEMA.names
-    incomplete = materialize(
-        fact.where(~none_null(*GRAIN)).groupBy(*columns).agg(F.count("*").alias("copies"))
-    )
-    # A complete fact stands for the four incomplete ones that it would supersede.
-    one_key_lost = [
-        F.struct(*(F.lit(None).cast("long").alias(key) if key == lost else key for key in GRAIN))
-        for lost in GRAIN
-    ]
-    shadows = fact.where(none_null(*GRAIN)).select("medal", F.inline(F.array(*one_key_lost)))
-    superseded = lookup(shadows, incomplete.drop("copies"), columns, "left_semi", null_safe=True)
-    verdict = F.when(F.bool_or(F.col("copies").isNull()), SUPERSEDED).otherwise(KEPT)
-    return (
-        incomplete.unionByName(superseded, allowMissingColumns=True)
-        .groupBy(*columns)
-        .agg(F.max("copies").alias("copies"), verdict.alias("verdict"))
-    )
+    retired = side_by_side(lake.spark, find_retired, dimensions)
+    repaired = materialize(damage.repoint_facts(star.fact(), retired))
+    if not repaired.where((F.col("merged_rows") > 1) | F.col("repointed")).isEmpty():
+        lake.fact.rewrite(repaired)
+    side_by_side(lake.spark, remove_retired, dimensions)
+    return repaired.drop("repointed")
 
 
 def clean_null_keys(lake: Lakehouse) -> DataFrame:
-    """Quarantine superseded null-key facts and keep one copy of the others; return the verdicts.
-
-    The quarantine is written first and is numbered by the fact's version, so a cleaning that is
-    repeated after a stop neither loses a row nor sets it aside twice.
-    """
-    verdicts = materialize(null_key_verdicts(lake.fact.read()))
+    """Quarantine superseded null-key facts and keep one copy of the others; return the verdicts."""
+    verdicts = materialize(damage.null_key_verdicts(lake.fact.read()))
     is_superseded = F.col("verdict") == SUPERSEDED
-    buckets = buckets_of(verdicts.where(is_superseded | (F.col("copies") > 1)))
-    if buckets:
-        schema = schema_of(*FACT_SCHEMA.names, "copies")
-        quarantine = lake.table("quarantine", "superseded_facts", schema, "fact_version")
-        quarantine.put_partitions({lake.fact.snapshot().version: verdicts.where(is_superseded)})
-
-        stored = read_buckets(lake.fact, buckets)
-        kept = stored.where(~none_null(*GRAIN)).distinct()
-        kept = kept.subtract(verdicts.where(is_superseded).select(*stored.columns))
-        rewrite_buckets(lake.fact, buckets, stored.where(none_null(*GRAIN)).unionByName(kept))
+    if buckets := lake.fact.buckets_of(verdicts.where(is_superseded | (F.col("copies") > 1))):
+        superseded = verdicts.where(is_superseded).drop("verdict")
+        _set_aside(lake, "superseded_facts", superseded)
+
+        stored = lake.fact.read_buckets(buckets)
+        kept = stored.where(~none_null(*GRAIN)).distinct().subtract(superseded.drop("copies"))
+        lake.fact.rewrite_buckets(buckets, stored.where(none_null(*GRAIN)).unionByName(kept))
     return verdicts
 
 
+def quarantine_orphans(lake: Lakehouse) -> DataFrame:
+    """Move the facts with a key that names no dimension row to quarantine, and return them.
+
+    Left in place, they would be credited to whichever new member is given that key one day.
+    """
+    star = lake.star()
+
+    def find_orphans(dimension: Dimension) -> DataFrame:
+        return materialize(damage.orphan_keys(star, dimension))
+
+    keys = side_by_side(lake.spark, find_orphans, DIMENSIONS)
+    is_orphan = F.col("broken_keys") != ""
+    orphans = materialize(damage.with_broken_keys(star.fact(), keys).where(is_orphan))
+    if buckets := lake.fact.buckets_of(orphans):
+        _set_aside(lake, "orphan_facts", orphans)
+        stored = damage.with_broken_keys(lake.fact.read_buckets(buckets), keys)
+        lake.fact.rewrite_buckets(buckets, stored.where(~is_orphan))
+    return orphans
+
+
+def _set_aside(lake: Lakehouse, name: str, facts: DataFrame) -> None:
+    """Quarantine ``facts`` before they are removed.
+
+    They are filed under the version of the fact that they came from, so a repair that is repeated
+    after a stop neither loses a row nor sets it aside twice.
+    """
+    quarantine = lake.table("quarantine", name, facts.schema, "fact_version")
+    quarantine.put_partitions({lake.fact.snapshot().version: facts})
+
+
 def dim_athlete_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the duplicate athletes of a data folder's standing star, in a trial lakehouse."""
     lake = Lakehouse.trial(spark)
     lake.adopt_dimensions(data_dir, [ATHLETE])
     lake.adopt_fact(data_dir)
-    return merge_duplicate_athletes(lake)
+    return merge_duplicate_members(lake, [ATHLETE])
+
+
+def star_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the duplicate members of all four standing dimensions, in a trial lakehouse."""
+    lake = Lakehouse.trial(spark)
+    lake.adopt_star(data_dir)
+    return merge_duplicate_members(lake)
 
 
 def fact_null_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +110,10 @@ def fact_null_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.trial(spark)
     lake.adopt_fact(data_dir)
     return clean_null_keys(lake)
+
+
+def fact_orphan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the orphan facts of a data folder's standing star, in a trial lakehouse."""
+    lake = Lakehouse.trial(spark)
+    lake.adopt_star(data_dir)
+    return quarantine_orphans(lake)

@@ -10,10 +10,12 @@ from starwright.sources.lakehouse import Lakehouse
 
 
 def append_silver(lake: Lakehouse, batch: int) -> DataFrame:
-    """Add a bronze batch to silver unless it is there already, and return its silver rows."""
+    """Add a bronze batch to silver unless it is there already, and return its silver rows.
+
+    The rows keep their order. Sorting one batch would cost a shuffle and not order the table.
+    """
     if lake.silver.last_batch() < batch:
-        rows = in_silver_order(to_silver(lake.bronze.read([batch])))
-        lake.silver.put_partitions({batch: rows}, batch=batch)
+        lake.silver.put_partitions({batch: to_silver(lake.bronze.read([batch]))}, batch=batch)
     return lake.silver.read([batch])
 
 

@@ -10,48 +10,52 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.plans.dimensions import merge_dimension
+from starwright.plans.dimensions import OnConflict, merge_dimension
 from starwright.plans.extract import Batch, extract, finished_batches
 from starwright.plans.fact import merge_fact
 from starwright.plans.ingest import adopt_source, load_deliveries
 from starwright.plans.silver import append_silver
-from starwright.schemas import ALL_MEMBER_COLUMNS, DIMENSIONS, ENTRY, MEMBER_COLUMNS
+from starwright.schemas import ALL_MEMBER_COLUMNS, DIMENSIONS, ENTRY, MEMBER_COLUMNS, Dimension
 from starwright.session import side_by_side
 from starwright.sources.inputs import read_lines, read_source
 from starwright.sources.lakehouse import Lakehouse
+from starwright.sources.scratch import passing_intermediates
 
 log = logging.getLogger(__name__)
 
 
-def run_warehouse(lake: Lakehouse, source: DataFrame | None = None) -> Batch | None:
+def run_warehouse(
+    lake: Lakehouse, source: DataFrame | None = None, on_conflict: OnConflict = "latest"
+) -> Batch | None:
     """Bring the warehouse up to date, and return the new batch if there were rows for one.
 
-    ``source`` is any frame with the source's columns, such as a JDBC table; by default it is the
-    lakehouse's own source table. The first run and all later ones are the same. A run's cost
+    ``source`` is any frame with the source's columns, such as a database table; by default it is
+    the lakehouse's own source table. The first run and all later ones are the same. A run's cost
     follows the new rows and the dimensions, not the history in silver and in the fact.
     """
     batch = extract(lake, lake.source.read() if source is None else source)
-    finish_pending_batches(lake)
+    finish_pending_batches(lake, on_conflict)
     return batch
 
 
-def finish_pending_batches(lake: Lakehouse) -> None:
+def finish_pending_batches(lake: Lakehouse, on_conflict: OnConflict = "latest") -> None:
     """Carry every extracted batch that has not reached the fact through to it, oldest first."""
     for table in lake.core_tables():
         table.register()
     for batch in range(lake.fact.last_batch() + 1, finished_batches(lake) + 1):
-        _load_batch(lake, batch)
+        with passing_intermediates(lake.spark):
+            _load_batch(lake, batch, on_conflict)
+        log.info("batch %d has reached gold", batch)
 
 
-def _load_batch(lake: Lakehouse, batch: int) -> None:
+def _load_batch(lake: Lakehouse, batch: int, on_conflict: OnConflict) -> None:
     silver = append_silver(lake, batch)
-    side_by_side(
-        lake.spark,
-        lambda dimension: merge_dimension(lake.dimension(dimension), silver, dimension, batch),
-        DIMENSIONS,
-    )
-    merge_fact(lake, silver, batch=batch)
-    log.info("batch %d has reached gold", batch)
+
+    def merge_members(dimension: Dimension) -> DataFrame:
+        return merge_dimension(lake.dimension(dimension), silver, dimension, batch, on_conflict)
+
+    key_maps = side_by_side(lake.spark, merge_members, DIMENSIONS)
+    merge_fact(lake, silver, key_maps, batch=batch)
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

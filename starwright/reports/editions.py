@@ -74,7 +74,8 @@ def programme_changes(silver: DataFrame) -> DataFrame:
     stagings = (
         held.select("event", "season", "year")
         .distinct()
-        .withColumns({"last_held": F.lag("year").over(event), "next_held": F.lead("year").over(event)})
+        .withColumn("last_held", F.lag("year").over(event))
+        .withColumn("next_held", F.lead("year").over(event))
     )
     # A staging may be a change itself, and may be followed by one.
     arrival = F.when(

@@ -13,10 +13,12 @@ from starwright.functions.aggregates import total
 from starwright.functions.measures import is_medal, medal_counts
 from starwright.functions.nulls import none_null
 from starwright.operators.frames import with_blank_rows
-from starwright.operators.lookup import lookup, measured
+from starwright.operators.latest import least_per_key
+from starwright.operators.lookup import lookup
 from starwright.operators.star import Star
 from starwright.schemas import ATHLETE
 from starwright.sources.inputs import read_star
+from starwright.sources.scratch import materialize
 
 _AWARD = ("year", "event", "country", "noc")
 
@@ -87,19 +89,16 @@ def top_athletes(star: Star, places: int = 5) -> DataFrame:
     gathered. Names are looked up only for the athletes who are placed.
     """
     ranking = Window.partitionBy("sport").orderBy(F.desc("medals"), F.desc("golds"), "id")
-    placed = (
+    placed = materialize(
         _distinct_medals(star, "sport", "id", "year", "event")
         .groupBy("sport", "id")
         .agg(F.count("*").alias("medals"), F.count_if(F.col("medal") == "Gold").alias("golds"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
-    return (
-        lookup(star.dimension(ATHLETE), measured(placed), ["id"], "inner")
-        .groupBy(*placed.columns)
-        .agg(F.min_by("name", ATHLETE.key).alias("name"))
-        .select("sport", "place", "id", "name", "medals", "golds")
-    )
+    stored = lookup(star.dimension(ATHLETE), placed.select("id").distinct(), ["id"], "left_semi")
+    names = least_per_key(stored, ["id"], [ATHLETE.key, "name"])
+    return placed.join(names, "id").select("sport", "place", "id", "name", "medals", "golds")
 
 
 def medal_rollup(star: Star) -> DataFrame:

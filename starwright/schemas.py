@@ -75,13 +75,15 @@ class Dimension:
     """A type 1 dimension: one member per business key, showing its most recent attributes.
 
     ``derived`` columns are stored with the attributes but follow from them, so they never decide
-    between rows or count as a change.
+    between rows or count as a change. A dimension ``has_few_members`` if each comes in a great many
+    rows that agree; that only bears on speed.
     """
 
     name: str
     business_key: str
     attributes: tuple[str, ...]
     derived: tuple[str, ...] = ()
+    has_few_members: bool = False
 
     @property
     def table(self) -> str:
@@ -108,14 +110,16 @@ class Dimension:
 
 
 ATHLETE = Dimension("athlete", "id", ("name", "sex", "age", "height", "weight"), derived=("bmi",))
-DATE = Dimension("date", "date_id", ("day", "month", "year"))
-EVENT = Dimension("event", "event", ("sport",))
-COUNTRY = Dimension("country", "country", ("noc",))
+DATE = Dimension("date", "date_id", ("day", "month", "year"), has_few_members=True)
+EVENT = Dimension("event", "event", ("sport",), has_few_members=True)
+COUNTRY = Dimension("country", "country", ("noc",), has_few_members=True)
 DIMENSIONS = (ATHLETE, DATE, EVENT, COUNTRY)
 
 # The fact holds one row per entry: ENTRY names it by business keys, GRAIN by surrogate keys.
 ENTRY = tuple(dimension.business_key for dimension in DIMENSIONS)
 GRAIN = tuple(dimension.key for dimension in DIMENSIONS)
+# Before silver, the country is still called the team.
+SOURCE_ENTRY = ("date_id", "id", "event", "team")
 
 # What the dimensions tell about a fact, without and with the derived columns.
 MEMBER_COLUMNS = tuple(name for d in DIMENSIONS for name in (d.business_key, *d.attributes))

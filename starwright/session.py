@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,8 +27,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Submit ``job`` for all items at once, wait for every one, then raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in running]
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        }
+    return {item: future.result() for item, future in running.items()}

@@ -15,7 +15,7 @@ KEY_COLUMNS = ("id", "date_id", "event", "team")
 
 
 def bmi_percentiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Five percentiles per sport and sex, each off by at most ``rank_error`` of the group's rows."""
+    """Five percentiles per sport and sex, each off by at most ``rank_error`` of their rows."""
     shares = [percentile / 100 for percentile in PERCENTILES]
     return (
         silver.where((F.col("height") > 0) & (F.col("weight") > 0))

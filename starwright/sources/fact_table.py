@@ -1,0 +1,78 @@
+"""A fact table that is partitioned by ranges of its date key.
+
+The date key is part of the grain, so a merge never has to look beyond the dates that it brings.
+Keys are given in order of arrival, so a daily run rewrites only the newest bucket.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starwright.schemas import DATE
+from starwright.sources.snapshots import WHOLE, Table
+
+DEFAULT_DATES_PER_BUCKET = 16
+
+# Bucket numbers wrap around here, which bounds the number of folders whatever the keys are.
+MAX_BUCKETS = 4096
+UNDATED = MAX_BUCKETS
+
+
+class FactTable(Table):
+    """Facts in buckets of ``dates_per_bucket`` dates. The width of the first write stays in force.
+
+    Wide buckets keep the files of a small table few. Where one date fills many files, a width of 1
+    makes a daily run a pure append and lets a correction rewrite only its own date.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        *,
+        name: str | None = None,
+        dates_per_bucket: int = DEFAULT_DATES_PER_BUCKET,
+    ) -> None:
+        if dates_per_bucket < 1:
+            raise ValueError("a bucket holds at least one date")
+        super().__init__(spark, location, schema, name=name, partition_column="date_bucket")
+        self._first_width = dates_per_bucket
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that ``rows`` fall into."""
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The stored facts of ``buckets``. An adopted table has none yet and is read whole."""
+        return self.read({WHOLE, *buckets})
+
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that holds every fact with a date key found in ``rows``."""
+        if not self.exists():
+            return self.read()
+        key = F.col(DATE.key)
+        buckets, low, high = rows.agg(F.collect_set(self._bucket()), F.min(key), F.max(key)).first()
+        return self.read_buckets(buckets).where(key.between(low, high) | key.isNull())
+
+    def rewrite_buckets(self, buckets: Collection[int], rows: DataFrame, **notes: Any) -> None:
+        """Replace what ``read_buckets`` gave by ``rows``. This also divides up an adopted table."""
+        self.swap_partitions(
+            {WHOLE, *buckets}, rows, self._bucket(), dates_per_bucket=self._width(), **notes
+        )
+
+    def rewrite(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole table, in buckets."""
+        self.rewrite_buckets(self.snapshot().folders, rows, **notes)
+
+    def _width(self) -> int:
+        return self.snapshot().notes.get("dates_per_bucket", self._first_width)
+
+    def _bucket(self) -> Column:
+        bucket = F.expr(f"pmod({DATE.key} DIV {self._width()}, {MAX_BUCKETS})")
+        return F.coalesce(bucket.cast("int"), F.lit(UNDATED))

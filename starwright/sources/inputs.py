@@ -11,14 +11,7 @@ from pyspark.sql.types import StructType
 
 from starwright.operators.silver import to_silver
 from starwright.operators.star import Star
-from starwright.schemas import (
-    DIMENSIONS,
-    FACT_SCHEMA,
-    LINES_SCHEMA,
-    MARKS_SCHEMA,
-    SOURCE_SCHEMA,
-    Dimension,
-)
+from starwright.schemas import FACT_SCHEMA, LINES_SCHEMA, MARKS_SCHEMA, SOURCE_SCHEMA, Dimension
 
 SOURCE_TABLE = "source_data"
 LINES_TABLE = "csv_lines"

@@ -14,27 +14,37 @@ from starwright import schemas
 from starwright.operators.star import Star
 from starwright.schemas import DIMENSIONS, Dimension
 from starwright.sources import catalog, inputs
+from starwright.sources.fact_table import DEFAULT_DATES_PER_BUCKET, FactTable
 from starwright.sources.scratch import shared_folder
 from starwright.sources.snapshots import Table
 from starwright.sources.storage import Folder
 
 # Layers whose tables are registered in the catalog. The others are internal to the load.
 NAMED_LAYERS = ("silver", "gold", "quarantine")
+LAYERS = ("source", "bronze", *NAMED_LAYERS, "export")
 
 
 class Lakehouse:
     """All tables under one ``root`` folder, named ``<prefix><layer>.<table>`` in the catalog.
 
     Opening a lakehouse creates its namespaces; doing so again is harmless. All state is in the
-    folder, so a new session carries on where an earlier one stopped.
+    folder, so a new session carries on where an earlier one stopped. ``dates_per_bucket`` lays out
+    a fact table that has not been written yet.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        dates_per_bucket: int = DEFAULT_DATES_PER_BUCKET,
+    ) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_]*", prefix):
             raise ValueError(f"a namespace prefix has only letters, digits and _, not {prefix!r}")
         self.spark = spark
         self.root = Folder(spark, root).path
         self.prefix = prefix
+        self._dates_per_bucket = dates_per_bucket
         for layer in NAMED_LAYERS:
             catalog.create_namespace(spark, f"{prefix}{layer}", f"{self.root}/{layer}")
 
@@ -59,6 +69,15 @@ class Lakehouse:
             partition_column=partition_column,
         )
 
+    def fact_table(self, name: str, schema: StructType) -> FactTable:
+        return FactTable(
+            self.spark,
+            f"{self.root}/gold/{name}",
+            schema,
+            name=f"{self.prefix}gold.{name}",
+            dates_per_bucket=self._dates_per_bucket,
+        )
+
     @cached_property
     def source(self) -> Table:
         """The typed rows of the loaded files, one partition per load."""
@@ -85,9 +104,9 @@ class Lakehouse:
         return self.table("silver", "results", schemas.SILVER_SCHEMA, "batch")
 
     @cached_property
-    def fact(self) -> Table:
+    def fact(self) -> FactTable:
         """One medal per entry, partitioned by ranges of the date key."""
-        return self.table("gold", "fact_results", schemas.FACT_SCHEMA, "date_bucket")
+        return self.fact_table("fact_results", schemas.FACT_SCHEMA)
 
     def dimension(self, dimension: Dimension) -> Table:
         return self.table("gold", dimension.table, dimension.schema)
@@ -100,6 +119,20 @@ class Lakehouse:
         upstream = [self.source, self.deliveries, self.marks, self.bronze, self.silver]
         return [*upstream, *map(self.dimension, DIMENSIONS), self.fact]
 
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that no table's current snapshot uses.
+
+        Those that a running job is writing or still reading are among them, so a retention job
+        should expire only folders that have been listed for longer than any job runs.
+        """
+        root = Folder(self.spark, self.root)
+        return [
+            folder
+            for layer in filter(root.has, LAYERS)
+            for name in sorted(root.names_in(layer))
+            for folder in self.table(layer, name).obsolete_folders()
+        ]
+
     def adopt_marks(self, data_dir: str) -> None:
         """Take over the high-water marks of a data folder."""
         self.marks.adopt(inputs.table_path(data_dir, inputs.MARKS_TABLE))
@@ -114,8 +147,12 @@ class Lakehouse:
         """Take over the standing fact of a data folder."""
         self.fact.adopt(inputs.table_path(data_dir, inputs.FACT_TABLE))
 
+    def adopt_star(self, data_dir: str) -> None:
+        """Take over the standing fact and all dimensions of a data folder."""
+        self.adopt_dimensions(data_dir)
+        self.adopt_fact(data_dir)
+
     def adopt_warehouse(self, data_dir: str) -> None:
         """Take over the marks and the whole star of a data folder, without copying any rows."""
         self.adopt_marks(data_dir)
-        self.adopt_dimensions(data_dir)
-        self.adopt_fact(data_dir)
+        self.adopt_star(data_dir)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.sources.storage import Folder
 
-_intermediates: dict[tuple[str, str], str] = {}
+_folder_of_application: dict[tuple[str, str], str] = {}
+_folder_of_block: ContextVar[str | None] = ContextVar("intermediates", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,14 +35,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     only the columns that they need.
     """
     spark = rows.sparkSession
-    path = f"{_intermediates_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_folder_of_block.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _intermediates_folder(spark: SparkSession) -> str:
+@contextmanager
+def passing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Keep what ``materialize`` writes inside this block only until the block ends.
+
+    A stream never ends, so without this its intermediate tables would fill the shared folder.
+    """
+    with Folder(spark, shared_folder(spark)).passing_subfolder("intermediates") as folder:
+        outer = _folder_of_block.set(folder)
+        try:
+            yield
+        finally:
+            _folder_of_block.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _intermediates:
-        _intermediates[owner] = Folder(spark, shared).make_temporary_subfolder("intermediates")
-    return _intermediates[owner]
+    if owner not in _folder_of_application:
+        _folder_of_application[owner] = Folder(spark, shared).temporary_subfolder("intermediates")
+    return _folder_of_application[owner]

@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.sources.catalog import CatalogEntry
@@ -39,6 +38,9 @@ class Snapshot:
     notes: Mapping[str, Any] = field(default_factory=dict)
     schema: Mapping[str, Any] | None = None
 
+    def folders_but(self, dropped: Collection[int]) -> dict[int, str]:
+        return {number: path for number, path in self.folders.items() if number not in dropped}
+
 
 class Table:
     """A table at ``location``, registered in the session's catalog if it has a ``name``.
@@ -112,11 +114,13 @@ class Table:
         before, rows = self.snapshot(), self._conform(rows)
         self._publish(before, {WHOLE: self._write(rows)}, rows.schema, notes)
 
-    def put_partitions(self, partitions: Mapping[int, DataFrame], **notes: Any) -> None:
-        """Add or replace the given partitions in one step, keeping all others."""
+    def put_partitions(
+        self, partitions: Mapping[int, DataFrame], dropped: Collection[int] = (), **notes: Any
+    ) -> None:
+        """Add or replace the given partitions in one step, keeping all but the ``dropped``."""
         before = self.snapshot()
         written = {number: self._write(self._conform(rows)) for number, rows in partitions.items()}
-        self._publish(before, {**before.folders, **written}, self._schema_in(before), notes)
+        self._publish(before, before.folders_but(dropped) | written, self._schema_in(before), notes)
 
     def swap_partitions(
         self, dropped: Collection[int], rows: DataFrame, partition: Column, **notes: Any
@@ -134,7 +138,7 @@ class Table:
             for entry in self._home.names_in(name)
             if entry.startswith(f"{column}=")
         }
-        kept = {number: path for number, path in before.folders.items() if number not in dropped}
+        kept = before.folders_but(dropped)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows fall into partitions {clashes}, which are not being replaced")
         self._publish(before, kept | written, rows.schema, notes)
@@ -152,8 +156,8 @@ class Table:
         """Data folders that the current snapshot does not use, for a retention job to expire."""
         if not self._home.has("data"):
             return []
-        data = f"{self._home.path}/data/"
-        in_use = {path.removeprefix(data).split("/")[0] for path in self.snapshot().folders.values()}
+        data, folders = f"{self._home.path}/data/", self.snapshot().folders
+        in_use = {path.removeprefix(data).split("/")[0] for path in folders.values()}
         return [data + name for name in sorted(set(self._home.names_in("data")) - in_use)]
 
     def _current_version(self) -> int:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -45,12 +48,25 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def make_temporary_subfolder(self, prefix: str) -> str:
+    def temporary_subfolder(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when this application ends."""
-        subfolder = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(subfolder)
+        subfolder = self._new_subfolder(prefix)
         self._files.deleteOnExit(subfolder)
         return subfolder.toString()
 
-    def _child(self, name: str):
+    @contextmanager
+    def passing_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        subfolder = self._new_subfolder(prefix)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._files.delete(subfolder, True)
+
+    def _new_subfolder(self, prefix: str) -> JavaObject:
+        subfolder = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(subfolder)
+        return subfolder
+
+    def _child(self, name: str) -> JavaObject:
         return self._to_path(self._folder, name)

@@ -15,7 +15,7 @@ from starwright.schemas import ENTRY, schema_of
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import Table
 from starwright.streaming.feeds import for_each_batch
-from starwright.streaming.history import on_dates_of
+from starwright.streaming.history import append_batch, history_of
 
 
 def top_countries_board(lake: Lakehouse) -> Table:
@@ -72,8 +72,7 @@ def publish_medal_tally(
 
     def publish(batch: DataFrame, number: int) -> None:
         if rulings.last_batch() < number:
-            new = _new_rulings(on_dates_of(rulings.read(), batch), batch)
-            rulings.put_partitions({number: new}, batch=number)
+            append_batch(rulings, number, _new_rulings(history_of(rulings, batch), batch))
         if board.last_batch() < number:
             board.replace(_adjust(board.read(), rulings.read([number])), batch=number)
 
@@ -84,8 +83,9 @@ def publish_medal_tally(
 def _new_rulings(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """The entries for which ``batch`` holds a row that outranks all ``earlier`` ones."""
     ruling = F.struct("load_no", "medal")
+    new, old = ruling.alias("new"), ruling.alias("old")
     return (
-        stack(batch.select(*ENTRY, ruling.alias("new")), earlier.select(*ENTRY, ruling.alias("old")))
+        stack(batch.select(*ENTRY, new), earlier.select(*ENTRY, old))
         .groupBy(*ENTRY)
         .agg(F.max("new").alias("new"), F.max("old").alias("old"))
         .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
@@ -101,7 +101,8 @@ def _adjust(tally: DataFrame, rulings: DataFrame) -> DataFrame:
         for medal in MEDALS
     }
     moves = rulings.groupBy("country").agg(*(move.alias(name) for name, move in changes.items()))
-    return stack(tally, moves).groupBy("country").agg(*(F.sum(name).alias(name) for name in changes))
+    totals = [F.sum(name).alias(name) for name in changes]
+    return stack(tally, moves).groupBy("country").agg(*totals)
 
 
 def _board(lake: Lakehouse, name: str, columns: str) -> Table:

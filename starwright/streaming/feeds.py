@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starwright.schemas import SOURCE_SCHEMA
 from starwright.sources.lakehouse import Lakehouse
+from starwright.sources.scratch import passing_intermediates
 
 
 def watch_parquet(
@@ -47,5 +48,10 @@ def for_each_batch(
 
     After a stop Spark hands over the last batch again, so ``handle`` has to bear a repeat.
     """
+
+    def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with passing_intermediates(lake.spark):
+            handle(rows, batch_id + 1)
+
     writer = resumable(stream, lake, job, every).outputMode(output_mode)
-    return writer.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1)).start()
+    return writer.foreachBatch(handle_and_tidy).start()

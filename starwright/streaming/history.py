@@ -9,17 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LISTED_DATES = 200
+from starwright.operators.lookup import narrowed
+from starwright.sources.snapshots import Table
 
+_MAX_LISTED_DATES = 1000
+BATCHES_PER_FOLD = 100
 
-def on_dates_of(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """A part of ``history`` that holds all its rows with a ``date_id`` found in ``batch``.
 
-    The dates become a filter by which Parquet skips the row groups of all other dates. A batch with
-    too many dates to list gets the whole history.
+def history_of(table: Table, batch: DataFrame) -> DataFrame:
+    """A part of ``table`` that holds all its rows with a date and athlete found in ``batch``.
+
+    The dates become a filter by which Parquet skips the row groups of all other dates, unless they
+    are too many to list.
     """
-    dates = [date_id for (date_id,) in batch.select("date_id").distinct().take(_MAX_LISTED_DATES + 1)]
-    if len(dates) > _MAX_LISTED_DATES:
+    history = table.read()
+    if not table.exists():
         return history
-    listed = F.col("date_id").isin([date_id for date_id in dates if date_id is not None])
-    return history.where(listed | F.col("date_id").isNull() if None in dates else listed)
+    dates = [row.date_id for row in batch.select("date_id").distinct().take(_MAX_LISTED_DATES + 1)]
+    if len(dates) <= _MAX_LISTED_DATES:
+        listed = F.col("date_id").isin([date_id for date_id in dates if date_id is not None])
+        history = history.where((listed | F.col("date_id").isNull()) if None in dates else listed)
+    return narrowed(history, batch, ["date_id", "id"])
+
+
+def append_batch(table: Table, number: int, rows: DataFrame) -> None:
+    """Add ``rows`` as partition ``number``.
+
+    Every ``BATCHES_PER_FOLD`` earlier batches are folded into one partition that is clustered by
+    date. That keeps the files few and easy to skip, and rewrites each row only once.
+    """
+    earlier = range(number - BATCHES_PER_FOLD, number)
+    if number % BATCHES_PER_FOLD == 1 and earlier[-1] in table.snapshot().folders:
+        clustered = table.read(earlier).hint("rebalance", "date_id").sortWithinPartitions("date_id")
+        table.put_partitions({earlier[0]: clustered}, dropped=earlier)
+    table.put_partitions({number: rows}, batch=number)

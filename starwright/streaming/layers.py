@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.operators.frames import stack
 from starwright.operators.silver import to_silver
-from starwright.plans.ingest import load_deliveries
+from starwright.plans.ingest import load_and_quarantine, load_deliveries
 from starwright.schemas import RESULT_COLUMNS, SILVER_SCHEMA, schema_of
 from starwright.sources.csv_files import number_lines, watch_csv_files
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import Table
 from starwright.streaming.feeds import for_each_batch, resumable
-from starwright.streaming.history import on_dates_of
+from starwright.streaming.history import append_batch, history_of
 
 
 def load_arriving_lines(
@@ -33,10 +33,10 @@ def load_arriving_lines(
 
 
 def load_arriving_files(lake: Lakehouse, landing: str, every: str | None = None) -> StreamingQuery:
-    """Keep the source table current as CSV files land in ``<landing>/<delivery number>/``."""
+    """Load CSV files as they land in ``<landing>/<delivery number>/``, quarantining bad records."""
 
     def load(text: DataFrame, _number: int) -> None:
-        load_deliveries(lake, number_lines(text))
+        load_and_quarantine(lake, number_lines(text))
 
     return for_each_batch(watch_csv_files(lake.spark, landing), lake, "source_files", load, every)
 
@@ -55,9 +55,9 @@ def append_new_records(
     def append(batch: DataFrame, number: int) -> None:
         if table.last_batch() >= number:
             return
-        seen = on_dates_of(table.read(), batch).withColumn("seen", F.lit(True))
+        seen = history_of(table, batch).withColumn("seen", F.lit(True))
         records = stack(batch, seen).groupBy(*RESULT_COLUMNS).agg(F.count("seen").alias("seen"))
-        table.put_partitions({number: records.where(F.col("seen") == 0)}, batch=number)
+        append_batch(table, number, records.where(F.col("seen") == 0))
 
     return for_each_batch(arrivals.select(*RESULT_COLUMNS), lake, "distinct_bronze", append, every)
 

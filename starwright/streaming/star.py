@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.operators.latest import greatest_per_key
 from starwright.operators.silver import to_silver
-from starwright.operators.star import Star
+from starwright.operators.star import KeyMaps, Star, date_keys, with_keys
 from starwright.plans.dimensions import merge_dimension
-from starwright.plans.fact import buckets_touched
 from starwright.schemas import (
     ALL_MEMBER_COLUMNS,
     DIMENSIONS,
@@ -23,7 +22,7 @@ from starwright.schemas import (
     schema_of,
 )
 from starwright.session import side_by_side
-from starwright.sources.date_buckets import read_buckets, rewrite_buckets
+from starwright.sources.fact_table import FactTable
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize
 from starwright.sources.snapshots import Table
@@ -58,30 +57,29 @@ def live_star(lake: Lakehouse) -> Star:
 
 def maintain_star(lake: Lakehouse, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the four dimensions and then the fact after every batch."""
+    fact = _fact_table(lake)
     silver = to_silver(arrivals).select(*ALL_MEMBER_COLUMNS, "load_no", "medal")
 
     def merge(batch: DataFrame, number: int) -> None:
-        if _fact_table(lake).last_batch() >= number:
+        if fact.last_batch() >= number:
             return
         # Five merges follow, and a written table lets each of them read only its own columns.
         rows = materialize(batch)
 
-        def merge_members(dimension: Dimension) -> None:
-            merge_dimension(_dimension_table(lake, "live_star", dimension), rows, dimension, number)
+        def merge_members(which: Dimension) -> DataFrame:
+            return merge_dimension(_dimension_table(lake, "live_star", which), rows, which, number)
 
-        side_by_side(lake.spark, merge_members, DIMENSIONS)
-        _merge_facts(lake, rows, number)
+        _merge_facts(fact, rows, side_by_side(lake.spark, merge_members, DIMENSIONS), number)
 
     return for_each_batch(silver, lake, "live_star", merge, every)
 
 
-def _merge_facts(lake: Lakehouse, silver: DataFrame, number: int) -> None:
-    table, star = _fact_table(lake), live_star(lake)
-    buckets = buckets_touched(table, star, silver)
-    stored = read_buckets(table, buckets)
-    rows = stored.unionByName(star.with_keys(silver).select(*stored.columns))
+def _merge_facts(table: FactTable, silver: DataFrame, key_maps: KeyMaps, number: int) -> None:
+    buckets = table.buckets_of(date_keys(silver, key_maps)) if table.exists() else set()
+    stored = table.read_buckets(buckets)
+    rows = stored.unionByName(with_keys(silver, key_maps).select(*stored.columns))
     latest = greatest_per_key(rows, GRAIN, ["load_no", "medal"])
-    rewrite_buckets(table, buckets, latest, batch=number)
+    table.rewrite_buckets(buckets, latest, batch=number)
 
 
 def _dimension_table(lake: Lakehouse, owner: str, dimension: Dimension) -> Table:
@@ -89,6 +87,5 @@ def _dimension_table(lake: Lakehouse, owner: str, dimension: Dimension) -> Table
     return lake.table("gold", f"{owner}_{dimension.table}", schema)
 
 
-def _fact_table(lake: Lakehouse) -> Table:
-    schema = schema_of(*FACT_SCHEMA.names, "load_no")
-    return lake.table("gold", "live_star_fact_results", schema, "date_bucket")
+def _fact_table(lake: Lakehouse) -> FactTable:
+    return lake.fact_table("live_star_fact_results", schema_of(*FACT_SCHEMA.names, "load_no"))
