@@ -1,3 +1,9 @@
 """Incremental star-schema warehouse for sports results, built from Spark DataFrame jobs."""
 
+from starwright.plans.backfill import backfill
+from starwright.plans.ingest import load_deliveries, load_files
+from starwright.plans.warehouse import run_warehouse
+from starwright.sources.lakehouse import Lakehouse
+
+__all__ = ["Lakehouse", "backfill", "load_deliveries", "load_files", "run_warehouse"]
 __version__ = "0.1.0"
