@@ -36,16 +36,17 @@ def strength_scores(silver: DataFrame, iterations: int = 10, damping: float = 0.
     athlete_count = max(athletes.count(), 1)
     rated = materialize(lookup(entries, athletes, ["id"], "inner"))
     from_unit_base = materialize(_inflows(rated, F.col("rate")))
+    # A medallist also passes score on in the contests that they lost, so all their entries stay.
     medallists = materialize(
-        lookup(rated.where(F.col("level") > 0), from_unit_base, ["contest"]).select(
-            *rated.columns, _own_inflow().alias("from_unit_base")
+        lookup(rated.where("is_medallist"), from_unit_base, ["contest"]).select(
+            *entries.columns, "rate", _own_inflow().alias("from_unit_base")
         )
     )
     skew = Skew(medallists)
 
     def received(base: float, passed_on: DataFrame | None) -> DataFrame:
         """What each medallist gets out of everyone's ``base`` and what medallists ``passed_on``."""
-        rows, amount = medallists, base * F.col("from_unit_base")
+        rows, amount = medallists.where(F.col("level") > 0), base * F.col("from_unit_base")
         if passed_on is not None:
             rows, amount = lookup(rows, passed_on, ["contest"], skew=skew), amount + _own_inflow()
         return rows.groupBy("id").agg(F.sum(amount).alias("received"))
@@ -79,11 +80,15 @@ def _passing_rates(entries: DataFrame, damping: float) -> DataFrame:
     podiums = materialize(entries.groupBy("contest").agg(F.array(*above).alias("above")))
     links = F.sum(F.get("above", F.col("level")))
     rate = F.coalesce(F.try_divide(F.lit(damping), links), F.lit(0.0))
-    return materialize(lookup(entries, podiums, ["contest"]).groupBy("id").agg(rate.alias("rate")))
+    return materialize(
+        lookup(entries, podiums, ["contest"])
+        .groupBy("id")
+        .agg(rate.alias("rate"), (F.max("level") > 0).alias("is_medallist"))
+    )
 
 
 def _inflows(senders: DataFrame, per_link: Column) -> DataFrame:
-    """Per contest, what one athlete of each medal level gets from all the ``senders`` below it.
+    """Per contest, what one athlete of each level gets from all the ``senders`` below it.
 
     ``travelling`` is what all the contest's medallists get together.
     """
@@ -91,12 +96,12 @@ def _inflows(senders: DataFrame, per_link: Column) -> DataFrame:
     inflows = {n: F.sum(F.when(level < n, per_link).otherwise(0.0)) for n in _LEVELS.values()}
     travelling = sum(inflow * F.count_if(level == n) for n, inflow in inflows.items())
     return senders.groupBy("contest").agg(
-        F.array(*inflows.values()).alias("inflows"), travelling.alias("travelling")
+        F.array(F.lit(0.0), *inflows.values()).alias("inflows"), travelling.alias("travelling")
     )
 
 
 def _own_inflow() -> Column:
-    return F.element_at("inflows", F.col("level"))
+    return F.get("inflows", F.col("level"))
 
 
 def _travelling(inflows: DataFrame) -> float:
