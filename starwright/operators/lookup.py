@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from starwright.sources.scratch import materialize
 
-# Every key with more than this share of the rows is spread; at most 1 / HOT_SHARE keys are.
-HOT_SHARE = 0.002
+# A key is spread if it would fill half of an average task. However many tasks there are, it needs
+# this share of the rows, which bounds the number of spread keys.
+MIN_HOT_SHARE = 0.002
+
+# Salts are hashed to partitions, so it takes several per partition to load them all evenly.
+SALTS_PER_PARTITION = 8
 
 _SALT = "_salt"
 
@@ -38,7 +42,8 @@ class Skew:
     def _scan(self, keys: Sequence[str]) -> Column:
         fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         fingerprints = self._rows.selectExpr(f"{fingerprint} AS fingerprint")
-        frequent = fingerprints.freqItems(["fingerprint"], HOT_SHARE).first()[0]
+        share = max(0.5 / _shuffle_partitions(self._rows), MIN_HOT_SHARE)
+        frequent = fingerprints.freqItems(["fingerprint"], share).first()[0]
         if not frequent:
             return F.lit(False)
         return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})")
@@ -61,7 +66,7 @@ def lookup(
     keys = list(keys)
     if not fits_broadcast(table):
         hot = (skew or Skew(rows)).is_frequent(*keys)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
         # The partition id separates even identical rows, and is the same when a task is retried.
         rows = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
         last_salt = F.when(hot, salts - 1).otherwise(0)
@@ -101,3 +106,10 @@ def measured(table: DataFrame) -> DataFrame:
     is written out, so that ``lookup`` decides by its true size.
     """
     return table if fits_broadcast(table) else materialize(table)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))

@@ -29,6 +29,8 @@ class CsvTable(Table):
     }
     read_options = _dialect | {
         "multiLine": "true",
+        # Left at its default, this would make the reader swallow NUL characters before a quote.
+        "charToEscapeQuoteEscaping": '"',
         # With a Unicode noncharacter as the null text, only an unquoted empty field reads as null.
         "nullValue": f"{chr(0xFDD0)}null",
     }
