@@ -60,7 +60,9 @@ def missed_rows(source: DataFrame) -> DataFrame:
 
     # Only the extracted rows of missed entries matter, which spares shuffling the whole source.
     entries = missed.select(*SOURCE_ENTRY).distinct()
-    rivals = lookup(rows.where(extracted), entries, SOURCE_ENTRY, "left_semi", null_safe=True)
+    rivals = lookup(
+        rows.where(extracted), entries, SOURCE_ENTRY, "left_semi", null_safe=True, skew=Skew(source)
+    )
     rivals = measured(rivals.select(*RESULT_COLUMNS).distinct())
     known_entries = rivals.select(*SOURCE_ENTRY).distinct().withColumn("known", F.lit(True))
 

@@ -10,7 +10,7 @@ from starwright.operators import deliveries
 from starwright.operators.dimensions import keyed_members
 from starwright.operators.facts import INSERTED, UPDATED, fact_changes
 from starwright.operators.frames import stack, with_blank_rows
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import Skew, lookup
 from starwright.operators.marks import is_above, stored_mark
 from starwright.operators.silver import to_silver
 from starwright.operators.star import Star, date_keys, with_keys
@@ -86,7 +86,7 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
         .when(F.bool_or(F.col("earlier") != F.col("later")), "corrected")
     )
     return (
-        lookup(records, sides, DELIVERY, "inner")
+        lookup(records, sides, DELIVERY, "inner", skew=Skew(lines))
         .groupBy("file_name", F.col("redelivery_no").alias("delivery_no"), *RESULT_COLUMNS)
         .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in ("earlier", "later")))
         .groupBy(*DELIVERY, *SOURCE_ENTRY)

@@ -14,6 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.sizing import fits_broadcast, scatter, shuffle_partitions
 from starwright.sources.scratch import materialize
 
 # A key is spread if it would fill half of an average task. However many tasks there are, it needs
@@ -26,11 +27,21 @@ SALTS_PER_PARTITION = 8
 _SALT = "_salt"
 
 
+def frequent_values(rows: DataFrame, share: float) -> DataFrame:
+    """One row with, per column, at most ``1 / share`` values, among them all that have that share.
+
+    The sketches of all tasks are merged in one, so they are limited to one wave of tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks).freqItems(rows.columns, share).toDF(*rows.columns)
+
+
 class Skew:
     """The frequent keys of ``rows``, each set of key columns being scanned when first asked for."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
+        self.rows = rows
         self._found: dict[tuple[str, ...], Column] = {}
 
     def is_frequent(self, *keys: str) -> Column:
@@ -41,9 +52,9 @@ class Skew:
 
     def _scan(self, keys: Sequence[str]) -> Column:
         fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        fingerprints = self._rows.selectExpr(f"{fingerprint} AS fingerprint")
-        share = max(0.5 / _shuffle_partitions(self._rows), MIN_HOT_SHARE)
-        frequent = fingerprints.freqItems(["fingerprint"], share).first()[0]
+        fingerprints = self.rows.selectExpr(f"{fingerprint} AS fingerprint")
+        share = max(0.5 / shuffle_partitions(self.rows.sparkSession), MIN_HOT_SHARE)
+        frequent = frequent_values(fingerprints, share).first()[0]
         if not frequent:
             return F.lit(False)
         return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})")
@@ -60,15 +71,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to ``table``, which has one or a few rows per key.
 
-    The key columns appear once in the result. With ``null_safe``, null matches null. ``skew`` may
-    be taken from a cheaper frame with the same frequent keys, such as the start of a join chain.
+    The key columns appear once in the result. With ``null_safe``, null matches null. In a chain of
+    lookups, pass the ``skew`` of its start, which is cheaper to scan than the joins after it.
     """
     keys = list(keys)
     if not fits_broadcast(table):
-        hot = (skew or Skew(rows)).is_frequent(*keys)
-        salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
-        # The partition id separates even identical rows, and is the same when a task is retried.
-        rows = rows.withColumn(_SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+        skew = skew or Skew(rows)
+        hot = skew.is_frequent(*keys)
+        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        rows = rows.withColumn(_SALT, F.when(hot, scatter(skew.rows) % salts).otherwise(0))
         last_salt = F.when(hot, salts - 1).otherwise(0)
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
         keys.append(_SALT)
@@ -93,12 +104,6 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(table, wanted, keys, "left_semi", null_safe=True)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def measured(table: DataFrame) -> DataFrame:
     """``table`` with a usable size, for a summary that is usually far smaller than its input.
 
@@ -106,10 +111,3 @@ def measured(table: DataFrame) -> DataFrame:
     is written out, so that ``lookup`` decides by its true size.
     """
     return table if fits_broadcast(table) else materialize(table)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import calendar_date
 from starwright.functions.measures import body_mass_index, is_medal
 from starwright.functions.nulls import none_null
+from starwright.operators.sizing import scatter
 from starwright.schemas import SILVER_SCHEMA
 
 FAULTS = ("missing_key", "bad_date", "bad_measure", "bad_medal")
@@ -22,10 +23,10 @@ def to_silver(rows: DataFrame) -> DataFrame:
 def in_silver_order(silver: DataFrame) -> DataFrame:
     """Sort by day, then id, nulls first, across all partitions.
 
-    Ties are broken by the input partition, so that the rows of one very frequent day and id can be
-    divided among several neighbouring ranges instead of filling a single task.
+    Ties are broken by where a row came from, so that the rows of one very frequent day and id can
+    be divided among several neighbouring ranges instead of filling a single task.
     """
-    tagged = silver.withColumn("_origin", F.spark_partition_id())
+    tagged = silver.withColumn("_origin", scatter(silver))
     return tagged.sort("day", "id", "_origin").drop("_origin")
 
 

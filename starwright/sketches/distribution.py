@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.frames import stack
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import frequent_values, lookup
 from starwright.sources.inputs import read_as_silver, read_source
 from starwright.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def hot_keys(source: DataFrame, one_row_in: int = 500) -> DataFrame:
     shuffle and misses no hot key. A second pass counts just those, which removes the false ones.
     """
     keys = source.select(*KEY_COLUMNS)
-    sketch = materialize(keys.freqItems(KEY_COLUMNS, 0.5 / one_row_in).toDF(*KEY_COLUMNS))
+    sketch = materialize(frequent_values(keys, 0.5 / one_row_in))
     counts = [
         lookup(keys, sketch.select(F.explode(name).alias(name)), [name], "left_semi")
         .groupBy(name)

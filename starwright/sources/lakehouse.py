@@ -50,9 +50,9 @@ class Lakehouse:
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Lakehouse:
-        """A new, empty lakehouse in the shared folder, under names that clash with no other."""
-        name = f"trial_{uuid.uuid4().hex[:12]}"
-        return cls(spark, f"{shared_folder(spark)}/{name}", prefix=f"{name}_")
+        """A new, empty lakehouse in the shared folder, which lasts until the application ends."""
+        root = Folder(spark, shared_folder(spark)).temporary_subfolder("trial")
+        return cls(spark, root, prefix=f"trial_{uuid.uuid4().hex[:12]}_")
 
     def table(
         self,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.dimensions import split_members
-from starwright.operators.lookup import lookup, narrowed
+from starwright.operators.lookup import Skew, lookup, narrowed
 from starwright.operators.marks import rows_between
 from starwright.operators.silver import in_silver_order
 from starwright.plans.fact import fact_key_lookup
@@ -14,6 +14,7 @@ from starwright.reports.medals import star_medal_table
 from starwright.reports.overview import report_top_countries
 from starwright.schemas import ATHLETE
 from starwright.sources.inputs import read_as_silver, read_source, read_star
+from starwright.sources.scratch import materialize
 from tests.support.rows import assert_rows, bag
 
 ROWS = 96_000
@@ -58,6 +59,23 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_gathers(spark, like_a_clus
     assert largest_share(lookup(rows, table, ["key"])) < 1.5 / 16
 
 
+def test_copies_that_lie_in_one_input_split_are_spread_too(spark, like_a_cluster, plan_of):
+    rows = materialize(skewed(spark, 7).selectExpr("key", "1 AS day", "key AS id").coalesce(1))
+    assert len(rows.inputFiles()) == 1
+    chain, skew = rows, Skew(rows)
+    for key in ("key", "id"):
+        chain = lookup(chain, spark.range(5000).toDF(key), [key], "inner", skew=skew)
+        assert largest_share(chain) < 1.5 / 16
+    assert chain.columns == rows.columns and chain.count() == ROWS
+    assert "file_path" not in plan_of(chain)
+    assert largest_share(in_silver_order(rows)) < 2.5 / 16
+
+
+def test_rows_out_of_a_distinct_are_not_salted_by_an_arbitrary_copy(spark, like_a_cluster, plan_of):
+    rows = materialize(skewed(spark, 7).coalesce(1)).distinct()
+    assert "first(" not in plan_of(lookup(rows, spark.range(5000).toDF("key"), ["key"]))
+
+
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, like_a_cluster, how, null_safe):
