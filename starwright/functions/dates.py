@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 def calendar_date() -> Column:
     """The date that ``day``, ``month`` and ``year`` form in the years 1 to 9999, else null."""
-    midnight = [F.lit(0)] * 3
-    moment = F.try_make_timestamp_ntz("year", "month", "day", *midnight)
-    return F.when(F.col("year").between(1, 9999), moment.cast("date"))
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    first = F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def is_fixed_width_date_id() -> Column:

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 
 def ascii_lower(text: Column | str) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    by_table = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(by_table)
 
 
 def ascii_upper(text: Column | str) -> Column:
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    by_table = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(by_table)
+
+
+def _is_ascii(text: Column | str) -> Column:
+    """For such text the ordinary case functions agree with the table, and are many times faster."""
+    return F.octet_length(text) == F.length(text)

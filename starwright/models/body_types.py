@@ -7,19 +7,20 @@ problem as clustering the athletes, and the iterations never touch the large tab
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import dist
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.measures import PLAUSIBLE_HEIGHT_CM, PLAUSIBLE_WEIGHT_KG
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.scratch import materialize
 
-_MEASURES = ["height", "weight"]
+_MEASURES = ("height", "weight")
 
 # A fit is accepted if every centre lies this close, in standard deviations, to the mean of its
 # points, and at most this share of the variance is left.
@@ -27,56 +28,63 @@ _MAX_DRIFT = 0.1
 _MAX_UNEXPLAINED = 0.3
 _MAX_STARTS = 10
 
+# A height and a weight, in centimetres and kilograms.
+Position = Sequence[float]
+
 
 def body_types(silver: DataFrame, types: int = 6) -> DataFrame:
-    """Each athlete's distinct plausible height and weight, with the nearest of ``types`` centres.
+    """Each athlete's distinct plausible heights and weights, with the nearest learned body type.
 
-    ``body_type`` numbers the centres from the shortest. There are fewer only if there are fewer
-    different measurements.
+    ``body_type`` numbers the centres from the shortest. There are fewer than ``types`` only if
+    there are fewer different measurements.
     """
-    points = (
+    points = materialize(
         silver.where(F.col("id").isNotNull())
         .where(F.col("height").between(*PLAUSIBLE_HEIGHT_CM))
         .where(F.col("weight").between(*PLAUSIBLE_WEIGHT_KG))
         .select("id", *_MEASURES)
         .distinct()
     )
-    points = materialize(points)
     count, *deviations = points.agg(F.count("*"), *map(F.stddev_pop, _MEASURES)).first()
-    if count == 0:
-        return points.withColumns(
-            {"body_type": F.lit(1), "centre_height": F.lit(0.0), "centre_weight": F.lit(0.0)}
-        )
-
     units = [deviation or 1.0 for deviation in deviations]
-    position = array_to_vector(F.array(*(F.col(m) / unit for m, unit in zip(_MEASURES, units))))
+
     # In a fixed order, the grid gives the same centres however the source is partitioned.
-    grid = points.groupBy(*_MEASURES).count().repartition(1).sortWithinPartitions(*_MEASURES)
-    grid = materialize(grid).withColumn("features", position)
-    model = _fit(grid, types, total_squares=count * sum(map(bool, deviations)))
-
-    centres = [tuple(map(float, centre * units)) for centre in model.clusterCenters()]
-    described = {
-        "body_type": [sorted(centres).index(centre) + 1 for centre in centres],
-        "centre_height": [height for height, _ in centres],
-        "centre_weight": [weight for _, weight in centres],
-    }
-    typed_grid = model.transform(grid).select(
-        *_MEASURES,
-        *(F.get(F.lit(values), "prediction").alias(name) for name, values in described.items()),
-    )
-    return points.join(F.broadcast(typed_grid), _MEASURES).select(*points.columns, *described)
+    cells = points.groupBy(*_MEASURES).count()
+    grid = materialize(cells.repartition(1).sortWithinPartitions(*_MEASURES))
+    centres = [tuple(cell) for cell in grid.select(*_MEASURES).take(types + 1)]
+    if len(centres) > types:
+        model = _fit(grid, units, types, total_squares=count * sum(map(bool, deviations)))
+        centres = [tuple(centre * units) for centre in model.clusterCenters()]
+
+    # Without any points, a stand-in centre gives the empty result its columns.
+    typed = points.withColumn("nearest", _nearest(sorted(centres) or [(0, 0)], units))
+    return typed.select(*points.columns, "nearest.*").drop("squares")
+
+
+def _nearest(centres: Sequence[Position], units: Sequence[float]) -> Column:
+    """The number and position of the centre that is nearest to a row."""
+
+    def candidate(number: int, centre: Position) -> Column:
+        place = dict(zip(_MEASURES, map(float, centre)))
+        offsets = [(F.col(name) - place[name]) / unit for name, unit in zip(_MEASURES, units)]
+        return F.struct(
+            sum(offset * offset for offset in offsets).alias("squares"),
+            F.lit(number).alias("body_type"),
+            *(F.lit(value).alias(f"centre_{name}") for name, value in place.items()),
+        )
+
+    return F.array_min(F.array(*(candidate(*each) for each in enumerate(centres, start=1))))
 
 
-def _fit(grid: DataFrame, types: int, total_squares: float) -> KMeansModel:
+def _fit(grid: DataFrame, units: Sequence[float], types: int, total_squares: float) -> KMeansModel:
     """The first acceptable fit from different starts, or else the best of them."""
-    fits = []
-    wanted = min(types, grid.count())
+    scaled = [F.col(name) / unit for name, unit in zip(_MEASURES, units)]
+    grid, fits = grid.withColumn("features", array_to_vector(F.array(*scaled))), []
     for seed in range(_MAX_STARTS):
         kmeans = KMeans(k=types, weightCol="count", tol=_MAX_DRIFT / 5, maxIter=200, seed=seed)
         # Spread-out starts find far, small clusters; random ones always give enough centres.
         model = kmeans.setInitMode("random" if seed % 2 else "k-means||").fit(grid)
-        unsettled, cost = wanted - _settled_centres(model, grid), model.summary.trainingCost
+        unsettled, cost = types - _settled_centres(model, grid), model.summary.trainingCost
         if unsettled == 0 and cost <= _MAX_UNEXPLAINED * total_squares:
             return model
         fits.append((unsettled, cost, seed, model))

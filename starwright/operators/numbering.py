@@ -24,6 +24,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     placed = materialize(rows.sort(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     place = F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
+    if len(placed.inputFiles()) == 1:
+        return placed.withColumn(name, place + 1)
 
     sizes = dict(placed.groupBy(partition).count().collect())
     before_last = (sizes.get(number, 0) for number in range(max(sizes, default=0)))

@@ -1,16 +1,12 @@
 """What is known about a frame without running it: its size, and how to scatter its rows.
 
-PySpark has no public way to ask for the optimised plan, so this module alone reaches into the JVM
-for it.
+PySpark has no public way to ask about a frame's plan, so this module alone asks the JVM.
 """
 
 from __future__ import annotations
 
 import re
-from contextlib import suppress
 
-from py4j.java_gateway import JavaObject
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +14,7 @@ from pyspark.sql import functions as F
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(_plan_of(table).stats().sizeInBytes())) <= threshold
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -28,11 +24,11 @@ def scatter(rows: DataFrame) -> Column:
     Parquet are told apart by their place in the file. Other rows, such as those out of a join or an
     aggregation, go by their partition. A random number could lose or double rows on a retry.
     """
-    if not re.search("Aggregate|Join", _plan_of(rows).toString()):
-        with suppress(AnalysisException):
-            origin = rows.metadataColumn("_metadata")
-            if "row_index" in rows.select(origin).schema[0].dataType.names:
-                return origin["row_index"]
+    execution = rows._jdf.queryExecution()
+    hidden = execution.analyzed().metadataOutput()
+    has_place = hidden.nonEmpty() and "row_index" in hidden.head().dataType().simpleString()
+    if has_place and not re.search("Aggregate|Join", execution.optimizedPlan().toString()):
+        return rows.metadataColumn("_metadata")["row_index"]
     return F.spark_partition_id()
 
 
@@ -40,7 +36,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _plan_of(rows: DataFrame) -> JavaObject:
-    return rows._jdf.queryExecution().optimizedPlan()

@@ -24,11 +24,14 @@ def merge_fact(
     dates are compared, and only the buckets with a real change are rewritten.
     """
     table, key_maps = lake.fact, key_maps or lake.star().key_maps()
-    stored = table.read_dates_of(date_keys(silver, key_maps))
+    span = table.span_of(date_keys(silver, key_maps))
+    stored = table.read_span(span)
     changes = fact_changes(stored, with_keys(silver, key_maps))
-    if not table.exists():
-        table.rewrite(changes, **notes)
-        return table.read().withColumn("action", F.lit(INSERTED))
+    if not table.exists() or (span.buckets and stored.isEmpty()):
+        # A daily run brings only new dates, so there is nothing to compare and all is inserted.
+        added = table.read_buckets(span.buckets).unionByName(changes.drop("action"))
+        table.rewrite_buckets(span.buckets, added, **notes)
+        return table.read_span(span).withColumn("action", F.lit(INSERTED))
 
     changes = materialize(changes)
     if buckets := table.buckets_of(changes):

@@ -7,6 +7,7 @@ Keys are given in order of arrival, so a daily run rewrites only the newest buck
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,14 @@ MAX_BUCKETS = 4096
 UNDATED = MAX_BUCKETS
 
 
+@dataclass(frozen=True)
+class DateSpan:
+    """Some dates: the ``buckets`` that they lie in, and a scan filter that ``covers`` them."""
+
+    buckets: set[int]
+    covers: Column
+
+
 class FactTable(Table):
     """Facts in buckets of ``dates_per_bucket`` dates. The width of the first write stays in force.
 
@@ -52,13 +61,15 @@ class FactTable(Table):
         """The stored facts of ``buckets``. An adopted table has none yet and is read whole."""
         return self.read({WHOLE, *buckets})
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """A part of the table that holds every fact with a date key found in ``rows``."""
-        if not self.exists():
-            return self.read()
+    def span_of(self, rows: DataFrame) -> DateSpan:
+        """The part of the table in which facts with the date keys of ``rows`` belong."""
         key = F.col(DATE.key)
         buckets, low, high = rows.agg(F.collect_set(self._bucket()), F.min(key), F.max(key)).first()
-        return self.read_buckets(buckets).where(key.between(low, high) | key.isNull())
+        undated = key.isNull() & F.lit(UNDATED in buckets)
+        return DateSpan(set(buckets), key.between(low, high) | undated)
+
+    def read_span(self, span: DateSpan) -> DataFrame:
+        return self.read_buckets(span.buckets).where(span.covers)
 
     def rewrite_buckets(self, buckets: Collection[int], rows: DataFrame, **notes: Any) -> None:
         """Replace what ``read_buckets`` gave by ``rows``. This also divides up an adopted table."""

@@ -116,4 +116,5 @@ def test_there_are_no_more_body_types_than_different_measurements():
     silver = silver_of(result(id=1, weight=60), result(id=2, weight=60), result(id=3, weight=90))
     typed = body_types(silver).withColumn("centre", F.round("centre_weight", 6))
     assert_rows(typed, "id body_type centre", [(1, 1, 60.0), (2, 1, 60.0), (3, 2, 90.0)])
+    assert_rows(body_types(silver.where("id < 3")), "body_type centre_height", [(1, 200.0)] * 2)
     assert body_types(silver_of(result(height=1))).isEmpty()
