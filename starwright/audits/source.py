@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions.aggregates import total
 from starwright.operators.dimensions import conflicting_members
 from starwright.operators.frames import stack, with_blank_rows
+from starwright.operators.lookup import lookup, measured
 from starwright.schemas import DIMENSIONS, ENTRY, NUMBER_COLUMNS, TEXT_COLUMNS
 from starwright.sources.inputs import read_as_silver, read_source
 
@@ -56,9 +57,16 @@ def member_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def grain_conflicts(silver: DataFrame) -> DataFrame:
-    """The entries with several rows, with their first medal and the one that a merge keeps."""
+    """The entries with several rows, with their first medal and the one that a merge keeps.
+
+    Most entries have one row. Counting hashes finds the others without shuffling any text, and an
+    entry that only shares a hash falls out again at the end.
+    """
+    rows = silver.withColumn("entry_hash", F.xxhash64(*ENTRY))
+    repeated = rows.groupBy("entry_hash").count().where(F.col("count") > 1).drop("count")
     return (
-        silver.groupBy(*ENTRY, "medal")
+        lookup(rows, measured(repeated), ["entry_hash"], "left_semi")
+        .groupBy(*ENTRY, "medal")
         .agg(
             F.count("*").alias("rows"),
             F.min("load_no").alias("first_load_no"),

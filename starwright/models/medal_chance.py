@@ -32,7 +32,10 @@ _FEATURE_STEP = 0.25
 
 
 def medal_chances(silver: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
-    """Every entry from ``first_scored_year`` on, with whether it ``won`` and its ``chance`` to."""
+    """The entries of the latest editions, with whether each ``won`` and its ``chance`` to.
+
+    The years before ``first_scored_year`` are learned from, and all others are scored.
+    """
     is_scored = F.col("year") >= first_scored_year
     entries = materialize(
         silver.where(none_null(*_ENTRY))

@@ -48,10 +48,10 @@ def bmi_by_sport(star: Star) -> DataFrame:
 def outlying_measurements(
     silver: DataFrame, spreads: float = 3.0, min_measurements: int = 20
 ) -> DataFrame:
-    """Heights and weights whose index lies over ``spreads`` interquartile ranges out.
+    """Heights and weights whose body mass index is far from what is usual for the sport and sex.
 
-    The quartiles are those of the distinct measurements of the same sport and sex. Far outliers are
-    mostly unit errors, such as pounds or millimetres.
+    Far means over ``spreads`` interquartile ranges beyond the quartiles of the group's distinct
+    measurements. Such outliers are mostly unit errors, such as pounds or millimetres.
     """
     group = ["sport", "sex"]
     columns = [*group, "id", "height", "weight"]

@@ -15,7 +15,10 @@ KEY_COLUMNS = ("id", "date_id", "event", "team")
 
 
 def bmi_percentiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Five percentiles per sport and sex, each off by at most ``rank_error`` of their rows."""
+    """Five approximate percentiles of the body mass index per sport and sex.
+
+    The place of each is off by at most ``rank_error`` of the group's rows.
+    """
     shares = [percentile / 100 for percentile in PERCENTILES]
     return (
         silver.where((F.col("height") > 0) & (F.col("weight") > 0))
@@ -31,10 +34,11 @@ def bmi_percentiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def hot_keys(source: DataFrame, one_row_in: int = 500) -> DataFrame:
-    """The business keys found in at least ``one_row_in`` so many rows, with their row counts.
+    """The business keys that hold a large share of the rows, with their row counts.
 
-    A frequent-items sketch names at most ``2 * one_row_in`` candidates per column without a
-    shuffle and misses no hot key. A second pass counts just those, which removes the false ones.
+    A key is hot if it has at least ``one_row_in`` so many rows. A frequent-items sketch names at
+    most twice that many candidates per column without shuffling rows, and misses no hot key. A
+    second pass counts just those, which removes the false ones.
     """
     keys = source.select(*KEY_COLUMNS)
     sketch = materialize(frequent_values(keys, 0.5 / one_row_in))

@@ -14,7 +14,7 @@ from starwright.reports.overview import leading_countries, medal_rows_by_country
 from starwright.schemas import ENTRY, schema_of
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import Table
-from starwright.streaming.feeds import for_each_batch
+from starwright.streaming.feeds import for_each_batch, is_repeat
 from starwright.streaming.history import append_batch, history_of
 
 
@@ -71,9 +71,9 @@ def publish_medal_tally(
     rulings = lake.table("bronze", "medal_rulings", schema, "batch")
 
     def publish(batch: DataFrame, number: int) -> None:
-        if rulings.last_batch() < number:
+        if not is_repeat(rulings, number):
             append_batch(rulings, number, _new_rulings(history_of(rulings, batch), batch))
-        if board.last_batch() < number:
+        if not is_repeat(board, number):
             board.replace(_adjust(board.read(), rulings.read([number])), batch=number)
 
     entries = to_silver(arrivals).select(*ENTRY, "load_no", "medal")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from starwright.schemas import SOURCE_SCHEMA
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import passing_intermediates
+from starwright.sources.snapshots import Table
 
 
 def watch_parquet(
@@ -55,3 +56,15 @@ def for_each_batch(
 
     writer = resumable(stream, lake, job, every).outputMode(output_mode)
     return writer.foreachBatch(handle_and_tidy).start()
+
+
+def is_repeat(table: Table, number: int) -> bool:
+    """Whether ``table`` holds batch ``number`` already.
+
+    Only the very last batch is ever handed over again. An older number means that the checkpoint
+    was lost and the count has started anew, and passing such batches over would drop their rows.
+    """
+    last = table.last_batch()
+    if number < last:
+        raise RuntimeError(f"the checkpoint is at batch {number}, but its table at batch {last}")
+    return number == last

@@ -13,7 +13,7 @@ from starwright.schemas import RESULT_COLUMNS, SILVER_SCHEMA, schema_of
 from starwright.sources.csv_files import number_lines, watch_csv_files
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import Table
-from starwright.streaming.feeds import for_each_batch, resumable
+from starwright.streaming.feeds import for_each_batch, is_repeat, resumable
 from starwright.streaming.history import append_batch, history_of
 
 
@@ -53,7 +53,7 @@ def append_new_records(
     table = distinct_bronze(lake)
 
     def append(batch: DataFrame, number: int) -> None:
-        if table.last_batch() >= number:
+        if is_repeat(table, number):
             return
         seen = history_of(table, batch).withColumn("seen", F.lit(True))
         records = stack(batch, seen).groupBy(*RESULT_COLUMNS).agg(F.count("seen").alias("seen"))

@@ -26,7 +26,7 @@ from starwright.sources.fact_table import FactTable
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize
 from starwright.sources.snapshots import Table
-from starwright.streaming.feeds import for_each_batch
+from starwright.streaming.feeds import for_each_batch, is_repeat
 
 
 def live_dimension(lake: Lakehouse, dimension: Dimension) -> Table:
@@ -42,7 +42,8 @@ def maintain_dimension(
     silver = to_silver(arrivals).select(*(n for n in table.schema.names if n != dimension.key))
 
     def merge(batch: DataFrame, number: int) -> None:
-        merge_dimension(table, batch, dimension, number)
+        if not is_repeat(table, number):
+            merge_dimension(table, batch, dimension, number)
 
     return for_each_batch(silver, lake, f"live_{dimension.table}", merge, every)
 
@@ -61,7 +62,7 @@ def maintain_star(lake: Lakehouse, arrivals: DataFrame, every: str | None = None
     silver = to_silver(arrivals).select(*ALL_MEMBER_COLUMNS, "load_no", "medal")
 
     def merge(batch: DataFrame, number: int) -> None:
-        if fact.last_batch() >= number:
+        if is_repeat(fact, number):
             return
         # Five merges follow, and a written table lets each of them read only its own columns.
         rows = materialize(batch)

@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starwright.schemas import ATHLETE, DIMENSIONS, MEMBER_COLUMNS, SOURCE_SCHEMA, schema_of
 from starwright.sources.scratch import shared_folder
@@ -72,6 +73,12 @@ def test_bronze_gets_each_record_once_however_far_apart_its_copies_are(lake, fee
     )
 
 
+def test_a_checkpoint_behind_its_table_stops_the_stream_instead_of_dropping_rows(lake, feed_for):
+    layers.distinct_bronze(lake).note(batch=5)
+    with pytest.raises(StreamingQueryException, match="the checkpoint is at batch 1"):
+        feed_for(layers.append_new_records).send(result())
+
+
 def test_earlier_batches_are_folded_without_losing_a_row(lake, monkeypatch):
     monkeypatch.setattr(history, "BATCHES_PER_FOLD", 3)
     table = lake.table("bronze", "seen", schema_of("date_id", "id"), "batch")
