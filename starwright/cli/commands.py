@@ -13,7 +13,7 @@ from starwright.cli.reports import REPORTS
 from starwright.operators.deliveries import is_refused
 from starwright.plans import cleaning, exports, repairs
 from starwright.plans.backfill import backfill
-from starwright.plans.ingest import adopt_source, load_files
+from starwright.plans.ingest import load_files
 from starwright.plans.silver import rebuild_silver
 from starwright.plans.warehouse import run_warehouse
 from starwright.schemas import ATHLETE, SOURCE_SCHEMA
@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _adopt(lake: Lakehouse, options: Namespace) -> None:
     """Take over the source, marks and star of a data folder, without copying them."""
     lake.adopt_warehouse(options.data_dir)
-    adopt_source(lake, options.data_dir)
+    lake.adopt_source(options.data_dir)
 
 
 def _load_files(lake: Lakehouse, options: Namespace) -> int:

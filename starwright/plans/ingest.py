@@ -47,7 +47,7 @@ def load_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     held such a file are rewritten. A lower or refused delivery writes no rows. Deliveries that are
     in the ledger already are passed over, so loading the same lines again changes nothing.
     """
-    load_no = lake.source.snapshot().notes.get("load_no", 0) + 1
+    load_no = _last_load_no(lake) + 1
     earlier = delivery_ledger(lake)
     headers = deliveries.read_headers(lines).join(earlier, list(DELIVERY), "left_anti")
     if lake.source.exists() and headers.isEmpty():
@@ -80,11 +80,12 @@ def delivery_ledger(lake: Lakehouse) -> DataFrame:
     return lake.deliveries.read(version=lake.source.snapshot().notes.get("ledger", 0))
 
 
-def adopt_source(lake: Lakehouse, data_dir: str) -> None:
-    """Take over the source table of a data folder, so that further loads follow its last one."""
-    last_load_no = inputs.read_source(lake.spark, data_dir).agg(F.max("load_no")).first()[0]
-    path = inputs.table_path(data_dir, inputs.SOURCE_TABLE)
-    lake.source.adopt(path, load_no=max(last_load_no or 0, 0))
+def _last_load_no(lake: Lakehouse) -> int:
+    """Every load notes its number. Only an adopted table has to be scanned for it."""
+    noted = lake.source.snapshot().notes.get("load_no")
+    if noted is None and lake.source.exists():
+        noted = lake.source.read().agg(F.max("load_no")).first()[0]
+    return max(noted or 0, 0)
 
 
 def quarantine_records(lake: Lakehouse, lines: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ def append_silver(lake: Lakehouse, batch: int) -> DataFrame:
 
     The rows keep their order. Sorting one batch would cost a shuffle and not order the table.
     """
+    rows = to_silver(lake.bronze.read([batch]))
     if lake.silver.last_batch() < batch:
-        lake.silver.put_partitions({batch: to_silver(lake.bronze.read([batch]))}, batch=batch)
-    return lake.silver.read([batch])
+        lake.silver.put_partitions({batch: rows}, batch=batch)
+    # A rebuild mixes the batches, so one that is replayed after it has to come from bronze.
+    return lake.silver.read([batch]) if batch in lake.silver.snapshot().folders else rows
 
 
 def rebuild_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.plans.dimensions import OnConflict, merge_dimension
 from starwright.plans.extract import Batch, extract, finished_batches
 from starwright.plans.fact import merge_fact
-from starwright.plans.ingest import adopt_source, load_deliveries
+from starwright.plans.ingest import load_deliveries
 from starwright.plans.silver import append_silver
 from starwright.schemas import ALL_MEMBER_COLUMNS, DIMENSIONS, ENTRY, MEMBER_COLUMNS, Dimension
 from starwright.session import side_by_side
@@ -85,7 +85,7 @@ def warehouse_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working day: append the delivered files to the standing source, then run the warehouse."""
     lake = Lakehouse.trial(spark)
     lake.adopt_warehouse(data_dir)
-    adopt_source(lake, data_dir)
+    lake.adopt_source(data_dir)
     load_deliveries(lake, read_lines(spark, data_dir))
     run_warehouse(lake)
     return lake.star().flatten(MEMBER_COLUMNS)

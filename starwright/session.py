@@ -20,6 +20,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         # Recording a Python call site for every column doubles the time to build a wide plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A batch generates more classes than the default cache holds, and they can only be reused
+        # by the next batch if all sessions share one class loader.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("starwright")
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()

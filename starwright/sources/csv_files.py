@@ -16,12 +16,16 @@ from starwright.sources.scratch import materialize
 
 def read_csv_files(spark: SparkSession, landing: str, files: str = "*.csv") -> DataFrame:
     """The numbered lines of the landed files whose names match the glob ``files``."""
-    return number_lines(_locate(spark.read.text(_deliveries_in(landing, files))))
+    folder = Folder(spark, landing)
+    deliveries = [f"{folder.path}/{name}" for name in folder.names_in(".") if name.isdecimal()]
+    if not deliveries:
+        raise FileNotFoundError(f"there is no numbered delivery folder in {folder.path}")
+    return number_lines(_locate(spark.read.text(deliveries, pathGlobFilter=files)))
 
 
 def watch_csv_files(spark: SparkSession, landing: str, files: str = "*.csv") -> DataFrame:
     """A stream of the lines of landing files, to be passed to ``number_lines`` batch by batch."""
-    return _locate(spark.readStream.text(_deliveries_in(landing, files)))
+    return _locate(spark.readStream.text(f"{landing}/[0-9]*/{files}"))
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -38,10 +42,6 @@ def number_lines(text: DataFrame) -> DataFrame:
     return lookup(lines, measured(shifts), block, "inner").select(*DELIVERY, line_no, "line_text")
 
 
-def _deliveries_in(landing: str, files: str) -> str:
-    return f"{landing}/[0-9]*/{files}"
-
-
 def _locate(text: DataFrame) -> DataFrame:
     """Tell each line which delivery, and which block of it, it was read from."""
     steps = F.split("_metadata.file_path", "/")

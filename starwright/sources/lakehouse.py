@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable
@@ -19,6 +20,8 @@ from starwright.sources.scratch import shared_folder
 from starwright.sources.snapshots import Table
 from starwright.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 # Layers whose tables are registered in the catalog. The others are internal to the load.
 NAMED_LAYERS = ("silver", "gold", "quarantine")
 LAYERS = ("source", "bronze", *NAMED_LAYERS, "export")
@@ -133,19 +136,22 @@ class Lakehouse:
             for folder in self.table(layer, name).obsolete_folders()
         ]
 
+    def adopt_source(self, data_dir: str) -> None:
+        """Take over the source table of a data folder."""
+        self._adopt(self.source, data_dir, inputs.SOURCE_TABLE)
+
     def adopt_marks(self, data_dir: str) -> None:
         """Take over the high-water marks of a data folder."""
-        self.marks.adopt(inputs.table_path(data_dir, inputs.MARKS_TABLE))
+        self._adopt(self.marks, data_dir, inputs.MARKS_TABLE)
 
     def adopt_dimensions(self, data_dir: str, dimensions: Iterable[Dimension] = DIMENSIONS) -> None:
         """Take over standing dimensions of a data folder."""
         for dimension in dimensions:
-            path = inputs.table_path(data_dir, inputs.dimension_table(dimension))
-            self.dimension(dimension).adopt(path)
+            self._adopt(self.dimension(dimension), data_dir, inputs.dimension_table(dimension))
 
     def adopt_fact(self, data_dir: str) -> None:
         """Take over the standing fact of a data folder."""
-        self.fact.adopt(inputs.table_path(data_dir, inputs.FACT_TABLE))
+        self._adopt(self.fact, data_dir, inputs.FACT_TABLE)
 
     def adopt_star(self, data_dir: str) -> None:
         """Take over the standing fact and all dimensions of a data folder."""
@@ -156,3 +162,12 @@ class Lakehouse:
         """Take over the marks and the whole star of a data folder, without copying any rows."""
         self.adopt_marks(data_dir)
         self.adopt_star(data_dir)
+
+    def _adopt(self, table: Table, data_dir: str, name: str) -> None:
+        """A table that the data folder lacks starts empty, but a missing folder is an error."""
+        if not Folder(self.spark, data_dir).exists():
+            raise FileNotFoundError(f"there is no data folder at {data_dir}")
+        try:
+            table.adopt(inputs.table_path(data_dir, name))
+        except FileNotFoundError:
+            log.warning("%s has no table %s, so it starts empty", data_dir, name)

@@ -100,14 +100,14 @@ class Table:
         nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def adopt(self, path: str, **notes: Any) -> None:
+    def adopt(self, path: str) -> None:
         """Start the table from existing data, which is neither copied nor ever changed."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self._home.path} already")
         data = Folder(self.spark, path)
         if not data.exists():
             raise FileNotFoundError(f"there is nothing to adopt at {data.path}")
-        self._publish(Snapshot(), {WHOLE: data.path}, self.schema, notes)
+        self._publish(Snapshot(), {WHOLE: data.path}, self.schema, notes={})
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""

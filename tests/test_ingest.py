@@ -120,6 +120,14 @@ def test_files_are_loaded_from_a_landing_folder(lake, tmp_path):
     assert_rows(quarantined, "file_name line_no bad_column", [("day4.csv", 2, "id")])
 
 
+def test_files_outside_a_numbered_folder_are_not_taken_for_deliveries(spark, tmp_path):
+    deliver(tmp_path, "1-draft", "a.csv", csv_bytes(HEADER))
+    with pytest.raises(FileNotFoundError, match="no numbered delivery folder"):
+        read_csv_files(spark, str(tmp_path))
+    deliver(tmp_path, 1, "notes.txt", b"")
+    assert read_csv_files(spark, str(tmp_path)).isEmpty()
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
     deliver(tmp_path, 1, "long.csv", csv_bytes(*lines))

@@ -86,6 +86,14 @@ def test_adopted_data_is_read_in_place_and_is_never_obsolete(spark, lake, table,
     assert_rows(spark.read.parquet(standing), "id", range(3))
 
 
+def test_tables_that_a_data_folder_lacks_start_empty(spark, lake, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        lake.adopt_warehouse(str(tmp_path / "data"))
+    spark.range(2).toDF(ATHLETE.key).write.parquet(str(tmp_path / "data/prior_dim_athlete.parquet"))
+    lake.adopt_warehouse(str(tmp_path / "data"))
+    assert (lake.dimension(ATHLETE).read().count(), lake.fact.read().count()) == (2, 0)
+
+
 def test_two_lakehouses_cannot_share_a_catalog_name(spark, lake, tmp_path):
     empty = lake.dimension(ATHLETE).read()
     lake.dimension(ATHLETE).replace(empty)

@@ -1,5 +1,7 @@
 """Whole runs: the first, later ones, interrupted ones, and the backfill."""
 
+from shutil import copytree
+
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from starwright.operators.marks import with_mark
 from starwright.plans.extract import read_mark
 from starwright.schemas import ATHLETE, COUNTRY
 from tests.support.brute_force import nulls_lowest
-from tests.support.lakes import gold, reopened, stopping_at, versions
+from tests.support.lakes import gold, local_path, reopened, stopping_at, versions
 from tests.support.rows import assert_rows, on_day, source_of
 
 DAY_1 = [on_day(1, id=5, name="Before"), on_day(1, id=7)]
@@ -71,6 +73,15 @@ def test_a_stopped_run_is_finished_by_the_next_as_if_nothing_happened(lake, unin
     assert gold(lake) == gold(uninterrupted)
 
 
+def test_lost_gold_is_restored_from_bronze_with_the_same_keys(lake, uninterrupted):
+    for layer in ("source", "bronze"):
+        copytree(local_path(uninterrupted.root) / layer, local_path(lake.root) / layer)
+    # After a rebuild, silver holds every batch but no longer keeps them apart.
+    lake.silver.replace(uninterrupted.silver.read(), batch=3)
+    run_warehouse(lake, source_of())
+    assert gold(lake) == gold(uninterrupted)
+
+
 def test_setting_the_mark_back_loads_those_dates_again(lake):
     run_warehouse(lake, source_of(*DAY_1))
     run_warehouse(lake, source_of(*DAY_2))
