@@ -2,6 +2,8 @@
 
 import gzip
 
+import pytest
+
 from starwright.audits.previews import redelivery_changes
 from starwright.plans.ingest import delivery_ledger, load_deliveries, load_files, quarantine_records
 from starwright.schemas import RESULT_COLUMNS
