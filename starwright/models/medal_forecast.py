@@ -11,8 +11,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starwright.functions.aggregates import total
 from starwright.functions.measures import MEDALS, count_awards
 from starwright.functions.nulls import none_null
+from starwright.operators.lookup import lookup
 from starwright.reports.editions import with_previous_edition
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.scratch import materialize
@@ -50,17 +52,13 @@ def forecast_awards(silver: DataFrame) -> DataFrame:
 
 
 def _nation_editions(silver: DataFrame) -> DataFrame:
-    """A nation's ``awards`` and ``presence`` per edition. The window sees one row per nation."""
-    field = F.sum("entries").over(Window.partitionBy("event", "season", "year"))
-    share = F.when(F.col("event").isNotNull(), F.col("entries") / field)
+    """A nation's ``awards`` and ``presence`` per edition."""
+    rows, contest = silver.where(none_null("season", "year", "noc")), ["event", "season", "year"]
+    fields = materialize(rows.groupBy(*contest).agg((1 / F.count("*")).alias("share_of_an_entry")))
     return (
-        silver.where(none_null("season", "year", "noc"))
-        .groupBy("event", "season", "year", "noc")
-        .agg(F.count("*").alias("entries"), count_awards().alias("awards"))
-        .withColumn("share", share)
+        lookup(rows, fields, contest)
         .groupBy("season", "year", "noc")
-        .agg(F.sum("awards").alias("awards"), F.sum("share").alias("presence"))
-        .fillna(0.0, "presence")
+        .agg(count_awards().alias("awards"), total("share_of_an_entry").alias("presence"))
     )
 
 

@@ -96,12 +96,12 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     """A part of ``table`` that holds all its rows whose ``keys`` occur in ``batch``.
 
     When a small batch meets a large table, the other rows are dropped as they are scanned and never
-    reach a shuffle. In all other cases the part is the whole table.
+    reach a shuffle. In all other cases the part is the whole table. The batch is sized with all its
+    columns, because Spark takes a few key columns to be far smaller than they are.
     """
-    wanted = batch.select(*keys).distinct()
-    if fits_broadcast(table) or not fits_broadcast(wanted):
+    if fits_broadcast(table) or not fits_broadcast(batch):
         return table
-    return lookup(table, wanted, keys, "left_semi", null_safe=True)
+    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi", null_safe=True)
 
 
 def measured(table: DataFrame) -> DataFrame:
