@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.operators import deliveries
 from starwright.operators.deliveries import LOADED, is_refused
 from starwright.operators.lookup import lookup
-from starwright.schemas import DELIVERY
+from starwright.schemas import BAD_RECORDS_SCHEMA, DELIVERY
 from starwright.sources import inputs
 from starwright.sources.csv_files import read_csv_files
 from starwright.sources.lakehouse import Lakehouse
@@ -90,13 +90,12 @@ def _last_load_no(lake: Lakehouse) -> int:
 
 def quarantine_records(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Add the bad records of ``lines`` to the quarantine table, each once; return that table."""
-    table = lake.table("quarantine", "csv_records")
-    headers = deliveries.read_headers(lines)
-    records = deliveries.bad_records(lines, headers)
-    if table.exists():
-        others = lookup(table.read(), headers.select(*DELIVERY), DELIVERY, "left_anti")
-        records = others.unionByName(records)
-    table.replace(records)
+    table = lake.table("quarantine", "csv_records", BAD_RECORDS_SCHEMA, "batch")
+    held = table.read().select(*DELIVERY).distinct()
+    headers = deliveries.read_headers(lines).join(held, list(DELIVERY), "left_anti")
+    if not (table.exists() and headers.isEmpty()):
+        number = table.last_batch() + 1
+        table.put_partitions({number: deliveries.bad_records(lines, headers)}, batch=number)
     return table.read()
 
 

@@ -57,7 +57,8 @@ _COLUMN_TYPES = RESULT_TYPES | {
     "record_count": LongType(),
     "bad_records": LongType(),
     "status": StringType(),
-    "copies": LongType(),
+    "reason": StringType(),
+    "bad_column": StringType(),
 }
 
 
@@ -129,6 +130,7 @@ ALL_MEMBER_COLUMNS = tuple(name for d in DIMENSIONS for name in (d.business_key,
 DELIVERY = ("file_name", "delivery_no")
 
 LINES_SCHEMA = schema_of(*DELIVERY, "line_no", "line_text")
+BAD_RECORDS_SCHEMA = schema_of(*LINES_SCHEMA.names, "reason", "bad_column")
 LEDGER_SCHEMA = schema_of(*DELIVERY, "record_count", "bad_records", "status", "load_no")
 SOURCE_SCHEMA = schema_of(*RESULT_COLUMNS, "load_no")
 LOADED_SOURCE_SCHEMA = schema_of(*DELIVERY, *SOURCE_SCHEMA.names)
