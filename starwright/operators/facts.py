@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.frames import stack
 from starwright.operators.lookup import lookup, measured
 from starwright.schemas import GRAIN
 
@@ -44,8 +45,5 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     inserts = changes.where(F.col("action") == INSERTED).select("medal", *GRAIN)
     updates = changes.where(F.col("action") == UPDATED).withColumnRenamed("medal", "new_medal")
     medal = F.when(F.col("action").isNull(), F.col("medal")).otherwise(F.col("new_medal"))
-    return (
-        lookup(stored, measured(updates), GRAIN, null_safe=True)
-        .select(medal.alias("medal"), *GRAIN)
-        .unionByName(inserts)
-    )
+    matched = lookup(stored, measured(updates), GRAIN, null_safe=True)
+    return stack(matched.withColumn("medal", medal).select(*stored.columns), inserts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.facts import INSERTED, apply_changes, fact_changes
+from starwright.operators.frames import stack
 from starwright.operators.star import KeyMaps, date_keys, with_keys
 from starwright.schemas import ENTRY, GRAIN
 from starwright.sources.inputs import read_as_silver, read_star
@@ -29,13 +30,13 @@ def merge_fact(
     changes = fact_changes(stored, with_keys(silver, key_maps))
     if not table.exists() or (span.buckets and stored.isEmpty()):
         # A daily run brings only new dates, so there is nothing to compare and all is inserted.
-        added = table.read_buckets(span.buckets).unionByName(changes.drop("action"))
+        added = stack(table.carry_over(span.buckets), changes.drop("action"))
         table.rewrite_buckets(span.buckets, added, **notes)
         return table.read_span(span).withColumn("action", F.lit(INSERTED))
 
     changes = materialize(changes)
     if buckets := table.buckets_of(changes):
-        table.rewrite_buckets(buckets, apply_changes(table.read_buckets(buckets), changes), **notes)
+        table.rewrite_buckets(buckets, apply_changes(table.carry_over(buckets), changes), **notes)
     elif notes:
         table.note(**notes)
     return changes

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starwright.functions.nulls import none_null
 from starwright.operators import damage
 from starwright.operators.damage import SUPERSEDED
+from starwright.operators.frames import stack
 from starwright.schemas import ATHLETE, DIMENSIONS, GRAIN, Dimension
 from starwright.session import side_by_side
 from starwright.sources.lakehouse import Lakehouse
@@ -54,9 +55,10 @@ def clean_null_keys(lake: Lakehouse) -> DataFrame:
         superseded = verdicts.where(is_superseded).drop("verdict")
         _set_aside(lake, "superseded_facts", superseded)
 
-        stored = lake.fact.read_buckets(buckets)
-        kept = stored.where(~none_null(*GRAIN)).distinct().subtract(superseded.drop("copies"))
-        lake.fact.rewrite_buckets(buckets, stored.where(none_null(*GRAIN)).unionByName(kept))
+        complete = lake.fact.carry_over(buckets).where(none_null(*GRAIN))
+        incomplete = lake.fact.read_buckets(buckets).where(~none_null(*GRAIN)).distinct()
+        kept = incomplete.subtract(superseded.drop("copies"))
+        lake.fact.rewrite_buckets(buckets, stack(complete, kept))
     return verdicts
 
 
@@ -75,7 +77,7 @@ def quarantine_orphans(lake: Lakehouse) -> DataFrame:
     orphans = materialize(damage.with_broken_keys(star.fact(), keys).where(is_orphan))
     if buckets := lake.fact.buckets_of(orphans):
         _set_aside(lake, "orphan_facts", orphans)
-        stored = damage.with_broken_keys(lake.fact.read_buckets(buckets), keys)
+        stored = damage.with_broken_keys(lake.fact.carry_over(buckets), keys)
         lake.fact.rewrite_buckets(buckets, stored.where(~is_orphan))
     return orphans
 

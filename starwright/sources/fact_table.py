@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starwright.operators.sizing import scatter
 from starwright.schemas import DATE
 from starwright.sources.snapshots import WHOLE, Table
 
@@ -23,6 +24,11 @@ DEFAULT_DATES_PER_BUCKET = 16
 MAX_BUCKETS = 4096
 UNDATED = MAX_BUCKETS
 
+# Stored rows are rewritten in pieces of this many, because one small file may hold a vast number of
+# repeats, and adaptive execution cannot divide what a single task has read.
+ROWS_PER_PIECE = 250_000
+_PIECE = "_piece"
+
 
 @dataclass(frozen=True)
 class DateSpan:
@@ -61,6 +67,11 @@ class FactTable(Table):
         """The stored facts of ``buckets``. An adopted table has none yet and is read whole."""
         return self.read({WHOLE, *buckets})
 
+    def carry_over(self, buckets: Collection[int]) -> DataFrame:
+        """``read_buckets`` with an extra column by which a rewrite can divide identical rows."""
+        stored = self.read_buckets(buckets)
+        return stored.withColumn(_PIECE, F.floor(scatter(stored) / ROWS_PER_PIECE))
+
     def span_of(self, rows: DataFrame) -> DateSpan:
         """The part of the table in which facts with the date keys of ``rows`` belong."""
         key = F.col(DATE.key)
@@ -72,10 +83,13 @@ class FactTable(Table):
         return self.read_buckets(span.buckets).where(span.covers)
 
     def rewrite_buckets(self, buckets: Collection[int], rows: DataFrame, **notes: Any) -> None:
-        """Replace what ``read_buckets`` gave by ``rows``. This also divides up an adopted table."""
-        self.swap_partitions(
-            {WHOLE, *buckets}, rows, self._bucket(), dates_per_bucket=self._width(), **notes
-        )
+        """Replace what ``read_buckets`` gave by ``rows``. This also divides up an adopted table.
+
+        Rebalancing keeps files few while still spreading a large bucket over many tasks.
+        """
+        apart = [self.partition_column, *({_PIECE} & set(rows.columns))]
+        placed = rows.withColumn(self.partition_column, self._bucket()).hint("rebalance", *apart)
+        self.swap_partitions({WHOLE, *buckets}, placed, dates_per_bucket=self._width(), **notes)
 
     def rewrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table, in buckets."""

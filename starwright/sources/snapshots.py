@@ -15,7 +15,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starwright.sources.catalog import CatalogEntry
@@ -122,16 +122,11 @@ class Table:
         written = {number: self._write(self._conform(rows)) for number, rows in partitions.items()}
         self._publish(before, before.folders_but(dropped) | written, self._schema_in(before), notes)
 
-    def swap_partitions(
-        self, dropped: Collection[int], rows: DataFrame, partition: Column, **notes: Any
-    ) -> None:
-        """Replace the ``dropped`` partitions by ``rows``, each in the ``partition`` it belongs to.
-
-        Rebalancing keeps files few while still spreading a large partition over many tasks.
-        """
-        before, rows = self.snapshot(), self._conform(rows)
-        column, name = self.partition_column, _new_folder_name()
-        placed = rows.withColumn(column, partition).hint("rebalance", column)
+    def swap_partitions(self, dropped: Collection[int], rows: DataFrame, **notes: Any) -> None:
+        """Replace the ``dropped`` partitions by ``rows``, which carry the partition column."""
+        before, column, name = self.snapshot(), self.partition_column, _new_folder_name()
+        schema = self._schema_in(before)
+        placed = rows.to(StructType([*schema, rows.schema[column]]))
         self._writer(placed).partitionBy(column).save(f"{self._home.path}/{name}")
         written = {
             int(entry.removeprefix(f"{column}=")): f"{self._home.path}/{name}/{entry}"
@@ -141,7 +136,7 @@ class Table:
         kept = before.folders_but(dropped)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows fall into partitions {clashes}, which are not being replaced")
-        self._publish(before, kept | written, rows.schema, notes)
+        self._publish(before, kept | written, schema, notes)
 
     def note(self, **notes: Any) -> None:
         """Record progress that changed no row."""

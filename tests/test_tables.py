@@ -58,7 +58,7 @@ def test_rows_cannot_be_swapped_into_a_partition_that_is_kept(spark, lake):
     table = lake.table("gold", "parts", schema_of("id"), "part")
     table.put_partitions({1: spark.range(1), 2: spark.range(1)})
     with pytest.raises(ValueError, match="not being replaced"):
-        table.swap_partitions([1], spark.range(1), F.lit(2))
+        table.swap_partitions([1], spark.range(1).withColumn("part", F.lit(2)))
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
