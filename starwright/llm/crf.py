@@ -14,6 +14,9 @@ import numpy as np
 
 _START = 2
 
+# Moves learn slower than features, so that they explain only what the tokens themselves cannot.
+_RATES = (1.0, 0.1)
+
 
 class Chains(NamedTuple):
     """Sequences with their tags."""
@@ -56,9 +59,9 @@ def fit_field(
     for batch in islice(cycle(batches), max(steps, len(batches))):
         gradient = _gradient(field, batch)
         gradient.weights[:] -= penalty / len(batches) * field.weights
-        for values, slope, square in zip(field, gradient, squares):
+        for values, slope, square, rate in zip(field, gradient, squares, _RATES):
             square += slope**2
-            values += slope / np.sqrt(square)
+            values += rate * slope / np.sqrt(square)
     return field
 
 

@@ -12,9 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starwright.functions.aggregates import total
 from starwright.llm.batches import (
     as_lists,
     list_bounds,
@@ -33,7 +34,7 @@ SPANS = "spans array<struct<start: long, end: long>>"
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
 _WIDE_SEPARATOR = r"[^\p{L}\p{N}\p{M}\x00-\x7F]"
 _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_STEM_LETTERS = 5
+_STEM_LETTERS = range(3, 9)
 _MIN_RISK_RATIO = 20
 
 
@@ -49,9 +50,9 @@ def mark_toxic_tokens(
 ) -> DataFrame:
     """``doc_id``, ``text`` and ``spans`` of at most ``max_per_class`` toxic and clean documents.
 
-    A token is marked if ``labels.toxic`` marks its document and its word or stem is a cue: far
-    more frequent in toxic documents than chance can explain. Near copies count as one document,
-    or else every rare word of a much copied toxic text would pass for a cue.
+    A token is marked if ``labels.toxic`` marks its document and its word or one of its stems is
+    a cue: far more frequent in toxic documents than chance can explain. Near copies count as one
+    document, or else every rare word of a much copied toxic text would pass for a cue.
     """
     verdicts = binary_labels(labels, "toxic")
     toxic, clean = (
@@ -60,12 +61,17 @@ def mark_toxic_tokens(
     )
     sample = materialize(with_texts(toxic.union(clean), docs))
     sample = sample.join(F.broadcast(_originals(sample)), "doc_id")
-    cues = pa.array(_cues(sample), pa.large_string())
+    cues = _cues(sample)
+    words, stems = (
+        pa.array([row.cue for row in cues if row.is_stem == wanted], pa.large_string())
+        for wanted in (False, True)
+    )
 
     def mark(texts: pa.Array) -> list[pa.Array]:
         tokens = _tokenize(texts)
-        stems = pc.utf8_slice_codeunits(tokens.distinct, 0, _STEM_LETTERS)
-        is_cue = pc.or_(pc.is_in(tokens.distinct, cues), pc.is_in(stems, cues))
+        is_cue = pc.is_in(tokens.distinct, words)
+        for own in tokens.stems():
+            is_cue = pc.or_(is_cue, pc.is_in(own, stems))
         return [tokens.spans(is_cue.to_numpy(zero_copy_only=False)[tokens.indices])]
 
     kept = sample.withColumn("body", F.col("text"))
@@ -77,7 +83,7 @@ def mark_toxic_tokens(
 def fit_tagger(examples: DataFrame, *, max_examples: int = 6000) -> Tagger:
     """Fit on at most ``max_examples`` rows of ``doc_id``, ``text`` and toxic ``spans``.
 
-    A token is toxic if a span overlaps it. Features are its word, prefixes, suffix and both
+    A token is toxic if a span overlaps it. Features are its word, stems, ending and both
     neighbours, as far as they were seen on two toxic tokens. With no spans, nothing is ever tagged.
     """
     sample = hash_sample(whole_texts(examples, ["doc_id", "spans"]), "doc_id", max_examples)
@@ -144,27 +150,38 @@ def _originals(sample: DataFrame) -> DataFrame:
     )
 
 
-def _cues(sample: DataFrame) -> list[str]:
-    """Words and stems whose likelihood ratio for being toxic exceeds the number that was tried."""
-    stems = F.transform("tokens", lambda token: F.substring(token, 1, _STEM_LETTERS))
+def _cues(sample: DataFrame) -> list[Row]:
+    """Words and stems whose likelihood ratio for being toxic exceeds the number that was tried.
+
+    Each distinct word of a document counts once, and a cue needs two toxic documents.
+    """
+    toxic, clean, witness = F.col("toxic"), F.col("clean"), F.when(F.col("label"), F.col("doc_id"))
+    letters = F.filter(F.lit([0, *_STEM_LETTERS]), lambda n: n < F.length("word"))
+    is_stem = F.col("letters") > 0
     counts = materialize(
-        sample.select("label", _token_column())
-        .select("label", F.explode(F.array_union("tokens", stems)).alias("cue"))
-        .groupBy("cue")
-        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
+        sample.select("doc_id", "label", _token_column())
+        .withColumn("word", F.explode(F.array_distinct("tokens")))
+        .groupBy("word")
+        .agg(F.count_if("label"), F.count_if(~F.col("label")), F.min(witness), F.max(witness))
+        .toDF("word", "toxic", "clean", "first", "last")
+        .withColumn("letters", F.explode(letters))
+        .withColumn("cue", F.when(is_stem, F.left("word", "letters")).otherwise(F.col("word")))
+        .groupBy("cue", is_stem)
+        .agg(F.sum(toxic), F.sum(clean), F.min("first") < F.max("last"))
+        .toDF("cue", "is_stem", "toxic", "clean", "is_shared")
     )
-    tried, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    totals = (total(name, ~F.col("is_stem")) for name in ("toxic", "clean"))
+    tried, all_toxic, all_clean = counts.agg(F.count("*"), *totals).first()
     if not all_toxic or not all_clean:
         return []
 
-    toxic, clean = F.col("toxic"), F.col("clean")
     rate = (toxic + clean) / (all_toxic + all_clean)
     evidence = sum(
-        F.coalesce(count * F.log(count / total / rate), F.lit(0.0))
-        for count, total in ((toxic, all_toxic), (clean, all_clean))
+        F.coalesce(count * F.log(count / among / rate), F.lit(0.0))
+        for count, among in ((toxic, all_toxic), (clean, all_clean))
     )
     risky = toxic / all_toxic >= _MIN_RISK_RATIO * clean / all_clean
-    return [row.cue for row in counts.where(risky & (evidence > F.log(F.lit(tried)))).collect()]
+    return counts.where(F.col("is_shared") & risky & (evidence > F.log(F.lit(tried)))).collect()
 
 
 class _Tokens(NamedTuple):
@@ -173,14 +190,21 @@ class _Tokens(NamedTuple):
     indices: np.ndarray
     first: np.ndarray
 
+    def stems(self) -> list[pa.Array]:
+        """For each length, the beginning of every distinct word that goes on after it, or null."""
+        lengths = pc.utf8_length(self.distinct)
+        return [
+            pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(self.distinct, 0, n), None)
+            for n in _STEM_LETTERS
+        ]
+
     def templates(self) -> list[tuple[pa.Array, np.ndarray]]:
         """For each feature template, values and every token's index among them."""
-        parts = [(0, 3), (0, 4), (0, 5), (-3, None)]
-        affixes = [pc.utf8_slice_codeunits(self.distinct, *part) for part in parts]
+        constant, ending = (pc.utf8_slice_codeunits(self.distinct, *of) for of in [(0, 0), (-3,)])
         or_edge = pa.concat_arrays([self.distinct, pa.array([""], self.distinct.type)])
         before = np.where(self.first, len(self.distinct), np.roll(self.indices, 1))
         after = np.roll(np.where(self.first, len(self.distinct), self.indices), -1)
-        own = [(values, self.indices) for values in (self.distinct, *affixes)]
+        own = [(of, self.indices) for of in (constant, self.distinct, ending, *self.stems())]
         return [*own, (or_edge, before), (or_edge, after)]
 
     def columns(self, chosen: np.ndarray | slice = slice(None)) -> list[pa.Array]:
