@@ -6,7 +6,7 @@ by information gain, and cut back to the prefix that does best on the other thir
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple, TypeVar
@@ -50,39 +50,37 @@ def first_rule(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column:
 
 
 def learn_rules(
-    features: Mapping[str, np.ndarray],
-    positive: np.ndarray,
-    *,
-    min_precision: float = 0.8,
-    min_support: int = 2,
+    features: Mapping[str, np.ndarray], positive: np.ndarray, *, min_precision: float = 0.8
 ) -> list[Rule]:
     """Rules that cover the ``positive`` examples, which should come in random order.
 
-    Learning ends at the first rule that covers fewer than ``min_support`` of them, or that falls
-    short of ``min_precision`` on either part of the examples.
+    Each third of the examples has a turn at pruning, and the best of the three rules is kept.
+    Learning ends when none has ``min_precision`` in both parts and is worth its conditions.
     """
     rules: list[Rule] = []
     uncovered = np.ones(len(positive), bool)
-    while (positive & uncovered).any():
+    while True:
+        candidates = []
+        for growing, pruning in _splits(positive, uncovered):
+            if grown := _grow(features, positive, growing):
+                rule = _prune(grown, features, positive, pruning)
+                parts = [positive[rule.holds(features) & part] for part in (growing, pruning)]
+                precise = all(part.sum() >= min_precision * len(part) for part in parts)
+                if precise and _worth(rule, features, positive, uncovered) > 0:
+                    candidates.append(rule)
+        if not candidates:
+            return rules
+        rules.append(max(candidates, key=lambda rule: _worth(rule, features, positive, uncovered)))
+        uncovered &= ~rules[-1].holds(features)
+
+
+def _splits(positive: np.ndarray, among: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Three ways to set a third of each class aside: the examples to grow on, and to prune on."""
+    for turn in range(3):
         pruning = np.zeros(len(positive), bool)
         for of_class in (positive, ~positive):
-            pruning[np.flatnonzero(uncovered & of_class)[2::3]] = True
-        growing = uncovered & ~pruning
-
-        grown = _grow(features, positive, growing)
-        if not grown:
-            break
-        rule = _prune(grown, features, positive, pruning)
-        covered = rule.holds(features) & uncovered
-        precise = all(
-            (covered & part & positive).sum() >= min_precision * (covered & part).sum()
-            for part in (growing, pruning)
-        )
-        if not precise or (covered & positive).sum() < min_support:
-            break
-        rules.append(rule)
-        uncovered &= ~covered
-    return rules
+            pruning[np.flatnonzero(among & of_class)[turn::3]] = True
+        yield among & ~pruning, pruning
 
 
 def _grow(
@@ -90,7 +88,7 @@ def _grow(
 ) -> list[Condition]:
     """Add the best condition until no negative example is covered or nothing gains."""
     conditions: list[Condition] = []
-    while (covered & ~positive).any():
+    while 0 < positive[covered].sum() < covered.sum():
         candidates = [
             candidate
             for name, values in features.items()
@@ -133,10 +131,17 @@ def _prune(
     positive: np.ndarray,
     pruning: np.ndarray,
 ) -> Rule:
-    """The shortest prefix with the most hits less misses among the ``pruning`` examples."""
-
-    def worth(rule: Rule) -> int:
-        covered = rule.holds(features) & pruning
-        return int((covered & positive).sum() - (covered & ~positive).sum())
-
-    return max((Rule(tuple(conditions[: n + 1])) for n in range(len(conditions))), key=worth)
+    """The prefix that is worth most on the ``pruning`` examples, each bound at its tightest."""
+    prefixes = (
+        Rule(tuple({condition[:2]: condition for condition in conditions[:length]}.values()))
+        for length in range(1, len(conditions) + 1)
+    )
+    return max(prefixes, key=lambda rule: _worth(rule, features, positive, pruning))
+
+
+def _worth(
+    rule: Rule, features: Mapping[str, np.ndarray], positive: np.ndarray, among: np.ndarray
+) -> int:
+    """Hits less misses. A condition costs as much as a miss, so it has to spare more than one."""
+    covered = positive[rule.holds(features) & among]
+    return int(covered.sum() - (~covered).sum()) - len(rule.conditions)

@@ -33,10 +33,11 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Rules for rejecting what ``labels.quality`` marks 0, from at most ``max_examples`` documents.
 
-    Null labels are left out. Without examples of both kinds there are no rules.
+    Documents that the fixed rules reject teach nothing about the others and are left out, as are
+    null labels. Without examples of both kinds there are no rules.
     """
     sample = with_texts(hash_sample(binary_labels(labels, "quality"), "doc_id", max_examples), docs)
-    measured = sample.select("doc_id", "label", text_statistics("text"))
+    measured = sample.select("doc_id", "label", text_statistics("text")).where(~_base_failed())
     rows = measured.select(F.xxhash64("doc_id"), "label", *_features().values()).collect()
     _, good, *features = np.array(sorted(rows), np.float64).reshape(-1, 2 + len(RATIOS)).T
     return learn_rules(dict(zip(RATIOS, features)), good == 0)
@@ -50,9 +51,7 @@ def judge_quality(
     ``base_failed`` marks texts that are too short, as null and empty ones are, or mostly repeats.
     ``rule`` spells out the first learned rule that holds. A text is kept if neither rejects it.
     """
-    too_short = F.col("n_words") < MIN_WORDS
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    failed, rule = too_short | repetitive, first_rule(rules, _features())
+    failed, rule = _base_failed(), first_rule(rules, _features())
     verdicts = {"base_failed": failed, "kept": ~failed & rule.isNull(), "rule": rule}
     return docs.select(*keep, text_statistics("text")).withColumns(verdicts)
 
@@ -63,5 +62,10 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return judge_quality(packed, rules, keep=["row"]).where("kept").select("row.*")
 
 
+def _base_failed() -> Column:
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return (F.col("n_words") < MIN_WORDS) | repetitive
+
+
 def _features() -> dict[str, Column]:
     return {name: F.col(of) / F.greatest(per, F.lit(1)) for name, (of, per) in RATIOS.items()}
