@@ -1,14 +1,17 @@
 """An equi-join that keeps its tasks even when one key holds a large share of the rows.
 
 If the looked-up table is small enough for Spark to broadcast, the rows are not shuffled at all.
-Otherwise the frequent keys are found in one pass over the key columns, their rows are spread over
-all shuffle partitions, and their few table rows are repeated to meet them there. Adaptive execution
-alone would not do: it leaves a skewed join alone when either side comes from an aggregation.
+Otherwise a sketch names the keys that may be frequent, and these are counted. The rows of a key
+that is frequent are spread over salts in proportion to their number, and its few table rows are
+repeated to meet them. Adaptive execution alone would not do: it leaves a skewed join alone when
+either side comes from an aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +20,14 @@ from pyspark.sql import functions as F
 from starwright.operators.sizing import fits_broadcast, scatter, shuffle_partitions
 from starwright.sources.scratch import materialize
 
-# A key is spread if it would fill half of an average task. However many tasks there are, it needs
-# this share of the rows, which bounds the number of spread keys.
-MIN_HOT_SHARE = 0.002
+# A key is spread if it would fill this much of an average task, however many tasks there are.
+HOT_SHARE_OF_TASK = 0.5
 
-# Salts are hashed to partitions, so it takes several per partition to load them all evenly.
-SALTS_PER_PARTITION = 8
+# Salts are hashed to partitions, so it takes many for each task's worth of rows to load all evenly.
+SALTS_PER_TASK = 16
+
+# The least share for which Spark keeps a sketch of frequent values.
+_MIN_SKETCH_SHARE = 1e-4
 
 _SALT = "_salt"
 
@@ -42,22 +47,48 @@ class Skew:
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
-        self._found: dict[tuple[str, ...], Column] = {}
+        self._found: dict[tuple[str, ...], Column | None] = {}
 
-    def is_frequent(self, *keys: str) -> Column:
-        """A predicate that holds for every frequent key. Holding for some others does no harm."""
+    def salts(self, *keys: str) -> Column | None:
+        """How many salts a row's key has, which for most keys is 1; None if no key is frequent."""
         if keys not in self._found:
             self._found[keys] = self._scan(keys)
         return self._found[keys]
 
-    def _scan(self, keys: Sequence[str]) -> Column:
+    def _scan(self, keys: Sequence[str]) -> Column | None:
         fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         fingerprints = self.rows.selectExpr(f"{fingerprint} AS fingerprint")
-        share = max(0.5 / shuffle_partitions(self.rows.sparkSession), MIN_HOT_SHARE)
-        frequent = frequent_values(fingerprints, share).first()[0]
-        if not frequent:
-            return F.lit(False)
-        return F.expr(f"{fingerprint} IN ({', '.join(f'{value}L' for value in frequent)})")
+        tasks = shuffle_partitions(self.rows.sparkSession)
+        counts = _count_candidates(fingerprints, HOT_SHARE_OF_TASK / tasks)
+        mean_task = sum(counts.values()) / tasks
+
+        by_salts = defaultdict(list)
+        for value, count in counts.items():
+            if value is not None and count >= max(HOT_SHARE_OF_TASK * mean_task, 2):
+                wanted = min(count, math.ceil(SALTS_PER_TASK * count / mean_task))
+                # Powers of two keep the number of sets that a row is tested against small.
+                by_salts[2 ** (wanted - 1).bit_length()].append(value)
+        cases = [f"WHEN {fingerprint} IN {_listed(of)} THEN {n}" for n, of in by_salts.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+
+
+def _count_candidates(fingerprints: DataFrame, share: float) -> dict[int | None, int]:
+    """Exact counts of all values that may have ``share``, and under None that of all others.
+
+    A share too small for one sketch is met by several, which each see a part of the values.
+    """
+    parts = math.ceil(_MIN_SKETCH_SHARE / share)
+    columns = (f"IF(pmod(fingerprint, {parts}) = {n}, fingerprint, 0) p{n}" for n in range(parts))
+    sketches = frequent_values(fingerprints.selectExpr(*columns), max(share, _MIN_SKETCH_SHARE))
+    candidates = {value for sketch in sketches.first() for value in sketch}
+    if not candidates:
+        return {}
+    candidate = F.expr(f"IF(fingerprint IN {_listed(candidates)}, fingerprint, NULL) AS candidate")
+    return dict(fingerprints.groupBy(candidate).count().collect())
+
+
+def _listed(values: Iterable[int]) -> str:
+    return f"({', '.join(f'{value}L' for value in values)})"
 
 
 def lookup(
@@ -74,14 +105,11 @@ def lookup(
     The key columns appear once in the result. With ``null_safe``, null matches null. In a chain of
     lookups, pass the ``skew`` of its start, which is cheaper to scan than the joins after it.
     """
-    keys = list(keys)
-    if not fits_broadcast(table):
-        skew = skew or Skew(rows)
-        hot = skew.is_frequent(*keys)
-        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        rows = rows.withColumn(_SALT, F.when(hot, scatter(skew.rows) % salts).otherwise(0))
-        last_salt = F.when(hot, salts - 1).otherwise(0)
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    keys, skew = list(keys), skew or Skew(rows)
+    salts = None if fits_broadcast(table) else skew.salts(*keys)
+    if salts is not None:
+        rows = rows.withColumn(_SALT, scatter(skew.rows) % salts)
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(_SALT)
 
     twins = {key: f"_table_{key}" for key in keys}
@@ -95,13 +123,16 @@ def lookup(
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``table`` that holds all its rows whose ``keys`` occur in ``batch``.
 
-    When a small batch meets a large table, the other rows are dropped as they are scanned and never
-    reach a shuffle. In all other cases the part is the whole table. The batch is sized with all its
-    columns, because Spark takes a few key columns to be far smaller than they are.
+    When few keys meet a large table, the other rows are dropped as they are scanned and never reach
+    a shuffle. In all other cases the part is the whole table. Spark takes a few key columns to be
+    far smaller than they are, so unless the whole batch is small they are written out and measured.
     """
-    if fits_broadcast(table) or not fits_broadcast(batch):
+    if fits_broadcast(table):
+        return table
+    wanted = batch.select(*keys).distinct()
+    if not fits_broadcast(batch) and not fits_broadcast(wanted := materialize(wanted)):
         return table
-    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi", null_safe=True)
+    return lookup(table, wanted, keys, "left_semi", null_safe=True)
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ PySpark has no public way to ask about a frame's plan, so this module alone asks
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The plan nodes after which every row still stems from one row of their input.
+_ROW_BY_ROW = ("Project", "Filter", "Generate", "SubqueryAlias")
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
@@ -24,11 +25,13 @@ def scatter(rows: DataFrame) -> Column:
     Parquet are told apart by their place in the file. Other rows, such as those out of a join or an
     aggregation, go by their partition. A random number could lose or double rows on a retry.
     """
-    execution = rows._jdf.queryExecution()
-    hidden = execution.analyzed().metadataOutput()
-    has_place = hidden.nonEmpty() and "row_index" in hidden.head().dataType().simpleString()
-    if has_place and not re.search("Aggregate|Join", execution.optimizedPlan().toString()):
-        return rows.metadataColumn("_metadata")["row_index"]
+    top = node = rows._jdf.queryExecution().analyzed()
+    while node.nodeName() in _ROW_BY_ROW:
+        node = node.child()
+    if node.nodeName() == "LogicalRelation" and top.metadataOutput().nonEmpty():
+        metadata = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(metadata).schema[0].dataType.names:
+            return metadata["row_index"]
     return F.spark_partition_id()
 
 
