@@ -1,18 +1,16 @@
 """Body types: k-means over height and weight, each in units of its standard deviation.
 
-Measures are whole centimetres and kilograms in plausible ranges, so any number of athletes falls on
-a grid of under 22,000 cells. Clustering the cells, weighted by their athletes, solves the same
-problem as clustering the athletes, and the iterations never touch the large table.
+Measures are whole centimetres and kilograms in plausible ranges, so Spark reduces any number of
+athletes to a grid of under 22,000 cells. Clustering the cells, weighted by their athletes, solves
+the same problem as clustering the athletes, and the iterations never touch the large table.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from math import dist
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +18,23 @@ from starwright.functions.measures import PLAUSIBLE_HEIGHT_CM, PLAUSIBLE_WEIGHT_
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MEASURES = ("height", "weight")
 
-# A fit is accepted if every centre lies this close, in standard deviations, to the mean of its
-# points, and at most this share of the variance is left.
-_MAX_DRIFT = 0.1
+# Types that leave more than this share of the variance describe the athletes poorly.
 _MAX_UNEXPLAINED = 0.3
-_MAX_STARTS = 10
 
 # A height and a weight, in centimetres and kilograms.
 Position = Sequence[float]
 
 
-def body_types(silver: DataFrame, types: int = 6) -> DataFrame:
+def body_types(silver: DataFrame, types: int = 6, starts: int = 10) -> DataFrame:
     """Each athlete's distinct plausible heights and weights, with the nearest learned body type.
 
     ``body_type`` numbers the centres from the shortest. There are fewer than ``types`` only if
-    there are fewer different measurements.
+    there are fewer different measurements. Each of the ``starts`` runs until it has settled, and
+    the best is taken; a warning says if even that explains too little.
     """
     points = materialize(
         silver.where(F.col("id").isNotNull())
@@ -45,27 +43,59 @@ def body_types(silver: DataFrame, types: int = 6) -> DataFrame:
         .select("id", *_MEASURES)
         .distinct()
     )
-    count, *deviations = points.agg(F.count("*"), *map(F.stddev_pop, _MEASURES)).first()
-    units = [deviation or 1.0 for deviation in deviations]
-
-    # In a fixed order, the grid gives the same centres however the source is partitioned.
-    cells = points.groupBy(*_MEASURES).count()
-    grid = materialize(cells.repartition(1).sortWithinPartitions(*_MEASURES))
-    centres = [tuple(cell) for cell in grid.select(*_MEASURES).take(types + 1)]
-    if len(centres) > types:
-        model = _fit(grid, units, types, total_squares=count * sum(map(bool, deviations)))
-        centres = [tuple(centre * units) for centre in model.clusterCenters()]
-
-    # Without any points, a stand-in centre gives the empty result its columns.
-    typed = points.withColumn("nearest", _nearest(sorted(centres) or [(0, 0)], units))
+    # Without any points, a stand-in cell gives the empty result its columns.
+    grid = np.array(sorted(points.groupBy(*_MEASURES).count().collect()) or [(0, 0, 1)], float)
+    cells, athletes = grid[:, :2], grid[:, 2]
+    variances = np.average((cells - np.average(cells, 0, athletes)) ** 2, 0, athletes)
+    units = np.sqrt(np.where(variances > 0, variances, 1))
+
+    scaled, chance = cells / units, np.random.default_rng(0)
+    seeds = (_spread_out(scaled, athletes, min(types, len(cells)), chance) for _ in range(starts))
+    squares, centres = min((settle(scaled, athletes, own) for own in seeds), key=lambda fit: fit[0])
+    if squares > _MAX_UNEXPLAINED * athletes.sum() * np.count_nonzero(variances):
+        log.warning("%d body types leave more than %s of the variance", types, _MAX_UNEXPLAINED)
+
+    positions = sorted((centres * units).round(9).tolist())
+    typed = points.withColumn("nearest", _nearest(positions, units.tolist()))
     return typed.select(*points.columns, "nearest.*").drop("squares")
 
 
+def settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Move the centres until each is the mean of its cells; the summed squares, and the centres.
+
+    A centre without cells moves to the cell that is served worst. Every step lowers the sum, so
+    this ends, provided that there are as many cells as centres.
+    """
+    centres = centres.astype(float)
+    while True:
+        squares = ((cells[:, None] - centres) ** 2).sum(axis=2)
+        own, losses = squares.argmin(axis=1), weights * squares.min(axis=1)
+        masses = np.bincount(own, weights, len(centres))
+        if not masses.all():
+            centres[masses.argmin()] = cells[losses.argmax()]
+            continue
+        means = np.column_stack([np.bincount(own, weights * axis) / masses for axis in cells.T])
+        if np.allclose(means, centres, rtol=0, atol=1e-9):
+            return float(losses.sum()), centres
+        centres = means
+
+
+def _spread_out(
+    cells: np.ndarray, weights: np.ndarray, count: int, chance: np.random.Generator
+) -> np.ndarray:
+    """The k-means++ start: cells drawn by their weighted squared distance from those before."""
+    centres, odds = np.empty((0, 2)), weights
+    for _ in range(count):
+        centres = np.vstack([centres, chance.choice(cells, p=odds / odds.sum())])
+        odds = weights * ((cells[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+    return centres
+
+
 def _nearest(centres: Sequence[Position], units: Sequence[float]) -> Column:
     """The number and position of the centre that is nearest to a row."""
 
     def candidate(number: int, centre: Position) -> Column:
-        place = dict(zip(_MEASURES, map(float, centre)))
+        place = dict(zip(_MEASURES, centre))
         offsets = [(F.col(name) - place[name]) / unit for name, unit in zip(_MEASURES, units)]
         return F.struct(
             sum(offset * offset for offset in offsets).alias("squares"),
@@ -76,28 +106,6 @@ def _nearest(centres: Sequence[Position], units: Sequence[float]) -> Column:
     return F.array_min(F.array(*(candidate(*each) for each in enumerate(centres, start=1))))
 
 
-def _fit(grid: DataFrame, units: Sequence[float], types: int, total_squares: float) -> KMeansModel:
-    """The first acceptable fit from different starts, or else the best of them."""
-    scaled = [F.col(name) / unit for name, unit in zip(_MEASURES, units)]
-    grid, fits = grid.withColumn("features", array_to_vector(F.array(*scaled))), []
-    for seed in range(_MAX_STARTS):
-        kmeans = KMeans(k=types, weightCol="count", tol=_MAX_DRIFT / 5, maxIter=200, seed=seed)
-        # Spread-out starts find far, small clusters; random ones always give enough centres.
-        model = kmeans.setInitMode("random" if seed % 2 else "k-means||").fit(grid)
-        unsettled, cost = types - _settled_centres(model, grid), model.summary.trainingCost
-        if unsettled == 0 and cost <= _MAX_UNEXPLAINED * total_squares:
-            return model
-        fits.append((unsettled, cost, seed, model))
-    return min(fits)[-1]
-
-
-def _settled_centres(model: KMeansModel, grid: DataFrame) -> int:
-    """How many centres have points and lie near the mean of them."""
-    centres, mean = model.clusterCenters(), Summarizer.mean(F.col("features"), F.col("count"))
-    means = model.transform(grid).groupBy("prediction").agg(mean).collect()
-    return sum(dist(centres[number], point) <= _MAX_DRIFT for number, point in means)
-
-
 def body_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the athletes of a data folder's source into six body types."""
     return body_types(read_as_silver(spark, data_dir))

@@ -25,16 +25,14 @@ _ATHLETE_PRIOR_ENTRIES = 2
 
 _ENTRY = ("id", "year", "event", "noc")
 
-# All features are logarithms. Entries that agree in them to this step are one weighted example, so
-# that the solver's passes cost next to nothing however many entries there are.
+# All features are logarithms.
 _FEATURES = ("id_record", "noc_record", "field_entries", "field_nations")
-_FEATURE_STEP = 0.25
 
 
 def medal_chances(silver: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """The entries of the latest editions, with whether each ``won`` and its ``chance`` to.
 
-    The years before ``first_scored_year`` are learned from, and all others are scored.
+    Every entry of the years before ``first_scored_year`` is learned from; all others are scored.
     """
     is_scored = F.col("year") >= first_scored_year
     entries = materialize(
@@ -50,13 +48,9 @@ def medal_chances(silver: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR)
         return entries.where(is_scored).select(*_ENTRY, "won", chance.alias("chance"))
 
     described = materialize(_with_features(entries, win_share))
-    steps = [(F.round(F.col(n) / _FEATURE_STEP) * _FEATURE_STEP).alias(n) for n in _FEATURES]
-    examples = materialize(described.where(~is_scored).groupBy("label", *steps).count())
-
-    features = array_to_vector(F.array(*_FEATURES))
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-    model = regression.fit(examples.withColumn("features", features))
-    scored = model.transform(described.where(is_scored).withColumn("features", features))
+    examples = described.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.where(~is_scored))
+    scored = model.transform(examples.where(is_scored))
     return scored.select(*_ENTRY, "won", vector_to_array("probability")[1].alias("chance"))
 
 

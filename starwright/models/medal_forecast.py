@@ -6,9 +6,8 @@ per unit of presence give an expectation, which a regression blends with its pre
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.aggregates import total
@@ -21,8 +20,9 @@ from starwright.sources.scratch import materialize
 
 # The presence at an average yield that every record starts with, so that newcomers get a forecast.
 _PRIOR_PRESENCE = 0.5
-# With fewer earlier awards than this a blend cannot be trusted, and the expectation stands alone.
-_MIN_TRAINING_AWARDS = 30
+# The blend starts as the expectation alone, with the weight of about this many earlier awards.
+_PRIOR_BLEND = (1.0, 0.0)
+_PRIOR_AWARDS = 30
 
 
 def forecast_awards(silver: DataFrame) -> DataFrame:
@@ -31,24 +31,26 @@ def forecast_awards(silver: DataFrame) -> DataFrame:
     No medal of any season's latest edition has a bearing on a forecast.
     """
     editions = materialize(_with_expectation(with_previous_edition(_nation_editions(silver))))
-    previous = F.coalesce("previous_awards", "expected")
-    examples = editions.withColumns(
-        {
-            "features": array_to_vector(F.array("expected", previous)),
-            # The variance of a count grows with its mean.
-            "weight": 1 / (1 + F.col("expected")),
-        }
-    )
-    training = examples.where(~F.col("is_target") & F.col("previous_year").isNotNull())
-    training = training.where(F.col("expected") > 0)
-    targets = examples.where("is_target")
-    if (training.agg(F.sum("awards")).first()[0] or 0) < _MIN_TRAINING_AWARDS:
-        predicted = targets.withColumn("prediction", F.col("expected"))
-    else:
-        blend = LinearRegression(labelCol="awards", weightCol="weight", fitIntercept=False)
-        predicted = blend.fit(training).transform(targets)
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
-    return predicted.select("season", "noc", "year", "awards", forecast)
+    inputs = [F.col("expected"), F.coalesce("previous_awards", "expected")]
+    training = editions.where(~F.col("is_target") & F.col("previous_year").isNotNull())
+    blend = sum(value * factor for value, factor in zip(inputs, _fit_blend(training, inputs)))
+    forecast = F.greatest(blend, F.lit(0.0)).alias("forecast")
+    return editions.where("is_target").select("season", "noc", "year", "awards", forecast)
+
+
+def _fit_blend(training: DataFrame, inputs: list[Column]) -> list[float]:
+    """The factors of a ridge regression that is shrunk towards ``_PRIOR_BLEND``.
+
+    The fewer earlier editions there are, the nearer it stays to the prior, down to none at all.
+    """
+    # The variance of a count grows with its mean.
+    weight = 1 / (1 + F.col("expected"))
+    products = [weight * one * other for one in inputs for other in (*inputs, F.col("awards"))]
+    sums = training.agg(*(F.coalesce(F.sum(product), F.lit(0.0)) for product in products)).first()
+    moments = np.reshape(sums, (len(inputs), -1))
+    squares = moments[:, :-1] + _PRIOR_AWARDS * np.eye(len(inputs))
+    outcomes = moments[:, -1] + _PRIOR_AWARDS * np.array(_PRIOR_BLEND)
+    return np.linalg.solve(squares, outcomes).tolist()
 
 
 def _nation_editions(silver: DataFrame) -> DataFrame:

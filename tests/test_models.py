@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.models.body_types import body_type_clusters, body_types
+from starwright.models.body_types import body_type_clusters, body_types, settle
 from starwright.models.medal_chance import FIRST_SCORED_YEAR, medal_chance_model, medal_chances
 from starwright.models.medal_forecast import forecast_awards, medal_count_forecast
 from starwright.sources.inputs import read_as_silver
@@ -112,6 +112,29 @@ def test_body_types_are_a_settled_clustering(spark, data_dirs, tables):
     assert np.linalg.norm(means - centres, axis=1).max() <= 0.1
 
 
+def test_a_start_with_stranded_centres_still_settles():
+    cells = np.array([[0, 0], [0, 1], [9, 0], [9, 1], [30, 0]], float)
+    stranded = np.array([[-99, -99], [-98, -99], [-98, -99]])
+    squares, centres = settle(cells, np.array([3.0, 1, 1, 1, 1]), stranded)
+    assert sorted(centres.tolist()) == [[0, 0.25], [9, 0.5], [30, 0]] and squares == 1.25
+
+
+def test_types_that_explain_too_little_are_warned_of(caplog):
+    corners = [result(height=height, weight=weight) for height in (150, 200) for weight in (50, 90)]
+    assert body_types(silver_of(*corners), types=2).count() == 4
+    assert "leave more than 0.3 of the variance" in caplog.text
+
+
+def test_one_earlier_result_moves_the_forecast_only_a_little():
+    def forecast(*medals):
+        rows = [result(year=2001 + 4 * n, medal=medal) for n, medal in enumerate([*medals, None])]
+        return forecast_awards(silver_of(*rows)).first().forecast
+
+    # A lone entrant has a presence of 1, and its record starts at 1.5 awards in a presence of 0.5.
+    assert forecast() == pytest.approx(3) and forecast("Gold") == pytest.approx(2.5 / 1.5)
+    assert 0.95 * 3.5 / 2.5 < forecast("Gold", "Gold") < 3.5 / 2.5
+
+
 def test_there_are_no_more_body_types_than_different_measurements():
     silver = silver_of(result(id=1, weight=60), result(id=2, weight=60), result(id=3, weight=90))
     typed = body_types(silver).withColumn("centre", F.round("centre_weight", 6))
