@@ -109,11 +109,13 @@ def medal_rollup(star: Star) -> DataFrame:
     levels, measures = ("year", "sport", "noc"), ("entries", "medal_rows", "athletes")
     subtotals = (
         star.flatten([*levels, "id"])
+        .groupBy(*levels, "id")
+        .agg(F.count("*").alias("entries"), F.count_if(is_medal()).alias("medal_rows"))
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("entries"),
-            F.count_if(is_medal()).alias("medal_rows"),
+            F.sum("entries").alias("entries"),
+            F.sum("medal_rows").alias("medal_rows"),
             F.count_distinct("id").alias("athletes"),
         )
     )
