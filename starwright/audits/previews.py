@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.aggregates import total
 from starwright.operators import deliveries
-from starwright.operators.dimensions import keyed_members
+from starwright.operators.dimensions import MemberChanges, member_changes
 from starwright.operators.facts import INSERTED, UPDATED, fact_changes
-from starwright.operators.frames import stack, with_blank_rows
-from starwright.operators.lookup import Skew, lookup
+from starwright.operators.lookup import lookup
 from starwright.operators.marks import is_above, stored_mark
 from starwright.operators.silver import to_silver
 from starwright.operators.star import Star, date_keys, with_keys
@@ -23,42 +23,33 @@ from starwright.sources.scratch import materialize
 def run_preview(source: DataFrame, marks: DataFrame, star: Star) -> DataFrame:
     """Per gold table, how many members or entries the next run would insert and would update.
 
-    A sudden flood of either usually means a broken source, and is best seen before the run.
+    A sudden flood of either usually means a broken source, and is best seen before the run. Of
+    the fact, only the range of the waiting dates is read.
     """
     pending = to_silver(source.where(is_above(stored_mark(marks, SOURCE_TABLE))))
 
-    def members_of(dimension: Dimension) -> DataFrame:
-        return keyed_members(star.dimension(dimension), pending, dimension)
-
-    members = side_by_side(source.sparkSession, members_of, DIMENSIONS)
-    actions = {d.table: _member_actions(star.dimension(d), members[d], d) for d in DIMENSIONS}
-
-    key_maps = {d: members[d].select(d.business_key, d.key) for d in DIMENSIONS}
-    dates = materialize(date_keys(pending, key_maps).select(DATE.key))
-    stored = lookup(star.fact(), dates, [DATE.key], "left_semi")
-    actions["fact_results"] = fact_changes(stored, with_keys(pending, key_maps))
-
-    counts = [
-        rows.groupBy(F.lit(name).alias("table_name"), "action").count()
-        for name, rows in actions.items()
-    ]
-    return (
-        with_blank_rows(stack(*counts), "table_name", actions)
-        .groupBy("table_name")
-        .agg(*(total("count", F.col("action") == done).alias(done) for done in (INSERTED, UPDATED)))
-    )
-
-
-def _member_actions(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """One ``action`` per member that is new, or that has a stored row with other attributes."""
-    member, attributes = dimension.business_key, F.struct(*dimension.attributes)
-    known = members.where(~F.col("is_new")).select(member, attributes.alias("offered"))
-    matched = lookup(stored, known, [member], "inner", null_safe=True)
-    changed = matched.where(F.col("offered") != attributes).select(member).distinct()
-    return stack(
-        members.where("is_new").select(F.lit(INSERTED).alias("action")),
-        changed.select(F.lit(UPDATED).alias("action")),
+    def changes_of(dimension: Dimension) -> MemberChanges:
+        # A stale derived column is overwritten by a run, but is no change of the member.
+        return member_changes(star.dimension(dimension), pending, replace(dimension, derived=()))
+
+    changes = side_by_side(source.sparkSession, changes_of, DIMENSIONS)
+    key_maps = {d: changes[d].members.select(d.business_key, d.key) for d in DIMENSIONS}
+    first, last = key_maps[DATE].agg(F.min(DATE.key), F.max(DATE.key)).first()
+    in_range = star.fact().where(F.col(DATE.key).between(first, last))
+    stored = lookup(in_range, key_maps[DATE].select(DATE.key), [DATE.key], "left_semi")
+    facts = fact_changes(stored, with_keys(pending, key_maps)).agg(
+        *(F.count_if(F.col("action") == done).alias(done) for done in (INSERTED, UPDATED))
     )
+    members = [
+        F.struct(
+            F.lit(dimension.table).alias("table_name"),
+            F.lit(len(own.new_keys)).cast("long").alias(INSERTED),
+            F.lit(own.changed).cast("long").alias(UPDATED),
+        )
+        for dimension, own in changes.items()
+    ]
+    entries = F.struct(F.lit("fact_results").alias("table_name"), INSERTED, UPDATED)
+    return facts.select(F.inline(F.array(*members, entries)))
 
 
 def redelivery_changes(lines: DataFrame) -> DataFrame:
@@ -68,25 +59,27 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
     deletes, so a dropped entry that has reached the fact stays there until someone acts on it.
     """
     headers = deliveries.read_headers(lines)
+    sent_again = headers.groupBy("file_name").count().where("count > 1")
+    parsed = deliveries.parse_lines(lines, headers.join(sent_again, "file_name", "left_semi"))
+    parsed = materialize(parsed)
     sendings = Window.partitionBy("file_name").orderBy("delivery_no")
     # A delivery is the later side of its own comparison and the earlier side of the next one's.
     own = F.when(F.lag("delivery_no").over(sendings).isNotNull(), F.col("delivery_no"))
     following = F.lead("delivery_no").over(sendings)
     sides = materialize(
-        deliveries.count_faults(lines, headers)
+        deliveries.count_faults(parsed)
         .where(F.col("bad_records") == 0)
         .select(*DELIVERY, own.alias("later"), following.alias("earlier"))
         .unpivot(list(DELIVERY), ["earlier", "later"], "side", "redelivery_no")
         .where(F.col("redelivery_no").isNotNull())
     )
-    records = deliveries.typed_records(lines, headers.join(sides, list(DELIVERY), "left_semi"))
     change = (
         F.when(~F.bool_or("earlier"), "added")
         .when(~F.bool_or("later"), "dropped")
         .when(F.bool_or(F.col("earlier") != F.col("later")), "corrected")
     )
     return (
-        lookup(records, sides, DELIVERY, "inner", skew=Skew(lines))
+        lookup(deliveries.typed_records(parsed), sides, DELIVERY, "inner")
         .groupBy("file_name", F.col("redelivery_no").alias("delivery_no"), *RESULT_COLUMNS)
         .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in ("earlier", "later")))
         .groupBy(*DELIVERY, *SOURCE_ENTRY)

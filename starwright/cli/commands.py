@@ -13,13 +13,13 @@ from starwright.cli.reports import REPORTS
 from starwright.operators.deliveries import is_refused
 from starwright.plans import cleaning, exports, repairs
 from starwright.plans.backfill import backfill
+from starwright.plans.extract import set_mark
 from starwright.plans.ingest import load_files
 from starwright.plans.silver import rebuild_silver
 from starwright.plans.warehouse import run_warehouse
 from starwright.schemas import ATHLETE, SOURCE_SCHEMA
 from starwright.session import build_session
-from starwright.sources.fact_table import DEFAULT_DATES_PER_BUCKET
-from starwright.sources.lakehouse import Lakehouse
+from starwright.sources.lakehouse import DATES_PER_BUCKET, MEMBERS_PER_BUCKET, Lakehouse
 from starwright.streaming import boards, layers, star
 from starwright.streaming.feeds import watch_parquet
 
@@ -51,7 +51,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starwright").setLevel(logging.INFO)
     spark = spark or build_session()
-    lake = Lakehouse(spark, options.lakehouse, options.prefix, options.dates_per_bucket)
+    widths = options.dates_per_bucket, options.members_per_bucket
+    lake = Lakehouse(spark, options.lakehouse, options.prefix, *widths)
     return options.command(lake, options) or 0
 
 
@@ -72,10 +73,16 @@ def _load_files(lake: Lakehouse, options: Namespace) -> int:
 
 def _run(lake: Lakehouse, options: Namespace) -> None:
     """Carry the rows above the high-water mark through bronze and silver into the star."""
-    if run_warehouse(lake, _source(lake, options), options.on_conflict) is None:
+    source = _source(lake, options)
+    if run_warehouse(lake, source, options.on_conflict, options.on_malformed_mark) is None:
         log.info("no rows were waiting")
 
 
+def _set_mark(lake: Lakehouse, options: Namespace) -> None:
+    """Set the high-water mark, so that the next run takes the rows above it."""
+    set_mark(lake, options.date_id)
+
+
 def _backfill(lake: Lakehouse, options: Namespace) -> None:
     """Merge the late rows and corrections behind the high-water mark into the fact."""
     backfill(lake, _source(lake, options)).groupBy("action").count().show()
@@ -144,8 +151,14 @@ def _parser() -> ArgumentParser:
     parser.add_argument(
         "--dates-per-bucket",
         type=int,
-        default=DEFAULT_DATES_PER_BUCKET,
-        help="the partition width of a new fact table; use 1 if a date fills many files",
+        default=DATES_PER_BUCKET,
+        help="the partition width of a new fact table; raise it if a date has few rows",
+    )
+    parser.add_argument(
+        "--members-per-bucket",
+        type=int,
+        default=MEMBERS_PER_BUCKET,
+        help="the partition width of a new dimension",
     )
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--source-path", help="read this Parquet data instead of the loaded files")
@@ -163,12 +176,20 @@ def _parser() -> ArgumentParser:
     load.add_argument("landing", help="holds the files as <delivery number>/<file name>")
     load.add_argument("--files", default="*.csv", help="a file name, or a glob of names")
 
-    add("run", _run).add_argument(
+    run = add("run", _run)
+    run.add_argument(
         "--on-conflict",
         choices=["latest", "error"],
         default="latest",
         help="what to do if a batch has several sets of attributes for one member",
     )
+    run.add_argument(
+        "--on-malformed-mark",
+        choices=["warn", "refuse", "skip"],
+        default="warn",
+        help="what to do if the greatest date id is not DT and five digits",
+    )
+    add("set-mark", _set_mark).add_argument("date_id")
     add("backfill", _backfill)
     add("rebuild-silver", _rebuild_silver)
     add("clean", _clean).add_argument("what", choices=_CLEANINGS)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The form of id whose text order is the date order.
+DATE_ID = "DT[0-9]{5}"
+
 
 def calendar_date() -> Column:
     """The date that ``day``, ``month`` and ``year`` form in the years 1 to 9999, else null."""
@@ -14,5 +17,5 @@ def calendar_date() -> Column:
 
 
 def is_fixed_width_date_id() -> Column:
-    """Whether ``date_id`` is DT and five digits, the form whose text order is the date order."""
-    return F.coalesce(F.col("date_id").rlike(r"\ADT[0-9]{5}\z"), F.lit(False))
+    """Whether ``date_id`` is DT and five digits."""
+    return F.coalesce(F.col("date_id").rlike(rf"\A{DATE_ID}\z"), F.lit(False))

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from starwright.functions.csv_fields import as_number, split_fields
 from starwright.functions.text import ascii_lower
-from starwright.operators.latest import least_per_key
-from starwright.operators.lookup import lookup
-from starwright.schemas import DELIVERY, NUMBER_COLUMNS, RESULT_COLUMNS, RESULT_TYPES
+from starwright.operators.lookup import lookup, measured
+from starwright.schemas import (
+    BAD_RECORDS_SCHEMA,
+    DELIVERY,
+    LINES_SCHEMA,
+    NUMBER_COLUMNS,
+    RESULT_COLUMNS,
+    RESULT_TYPES,
+)
 from starwright.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -32,8 +38,9 @@ def read_headers(lines: DataFrame) -> DataFrame:
     wanted = F.lit(list(RESULT_COLUMNS))
     found = F.filter("names", lambda name: F.array_contains(wanted, name))
     positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    lowest = measured(lines.groupBy(*DELIVERY).agg(F.min("line_no").alias("line_no")))
     return materialize(
-        least_per_key(lines, DELIVERY, ["line_no", "line_text"])
+        lines.join(lowest, [*DELIVERY, "line_no"], "left_semi")
         .withColumn("names", names)
         .select(
             *DELIVERY,
@@ -44,25 +51,51 @@ def read_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def bad_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The records that cannot be loaded, with the first ``reason`` and any ``bad_column``."""
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line of the deliveries in ``headers``, split once, checked and typed.
+
+    A record that cannot be loaded has the first ``reason``, any ``bad_column`` and its text.
+    """
+    is_record = (F.col("line_no") > F.col("header_line_no")) & (F.col("line_text") != "")
+    # As a plain column, the split would be repeated in every filter that mentions a field.
+    fields = F.explode(F.array(split_fields(F.col("line_text"))))
+    bad_header = F.col("positions").isNull()
+    malformed = F.col("fields").isNull() | (F.size("fields") != F.col("width"))
+    first_bad_number = F.coalesce(
+        *(F.when(_text(name).isNotNull() & F.col(name).isNull(), name) for name in NUMBER_COLUMNS)
+    )
+    reason = (
+        F.when(~F.col("is_record"), None)
+        .when(bad_header, BAD_HEADER)
+        .when(malformed, "malformed")
+        .when(F.col("bad_column").isNotNull(), "bad_number")
+    )
     return (
-        _judge(lines, headers)
-        .where(F.col("is_record") & F.col("reason").isNotNull())
-        .select(*DELIVERY, "line_no", "line_text", "reason", "bad_column")
+        lookup(lines.select(*LINES_SCHEMA.names), headers, DELIVERY, "inner")
+        .select("*", is_record.alias("is_record"), fields.alias("fields"))
+        .withColumns({name: _value(name) for name in RESULT_COLUMNS})
+        .withColumn("bad_column", F.when(~bad_header & ~malformed, first_bad_number))
+        .withColumns({"reason": reason, "has_header": ~bad_header})
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        .drop("fields", "positions", "width", "header_line_no")
     )
 
 
-def count_faults(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def bad_records(parsed: DataFrame) -> DataFrame:
+    """The ``parsed`` records that cannot be loaded."""
+    return parsed.where(F.col("reason").isNotNull()).select(*BAD_RECORDS_SCHEMA.names)
+
+
+def typed_records(parsed: DataFrame) -> DataFrame:
+    """The result columns of every ``parsed`` record. Only a faultless delivery's are sound."""
+    return parsed.where("is_record").select(*DELIVERY, *RESULT_COLUMNS)
+
+
+def count_faults(parsed: DataFrame) -> DataFrame:
     """Per delivery, its ``record_count`` and ``bad_records``, which is null under a bad header."""
-    faults = F.count_if(F.col("is_record") & F.col("reason").isNotNull())
-    return (
-        _judge(lines, headers)
-        .groupBy(*DELIVERY)
-        .agg(
-            F.count_if("is_record").alias("record_count"),
-            F.when(F.count("positions") > 0, faults).alias("bad_records"),
-        )
+    return parsed.groupBy(*DELIVERY).agg(
+        F.count_if("is_record").alias("record_count"),
+        F.when(F.bool_or("has_header"), F.count("reason")).alias("bad_records"),
     )
 
 
@@ -83,40 +116,6 @@ def is_refused() -> Column:
     return F.col("status").isin(BAD_HEADER, BAD_RECORDS)
 
 
-def typed_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The typed result columns of every record of the faultless deliveries in ``headers``."""
-    records = _split(lines, headers).where("is_record")
-    return records.select(*DELIVERY, *(_value(name).alias(name) for name in RESULT_COLUMNS))
-
-
-def _split(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line with its header's layout, its ``fields`` and whether it ``is_record``."""
-    is_record = (F.col("line_no") > F.col("header_line_no")) & (F.col("line_text") != "")
-    # As a plain column, the split would be repeated in every filter that mentions a field.
-    fields = F.explode(F.array(split_fields(F.col("line_text"))))
-    return lookup(lines, headers, DELIVERY, "inner").select(
-        "*", is_record.alias("is_record"), fields.alias("fields")
-    )
-
-
-def _judge(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    bad_header = F.col("positions").isNull()
-    malformed = F.col("fields").isNull() | (F.size("fields") != F.col("width"))
-    first_bad_number = F.coalesce(
-        *(F.when(_text(name).isNotNull() & _value(name).isNull(), name) for name in NUMBER_COLUMNS)
-    )
-    reason = (
-        F.when(bad_header, BAD_HEADER)
-        .when(malformed, "malformed")
-        .when(F.col("bad_column").isNotNull(), "bad_number")
-    )
-    return (
-        _split(lines, headers)
-        .withColumn("bad_column", F.when(~bad_header & ~malformed, first_bad_number))
-        .withColumn("reason", reason)
-    )
-
-
 def _text(column: str) -> Column:
     return F.get("fields", F.get("positions", RESULT_COLUMNS.index(column)))
 

@@ -1,24 +1,40 @@
 """Slowly changing dimensions of type 1: known members are overwritten, new ones get the next keys.
 
 A null business key is a member like any other, so that it is stored once instead of once per run.
+A dimension that stores the recency columns is only overwritten by more recent rows, which makes it
+independent of the order in which batches are merged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.frames import stack
 from starwright.operators.lookup import lookup, measured, narrowed
 from starwright.operators.numbering import number_rows
 from starwright.schemas import RECENCY, Dimension
+from starwright.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class MemberChanges:
+    """What a merge does: ``members`` has every offered member with its key, old or new."""
+
+    members: DataFrame
+    new_keys: range
+    changed: int
 
 
 def split_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per business key of ``silver``, with the values of its most recent row.
 
-    Known members carry their smallest stored key; for the others the key is null and ``is_new`` is
-    true. Equally recent rows are decided by their values, so the input order never matters. One
-    aggregation over both tables both reduces and matches, with no join for a hot key to skew.
+    Known members carry their smallest stored key, and ``is_changed`` if they would overwrite any
+    stored row; for the others the key is null and ``is_new`` is true. Equally recent rows are
+    decided by their values, so the input order never matters. One aggregation over both tables
+    both reduces and matches, with no join for a hot key to skew.
     """
     business_key, key = dimension.business_key, dimension.key
     ranked = [*dimension.recency, *dimension.values]
@@ -26,61 +42,86 @@ def split_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) ->
     if dimension.has_few_members:
         # Picking a greatest row sorts its input, whereas dropping repeats only hashes it.
         offered = offered.distinct()
-    held = narrowed(stored.select(business_key, key), silver, [business_key])
+    values = _stored_values(stored, dimension)
+    held = narrowed(stored, silver, [business_key]).select(business_key, key, values.alias("held"))
+    least, greatest = F.min("held"), F.max("held")
+    if _keeps_recency(stored, dimension):
+        is_changed = values > F.col("least")
+    else:
+        is_changed = (values != F.col("least")) | F.col("is_divided")
     return (
         offered.select(business_key, F.struct(*ranked).alias("latest"))
         .unionByName(held, allowMissingColumns=True)
         .groupBy(business_key)
-        .agg(F.max("latest").alias("latest"), F.min(key).alias(key))
+        .agg(
+            F.max("latest").alias("latest"),
+            F.min(key).alias(key),
+            least.alias("least"),
+            (least != greatest).alias("is_divided"),
+        )
         .where(F.col("latest").isNotNull())
-        .select(key, business_key, "latest.*", F.col(key).isNull().alias("is_new"))
+        .select(key, business_key, "latest.*", "least", "is_divided")
+        .withColumns({"is_new": F.col(key).isNull(), "is_changed": is_changed.eqNullSafe(True)})
+        .drop("least", "is_divided")
     )
 
 
-def assign_keys(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Give the new ``members`` consecutive keys above the greatest stored, by business key."""
+def assign_keys(new_members: DataFrame, dimension: Dimension, greatest: int) -> DataFrame:
+    """Give the members consecutive keys above the ``greatest`` stored, by business key."""
     key = dimension.key
-    greatest = stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    numbered = number_rows(members, [F.desc("is_new"), dimension.business_key], "number")
-    return numbered.withColumn(key, F.coalesce(key, F.col("number") + greatest)).drop("number")
+    numbered = number_rows(new_members.drop(key), [dimension.business_key], key)
+    return numbered.withColumn(key, F.col(key) + greatest)
 
 
-def keyed_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members of ``silver``, each with the key that it has or is about to get."""
-    return assign_keys(stored, split_members(stored, silver, dimension), dimension)
+def member_changes(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> MemberChanges:
+    """Compare the members of ``silver`` with those stored. Only the new ones are sorted."""
+    members = materialize(split_members(stored, silver, dimension))
+    tallied = stack(members.select("is_new", "is_changed"), stored.select(dimension.key))
+    new, changed, greatest = tallied.agg(
+        F.count_if("is_new"), F.count_if("is_changed"), F.coalesce(F.max(dimension.key), F.lit(0))
+    ).first()
+    if new:
+        added = assign_keys(members.where("is_new"), dimension, greatest)
+        members = members.where("NOT is_new").unionByName(added)
+    return MemberChanges(members, range(greatest + 1, greatest + new + 1), changed)
 
 
-def apply_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension after merging the keyed ``members``. No key changes and no row is removed.
+def apply_members(stored: DataFrame, changes: MemberChanges, dimension: Dimension) -> DataFrame:
+    """The ``stored`` rows overwritten and the new members added. No key changes and no row goes.
 
-    Every stored row of a known business key is overwritten, even if there are several. A dimension
-    that stores the recency columns is only overwritten by more recent rows, which makes the result
-    independent of the order in which batches are merged.
+    Every stored row of a changed business key is overwritten, even if there are several.
     """
     business_key, key = dimension.business_key, dimension.key
-    keeps_recency = set(dimension.recency) <= set(stored.columns)
-    values = F.struct(*(dimension.recency if keeps_recency else ()), *dimension.values)
-    choose = F.greatest if keeps_recency else F.coalesce
-    known = members.where(~F.col("is_new")).select(business_key, values.alias("offered"))
-    overwritten = (
-        lookup(stored, known, [business_key], null_safe=True)
-        .select(key, business_key, choose("offered", values).alias("kept"))
-        .select(key, business_key, "kept.*")
-    )
-    return overwritten.unionByName(members.where("is_new").select(*stored.columns))
+    kept, values = stored, _stored_values(stored, dimension)
+    if changes.changed:
+        offers = changes.members.where("is_changed").select(business_key, values.alias("offered"))
+        choose = F.greatest if _keeps_recency(stored, dimension) else F.coalesce
+        kept = (
+            lookup(stored, measured(offers), [business_key], null_safe=True)
+            .select(key, business_key, choose("offered", values).alias("kept"))
+            .select(key, business_key, "kept.*")
+        )
+    return kept.unionByName(changes.members.where("is_new").select(*stored.columns))
 
 
-def missing_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
-    """Keyed dimension rows for the non-null business keys of ``silver`` that are not stored.
+def overwritten_keys(stored: DataFrame, changes: MemberChanges, dimension: Dimension) -> DataFrame:
+    """The keys of all ``stored`` rows of the changed members."""
+    member = dimension.business_key
+    changed = measured(changes.members.where("is_changed").select(member))
+    return lookup(stored, changed, [member], "left_semi", null_safe=True).select(dimension.key)
+
+
+def rows_of_missing_members(
+    stored: DataFrame, silver: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """The rows of ``silver`` whose business key is neither null nor stored.
 
     These are usually few, so they are found from the keys alone before any attribute is shuffled.
     """
     business_key = dimension.business_key
     offered, held = (rows.select(business_key).distinct() for rows in (silver, stored))
     unknown = measured(offered.join(held, business_key, "left_anti"))
-    rows = lookup(silver, unknown, [business_key], "left_semi")
-    members = split_members(stored.limit(0), rows, dimension)
-    return assign_keys(stored, members, dimension).select(*stored.columns)
+    return lookup(silver, unknown, [business_key], "left_semi")
 
 
 def conflicting_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
@@ -103,3 +144,13 @@ def conflicting_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
         )
         .where(F.col("variants") > 1)
     )
+
+
+def _keeps_recency(stored: DataFrame, dimension: Dimension) -> bool:
+    return set(dimension.recency) <= set(stored.columns)
+
+
+def _stored_values(stored: DataFrame, dimension: Dimension) -> Column:
+    """The columns that a merge overwrites in ``stored``, in the order in which they rank rows."""
+    recency = dimension.recency if _keeps_recency(stored, dimension) else ()
+    return F.struct(*recency, *dimension.values)

@@ -16,3 +16,21 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` columns of the row that is least in them. Nulls sort lowest."""
     return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+
+
+def outranking(
+    offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Per key, the greatest ``offered`` row if it is greater than all ``stored`` ones.
+
+    ``outranked`` holds the ``order`` columns of the greatest stored row, or null if there is none.
+    """
+    new, old = (F.struct(*order).alias(name) for name in ("_row", "outranked"))
+    return (
+        offered.select(*keys, new)
+        .unionByName(stored.select(*keys, old), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("_row").alias("_row"), F.max("outranked").alias("outranked"))
+        .where(F.col("outranked").isNull() | (F.col("_row") > F.col("outranked")))
+        .select(*keys, "_row.*", "outranked")
+    )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.dimensions import missing_members
+from starwright.operators.dimensions import rows_of_missing_members
 from starwright.operators.silver import to_silver
+from starwright.plans.dimensions import merge_dimension
 from starwright.plans.extract import read_mark
 from starwright.plans.fact import merge_fact
 from starwright.plans.warehouse import finish_pending_batches
@@ -28,10 +29,7 @@ def backfill(lake: Lakehouse, source: DataFrame) -> DataFrame:
 
     def add_missing_members(dimension: Dimension) -> None:
         table = lake.dimension(dimension)
-        stored = table.read()
-        missing = missing_members(stored, behind, dimension)
-        if not missing.isEmpty():
-            table.replace(stored.unionByName(missing))
+        merge_dimension(table, rows_of_missing_members(table.read(), behind, dimension), dimension)
 
     side_by_side(lake.spark, add_missing_members, DIMENSIONS)
     return merge_fact(lake, behind)
@@ -39,6 +37,6 @@ def backfill(lake: Lakehouse, source: DataFrame) -> DataFrame:
 
 def late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a data folder's standing warehouse in a trial lakehouse; return what changed."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_warehouse(data_dir)
-    return backfill(lake, read_source(spark, data_dir))
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_warehouse(data_dir)
+        return backfill(lake, read_source(spark, data_dir))

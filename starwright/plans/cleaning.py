@@ -42,9 +42,11 @@ def validate(lake: Lakehouse, source: DataFrame) -> DataFrame:
 
 def source_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the repeats that appending a file or record again left in a data folder's source."""
-    return remove_repeats(Lakehouse.trial(spark), read_source(spark, data_dir))
+    with Lakehouse.trial(spark) as lake:
+        return remove_repeats(lake, read_source(spark, data_dir))
 
 
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a data folder's source in a trial lakehouse and return the quarantined rows."""
-    return validate(Lakehouse.trial(spark), read_source(spark, data_dir))
+    with Lakehouse.trial(spark) as lake:
+        return validate(lake, read_source(spark, data_dir))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.operators.dimensions import apply_members, conflicting_members, keyed_members
+from starwright.operators.dimensions import (
+    apply_members,
+    assign_keys,
+    conflicting_members,
+    member_changes,
+    overwritten_keys,
+    split_members,
+)
 from starwright.operators.star import key_map
 from starwright.schemas import ATHLETE, COUNTRY, DATE, EVENT, Dimension
+from starwright.sources.buckets import BucketedTable
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.lakehouse import Lakehouse
-from starwright.sources.snapshots import Table
 
 # What to do with a business key that comes with several sets of attributes in one merge.
 OnConflict = Literal["latest", "error"]
@@ -22,33 +29,52 @@ class ConflictingMembersError(ValueError):
 
 
 def merge_dimension(
-    table: Table,
+    table: BucketedTable,
     silver: DataFrame,
     dimension: Dimension,
     batch: int | None = None,
     on_conflict: OnConflict = "latest",
+    **notes: Any,
 ) -> DataFrame:
     """Upsert ``silver`` into a dimension table, which is created if there is none.
 
-    A numbered ``batch`` that the table holds already is passed over, so that a restart can never
-    put older attributes back. Returns a key map that covers the members of ``silver``, which spares
-    the fact a join with the whole dimension.
+    Only the key ranges with a new or changed member are written. A numbered ``batch`` that the
+    table holds already is passed over, so that a restart can never put older attributes back.
+    Returns a key map that covers the members of ``silver``, which spares the fact a join with the
+    whole dimension.
     """
+    table.register()
     stored = table.read()
     if batch is not None and table.last_batch() >= batch:
         return key_map(stored, dimension)
     if on_conflict == "error" and (found := conflicting_members(silver, dimension).first()):
         raise ConflictingMembersError(f"{dimension.table} cannot choose attributes for {found}")
 
-    members = keyed_members(stored, silver, dimension)
-    notes = {} if batch is None else {"batch": batch}
-    table.replace(apply_members(stored, members, dimension), **notes)
-    return members.select(dimension.business_key, dimension.key)
+    if batch is not None:
+        notes["batch"] = batch
+    if not table.exists():
+        members = assign_keys(split_members(stored, silver, dimension), dimension, greatest=0)
+        table.rewrite(members.select(*stored.columns), **notes)
+        return members.select(dimension.business_key, dimension.key)
+
+    changes = member_changes(stored, silver, dimension)
+    buckets, held = table.buckets_of_keys(changes.new_keys), set(table.snapshot().folders)
+    if changes.changed and len(held) == 1:
+        buckets |= held
+    elif changes.changed:
+        buckets |= table.buckets_of(overwritten_keys(stored, changes, dimension))
+    if buckets:
+        merged = apply_members(table.read_buckets(buckets), changes, dimension)
+        table.rewrite_buckets(buckets, merged, **notes)
+    elif notes:
+        table.note(**notes)
+    return changes.members.select(dimension.business_key, dimension.key)
 
 
 def dim_athlete_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the athlete dimension from the whole source, with keys from 1 in id order."""
-    return _merge_source(Lakehouse.trial(spark), data_dir, ATHLETE)
+    with Lakehouse.trial(spark) as lake:
+        return _merge_source(lake, data_dir, ATHLETE)
 
 
 def dim_athlete_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +98,9 @@ def dim_date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upsert_standing(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    lake = Lakehouse.trial(spark)
-    lake.adopt_dimensions(data_dir, [dimension])
-    return _merge_source(lake, data_dir, dimension)
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_dimensions(data_dir, [dimension])
+        return _merge_source(lake, data_dir, dimension)
 
 
 def _merge_source(lake: Lakehouse, data_dir: str, dimension: Dimension) -> DataFrame:

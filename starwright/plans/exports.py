@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starwright.operators.frames import stack
 from starwright.operators.star import Star
@@ -11,75 +15,97 @@ from starwright.schemas import ALL_MEMBER_COLUMNS, COUNTRY, DATE, EVENT, Dimensi
 from starwright.session import side_by_side
 from starwright.sources.inputs import read_star
 from starwright.sources.lakehouse import Lakehouse
-from starwright.sources.snapshots import WHOLE, Table
+from starwright.sources.storage import Folder
 
 EXPORTED_DIMENSIONS = (COUNTRY, EVENT, DATE)
 
-
-class CsvTable(Table):
-    """A table of RFC 4180 files in UTF-8, each with a header, in which null and "" stay apart."""
-
-    file_format = "csv"
-    _dialect = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-    write_options = _dialect | {
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        # The writer quotes text that starts with the comment character; a quote is quoted anyway.
-        "comment": '"',
-    }
-    read_options = _dialect | {
-        "multiLine": "true",
-        # Left at its default, this would make the reader swallow NUL characters before a quote.
-        "charToEscapeQuoteEscaping": '"',
-        # With a Unicode noncharacter as the null text, only an unquoted empty field reads as null.
-        "nullValue": f"{chr(0xFDD0)}null",
-    }
-
-
-def csv_export(lake: Lakehouse, dimension: Dimension) -> CsvTable:
-    """A dimension's export: business key, attributes and surrogate key, in that order."""
-    schema = schema_of(dimension.business_key, *dimension.values, dimension.key)
-    return CsvTable(lake.spark, f"{lake.root}/export/{dimension.table}", schema)
+# RFC 4180 files in UTF-8, each with a header, in which null and "" stay apart.
+_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_WRITE_OPTIONS = _DIALECT | {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # The writer quotes text that starts with the comment character; a quote is quoted anyway.
+    "comment": '"',
+}
+_READ_OPTIONS = _DIALECT | {
+    "pathGlobFilter": "part-*.csv",
+    "multiLine": "true",
+    # Left at its default, this would make the reader swallow NUL characters before a quote.
+    "charToEscapeQuoteEscaping": '"',
+    # With a Unicode noncharacter as the null text, only an unquoted empty field reads as null.
+    "nullValue": f"{chr(0xFDD0)}null",
+}
+_EXPORTED_FILE = re.compile(r"part-[0-9]{5,}\.csv")
 
 
 def export_dimensions(lake: Lakehouse, star: Star) -> dict[Dimension, str]:
-    """Export the country, event and date dimensions; return each one's folder of CSV files.
+    """Export the country, event and date dimensions; return each one's folder, which never moves.
 
-    A new export takes the place of the old one only when it is complete.
+    The files are ``part-00000.csv`` and so on. A new export is written aside in full and then takes
+    over these names one by one; a name that it does not need keeps only the header. Nothing else in
+    the folder is touched. A stop during these renames is put right by exporting again.
     """
 
     def export(dimension: Dimension) -> str:
-        table = csv_export(lake, dimension)
-        table.replace(star.dimension(dimension))
-        return table.snapshot().folders[WHOLE]
+        target, columns = _export_folder(lake, dimension), _export_schema(dimension).names
+        with Folder(lake.spark, f"{lake.root}/staging").passing_subfolder("export") as staging:
+            rows = star.dimension(dimension).select(*columns).hint("rebalance")
+            rows.write.options(**_WRITE_OPTIONS).csv(f"{staging}/files")
+            written = Folder(lake.spark, f"{staging}/files")
+            fresh = sorted(name for name in written.names_in(".") if name.endswith(".csv"))
+            present = target.names_in(".") if target.exists() else []
+            earlier = filter(_EXPORTED_FILE.fullmatch, present)
+            for number, (name, _) in enumerate(zip_longest(fresh, earlier)):
+                if name is None:
+                    written.publish_text(name := "header.csv", ",".join(columns) + "\n")
+                target.take_over(f"{written.path}/{name}", f"part-{number:05d}.csv")
+        return target.path
 
     return side_by_side(lake.spark, export, EXPORTED_DIMENSIONS)
 
 
-def export_wide_table(lake: Lakehouse, star: Star) -> DataFrame:
-    """Replace and return the flat table for reporting tools: each fact with all its members."""
-    table = lake.table("gold", "wide_results")
-    table.replace(star.flatten(ALL_MEMBER_COLUMNS))
-    return table.read()
+def read_export(lake: Lakehouse, dimension: Dimension) -> DataFrame:
+    """A dimension's exported rows: business key, attributes and surrogate key, in that order."""
+    reader = lake.spark.read.schema(_export_schema(dimension)).options(**_READ_OPTIONS)
+    return reader.csv(_export_folder(lake, dimension).path)
 
 
-def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a data folder's standing dimensions, and return the records read from the files."""
-    lake = Lakehouse.trial(spark)
-    export_dimensions(lake, read_star(spark, data_dir))
+def exported_records(lake: Lakehouse) -> DataFrame:
+    """Each exported row's ``dimension``, ``surrogate_key`` and ``csv_record`` as in its file."""
     records = [
-        csv_export(lake, dimension)
-        .read()
-        .select(
+        read_export(lake, dimension).select(
             F.lit(dimension.name).alias("dimension"),
             F.col(dimension.key).alias("surrogate_key"),
-            F.to_csv(F.struct("*"), dict(CsvTable.write_options)).alias("csv_record"),
+            F.to_csv(F.struct("*"), _WRITE_OPTIONS).alias("csv_record"),
         )
         for dimension in EXPORTED_DIMENSIONS
     ]
     return stack(*records)
 
 
+def _export_folder(lake: Lakehouse, dimension: Dimension) -> Folder:
+    return Folder(lake.spark, f"{lake.root}/export/{dimension.table}")
+
+
+def _export_schema(dimension: Dimension) -> StructType:
+    return schema_of(dimension.business_key, *dimension.values, dimension.key)
+
+
+def export_wide_table(lake: Lakehouse, star: Star) -> DataFrame:
+    """Replace and return the flat table for reporting tools: each fact with all its members."""
+    table = lake.table("gold", "wide_results")
+    table.replace(star.flatten(ALL_MEMBER_COLUMNS))
+    return table.read()
+
+
+def gold_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a data folder's standing dimensions, and return the records read from the files."""
+    with Lakehouse.trial(spark) as lake:
+        export_dimensions(lake, read_star(spark, data_dir))
+        return exported_records(lake)
+
+
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a data folder's standing star as one flat table in a trial lakehouse."""
-    return export_wide_table(Lakehouse.trial(spark), read_star(spark, data_dir))
+    with Lakehouse.trial(spark) as lake:
+        return export_wide_table(lake, read_star(spark, data_dir))

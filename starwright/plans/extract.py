@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import DATE_ID, is_fixed_width_date_id
 from starwright.operators import marks
 from starwright.sources.inputs import SOURCE_TABLE, read_source
 from starwright.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
+# A malformed id such as DT210 sorts above all proper ones, so as the mark it shuts out every later
+# date. An extraction can "warn" and take it all the same, "refuse" to go on, or "skip" to the
+# greatest proper id and leave the rows above that waiting.
+OnMalformedMark = Literal["warn", "refuse", "skip"]
+
+
+class MalformedMarkError(ValueError):
+    """An extraction was told not to store a malformed ``date_id`` as the mark, and would have."""
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -24,23 +36,34 @@ class Batch:
     upper_mark: str
 
 
-def extract(lake: Lakehouse, source: DataFrame) -> Batch | None:
+def extract(
+    lake: Lakehouse, source: DataFrame, on_malformed_mark: OnMalformedMark = "warn"
+) -> Batch | None:
     """Write the waiting rows as a batch and only then advance the mark; None if none wait."""
-    batch = write_batch(lake, source)
+    batch = write_batch(lake, source, on_malformed_mark)
     if batch is not None:
-        lake.marks.replace(marks.with_mark(lake.marks.read(), SOURCE_TABLE, batch.upper_mark))
+        set_mark(lake, batch.upper_mark)
         log.info("extracted %s", batch)
     return batch
 
 
-def write_batch(lake: Lakehouse, source: DataFrame) -> Batch | None:
+def write_batch(
+    lake: Lakehouse, source: DataFrame, on_malformed_mark: OnMalformedMark = "warn"
+) -> Batch | None:
     """Write the waiting rows to bronze, leaving the mark as it is.
 
     The upper mark is fixed first, so later dates that land meanwhile wait for the next run. A batch
     left by an extraction that stopped before storing its mark is replaced, not added to.
     """
     lower = read_mark(lake)
-    upper = marks.next_mark(source, lower)
+    eligible = source.where(is_fixed_width_date_id()) if on_malformed_mark == "skip" else source
+    upper = marks.next_mark(eligible, lower)
+    mark = lower if upper is None else upper
+    if mark is not None and not re.fullmatch(DATE_ID, mark):
+        problem = f"the mark {mark!r} is malformed and may shut out later dates"
+        if on_malformed_mark == "refuse":
+            raise MalformedMarkError(problem)
+        log.warning("%s; set-mark puts it right", problem)
     if upper is None:
         return None
     number = _finished_batches(lake, lower) + 1
@@ -57,6 +80,11 @@ def read_mark(lake: Lakehouse) -> str | None:
     return marks.stored_mark(lake.marks.read(), SOURCE_TABLE)
 
 
+def set_mark(lake: Lakehouse, mark: str) -> None:
+    """Store ``mark``. After setting it back, the next run merges the dates above it again."""
+    lake.marks.replace(marks.with_mark(lake.marks.read(), SOURCE_TABLE, mark))
+
+
 def finished_batches(lake: Lakehouse) -> int:
     """How many bronze batches are final, that is, have had their mark stored."""
     return _finished_batches(lake, read_mark(lake))
@@ -73,7 +101,7 @@ def _finished_batches(lake: Lakehouse, mark: str | None) -> int:
 
 def bronze_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract from a data folder into a trial lakehouse; return the batch with both its marks."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_marks(data_dir)
-    extract(lake, read_source(spark, data_dir))
-    return lake.bronze.read().withColumn("new_mark", F.lit(read_mark(lake)).cast("string"))
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_marks(data_dir)
+        extract(lake, read_source(spark, data_dir))
+        return lake.bronze.read().withColumn("new_mark", F.lit(read_mark(lake)).cast("string"))

@@ -25,6 +25,7 @@ def merge_fact(
     dates are compared, and only the buckets with a real change are rewritten.
     """
     table, key_maps = lake.fact, key_maps or lake.star().key_maps()
+    table.register()
     span = table.span_of(date_keys(silver, key_maps))
     stored = table.read_span(span)
     changes = fact_changes(stored, with_keys(silver, key_maps))
@@ -44,10 +45,10 @@ def merge_fact(
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole source into the standing fact, leaving the dimensions as they are."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_star(data_dir)
-    merge_fact(lake, read_as_silver(spark, data_dir))
-    return lake.fact.read()
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_star(data_dir)
+        merge_fact(lake, read_as_silver(spark, data_dir))
+        return lake.fact.read()
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Loading delivered CSV files into the typed source table.
 
 A delivery is taken whole or not at all, and the table holds each file's highest faultless delivery.
+A load is stored in parts, by a hash of the file name, so that a file which is sent again costs one
+part however large the load was that held it.
 """
 
 from __future__ import annotations
@@ -12,40 +14,37 @@ from pyspark.sql import functions as F
 
 from starwright.operators import deliveries
 from starwright.operators.deliveries import LOADED, is_refused
-from starwright.operators.lookup import lookup
-from starwright.schemas import BAD_RECORDS_SCHEMA, DELIVERY
+from starwright.operators.lookup import lookup, measured
+from starwright.schemas import BAD_RECORDS_SCHEMA, DELIVERY, RESULT_COLUMNS
 from starwright.sources import inputs
 from starwright.sources.csv_files import read_csv_files
 from starwright.sources.lakehouse import Lakehouse
+from starwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+MIN_PARTS_PER_LOAD = 8
+RECORDS_PER_PART = 2_000_000
+_MAX_PARTS_PER_LOAD = 100_000
+
 
 def load_files(lake: Lakehouse, landing: str, files: str = "*.csv") -> DataFrame:
     """Load the landed files that match the glob ``files``, and return their ledger rows.
 
-    The bad records of refused deliveries are quarantined for the sender to repair.
+    Files that the ledger knows are not opened. The bad records of refused deliveries are
+    quarantined for the sender to repair.
     """
-    return load_and_quarantine(lake, read_csv_files(lake.spark, landing, files))
-
-
-def load_and_quarantine(lake: Lakehouse, lines: DataFrame) -> DataFrame:
-    """Load the deliveries in ``lines``, then quarantine the bad records of any that are refused."""
-    report = load_deliveries(lake, lines)
-    # Going by the whole ledger also covers a load that stopped before its quarantine was written.
-    refused = delivery_ledger(lake).where(is_refused()).select(*DELIVERY)
-    refused_lines = lookup(lines, refused, DELIVERY, "left_semi")
-    if not refused_lines.isEmpty():
-        quarantine_records(lake, refused_lines)
-    return report
+    lines = read_csv_files(lake.spark, landing, files, known=delivery_ledger(lake))
+    return load_deliveries(lake, lines, quarantine=True)
 
 
-def load_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
+def load_deliveries(lake: Lakehouse, lines: DataFrame, *, quarantine: bool = False) -> DataFrame:
     """Load the deliveries in ``lines`` as the next load, and return their ledger rows.
 
-    A higher delivery of a file replaces that file's rows and no others; only the earlier loads that
-    held such a file are rewritten. A lower or refused delivery writes no rows. Deliveries that are
-    in the ledger already are passed over, so loading the same lines again changes nothing.
+    A higher delivery of a file replaces that file's rows and no others. A lower or refused delivery
+    writes no rows. Deliveries that are in the ledger already are passed over, so loading the same
+    lines again changes nothing. Each line is parsed once. Bad records go to ``quarantine`` before
+    the load counts as done, so a stop cannot lose them.
     """
     load_no = _last_load_no(lake) + 1
     earlier = delivery_ledger(lake)
@@ -53,21 +52,24 @@ def load_deliveries(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     if lake.source.exists() and headers.isEmpty():
         return earlier.where(F.col("load_no") == load_no)
 
-    arrived = deliveries.count_faults(lines, headers).withColumn("load_no", F.lit(load_no))
+    parsed = materialize(deliveries.parse_lines(lines, headers))
+    arrived = deliveries.count_faults(parsed).withColumn("load_no", F.lit(load_no))
     lake.deliveries.replace(deliveries.with_status(earlier.drop("status").unionByName(arrived)))
-    report = lake.deliveries.read().where(F.col("load_no") == load_no)
-    winners = report.where(F.col("status") == LOADED)
-
-    records = deliveries.typed_records(lines, headers.join(winners, list(DELIVERY), "left_semi"))
-    loads = {load_no: records.withColumn("load_no", F.lit(load_no))}
-    displaced = earlier.where(F.col("status") == LOADED).join(winners, "file_name", "left_semi")
-    for (stale,) in displaced.select("load_no").distinct().collect():
-        rows = lake.source.read([stale])
-        loads[stale] = lookup(rows, winners.select("file_name"), ["file_name"], "left_anti")
-    lake.source.put_partitions(loads, load_no=load_no, ledger=lake.deliveries.snapshot().version)
-
+    ledger = lake.deliveries.read()
+    report = ledger.where(F.col("load_no") == load_no)
     if refused := report.where(is_refused()).count():
         log.warning("load %d refused %d deliveries; the ledger lists them", load_no, refused)
+        if quarantine:
+            _quarantine(lake, deliveries.bad_records(parsed))
+
+    rows = lookup(deliveries.typed_records(parsed), _stored_parts(report), DELIVERY, "inner")
+    stale = _displaced_parts(earlier, report) if lake.source.exists() else []
+    if stale:
+        staying = measured(_stored_parts(ledger).where(F.col("part").isin(stale)))
+        held = lake.source.read(stale).select(*DELIVERY, *RESULT_COLUMNS)
+        rows = rows.unionByName(lookup(held, staying, DELIVERY, "inner"))
+    ledger_version = lake.deliveries.snapshot().version
+    lake.source.swap_partitions(stale, rows, load_no=load_no, ledger=ledger_version)
     return report
 
 
@@ -88,27 +90,53 @@ def _last_load_no(lake: Lakehouse) -> int:
     return max(noted or 0, 0)
 
 
+def _stored_parts(ledger: DataFrame) -> DataFrame:
+    """The ``load_no`` and ``part`` of each loaded delivery, given the ledger rows of whole loads.
+
+    The number of parts follows from the records that a load saw, and those never change.
+    """
+    wanted = F.greatest(F.ceil(F.sum("record_count") / RECORDS_PER_PART), F.lit(MIN_PARTS_PER_LOAD))
+    parts = F.least(wanted, F.lit(_MAX_PARTS_PER_LOAD)).alias("parts")
+    loads = ledger.groupBy("load_no").agg(parts)
+    first = F.col("load_no").cast("long") * _MAX_PARTS_PER_LOAD
+    part = (first + F.pmod(F.xxhash64("file_name"), "parts")).alias("part")
+    loaded = ledger.where(F.col("status") == LOADED)
+    return measured(loaded.join(loads, "load_no").select(*DELIVERY, "load_no", part))
+
+
+def _displaced_parts(earlier: DataFrame, report: DataFrame) -> list[int]:
+    """The parts with an earlier delivery of a file that has just been loaded again."""
+    winners = report.where(F.col("status") == LOADED)
+    displaced = _stored_parts(earlier).join(winners, "file_name", "left_semi")
+    return [part for (part,) in displaced.select("part").distinct().collect()]
+
+
 def quarantine_records(lake: Lakehouse, lines: DataFrame) -> DataFrame:
     """Add the bad records of ``lines`` to the quarantine table, each once; return that table."""
+    parsed = deliveries.parse_lines(lines, deliveries.read_headers(lines))
+    return _quarantine(lake, deliveries.bad_records(parsed))
+
+
+def _quarantine(lake: Lakehouse, bad_records: DataFrame) -> DataFrame:
     table = lake.table("quarantine", "csv_records", BAD_RECORDS_SCHEMA, "batch")
-    held = table.read().select(*DELIVERY).distinct()
-    headers = deliveries.read_headers(lines).join(held, list(DELIVERY), "left_anti")
-    if not (table.exists() and headers.isEmpty()):
-        number = table.last_batch() + 1
-        table.put_partitions({number: deliveries.bad_records(lines, headers)}, batch=number)
+    held = measured(table.read().select(*DELIVERY).distinct())
+    number = table.last_batch() + 1
+    table.put_partitions({number: lookup(bad_records, held, DELIVERY, "left_anti")}, batch=number)
     return table.read()
 
 
 def delivery_status(lines: DataFrame) -> DataFrame:
     """Per delivery, its records and faults and whether it would be loaded, replaced or refused."""
-    return deliveries.with_status(deliveries.count_faults(lines, deliveries.read_headers(lines)))
+    parsed = deliveries.parse_lines(lines, deliveries.read_headers(lines))
+    return deliveries.with_status(deliveries.count_faults(parsed))
 
 
 def source_load(spark: SparkSession, data_dir: str, files: str = "%") -> DataFrame:
     """Load the files whose names are LIKE ``files`` into a trial lakehouse; return the source."""
-    lake = Lakehouse.trial(spark)
-    load_deliveries(lake, inputs.read_lines(spark, data_dir).where(F.col("file_name").like(files)))
-    return lake.source.read().drop("load_no")
+    lines = inputs.read_lines(spark, data_dir).where(F.col("file_name").like(files))
+    with Lakehouse.trial(spark) as lake:
+        load_deliveries(lake, lines)
+        return lake.source.read().drop("load_no")
 
 
 def source_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +146,5 @@ def source_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every unloadable record with its place and reason, for the sender to repair."""
-    return quarantine_records(Lakehouse.trial(spark), inputs.read_lines(spark, data_dir))
+    with Lakehouse.trial(spark) as lake:
+        return quarantine_records(lake, inputs.read_lines(spark, data_dir))

@@ -15,6 +15,7 @@ from starwright.functions.nulls import none_null
 from starwright.operators import damage
 from starwright.operators.damage import SUPERSEDED
 from starwright.operators.frames import stack
+from starwright.operators.star import Star
 from starwright.schemas import ATHLETE, DIMENSIONS, GRAIN, Dimension
 from starwright.session import side_by_side
 from starwright.sources.lakehouse import Lakehouse
@@ -29,15 +30,16 @@ def merge_duplicate_members(
     Returns the repaired fact with ``merged_rows``, the number of stored rows behind each. The fact
     is written before the dimensions, so a stop never leaves it pointing at a removed row.
     """
-    star = lake.star()
+    star = _registered_star(lake)
 
     def find_retired(dimension: Dimension) -> DataFrame:
         return materialize(damage.retired_keys(star.dimension(dimension), dimension))
 
     def remove_retired(dimension: Dimension) -> None:
-        if not retired[dimension].isEmpty():
-            kept = star.dimension(dimension).join(retired[dimension], dimension.key, "left_anti")
-            lake.dimension(dimension).replace(kept)
+        table = lake.dimension(dimension)
+        if buckets := table.buckets_of(retired[dimension]):
+            kept = table.read_buckets(buckets).join(retired[dimension], dimension.key, "left_anti")
+            table.rewrite_buckets(buckets, kept)
 
     retired = side_by_side(lake.spark, find_retired, dimensions)
     repaired = materialize(damage.repoint_facts(star.fact(), retired))
@@ -49,7 +51,7 @@ def merge_duplicate_members(
 
 def clean_null_keys(lake: Lakehouse) -> DataFrame:
     """Quarantine superseded null-key facts and keep one copy of the others; return the verdicts."""
-    verdicts = materialize(damage.null_key_verdicts(lake.fact.read()))
+    verdicts = materialize(damage.null_key_verdicts(_registered_star(lake).fact()))
     is_superseded = F.col("verdict") == SUPERSEDED
     if buckets := lake.fact.buckets_of(verdicts.where(is_superseded | (F.col("copies") > 1))):
         superseded = verdicts.where(is_superseded).drop("verdict")
@@ -67,7 +69,7 @@ def quarantine_orphans(lake: Lakehouse) -> DataFrame:
 
     Left in place, they would be credited to whichever new member is given that key one day.
     """
-    star = lake.star()
+    star = _registered_star(lake)
 
     def find_orphans(dimension: Dimension) -> DataFrame:
         return materialize(damage.orphan_keys(star, dimension))
@@ -82,6 +84,13 @@ def quarantine_orphans(lake: Lakehouse) -> DataFrame:
     return orphans
 
 
+def _registered_star(lake: Lakehouse) -> Star:
+    """The star, after moving any name that a stop has left at an earlier snapshot."""
+    for table in (lake.fact, *map(lake.dimension, DIMENSIONS)):
+        table.register()
+    return lake.star()
+
+
 def _set_aside(lake: Lakehouse, name: str, facts: DataFrame) -> None:
     """Quarantine ``facts`` before they are removed.
 
@@ -94,28 +103,28 @@ def _set_aside(lake: Lakehouse, name: str, facts: DataFrame) -> None:
 
 def dim_athlete_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the duplicate athletes of a data folder's standing star, in a trial lakehouse."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_dimensions(data_dir, [ATHLETE])
-    lake.adopt_fact(data_dir)
-    return merge_duplicate_members(lake, [ATHLETE])
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_dimensions(data_dir, [ATHLETE])
+        lake.adopt_fact(data_dir)
+        return merge_duplicate_members(lake, [ATHLETE])
 
 
 def star_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the duplicate members of all four standing dimensions, in a trial lakehouse."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_star(data_dir)
-    return merge_duplicate_members(lake)
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_star(data_dir)
+        return merge_duplicate_members(lake)
 
 
 def fact_null_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the null-key facts of a data folder's standing star, in a trial lakehouse."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_fact(data_dir)
-    return clean_null_keys(lake)
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_fact(data_dir)
+        return clean_null_keys(lake)
 
 
 def fact_orphan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the orphan facts of a data folder's standing star, in a trial lakehouse."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_star(data_dir)
-    return quarantine_orphans(lake)
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_star(data_dir)
+        return quarantine_orphans(lake)

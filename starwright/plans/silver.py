@@ -35,6 +35,6 @@ def rebuild_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> None:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver in a trial lakehouse, with the whole source as bronze, and return it."""
-    lake = Lakehouse.trial(spark)
-    rebuild_silver(lake, read_source(spark, data_dir))
-    return lake.silver.read()
+    with Lakehouse.trial(spark) as lake:
+        rebuild_silver(lake, read_source(spark, data_dir))
+        return lake.silver.read()

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.plans.dimensions import OnConflict, merge_dimension
-from starwright.plans.extract import Batch, extract, finished_batches
+from starwright.plans.extract import Batch, OnMalformedMark, extract, finished_batches
 from starwright.plans.fact import merge_fact
 from starwright.plans.ingest import load_deliveries
 from starwright.plans.silver import append_silver
@@ -25,15 +25,18 @@ log = logging.getLogger(__name__)
 
 
 def run_warehouse(
-    lake: Lakehouse, source: DataFrame | None = None, on_conflict: OnConflict = "latest"
+    lake: Lakehouse,
+    source: DataFrame | None = None,
+    on_conflict: OnConflict = "latest",
+    on_malformed_mark: OnMalformedMark = "warn",
 ) -> Batch | None:
     """Bring the warehouse up to date, and return the new batch if there were rows for one.
 
     ``source`` is any frame with the source's columns, such as a database table; by default it is
-    the lakehouse's own source table. The first run and all later ones are the same. A run's cost
-    follows the new rows and the dimensions, not the history in silver and in the fact.
+    the lakehouse's own source table. The first run and all later ones are the same. A run scans the
+    dimensions, but shuffles and writes only what its new rows concern.
     """
-    batch = extract(lake, lake.source.read() if source is None else source)
+    batch = extract(lake, lake.source.read() if source is None else source, on_malformed_mark)
     finish_pending_batches(lake, on_conflict)
     return batch
 
@@ -60,32 +63,32 @@ def _load_batch(lake: Lakehouse, batch: int, on_conflict: OnConflict) -> None:
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from nothing but a data folder's source; return the star flattened."""
-    lake = Lakehouse.trial(spark)
-    run_warehouse(lake, read_source(spark, data_dir))
-    return lake.star().flatten(ALL_MEMBER_COLUMNS)
+    with Lakehouse.trial(spark) as lake:
+        run_warehouse(lake, read_source(spark, data_dir))
+        return lake.star().flatten(ALL_MEMBER_COLUMNS)
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run once on a data folder's standing warehouse; return the resulting star flattened."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_warehouse(data_dir)
-    run_warehouse(lake, read_source(spark, data_dir))
-    return lake.star().flatten(MEMBER_COLUMNS)
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_warehouse(data_dir)
+        run_warehouse(lake, read_source(spark, data_dir))
+        return lake.star().flatten(MEMBER_COLUMNS)
 
 
 def files_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a data folder's CSV files into an empty warehouse; return the facts by business key."""
-    lake = Lakehouse.trial(spark)
-    load_deliveries(lake, read_lines(spark, data_dir))
-    run_warehouse(lake)
-    return lake.star().flatten(ENTRY)
+    with Lakehouse.trial(spark) as lake:
+        load_deliveries(lake, read_lines(spark, data_dir))
+        run_warehouse(lake)
+        return lake.star().flatten(ENTRY)
 
 
 def warehouse_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working day: append the delivered files to the standing source, then run the warehouse."""
-    lake = Lakehouse.trial(spark)
-    lake.adopt_warehouse(data_dir)
-    lake.adopt_source(data_dir)
-    load_deliveries(lake, read_lines(spark, data_dir))
-    run_warehouse(lake)
-    return lake.star().flatten(MEMBER_COLUMNS)
+    with Lakehouse.trial(spark) as lake:
+        lake.adopt_warehouse(data_dir)
+        lake.adopt_source(data_dir)
+        load_deliveries(lake, read_lines(spark, data_dir))
+        run_warehouse(lake)
+        return lake.star().flatten(MEMBER_COLUMNS)

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
+from starwright.functions.aggregates import total
+from starwright.operators.deliveries import LOADED
+from starwright.plans.ingest import delivery_ledger
 from starwright.schemas import schema_of
 from starwright.sources.inputs import read_as_silver, read_source
 from starwright.sources.lakehouse import Lakehouse
@@ -27,7 +30,8 @@ def track_growth(lake: Lakehouse, source: DataFrame) -> DataFrame:
     """Summarise the new loads, and return the rows, athletes and events seen up to every load.
 
     Each load is stored as one small row, and loads are appended whole and in order, so only rows
-    after the last summarised load are read. The running totals see one row per load.
+    after the last summarised load are read, and those of any load that has lost a file to a
+    redelivery since. The running totals see one row per load.
     """
     schema = (
         schema_of("load_no")
@@ -38,13 +42,16 @@ def track_growth(lake: Lakehouse, source: DataFrame) -> DataFrame:
     table = lake.table("source", "load_sketches", schema)
     stored = table.read()
     last_load_no = stored.agg(F.max("load_no")).first()[0]
-    new_rows = source if last_load_no is None else source.where(F.col("load_no") > last_load_no)
-    summaries = new_rows.groupBy("load_no").agg(
+    is_due = F.lit(True)
+    if last_load_no is not None:
+        rewritten = F.col("load_no").isin(_rewritten_loads(stored, delivery_ledger(lake)))
+        is_due = rewritten | (F.col("load_no") > last_load_no)
+    summaries = source.where(is_due).groupBy("load_no").agg(
         F.count("*").alias("rows"),
         _athlete_sketch().alias("athletes"),
         _event_sketch().alias("events"),
     )
-    table.replace(stored.unionByName(summaries))
+    table.replace(stored.where(~is_due).unionByName(summaries))
 
     so_far = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return table.read().select(
@@ -55,6 +62,13 @@ def track_growth(lake: Lakehouse, source: DataFrame) -> DataFrame:
     )
 
 
+def _rewritten_loads(summaries: DataFrame, ledger: DataFrame) -> list[int]:
+    """A redelivery only takes rows out of a load, so the ledger's count tells that it happened."""
+    left = total("record_count", F.col("status") == LOADED).alias("left")
+    compared = summaries.join(ledger.groupBy("load_no").agg(left), "load_no")
+    return [row.load_no for row in compared.where("left != rows").select("load_no").collect()]
+
+
 def _athlete_sketch() -> Column:
     return F.hll_sketch_agg("id", _LOG_REGISTERS)
 
@@ -71,4 +85,5 @@ def approx_distinct_per_sport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dimension_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how a data folder's source grew, keeping the sketches in a trial lakehouse."""
-    return track_growth(Lakehouse.trial(spark), read_source(spark, data_dir))
+    with Lakehouse.trial(spark) as lake:
+        return track_growth(lake, read_source(spark, data_dir))

@@ -1,13 +1,14 @@
-"""A fact table that is partitioned by ranges of its date key.
+"""Gold tables that are partitioned by ranges of a surrogate key, so that a merge rewrites few.
 
-The date key is part of the grain, so a merge never has to look beyond the dates that it brings.
-Keys are given in order of arrival, so a daily run rewrites only the newest bucket.
+Keys are given in order of arrival. So the facts of a new date, and the new and the active members
+of a dimension, lie in the latest buckets, and a daily run leaves all the others in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.sizing import scatter
-from starwright.schemas import DATE
 from starwright.sources.snapshots import WHOLE, Table
 
-DEFAULT_DATES_PER_BUCKET = 16
-
 # Bucket numbers wrap around here, which bounds the number of folders whatever the keys are.
 MAX_BUCKETS = 4096
-UNDATED = MAX_BUCKETS
+KEYLESS = MAX_BUCKETS
 
 # Stored rows are rewritten in pieces of this many, because one small file may hold a vast number of
 # repeats, and adaptive execution cannot divide what a single task has read.
@@ -31,18 +29,18 @@ _PIECE = "_piece"
 
 
 @dataclass(frozen=True)
-class DateSpan:
-    """Some dates: the ``buckets`` that they lie in, and a scan filter that ``covers`` them."""
+class KeySpan:
+    """Some keys: the ``buckets`` that they lie in, and a scan filter that ``covers`` them."""
 
     buckets: set[int]
     covers: Column
 
 
-class FactTable(Table):
-    """Facts in buckets of ``dates_per_bucket`` dates. The width of the first write stays in force.
+class BucketedTable(Table):
+    """Rows in buckets of ``width`` values of ``key``. The width of the first write stays in force.
 
-    Wide buckets keep the files of a small table few. Where one date fills many files, a width of 1
-    makes a daily run a pure append and lets a correction rewrite only its own date.
+    ``unit`` says what the key counts, and names the partition column and the note of the width.
+    Wide buckets keep the files of a small table few, and narrow ones keep rewrites small.
     """
 
     def __init__(
@@ -51,20 +49,37 @@ class FactTable(Table):
         location: str,
         schema: StructType,
         *,
-        name: str | None = None,
-        dates_per_bucket: int = DEFAULT_DATES_PER_BUCKET,
+        name: str,
+        key: str,
+        unit: str,
+        width: int,
+        shows_partitions: bool,
     ) -> None:
-        if dates_per_bucket < 1:
-            raise ValueError("a bucket holds at least one date")
-        super().__init__(spark, location, schema, name=name, partition_column="date_bucket")
-        self._first_width = dates_per_bucket
+        if width < 1:
+            raise ValueError(f"a bucket holds at least one {unit}")
+        super().__init__(
+            spark,
+            location,
+            schema,
+            name=name,
+            partition_column=f"{unit}_bucket",
+            shows_partitions=shows_partitions,
+        )
+        self._key, self._width_note, self._first_width = key, f"{unit}s_per_bucket", width
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that ``rows`` fall into."""
         return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
 
+    def buckets_of_keys(self, keys: range) -> set[int]:
+        """The buckets that consecutive keys fall into."""
+        if not keys:
+            return set()
+        first, last = (int(Fraction(key, self._width())) for key in (keys[0], keys[-1]))
+        return {bucket % MAX_BUCKETS for bucket in range(first, last + 1)[:MAX_BUCKETS]}
+
     def read_buckets(self, buckets: Collection[int]) -> DataFrame:
-        """The stored facts of ``buckets``. An adopted table has none yet and is read whole."""
+        """The stored rows of ``buckets``. An adopted table has none yet and is read whole."""
         return self.read({WHOLE, *buckets})
 
     def carry_over(self, buckets: Collection[int]) -> DataFrame:
@@ -72,14 +87,14 @@ class FactTable(Table):
         stored = self.read_buckets(buckets)
         return stored.withColumn(_PIECE, F.floor(scatter(stored) / ROWS_PER_PIECE))
 
-    def span_of(self, rows: DataFrame) -> DateSpan:
-        """The part of the table in which facts with the date keys of ``rows`` belong."""
-        key = F.col(DATE.key)
+    def span_of(self, rows: DataFrame) -> KeySpan:
+        """The part of the table in which the keys of ``rows`` belong."""
+        key = F.col(self._key)
         buckets, low, high = rows.agg(F.collect_set(self._bucket()), F.min(key), F.max(key)).first()
-        undated = key.isNull() & F.lit(UNDATED in buckets)
-        return DateSpan(set(buckets), key.between(low, high) | undated)
+        keyless = key.isNull() & F.lit(KEYLESS in buckets)
+        return KeySpan(set(buckets), key.between(low, high) | keyless)
 
-    def read_span(self, span: DateSpan) -> DataFrame:
+    def read_span(self, span: KeySpan) -> DataFrame:
         return self.read_buckets(span.buckets).where(span.covers)
 
     def rewrite_buckets(self, buckets: Collection[int], rows: DataFrame, **notes: Any) -> None:
@@ -89,15 +104,16 @@ class FactTable(Table):
         """
         apart = [self.partition_column, *({_PIECE} & set(rows.columns))]
         placed = rows.withColumn(self.partition_column, self._bucket()).hint("rebalance", *apart)
-        self.swap_partitions({WHOLE, *buckets}, placed, dates_per_bucket=self._width(), **notes)
+        notes[self._width_note] = self._width()
+        self.swap_partitions({WHOLE, *buckets}, placed, **notes)
 
     def rewrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table, in buckets."""
         self.rewrite_buckets(self.snapshot().folders, rows, **notes)
 
     def _width(self) -> int:
-        return self.snapshot().notes.get("dates_per_bucket", self._first_width)
+        return self.snapshot().notes.get(self._width_note, self._first_width)
 
     def _bucket(self) -> Column:
-        bucket = F.expr(f"pmod({DATE.key} DIV {self._width()}, {MAX_BUCKETS})")
-        return F.coalesce(bucket.cast("int"), F.lit(UNDATED))
+        bucket = F.expr(f"pmod({self._key} DIV {self._width()}, {MAX_BUCKETS})")
+        return F.coalesce(bucket.cast("int"), F.lit(KEYLESS))

@@ -1,11 +1,14 @@
-"""External tables in the session's catalog, so that SQL users can read the lakehouse by name.
+"""Names in the session's catalog, so that SQL users can read the lakehouse.
 
 The jobs themselves always find a table by its folder. Names only follow the folders, so the two
-cannot disagree about what a merge starts from.
+cannot disagree about what a merge starts from. A name moves from one snapshot to the next in a
+single statement, and every other statement may be repeated after a stop. All tables made here are
+external, so dropping one leaves its files in place.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -20,6 +23,20 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
 
 
+def drop_namespace(spark: SparkSession, namespace: str) -> None:
+    spark.sql(f"DROP SCHEMA {namespace} CASCADE")
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """The ``folders`` of a table by partition number, and any ``undivided`` data beside them."""
+
+    column: str
+    is_shown: bool
+    folders: Mapping[int, str]
+    undivided: str | None
+
+
 @dataclass(frozen=True)
 class CatalogEntry:
     """The catalog's ``name`` for the table whose snapshots are kept in ``home``."""
@@ -27,10 +44,30 @@ class CatalogEntry:
     spark: SparkSession
     name: str
     home: str
-    partition_column: str | None
 
-    def version(self) -> int | None:
-        """The snapshot that the name stands for; None if the name is free."""
+    def show(self, schema: StructType, data: str | Partitions, version: int) -> None:
+        """Let the name stand for snapshot ``version``, which is one folder or has partitions."""
+        shown = self._version()
+        if shown == version:
+            return
+        if isinstance(data, str):
+            create, move = _table(self.name, schema, data), f"SET LOCATION {_literal(data)}"
+            kind, query = "TABLE", ""
+        else:
+            query = move = f"AS {self._register_partitions(schema, data, version)}"
+            kind, create = "VIEW", f"CREATE VIEW {self.name}"
+
+        properties = f"TBLPROPERTIES ('{_HOME}' = {_literal(self.home)}, '{_VERSION}' = {version})"
+        if shown is None:
+            self.spark.sql(f"{create} {properties} {query}")
+            return
+        self.spark.sql(f"ALTER {kind} {self.name} {move}")
+        self.spark.sql(f"ALTER {kind} {self.name} SET {properties}")
+        if kind == "VIEW":
+            self._drop_versions_before(shown)
+
+    def _version(self) -> int | None:
+        """The snapshot that the name was last recorded to stand for; None if the name is free."""
         if not self.spark.catalog.tableExists(self.name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
@@ -38,49 +75,46 @@ class CatalogEntry:
             raise ValueError(f"{self.name} names another table; give the lakehouse its own prefix")
         return int(properties[_VERSION])
 
-    def create(self, schema: StructType, folder: str, version: int) -> None:
-        column = self.partition_column
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
-            + (f"PARTITIONED BY ({column} INT) " if column else "")
-            + f"LOCATION {_literal(folder)} "
-            + f"TBLPROPERTIES ('{_HOME}' = {_literal(self.home)}, '{_VERSION}' = '{version}')"
+    def _register_partitions(self, schema: StructType, data: Partitions, version: int) -> str:
+        """Register a snapshot in full under names of its own, and return a query for its rows.
+
+        Partitions cannot be moved together, so the public name is a view with this query. Undivided
+        data, which may be a single file, cannot be a partition and has null for a number.
+        """
+        sources = {}
+        if data.undivided:
+            table = f"{self.name}__v{version}_undivided"
+            self.spark.sql(_table(table, schema, data.undivided))
+            sources[table] = f"CAST(NULL AS INT) AS {data.column}"
+        if data.folders or not data.undivided:
+            table = f"{self.name}__v{version}"
+            self.spark.sql(f"{_table(table, schema, self.home)} PARTITIONED BY ({data.column} INT)")
+            added = [
+                f"PARTITION ({data.column} = {number}) LOCATION {_literal(folder)}"
+                for number, folder in data.folders.items()
+            ]
+            if added:
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+            sources[table] = data.column
+
+        columns = [f"`{name}`" for name in schema.names]
+        return " UNION ALL ".join(
+            f"SELECT {', '.join([*columns, number] if data.is_shown else columns)} FROM {table}"
+            for table, number in sources.items()
         )
 
-    def point_at(self, folder: str, version: int) -> None:
-        """Move the name to ``folder``, without a moment in which it is missing."""
-        self._alter(f"SET LOCATION {_literal(folder)}")
-        self._record(version)
+    def _drop_versions_before(self, kept: int) -> None:
+        """The version just replaced stays, for queries that were planned against it."""
+        namespace, name = self.name.split(".")
+        for row in self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}__v*'").collect():
+            own = re.fullmatch(rf"{name}__v([0-9]+)(_undivided)?", row.tableName)
+            if own and int(own[1]) < kept:
+                self.spark.sql(f"DROP TABLE {namespace}.{row.tableName}")
 
-    def point_partitions_at(
-        self, folders: Mapping[int, str], earlier: Mapping[int, str], version: int
-    ) -> None:
-        """Move the partitions from their ``earlier`` folders to ``folders``.
 
-        Dropping a partition of an external table forgets its folder and leaves the files in place.
-        """
-        shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        registered = {int(row.partition.split("=")[1]) for row in shown}
-        added = []
-        for number, folder in folders.items():
-            if number not in registered:
-                added.append(f"{self._partition(number)} LOCATION {_literal(folder)}")
-            elif earlier.get(number) != folder:
-                self._alter(f"{self._partition(number)} SET LOCATION {_literal(folder)}")
-        if added:
-            self._alter(f"ADD {' '.join(added)}")
-        for number in registered - set(folders):
-            self._alter(f"DROP {self._partition(number)}")
-        self._record(version)
-
-    def _partition(self, number: int) -> str:
-        return f"PARTITION ({self.partition_column} = '{number}')"
-
-    def _record(self, version: int) -> None:
-        self._alter(f"SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+def _table(name: str, schema: StructType, folder: str) -> str:
+    storage = f"USING parquet LOCATION {_literal(folder)}"
+    return f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) {storage}"
 
 
 def _literal(text: str) -> str:

@@ -6,7 +6,9 @@ under the same name, into a folder with a higher number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.lookup import lookup, measured
@@ -14,14 +16,26 @@ from starwright.schemas import DELIVERY
 from starwright.sources.scratch import materialize
 from starwright.sources.storage import Folder
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def read_csv_files(
+    spark: SparkSession, landing: str, files: str = "*.csv", known: DataFrame | None = None
+) -> DataFrame:
+    """The numbered lines of the landed files whose names match the glob ``files``.
 
-def read_csv_files(spark: SparkSession, landing: str, files: str = "*.csv") -> DataFrame:
-    """The numbered lines of the landed files whose names match the glob ``files``."""
+    Files of the ``known`` deliveries are left out of the listing, and so are never opened.
+    """
     folder = Folder(spark, landing)
     deliveries = [f"{folder.path}/{name}" for name in folder.names_in(".") if name.isdecimal()]
     if not deliveries:
         raise FileNotFoundError(f"there is no numbered delivery folder in {folder.path}")
-    return number_lines(_locate(spark.read.text(deliveries, pathGlobFilter=files)))
+    listing = spark.read.load(deliveries, "binaryFile", pathGlobFilter=files)
+    listing = listing.select("path", *_delivery_of_file())
+    if known is not None:
+        listing = listing.join(known, list(DELIVERY), "left_anti")
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in listing.select("path").collect()]
+    return number_lines(_locate(spark.read.text(paths)))
 
 
 def watch_csv_files(spark: SparkSession, landing: str, files: str = "*.csv") -> DataFrame:
@@ -43,14 +57,17 @@ def number_lines(text: DataFrame) -> DataFrame:
     return lookup(lines, measured(shifts), block, "inner").select(*DELIVERY, line_no, "line_text")
 
 
-def _locate(text: DataFrame) -> DataFrame:
-    """Tell each line which delivery, and which block of it, it was read from."""
+def _delivery_of_file() -> tuple[Column, Column]:
     steps = F.split("_metadata.file_path", "/")
     # The path is percent-encoded, but a plus sign in it is a plus sign.
     file_name = F.url_decode(F.replace(F.element_at(steps, -1), F.lit("+"), F.lit("%2B")))
+    return file_name.alias("file_name"), F.element_at(steps, -2).cast("int").alias("delivery_no")
+
+
+def _locate(text: DataFrame) -> DataFrame:
+    """Tell each line which delivery, and which block of it, it was read from."""
     return text.select(
-        file_name.alias("file_name"),
-        F.element_at(steps, -2).cast("int").alias("delivery_no"),
+        *_delivery_of_file(),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )

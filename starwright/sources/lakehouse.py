@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -13,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from starwright import schemas
 from starwright.operators.star import Star
-from starwright.schemas import DIMENSIONS, Dimension
+from starwright.schemas import DATE, DIMENSIONS, Dimension
 from starwright.sources import catalog, inputs
-from starwright.sources.fact_table import DEFAULT_DATES_PER_BUCKET, FactTable
+from starwright.sources.buckets import BucketedTable
 from starwright.sources.scratch import shared_folder
 from starwright.sources.snapshots import Table
 from starwright.sources.storage import Folder
@@ -24,15 +25,19 @@ log = logging.getLogger(__name__)
 
 # Layers whose tables are registered in the catalog. The others are internal to the load.
 NAMED_LAYERS = ("silver", "gold", "quarantine")
-LAYERS = ("source", "bronze", *NAMED_LAYERS, "export")
+LAYERS = ("source", "bronze", *NAMED_LAYERS)
+
+# With one date in a bucket, a daily run is a pure append and a correction rewrites only its date.
+DATES_PER_BUCKET = 1
+MEMBERS_PER_BUCKET = 25_000
 
 
 class Lakehouse:
     """All tables under one ``root`` folder, named ``<prefix><layer>.<table>`` in the catalog.
 
     Opening a lakehouse creates its namespaces; doing so again is harmless. All state is in the
-    folder, so a new session carries on where an earlier one stopped. ``dates_per_bucket`` lays out
-    a fact table that has not been written yet.
+    folder, so a new session carries on where an earlier one stopped. The bucket widths lay out a
+    fact or dimension that has not been written yet.
     """
 
     def __init__(
@@ -40,7 +45,8 @@ class Lakehouse:
         spark: SparkSession,
         root: str,
         prefix: str = "",
-        dates_per_bucket: int = DEFAULT_DATES_PER_BUCKET,
+        dates_per_bucket: int = DATES_PER_BUCKET,
+        members_per_bucket: int = MEMBERS_PER_BUCKET,
     ) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_]*", prefix):
             raise ValueError(f"a namespace prefix has only letters, digits and _, not {prefix!r}")
@@ -48,14 +54,26 @@ class Lakehouse:
         self.root = Folder(spark, root).path
         self.prefix = prefix
         self._dates_per_bucket = dates_per_bucket
+        self._members_per_bucket = members_per_bucket
         for layer in NAMED_LAYERS:
-            catalog.create_namespace(spark, f"{prefix}{layer}", f"{self.root}/{layer}")
+            # Dropping a namespace removes its folder, so that folder holds none of the data.
+            catalog.create_namespace(spark, f"{prefix}{layer}", f"{self.root}/namespaces/{layer}")
 
     @classmethod
-    def trial(cls, spark: SparkSession) -> Lakehouse:
-        """A new, empty lakehouse in the shared folder, which lasts until the application ends."""
+    @contextmanager
+    def trial(cls, spark: SparkSession, dates_per_bucket: int = 16) -> Iterator[Lakehouse]:
+        """A new, empty lakehouse in the shared folder, whose catalog names end with the block.
+
+        Its files last until the application ends, so what is read from it can be used afterwards.
+        A trial mostly takes many dates at once and is never corrected, so its buckets are wide.
+        """
         root = Folder(spark, shared_folder(spark)).temporary_subfolder("trial")
-        return cls(spark, root, prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+        lake = cls(spark, root, f"trial_{uuid.uuid4().hex[:12]}_", dates_per_bucket)
+        try:
+            yield lake
+        finally:
+            for layer in NAMED_LAYERS:
+                catalog.drop_namespace(spark, f"{lake.prefix}{layer}")
 
     def table(
         self,
@@ -72,19 +90,35 @@ class Lakehouse:
             partition_column=partition_column,
         )
 
-    def fact_table(self, name: str, schema: StructType) -> FactTable:
-        return FactTable(
+    def fact_table(self, name: str, schema: StructType) -> BucketedTable:
+        """The date key is part of the grain, so a merge never looks beyond its own dates."""
+        return BucketedTable(
+            self.spark,
+            f"{self.root}/gold/{name}",
+            schema,
+            name=f"{self.prefix}gold.{name}",
+            key=DATE.key,
+            unit="date",
+            width=self._dates_per_bucket,
+            shows_partitions=True,
+        )
+
+    def dimension_table(self, name: str, schema: StructType, key: str) -> BucketedTable:
+        return BucketedTable(
             self.spark,
             f"{self.root}/gold/{name}",
             schema,
             name=f"{self.prefix}gold.{name}",
-            dates_per_bucket=self._dates_per_bucket,
+            key=key,
+            unit="member",
+            width=self._members_per_bucket,
+            shows_partitions=False,
         )
 
     @cached_property
     def source(self) -> Table:
-        """The typed rows of the loaded files, one partition per load."""
-        return self.table("source", "source_data", schemas.LOADED_SOURCE_SCHEMA, "load")
+        """The typed rows of the loaded files, in several partitions per load."""
+        return self.table("source", "source_data", schemas.LOADED_SOURCE_SCHEMA, "part")
 
     @cached_property
     def deliveries(self) -> Table:
@@ -107,12 +141,13 @@ class Lakehouse:
         return self.table("silver", "results", schemas.SILVER_SCHEMA, "batch")
 
     @cached_property
-    def fact(self) -> FactTable:
+    def fact(self) -> BucketedTable:
         """One medal per entry, partitioned by ranges of the date key."""
         return self.fact_table("fact_results", schemas.FACT_SCHEMA)
 
-    def dimension(self, dimension: Dimension) -> Table:
-        return self.table("gold", dimension.table, dimension.schema)
+    def dimension(self, dimension: Dimension) -> BucketedTable:
+        """One row per member, partitioned by ranges of its key."""
+        return self.dimension_table(dimension.table, dimension.schema, dimension.key)
 
     def star(self) -> Star:
         return Star(fact=self.fact.read, dimension=lambda which: self.dimension(which).read())

@@ -13,12 +13,12 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any, ClassVar
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starwright.sources.catalog import CatalogEntry
+from starwright.sources.catalog import CatalogEntry, Partitions
 from starwright.sources.storage import Folder
 
 # The partition number of a folder that holds a table's rows without any partitioning.
@@ -46,13 +46,10 @@ class Table:
     """A table at ``location``, registered in the session's catalog if it has a ``name``.
 
     Without a declared ``schema`` the table takes that of the rows written to it. A table with a
-    ``partition_column`` is kept in numbered partitions that can be replaced one by one.
+    ``partition_column`` is kept in numbered partitions that can be replaced one by one, and readers
+    by name see that column if it ``shows_partitions``.
     """
 
-    file_format: ClassVar[str] = "parquet"
-    write_options: ClassVar[Mapping[str, str]] = {}
-    read_options: ClassVar[Mapping[str, str]] = {}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -61,11 +58,13 @@ class Table:
         *,
         name: str | None = None,
         partition_column: str | None = None,
+        shows_partitions: bool = True,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.name = name
         self.partition_column = partition_column
+        self._shows_partitions = shows_partitions
         self._home = Folder(spark, location)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -96,7 +95,7 @@ class Table:
             if partitions is None or number in partitions
         ]
         if folders:
-            return self.spark.read.load(folders, self.file_format, schema, **self.read_options)
+            return self.spark.read.schema(schema).parquet(*folders)
         nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
@@ -124,14 +123,13 @@ class Table:
 
     def swap_partitions(self, dropped: Collection[int], rows: DataFrame, **notes: Any) -> None:
         """Replace the ``dropped`` partitions by ``rows``, which carry the partition column."""
-        before, column, name = self.snapshot(), self.partition_column, _new_folder_name()
-        schema = self._schema_in(before)
+        before, column, name = self.snapshot(), self.partition_column, uuid.uuid4().hex
+        schema, folder = self._schema_in(before), f"{self._home.path}/data/{name}"
         placed = rows.to(StructType([*schema, rows.schema[column]]))
-        self._writer(placed).partitionBy(column).save(f"{self._home.path}/{name}")
+        placed.write.partitionBy(column).parquet(folder)
         written = {
-            int(entry.removeprefix(f"{column}=")): f"{self._home.path}/{name}/{entry}"
-            for entry in self._home.names_in(name)
-            if entry.startswith(f"{column}=")
+            int(entry.removeprefix(f"{column}=")): f"{folder}/{entry}"
+            for entry in self._partitions_in(name)
         }
         kept = before.folders_but(dropped)
         if clashes := sorted(kept.keys() & written.keys()):
@@ -152,8 +150,15 @@ class Table:
         if not self._home.has("data"):
             return []
         data, folders = f"{self._home.path}/data/", self.snapshot().folders
-        in_use = {path.removeprefix(data).split("/")[0] for path in folders.values()}
-        return [data + name for name in sorted(set(self._home.names_in("data")) - in_use)]
+        in_use = {path.removeprefix(data) for path in folders.values() if path.startswith(data)}
+        # Partitions that were written together share a folder, but are replaced one by one.
+        shared = {path.split("/")[0] for path in in_use if "/" in path}
+        partitions = (f"{name}/{part}" for name in shared for part in self._partitions_in(name))
+        written = {*self._home.names_in("data"), *partitions} - shared
+        return [data + path for path in sorted(written - in_use)]
+
+    def _partitions_in(self, name: str) -> list[str]:
+        return [entry for entry in self._home.names_in(f"data/{name}") if "=" in entry]
 
     def _current_version(self) -> int:
         """Versions are consecutive, so a few probes find the last without listing them all."""
@@ -174,12 +179,9 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.select(*self.schema.names).to(self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.write_options)
-
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self._home.path}/{_new_folder_name()}"
-        self._writer(rows).save(folder)
+        folder = f"{self._home.path}/data/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
         return folder
 
     def _publish(
@@ -196,24 +198,12 @@ class Table:
     def _register(self, snapshot: Snapshot) -> None:
         if self.name is None:
             return
-        entry = CatalogEntry(self.spark, self.name, self._home.path, self.partition_column)
-        shown, schema = entry.version(), self._schema_in(snapshot)
-        if shown == snapshot.version:
-            return
-        if self.partition_column is not None:
-            if shown is None:
-                entry.create(schema, f"{self._home.path}/data", version=0)
-            earlier = self.snapshot(shown or 0).folders
-            entry.point_partitions_at(snapshot.folders, earlier, snapshot.version)
-        elif shown is None:
-            entry.create(schema, snapshot.folders[WHOLE], snapshot.version)
-        else:
-            entry.point_at(snapshot.folders[WHOLE], snapshot.version)
+        divided, undivided = snapshot.folders_but([WHOLE]), snapshot.folders.get(WHOLE)
+        column, is_shown = self.partition_column, self._shows_partitions
+        data = Partitions(column, is_shown, divided, undivided) if column else undivided
+        entry = CatalogEntry(self.spark, self.name, self._home.path)
+        entry.show(self._schema_in(snapshot), data, snapshot.version)
 
 
 def _pointer(version: int) -> str:
     return f"snapshots/{version:09d}.json"
-
-
-def _new_folder_name() -> str:
-    return f"data/{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ class Folder:
     """A folder on whichever file system its path names. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(path)
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -48,6 +49,15 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def take_over(self, file: str, name: str) -> None:
+        """Move a finished ``file`` of the same file system here, as the new content of ``name``."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        self._files.mkdirs(self._folder)
+        context = hadoop.FileContext.getFileContext(self._folder.toUri(), self._files.getConf())
+        context.rename(self._to_path(file), self._child(name), options)
+
     def temporary_subfolder(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when this application ends."""
         subfolder = self._new_subfolder(prefix)

@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from starwright.functions.measures import MEDALS
 from starwright.operators.frames import stack
+from starwright.operators.latest import outranking
 from starwright.operators.silver import to_silver
 from starwright.reports.overview import leading_countries, medal_rows_by_country
 from starwright.schemas import ENTRY, schema_of
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import Table
-from starwright.streaming.feeds import for_each_batch, is_repeat
+from starwright.streaming.feeds import MicroBatch, for_each_batch
 from starwright.streaming.history import append_batch, history_of
 
 
@@ -28,8 +29,8 @@ def publish_top_countries(
     """Keep the ten countries with the most medal rows. The state is one count per country."""
     board = top_countries_board(lake)
 
-    def publish(totals: DataFrame, number: int) -> None:
-        board.replace(leading_countries(totals), batch=number)
+    def publish(totals: DataFrame, batch: MicroBatch) -> None:
+        _publish_from_state(board, batch, leading_countries(totals))
 
     totals = medal_rows_by_country(to_silver(arrivals))
     return for_each_batch(totals, lake, "top_countries", publish, every, "complete")
@@ -42,16 +43,30 @@ def events_per_sport_board(lake: Lakehouse) -> Table:
 def publish_events_per_sport(
     lake: Lakehouse, arrivals: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each sport's exact number of events. The state is one row per sport and event."""
+    """Keep each sport's exact number of events. The state is one row per sport and event.
+
+    A batch emits only the pairs that it is the first to see, and adds them to the stored counts.
+    """
     board = events_per_sport_board(lake)
 
-    def publish(pairs: DataFrame, number: int) -> None:
-        counts = pairs.groupBy("sport").agg(F.count("event").alias("total_events"))
-        board.replace(counts, batch=number)
+    def publish(pairs: DataFrame, batch: MicroBatch) -> None:
+        added = pairs.select("sport", F.col("event").isNotNull().cast("long").alias("total_events"))
+        totals = F.sum("total_events").alias("total_events")
+        _publish_from_state(board, batch, stack(board.read(), added).groupBy("sport").agg(totals))
+
+    pairs = first_seen(arrivals, "sport", "event")
+    return for_each_batch(pairs, lake, "events_per_sport", publish, every, "update")
+
 
-    # Unlike dropDuplicates, an aggregation reduces a mass start before its rows are shuffled.
-    pairs = arrivals.groupBy("sport", "event").count()
-    return for_each_batch(pairs, lake, "events_per_sport", publish, every, "complete")
+def first_seen(stream: DataFrame, *columns: str) -> DataFrame:
+    """In update mode, each combination of ``columns`` once, in the first batch that holds it.
+
+    Unlike dropDuplicates, an aggregation reduces a mass start before its rows are shuffled. The
+    time is that of the batch, which the checkpoint keeps, so a repeated batch emits the same.
+    """
+    stamped = stream.select(*columns, F.current_timestamp().alias("seen"))
+    spans = stamped.groupBy(*columns).agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    return spans.where("is_new").select(*columns)
 
 
 def medal_tally_board(lake: Lakehouse) -> Table:
@@ -70,11 +85,11 @@ def publish_medal_tally(
     schema = schema_of(*ENTRY, "load_no", "medal").add("earlier_medal", "string")
     rulings = lake.table("bronze", "medal_rulings", schema, "batch")
 
-    def publish(batch: DataFrame, number: int) -> None:
-        if not is_repeat(rulings, number):
-            append_batch(rulings, number, _new_rulings(history_of(rulings, batch), batch))
-        if not is_repeat(board, number):
-            board.replace(_adjust(board.read(), rulings.read([number])), batch=number)
+    def publish(rows: DataFrame, batch: MicroBatch) -> None:
+        if not batch.is_in(rulings):
+            append_batch(rulings, batch, _new_rulings(history_of(rulings, rows), rows))
+        if not batch.is_in(board):
+            board.replace(_adjust(board.read(), rulings.read([batch.number])), **batch.notes)
 
     entries = to_silver(arrivals).select(*ENTRY, "load_no", "medal")
     return for_each_batch(entries, lake, "medal_tally", publish, every)
@@ -82,15 +97,8 @@ def publish_medal_tally(
 
 def _new_rulings(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """The entries for which ``batch`` holds a row that outranks all ``earlier`` ones."""
-    ruling = F.struct("load_no", "medal")
-    new, old = ruling.alias("new"), ruling.alias("old")
-    return (
-        stack(batch.select(*ENTRY, new), earlier.select(*ENTRY, old))
-        .groupBy(*ENTRY)
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        .select(*ENTRY, "new.*", F.col("old.medal").alias("earlier_medal"))
-    )
+    rulings = outranking(batch, earlier, ENTRY, ["load_no", "medal"])
+    return rulings.withColumn("earlier_medal", F.col("outranked.medal"))
 
 
 def _adjust(tally: DataFrame, rulings: DataFrame) -> DataFrame:
@@ -105,5 +113,13 @@ def _adjust(tally: DataFrame, rulings: DataFrame) -> DataFrame:
     return stack(tally, moves).groupBy("country").agg(*totals)
 
 
+def _publish_from_state(board: Table, batch: MicroBatch, rows: DataFrame) -> None:
+    """A repeated batch is computed too, since Spark only keeps the state of what was read."""
+    if batch.is_in(board):
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        board.replace(rows, **batch.notes)
+
+
 def _board(lake: Lakehouse, name: str, columns: str) -> Table:
     return lake.table("gold", f"live_{name}", StructType.fromDDL(columns))

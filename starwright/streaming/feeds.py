@@ -7,6 +7,7 @@ it. There is no event-time watermark, because a result may be corrected years la
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,34 +38,54 @@ def resumable(stream: DataFrame, lake: Lakehouse, job: str, every: str | None) -
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+@dataclass(frozen=True)
+class MicroBatch:
+    """A batch's ``number``, counted from 1, in the ``stream`` that one checkpoint stands for."""
+
+    stream: str
+    number: int
+
+    @property
+    def notes(self) -> dict[str, str | int]:
+        """What a table has to note together with this batch's rows."""
+        return {"stream": self.stream, "batch": self.number}
+
+    def is_in(self, table: Table) -> bool:
+        """Whether ``table`` holds this batch already. If so, its name is made to show that too.
+
+        Only the very last batch is ever handed over again. After a lost checkpoint the count starts
+        anew in another stream, whose batches hold other rows, so that is an error.
+        """
+        noted = table.snapshot().notes
+        last, stream = noted.get("batch", 0), noted.get("stream")
+        if stream == self.stream and self.number == last:
+            table.register()
+            return True
+        if stream in (None, self.stream) and self.number > last:
+            return False
+        raise RuntimeError(
+            f"the checkpoint is at batch {self.number} of stream {self.stream}, "
+            f"but its table at batch {last} of stream {stream}"
+        )
+
+
 def for_each_batch(
     stream: DataFrame,
     lake: Lakehouse,
     job: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, MicroBatch], None],
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each batch and its number, counted from 1.
+    """Start calling ``handle`` with the rows of each batch.
 
     After a stop Spark hands over the last batch again, so ``handle`` has to bear a repeat.
     """
 
     def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with passing_intermediates(lake.spark):
-            handle(rows, batch_id + 1)
+            handle(rows, MicroBatch(query_id, batch_id + 1))
 
     writer = resumable(stream, lake, job, every).outputMode(output_mode)
     return writer.foreachBatch(handle_and_tidy).start()
-
-
-def is_repeat(table: Table, number: int) -> bool:
-    """Whether ``table`` holds batch ``number`` already.
-
-    Only the very last batch is ever handed over again. An older number means that the checkpoint
-    was lost and the count has started anew, and passing such batches over would drop their rows.
-    """
-    last = table.last_batch()
-    if number < last:
-        raise RuntimeError(f"the checkpoint is at batch {number}, but its table at batch {last}")
-    return number == last

@@ -6,40 +6,51 @@ record to one task. A table needs neither, as long as a batch reads only the par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.lookup import narrowed
 from starwright.sources.snapshots import Table
+from starwright.streaming.feeds import MicroBatch
 
-_MAX_LISTED_DATES = 1000
+DATE_RANGES = 128
 BATCHES_PER_FOLD = 100
 
 
 def history_of(table: Table, batch: DataFrame) -> DataFrame:
     """A part of ``table`` that holds all its rows with a date and athlete found in ``batch``.
 
-    The dates become a filter by which Parquet skips the row groups of all other dates, unless they
-    are too many to list.
+    The batch's dates, however many, are dealt in order into ``DATE_RANGES`` ranges. These become a
+    filter by which Parquet skips the row groups of other dates.
     """
     history = table.read()
     if not table.exists():
         return history
-    dates = [row.date_id for row in batch.select("date_id").distinct().take(_MAX_LISTED_DATES + 1)]
-    if len(dates) <= _MAX_LISTED_DATES:
-        listed = F.col("date_id").isin([date_id for date_id in dates if date_id is not None])
-        history = history.where((listed | F.col("date_id").isNull()) if None in dates else listed)
-    return narrowed(history, batch, ["date_id", "id"])
-
-
-def append_batch(table: Table, number: int, rows: DataFrame) -> None:
-    """Add ``rows`` as partition ``number``.
+    date_id = F.col("date_id")
+    ranges = (
+        batch.select("date_id")
+        .distinct()
+        .withColumn("range", F.ntile(DATE_RANGES).over(Window.orderBy("date_id")))
+        .groupBy("range", date_id.isNull())
+        .agg(F.min(date_id), F.max(date_id))
+        .collect()
+    )
+    tests = (date_id.isNull() if a is None else date_id.between(a, z) for *_, a, z in ranges)
+    return narrowed(history.where(reduce(or_, tests, F.lit(False))), batch, ["date_id", "id"])
+
+
+def append_batch(table: Table, batch: MicroBatch, rows: DataFrame) -> None:
+    """Add ``rows`` as the partition with the batch's number.
 
     Every ``BATCHES_PER_FOLD`` earlier batches are folded into one partition that is clustered by
     date. That keeps the files few and easy to skip, and rewrites each row only once.
     """
+    number = batch.number
     earlier = range(number - BATCHES_PER_FOLD, number)
     if number % BATCHES_PER_FOLD == 1 and earlier[-1] in table.snapshot().folders:
         clustered = table.read(earlier).hint("rebalance", "date_id").sortWithinPartitions("date_id")
         table.put_partitions({earlier[0]: clustered}, dropped=earlier)
-    table.put_partitions({number: rows}, batch=number)
+    table.put_partitions({number: rows}, **batch.notes)

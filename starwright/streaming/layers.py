@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.operators.frames import stack
 from starwright.operators.silver import to_silver
-from starwright.plans.ingest import load_and_quarantine, load_deliveries
+from starwright.plans.ingest import load_deliveries
 from starwright.schemas import RESULT_COLUMNS, SILVER_SCHEMA, schema_of
 from starwright.sources.csv_files import number_lines, watch_csv_files
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import Table
-from starwright.streaming.feeds import for_each_batch, is_repeat, resumable
+from starwright.streaming.feeds import MicroBatch, for_each_batch, resumable
 from starwright.streaming.history import append_batch, history_of
 
 
@@ -26,8 +26,8 @@ def load_arriving_lines(
     batch harmless.
     """
 
-    def load(batch: DataFrame, _number: int) -> None:
-        load_deliveries(lake, batch)
+    def load(rows: DataFrame, _batch: MicroBatch) -> None:
+        load_deliveries(lake, rows)
 
     return for_each_batch(lines, lake, "source_lines", load, every)
 
@@ -35,8 +35,8 @@ def load_arriving_lines(
 def load_arriving_files(lake: Lakehouse, landing: str, every: str | None = None) -> StreamingQuery:
     """Load CSV files as they land in ``<landing>/<delivery number>/``, quarantining bad records."""
 
-    def load(text: DataFrame, _number: int) -> None:
-        load_and_quarantine(lake, number_lines(text))
+    def load(text: DataFrame, _batch: MicroBatch) -> None:
+        load_deliveries(lake, number_lines(text), quarantine=True)
 
     return for_each_batch(watch_csv_files(lake.spark, landing), lake, "source_files", load, every)
 
@@ -52,12 +52,12 @@ def append_new_records(
     """Append each distinct record to bronze once, however far apart its copies arrive."""
     table = distinct_bronze(lake)
 
-    def append(batch: DataFrame, number: int) -> None:
-        if is_repeat(table, number):
+    def append(rows: DataFrame, batch: MicroBatch) -> None:
+        if batch.is_in(table):
             return
-        seen = history_of(table, batch).withColumn("seen", F.lit(True))
-        records = stack(batch, seen).groupBy(*RESULT_COLUMNS).agg(F.count("seen").alias("seen"))
-        append_batch(table, number, records.where(F.col("seen") == 0))
+        seen = history_of(table, rows).withColumn("seen", F.lit(True))
+        records = stack(rows, seen).groupBy(*RESULT_COLUMNS).agg(F.count("seen").alias("seen"))
+        append_batch(table, batch, records.where(F.col("seen") == 0))
 
     return for_each_batch(arrivals.select(*RESULT_COLUMNS), lake, "distinct_bronze", append, every)
 

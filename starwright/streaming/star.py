@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.operators.latest import greatest_per_key
+from starwright.operators.frames import stack
+from starwright.operators.latest import greatest_per_key, outranking
+from starwright.operators.lookup import lookup, narrowed
 from starwright.operators.silver import to_silver
-from starwright.operators.star import KeyMaps, Star, date_keys, with_keys
+from starwright.operators.star import KeyMaps, Star, key_map, with_keys
 from starwright.plans.dimensions import merge_dimension
 from starwright.schemas import (
     ALL_MEMBER_COLUMNS,
@@ -22,14 +24,16 @@ from starwright.schemas import (
     schema_of,
 )
 from starwright.session import side_by_side
-from starwright.sources.fact_table import FactTable
+from starwright.sources.buckets import BucketedTable
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize
-from starwright.sources.snapshots import Table
-from starwright.streaming.feeds import for_each_batch, is_repeat
+from starwright.streaming.feeds import MicroBatch, for_each_batch
 
+# Of two rows about one entry, the greater in these columns gives the medal.
+_RULING = ("load_no", "medal")
 
-def live_dimension(lake: Lakehouse, dimension: Dimension) -> Table:
+
+def live_dimension(lake: Lakehouse, dimension: Dimension) -> BucketedTable:
     """The table of ``maintain_dimension``."""
     return _dimension_table(lake, "live", dimension)
 
@@ -41,9 +45,8 @@ def maintain_dimension(
     table = live_dimension(lake, dimension)
     silver = to_silver(arrivals).select(*(n for n in table.schema.names if n != dimension.key))
 
-    def merge(batch: DataFrame, number: int) -> None:
-        if not is_repeat(table, number):
-            merge_dimension(table, batch, dimension, number)
+    def merge(rows: DataFrame, batch: MicroBatch) -> None:
+        _merge_members(table, rows, dimension, batch)
 
     return for_each_batch(silver, lake, f"live_{dimension.table}", merge, every)
 
@@ -51,42 +54,63 @@ def maintain_dimension(
 def live_star(lake: Lakehouse) -> Star:
     """The tables of ``maintain_star``, on which all star reports and audits can be run."""
     return Star(
-        fact=lambda: _fact_table(lake).read().select(*FACT_SCHEMA.names),
+        fact=lambda: live_fact(lake).read().select(*FACT_SCHEMA.names),
         dimension=lambda which: _dimension_table(lake, "live_star", which).read(),
     )
 
 
 def maintain_star(lake: Lakehouse, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the four dimensions and then the fact after every batch."""
-    fact = _fact_table(lake)
+    fact = live_fact(lake)
     silver = to_silver(arrivals).select(*ALL_MEMBER_COLUMNS, "load_no", "medal")
 
-    def merge(batch: DataFrame, number: int) -> None:
-        if is_repeat(fact, number):
+    def merge(arrived: DataFrame, batch: MicroBatch) -> None:
+        if batch.is_in(fact):
             return
         # Five merges follow, and a written table lets each of them read only its own columns.
-        rows = materialize(batch)
+        rows = materialize(arrived)
 
         def merge_members(which: Dimension) -> DataFrame:
-            return merge_dimension(_dimension_table(lake, "live_star", which), rows, which, number)
+            return _merge_members(_dimension_table(lake, "live_star", which), rows, which, batch)
 
-        _merge_facts(fact, rows, side_by_side(lake.spark, merge_members, DIMENSIONS), number)
+        _merge_facts(fact, rows, side_by_side(lake.spark, merge_members, DIMENSIONS), batch)
 
     return for_each_batch(silver, lake, "live_star", merge, every)
 
 
-def _merge_facts(table: FactTable, silver: DataFrame, key_maps: KeyMaps, number: int) -> None:
-    buckets = table.buckets_of(date_keys(silver, key_maps)) if table.exists() else set()
-    stored = table.read_buckets(buckets)
-    rows = stored.unionByName(with_keys(silver, key_maps).select(*stored.columns))
-    latest = greatest_per_key(rows, GRAIN, ["load_no", "medal"])
-    table.rewrite_buckets(buckets, latest, batch=number)
+def _merge_members(
+    table: BucketedTable, silver: DataFrame, dimension: Dimension, batch: MicroBatch
+) -> DataFrame:
+    if batch.is_in(table):
+        return key_map(table.read(), dimension)
+    return merge_dimension(table, silver, dimension, **batch.notes)
+
+
+def _merge_facts(
+    table: BucketedTable, silver: DataFrame, key_maps: KeyMaps, batch: MicroBatch
+) -> None:
+    """Compare the batch with the stored facts of its own keys; rewrite only dates that change."""
+    offered = with_keys(silver, key_maps).select(*table.schema.names)
+    if not table.exists():
+        table.rewrite(greatest_per_key(offered, GRAIN, _RULING), **batch.notes)
+        return
+
+    offered = materialize(offered)
+    stored = narrowed(table.read_span(table.span_of(offered)), offered, GRAIN)
+    changes = materialize(outranking(offered, stored, GRAIN, _RULING).drop("outranked"))
+    if buckets := table.buckets_of(changes):
+        keys = changes.select(*GRAIN)
+        kept = lookup(table.read_buckets(buckets), keys, GRAIN, "left_anti", null_safe=True)
+        table.rewrite_buckets(buckets, stack(kept, changes), **batch.notes)
+    else:
+        table.note(**batch.notes)
 
 
-def _dimension_table(lake: Lakehouse, owner: str, dimension: Dimension) -> Table:
+def _dimension_table(lake: Lakehouse, owner: str, dimension: Dimension) -> BucketedTable:
     schema = schema_of(*dimension.schema.names, *dimension.recency)
-    return lake.table("gold", f"{owner}_{dimension.table}", schema)
+    return lake.dimension_table(f"{owner}_{dimension.table}", schema, dimension.key)
 
 
-def _fact_table(lake: Lakehouse) -> FactTable:
+def live_fact(lake: Lakehouse) -> BucketedTable:
+    """The fact of ``maintain_star``, with the load that each medal came from."""
     return lake.fact_table("live_star_fact_results", schema_of(*FACT_SCHEMA.names, "load_no"))

@@ -4,11 +4,12 @@ import pytest
 
 from starwright.cli.commands import SOME_REFUSED, main
 from starwright.cli.reports import REPORTS
+from starwright.plans.extract import MalformedMarkError, read_mark
 from starwright.session import side_by_side
 from starwright.sources.inputs import SOURCE_TABLE, table_path
 from starwright.sources.lakehouse import Lakehouse
 from tests.support.lakes import local_path
-from tests.support.rows import HEADER, assert_rows, record, result, source_of
+from tests.support.rows import HEADER, assert_rows, bag, on_day, record, result, source_of
 
 
 def command(lake, *arguments):
@@ -18,9 +19,10 @@ def command(lake, *arguments):
 
 @pytest.fixture(scope="module")
 def standing(spark, data_dirs):
-    lake = Lakehouse.trial(spark)
-    assert command(lake, "adopt", data_dirs["sf0.001"]) == command(lake, "run") == 0
-    return lake
+    with Lakehouse.trial(spark) as lake:
+        assert command(lake, "adopt", data_dirs["sf0.001"]) == 0
+        assert command(lake, "--dates-per-bucket", 16, "run") == 0
+        yield lake
 
 
 def test_from_delivered_files_to_a_report(lake, tmp_path, capsys):
@@ -57,16 +59,41 @@ def test_maintenance_leaves_a_star_without_orphans_or_repeated_members(spark, st
     assert wide.count() == standing.fact.read().count()
 
 
-def test_a_replaced_export_is_listed_as_obsolete_but_not_removed(lake, capsys):
+def test_every_export_goes_to_the_same_folders(lake, capsys):
     command(lake, "export", "csv")
     first = capsys.readouterr().out.split()
     command(lake, "export", "csv")
-    capsys.readouterr()
-    command(lake, "obsolete")
-    assert capsys.readouterr().out.split() == sorted(first)
+    assert capsys.readouterr().out.split() == first
     assert len(first) == 3 and all(local_path(folder).is_dir() for folder in first)
 
 
+def test_a_replaced_folder_is_listed_as_obsolete_but_not_removed(lake, capsys):
+    command(lake, "set-mark", "DT00001")
+    (first,) = lake.marks.snapshot().folders.values()
+    command(lake, "set-mark", "DT00002")
+    command(lake, "obsolete")
+    assert capsys.readouterr().out.split() == [first] and local_path(first).is_dir()
+
+
+def test_a_malformed_id_is_refused_or_warned_of_and_recovered_from(lake, caplog):
+    def run(rows, *options):
+        source_of(*rows).createOrReplaceTempView(f"{lake.prefix}source")
+        caplog.clear()
+        command(lake, "--source-table", f"{lake.prefix}source", "run", *options)
+        return set(bag(lake.silver.read(), "date_id")), "'DT1' is malformed" in caplog.text
+
+    # The second id has lost its zeros on purpose.
+    first_day = [on_day(1), on_day(1, date_id="DT1")]
+    with pytest.raises(MalformedMarkError):
+        run(first_day, "--on-malformed-mark", "refuse")
+    assert not lake.bronze.exists()
+    assert run(first_day) == run([*first_day, on_day(2)]) == ({"DT00001", "DT1"}, True)
+
+    command(lake, "set-mark", "DT00001")
+    recovered = run([*first_day, on_day(2)], "--on-malformed-mark", "skip")
+    assert recovered == ({"DT00001", "DT1", "DT00002"}, False) and read_mark(lake) == "DT00002"
+
+
 def test_the_source_may_be_a_path_or_a_catalog_table(spark, lake, data_dirs):
     path = table_path(data_dirs["sf0.001"], SOURCE_TABLE)
     command(lake, "--source-path", path, "clean", "repeats")

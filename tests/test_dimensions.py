@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starwright.operators.numbering import number_rows
 from starwright.plans.dimensions import ConflictingMembersError, merge_dimension
 from starwright.schemas import ATHLETE, COUNTRY
+from starwright.sources.lakehouse import Lakehouse
 from tests.support.lakes import stopping_at, store_members
-from tests.support.rows import assert_rows, bag, on_day, result, silver_of
+from tests.support.rows import assert_rows, bag, frame, on_day, result, silver_of
 
 TEAM_COLUMNS = "dim_country_key country noc"
 
@@ -72,6 +73,31 @@ def test_a_replayed_batch_puts_no_older_attributes_back(lake):
     assert_rows(keys, "country dim_country_key", [("Norland", 1)])
 
 
+def test_a_merge_writes_only_the_key_ranges_with_a_new_or_changed_member(lake):
+    lake = Lakehouse(lake.spark, lake.root, lake.prefix, members_per_bucket=10)
+    table = lake.dimension(ATHLETE)
+    merge_dimension(table, silver_of(*(result(id=n) for n in range(1, 39))), ATHLETE)
+    before = table.snapshot().folders
+
+    batch = silver_of(on_day(2, id=5), on_day(2, id=15, age=25), on_day(2, id=0), on_day(2, id=99))
+    merge_dimension(table, batch, ATHLETE)
+    after = table.snapshot()
+    assert {bucket for bucket in before if before[bucket] == after.folders[bucket]} == {0, 2}
+    named = lake.spark.table(table.name)
+    assert_rows(named.where("id != dim_athlete_key"), "dim_athlete_key id", [(39, 0), (40, 99)])
+    assert_rows(named, "age", [24] * 39 + [25])
+
+    merge_dimension(table, batch, ATHLETE)
+    assert table.snapshot() == after
+
+
+def test_a_member_stored_in_two_ranges_is_overwritten_in_both(lake):
+    stored = [(-7, "Known", "NOL"), (10**6, "Other", "OTH"), (10**10, "Known", "OLD")]
+    lake.dimension(COUNTRY).rewrite(frame(COUNTRY.schema, stored))
+    merge_teams(lake, result(team="Known"))
+    assert_rows(teams(lake), "noc", ["NOL", "OTH", "NOL"])
+
+
 def test_a_stop_leaves_the_earlier_dimension_readable(lake):
     store_members(lake, COUNTRY, (1, "Norland", "OLD"))
     with stopping_at("dim_country"):

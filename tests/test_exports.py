@@ -2,7 +2,12 @@
 
 from itertools import product
 
-from starwright.plans.exports import csv_export, export_dimensions, export_wide_table
+from starwright.plans.exports import (
+    export_dimensions,
+    export_wide_table,
+    exported_records,
+    read_export,
+)
 from starwright.schemas import ATHLETE, COUNTRY, DATE, EVENT
 from tests.support.lakes import local_path, store_facts, store_members
 from tests.support.rows import assert_rows
@@ -31,18 +36,33 @@ def test_text_is_quoted_only_where_needed_and_reads_back_unchanged(lake):
     records = [f"{as_field(text)},{as_field(text)},{key}\n" for key, text, _ in rows]
     assert [record for record in records if "\n" + record not in written] == []
     assert len(written) == 1 + sum(map(len, records))
-    assert_rows(csv_export(lake, COUNTRY).read(), "dim_country_key country noc", rows)
+    assert_rows(read_export(lake, COUNTRY), "dim_country_key country noc", rows)
+    assert_rows(exported_records(lake), "csv_record", [record[:-1] for record in records])
 
 
 def test_a_new_export_replaces_the_old_one(lake):
     for row in [(1, "DT00001", 1, 8, 2001), (2, "DT00002", None, -8, 2001)]:
         store_members(lake, DATE, row)
         folders = export_dimensions(lake, lake.star())
-    assert_rows(csv_export(lake, DATE).read(), "dim_date_key date_id day month year", [row])
+    assert_rows(read_export(lake, DATE), "dim_date_key date_id day month year", [row])
     assert "".join(file_texts(folders[DATE])).endswith("dim_date_key\nDT00002,,-8,2001,2\n")
     assert file_texts(folders[EVENT]) == ["event,sport,dim_event_key\n"]
 
 
+def test_a_smaller_export_leaves_only_its_rows_in_the_same_folder(lake, spark_settings):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store_members(lake, COUNTRY, *((key, "Old", "OLD") for key in range(100)))
+    folder = export_dimensions(lake, lake.star())[COUNTRY]
+    assert folder == f"{lake.root}/export/dim_country" and len(file_texts(folder)) > 1
+    (foreign := local_path(folder) / "_notes.txt").write_text("not from the export")
+
+    store_members(lake, COUNTRY, (7, "New", "NEW"))
+    assert export_dimensions(lake, lake.star())[COUNTRY] == folder
+    plain = lake.spark.read.csv(folder, header=True, recursiveFileLookup=True)
+    assert_rows(plain, "country noc dim_country_key", [("New", "NEW", "7")])
+    assert foreign.exists()
+
+
 def test_the_flat_table_is_replaced_and_keeps_unresolved_facts(lake):
     store_members(lake, ATHLETE, (1, 100, "Ada"))
     store_facts(lake, ("Gold", 1, 1, 1, 1), (None, 2, None, 1, 1))

@@ -5,7 +5,13 @@ import gzip
 import pytest
 
 from starwright.audits.previews import redelivery_changes
-from starwright.plans.ingest import delivery_ledger, load_deliveries, load_files, quarantine_records
+from starwright.plans.ingest import (
+    MIN_PARTS_PER_LOAD,
+    delivery_ledger,
+    load_deliveries,
+    load_files,
+    quarantine_records,
+)
 from starwright.schemas import RESULT_COLUMNS
 from starwright.sources.csv_files import read_csv_files
 from tests.support.lakes import reopened, stopping_at, versions
@@ -54,15 +60,43 @@ def test_a_redelivery_replaces_only_its_own_file(lake):
     first = {("a.csv", 1): [HEADER, record(id=1)], ("b.csv", 1): [HEADER, record(id=2)]}
     load_deliveries(lake, lines_of(first))
     load_deliveries(lake, lines_of({("c.csv", 1): [HEADER, record(id=3)]}))
-    unrelated_load = lake.source.snapshot().folders[2]
+    unrelated_load = max(lake.source.snapshot().folders.items())
 
     load_deliveries(lake, lines_of({("a.csv", 2): [HEADER, record(id=4)]}))
     assert_rows(lake.source.read(), "id load_no", [(2, 1), (3, 2), (4, 3)])
-    assert lake.source.snapshot().folders[2] == unrelated_load
+    assert unrelated_load in lake.source.snapshot().folders.items()
     statuses = delivery_ledger(lake).where("file_name = 'a.csv'")
     assert_rows(statuses, "delivery_no status", [(1, "replaced"), (2, "loaded")])
 
 
+def test_a_redelivery_rewrites_only_one_part_of_the_load_that_held_its_file(lake):
+    load_deliveries(lake, lines_of({(f"{n}.csv", 1): [HEADER, record(id=n)] for n in range(60)}))
+    before = lake.source.snapshot().folders.items()
+    load_deliveries(lake, lines_of({("7.csv", 2): [HEADER, record(id=7)]}))
+    assert len(before) == MIN_PARTS_PER_LOAD
+    assert len(before - lake.source.snapshot().folders.items()) == 1
+    assert_rows(lake.source.read(), "id load_no", [(n, 1 + (n == 7)) for n in range(60)])
+
+
+def test_known_deliveries_are_not_opened_again(lake, tmp_path):
+    deliver(tmp_path, 1, "a.csv.gz", gzip.compress(csv_bytes(HEADER, record(id=1))))
+    load_files(lake, str(tmp_path), "*")
+    deliver(tmp_path, 1, "a.csv.gz", b"reading this would fail")
+    assert load_files(lake, str(tmp_path), "*").isEmpty()
+    deliver(tmp_path, 1, "b[1]{x}*.csv", csv_bytes(HEADER, record(id=2)))
+    load_files(lake, str(tmp_path), "*")
+    assert_rows(lake.source.read(), "id", [1, 2])
+
+
+def test_bad_records_reach_quarantine_once_wherever_the_load_stops(lake, tmp_path):
+    deliver(tmp_path / "landing", 1, "a.csv", csv_bytes(HEADER, "cut,off"))
+    for table in ("csv_records", "source_data"):
+        with stopping_at(table):
+            load_files(lake, str(tmp_path / "landing"))
+    load_files(lake, str(tmp_path / "landing"))
+    assert_rows(lake.spark.table(f"{lake.prefix}quarantine.csv_records"), "line_text", ["cut,off"])
+
+
 def test_only_a_higher_faultless_delivery_replaces_a_file(lake):
     load_deliveries(lake, lines_of({("a.csv", 2): [HEADER, record(id=2)]}))
     others = {("a.csv", 1): [HEADER, record(id=1)], ("a.csv", 3): [HEADER, "cut,off"]}

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.audits.previews import warehouse_run_preview
+from starwright.operators import deliveries
 from starwright.operators.dimensions import split_members
-from starwright.operators.lookup import Skew, lookup, narrowed
+from starwright.operators.lookup import SALTS_PER_TASK, Skew, lookup, narrowed
 from starwright.operators.marks import rows_between
 from starwright.operators.silver import in_silver_order
 from starwright.plans.fact import fact_key_lookup
 from starwright.reports.medals import star_medal_table
 from starwright.reports.overview import report_top_countries
 from starwright.schemas import ATHLETE
-from starwright.sources.inputs import read_as_silver, read_source, read_star
+from starwright.sources.inputs import read_as_silver, read_lines, read_source, read_star
 from starwright.sources.scratch import materialize
 from tests.support.rows import assert_rows, bag
 
@@ -71,9 +73,22 @@ def test_copies_that_lie_in_one_input_split_are_spread_too(spark, like_a_cluster
     assert largest_share(in_silver_order(rows)) < 2.5 / 16
 
 
+@pytest.mark.parametrize("partitions", [2000, 20_000])
+def test_salts_follow_the_counted_share_of_a_key(spark, spark_settings, partitions):
+    spark_settings({"spark.sql.shuffle.partitions": str(partitions)})
+    key = "CASE WHEN id % 1000 = 1 THEN -1 WHEN id % 3 = 0 THEN -2 ELSE id END AS key"
+    rows = spark.range(600_000, numPartitions=2).selectExpr(key)
+    salted = spark.range(-2, 600_000).toDF("key").select("key", Skew(rows).salts("key").alias("n"))
+    salts = dict(salted.where("n > 1").collect())
+    assert salts.keys() == {-1, -2}
+    for hot_key, share in {-1: 1 / 1000, -2: 1 / 3}.items():
+        assert SALTS_PER_TASK <= salts[hot_key] / (share * partitions) < 2 * SALTS_PER_TASK
+
+
 def test_rows_out_of_a_distinct_are_not_salted_by_an_arbitrary_copy(spark, like_a_cluster, plan_of):
-    rows = materialize(skewed(spark, 7).coalesce(1)).distinct()
-    assert "first(" not in plan_of(lookup(rows, spark.range(5000).toDF("key"), ["key"]))
+    rows = materialize(spark.range(ROWS).selectExpr("7L AS key", "id % 999").coalesce(1)).distinct()
+    plan = plan_of(lookup(rows, spark.range(5000).toDF("key"), ["key"]))
+    assert "_salt" in plan and "first(" not in plan
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
@@ -104,6 +119,16 @@ def test_the_mark_window_reaches_the_scan(spark, data_dirs, plan_of):
     assert "GreaterThan(date_id,DT00100), LessThanOrEqual(date_id,DT00200)" in plan
 
 
+def test_the_preview_reads_only_the_facts_of_waiting_dates(spark, data_dirs, plan_of):
+    plan = plan_of(warehouse_run_preview(spark, data_dirs["sf0.001"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(dim_date_key,", plan)
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, data_dirs, plan_of, monkeypatch):
+    monkeypatch.setattr(deliveries, "materialize", lambda rows: rows)
+    assert "Sort" not in plan_of(deliveries.read_headers(read_lines(spark, data_dirs["sf0.001"])))
+
+
 def test_the_top_countries_read_two_columns_and_need_no_full_sort(spark, data_dirs, plan_of):
     plan = plan_of(report_top_countries(spark, data_dirs["sf0.001"]))
     assert "ReadSchema: struct<team:string,medal:string>" in plan

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
+from starwright.plans.ingest import load_deliveries
 from starwright.sketches import cardinality, distribution
 from tests.support.brute_force import complete, grouped, source_rows
-from tests.support.rows import assert_rows, on_day, source_of
+from tests.support.rows import HEADER, assert_rows, lines_of, on_day, record, source_of
 
 
 @pytest.fixture(params=["sf0.01", "awkward", "empty"])
@@ -49,6 +50,18 @@ def test_growth_needs_no_rows_of_earlier_loads(lake):
     assert_rows(growth, columns, [(1, 2, 2, 2), (2, 4, 3, 2)])
 
 
+def test_growth_follows_a_redelivery_that_shrinks_or_empties_earlier_loads(lake):
+    def growth_after(deliveries):
+        lines = {sent: [HEADER, *(record(id=n) for n in ids)] for sent, ids in deliveries.items()}
+        load_deliveries(lake, lines_of(lines))
+        return cardinality.track_growth(lake, lake.source.read())
+
+    growth_after({("a.csv", 1): [1, 2, 3], ("b.csv", 1): [4]})
+    growth_after({("c.csv", 1): [5, 6]})
+    growth = growth_after({("a.csv", 2): [1], ("c.csv", 2): [4]})
+    assert_rows(growth, "load_no rows_so_far athletes_so_far", [(1, 1, 1), (3, 3, 2)])
+
+
 def test_percentiles_are_values_near_their_place(spark, data_dir):
     estimates = distribution.approx_bmi_quantiles(spark, data_dir).toArrow().to_pylist()
     measured = complete(source_rows(data_dir), "height", "weight")

@@ -2,16 +2,27 @@
 
 import uuid
 from functools import partial
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwright.schemas import ATHLETE, DIMENSIONS, MEMBER_COLUMNS, SOURCE_SCHEMA, schema_of
+from starwright.schemas import (
+    ATHLETE,
+    DATE,
+    DIMENSIONS,
+    MEMBER_COLUMNS,
+    SOURCE_ENTRY,
+    SOURCE_SCHEMA,
+    schema_of,
+)
+from starwright.sources.buckets import KEYLESS
+from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import shared_folder
 from starwright.streaming import boards, history, layers, star
-from starwright.streaming.feeds import watch_parquet
-from tests.support.brute_force import flat_star, source_rows
+from starwright.streaming.feeds import MicroBatch, for_each_batch, watch_parquet
+from tests.support.brute_force import flat_star, grouped, nulls_lowest, source_rows
 from tests.support.lakes import local_path, reopened, stopping_at
 from tests.support.rows import HEADER, arrow_table, assert_rows, bag, frame, on_day, record, result
 
@@ -79,11 +90,69 @@ def test_a_checkpoint_behind_its_table_stops_the_stream_instead_of_dropping_rows
         feed_for(layers.append_new_records).send(result())
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        layers.append_new_records,
+        boards.publish_medal_tally,
+        boards.publish_events_per_sport,
+        boards.publish_top_countries,
+        partial(star.maintain_dimension, dimension=ATHLETE),
+        star.maintain_star,
+    ],
+)
+def test_a_checkpoint_lost_after_the_first_batch_stops_the_stream(lake, feed_for, tmp_path, job):
+    feed = feed_for(job)
+    feed.send(on_day(1))
+    copytree(local_path(lake.root), tmp_path / "restored", ignore=ignore_patterns("checkpoints"))
+    feed.lake = Lakehouse(lake.spark, str(tmp_path / "restored"), f"restored_{lake.prefix}")
+    with pytest.raises(StreamingQueryException, match="but its table at batch 1 of stream"):
+        feed.send(on_day(2))
+
+
+def test_the_history_is_pruned_however_many_dates_a_batch_has(spark, lake):
+    table = lake.table("bronze", "seen", schema_of("date_id", "id"), "batch")
+    rows = spark.range(5000).selectExpr("IF(id = 0, NULL, printf('DT%05d', id)) AS date_id", "id")
+    table.put_partitions({1: rows})
+    batch = rows.where("id = 0 OR id >= 3000")
+    assert_rows(history.history_of(table, batch), "id", [0, *range(3000, 5000)])
+
+
+def test_a_batch_rewrites_only_the_dates_and_members_that_it_changes(lake, feed_for, data_dirs):
+    rows = source_rows(data_dirs["sf0.1"])
+    stored = [row for row in rows if row["load_no"] <= 170]
+    arriving = [row for row in rows if row["load_no"] == 171]
+    feed, fact = feed_for(star.maintain_star), star.live_fact(lake)
+    feed.send(*stored)
+    before = fact.snapshot().folders.items()
+    athlete_files = set(star.live_star(lake).dimension(ATHLETE).inputFiles())
+
+    feed.send(*stored[::100])
+    assert fact.snapshot().folders.items() == before
+    assert set(star.live_star(lake).dimension(ATHLETE).inputFiles()) == athlete_files
+
+    def ruling(own):
+        return max((nulls_lowest(row["load_no"], row["medal"]) for row in own), default=[])
+
+    feed.send(*arriving)
+    held = grouped(stored, *SOURCE_ENTRY)
+    changed = {
+        entry[0]
+        for entry, own in grouped(arriving, *SOURCE_ENTRY).items()
+        if ruling(own) > ruling(held[entry])
+    }
+    keys = dict(star.live_star(lake).dimension(DATE).select("date_id", DATE.key).collect())
+    rewritten = {bucket for bucket, _ in fact.snapshot().folders.items() - before}
+    assert rewritten == {KEYLESS if date_id is None else keys[date_id] for date_id in changed}
+    assert len(rewritten) < len(before) / 3
+
+
 def test_earlier_batches_are_folded_without_losing_a_row(lake, monkeypatch):
     monkeypatch.setattr(history, "BATCHES_PER_FOLD", 3)
     table = lake.table("bronze", "seen", schema_of("date_id", "id"), "batch")
     for number in range(1, 9):
-        history.append_batch(table, number, frame(table.schema, [(f"DT{number % 2}", number)]))
+        rows = frame(table.schema, [(f"DT{number % 2}", number)])
+        history.append_batch(table, MicroBatch("stream", number), rows)
     assert set(table.snapshot().folders) == {1, 4, 7, 8}
     assert_rows(table.read(), "id", range(1, 9))
     assert_rows(history.history_of(table, frame(table.schema, [("DT0", 2)])), "id", [2, 4, 6, 8])
@@ -148,6 +217,22 @@ def test_an_event_seen_before_a_stop_is_not_counted_again(lake, feed_for):
     assert_rows(counts, "sport total_events", [("Rowing", 2), ("Canoe", 1), (None, 0)])
 
 
+def test_a_batch_emits_only_the_events_that_it_is_the_first_to_see(feed_for):
+    emitted = []
+
+    def job(lake, arrivals):
+        def note(events, _batch):
+            emitted.append(bag(events))
+
+        return for_each_batch(boards.first_seen(arrivals, "event"), lake, "a", note, None, "update")
+
+    feed = feed_for(job)
+    feed.send(result(event="Sculls"), result(event="Sculls"), result(event=None))
+    feed.send(result(event="Sculls"), result(event="Eights"))
+    feed.replay_last_batch()
+    assert emitted == [{"Sculls": 1, None: 1}, {"Eights": 1}, {"Eights": 1}]
+
+
 def test_a_correction_takes_a_published_medal_back(lake, feed_for):
     feed, board = feed_for(boards.publish_medal_tally), boards.medal_tally_board(lake)
     feed.send(*(result(id=athlete, medal="Gold", load_no=2) for athlete in (1, 1, 2, None)))

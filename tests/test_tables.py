@@ -12,7 +12,7 @@ from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize, passing_intermediates, shared_folder
 from starwright.sources.snapshots import WHOLE
 from starwright.sources.storage import Folder
-from tests.support.lakes import local_path
+from tests.support.lakes import local_path, store_facts
 from tests.support.rows import assert_rows, bag
 
 
@@ -86,6 +86,15 @@ def test_adopted_data_is_read_in_place_and_is_never_obsolete(spark, lake, table,
     assert_rows(spark.read.parquet(standing), "id", range(3))
 
 
+def test_a_replaced_bucket_is_obsolete_while_those_written_with_it_are_not(lake):
+    store_facts(lake, (None, 1, 1, 1, 1), (None, 1, 2, 1, 1))
+    before = lake.fact.snapshot().folders
+    lake.fact.rewrite_buckets({1}, lake.fact.read([1]))
+    assert lake.obsolete_folders() == [before[1]]
+    lake.fact.rewrite_buckets({2}, lake.fact.read([2]))
+    assert lake.obsolete_folders() == [before[2].rpartition("/")[0]]
+
+
 def test_tables_that_a_data_folder_lacks_start_empty(spark, lake, tmp_path):
     with pytest.raises(FileNotFoundError):
         lake.adopt_warehouse(str(tmp_path / "data"))

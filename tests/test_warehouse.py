@@ -10,10 +10,11 @@ from starwright import Lakehouse, backfill, run_warehouse
 from starwright.audits.star import foreign_key_checks
 from starwright.operators.marks import with_mark
 from starwright.plans.extract import read_mark
-from starwright.schemas import ATHLETE, COUNTRY
+from starwright.plans.warehouse import warehouse_daily_cycle
+from starwright.schemas import ATHLETE, COUNTRY, FACT_SCHEMA, MARKS_SCHEMA
 from tests.support.brute_force import nulls_lowest
 from tests.support.lakes import gold, local_path, reopened, stopping_at, versions
-from tests.support.rows import assert_rows, on_day, source_of
+from tests.support.rows import HEADER, assert_rows, frame, lines_of, on_day, record, source_of
 
 DAY_1 = [on_day(1, id=5, name="Before"), on_day(1, id=7)]
 DAY_2 = [on_day(2, id=5, name="After", medal="Gold"), on_day(2, id=3, team="Aland")]
@@ -23,10 +24,10 @@ GROWING_SOURCE = [DAY_1, DAY_1 + DAY_2, DAY_1 + DAY_2 + DAY_3]
 
 @pytest.fixture(scope="module")
 def uninterrupted(spark):
-    lake = Lakehouse.trial(spark)
-    for rows in GROWING_SOURCE:
-        run_warehouse(reopened(lake), source_of(*rows))
-    return lake
+    with Lakehouse.trial(spark) as lake:
+        for rows in GROWING_SOURCE:
+            run_warehouse(reopened(lake), source_of(*rows))
+        yield lake
 
 
 def test_keys_continue_attributes_are_overwritten_and_late_rows_stay_out(uninterrupted):
@@ -115,6 +116,29 @@ def test_a_backfill_merges_late_rows_without_touching_stored_members(lake):
     assert versions(lake) == backfilled
 
 
+def test_a_working_day_merges_waiting_and_delivered_rows_into_the_standing_star(spark, tmp_path):
+    delivered = [record(date_id="DT00002", id=5, name="Sent", medal="Silver"), record(id=8)]
+    delivered += 2 * [record(date_id="DT00003", id="NA")]
+    # The second delivery is cut off on purpose.
+    lines = {("a.csv", 1): [HEADER, *delivered], ("a.csv", 2): [HEADER, "cut,off"]}
+    tables = {
+        "source_data": source_of(*DAY_1, *DAY_2),
+        "csv_lines": lines_of(lines),
+        "watermark_table": frame(MARKS_SCHEMA, [("source_data", "DT00001")]),
+        "prior_dim_athlete": frame(ATHLETE.schema, [(40, 5, "Stored"), (30, 5, "Twice")]),
+        "prior_fact": frame(FACT_SCHEMA, 2 * [("Bronze", 40, None, None, None)]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_rows(
+        warehouse_daily_cycle(spark, str(tmp_path)),
+        "medal dim_athlete_key name date_id",
+        2 * [("Bronze", 40, "Sent", None)]
+        + [("Silver", 30, "Sent", "DT00002"), (None, 42, "Ada Vale", "DT00002")]
+        + [(None, None, None, "DT00003")],
+    )
+
+
 ENTRIES = st.fixed_dictionaries(
     {
         "id": st.sampled_from([None, 1, 2]),
@@ -129,9 +153,12 @@ ENTRIES = st.fixed_dictionaries(
 @settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate])
 @given(st.lists(st.lists(ENTRIES, min_size=5, max_size=20), min_size=2, max_size=2))
 def test_runs_agree_with_loading_row_by_row(spark, days):
-    lake, keys, codes, medals = Lakehouse.trial(spark), {}, {}, {}
+    with Lakehouse.trial(spark) as lake:
+        for day, entries in enumerate(days, start=1):
+            run_warehouse(lake, source_of(*(on_day(day, **entry) for entry in entries)))
+
+    keys, codes, medals = {}, {}, {}
     for day, entries in enumerate(days, start=1):
-        run_warehouse(lake, source_of(*(on_day(day, **entry) for entry in entries)))
         for team in sorted({entry["team"] for entry in entries}, key=nulls_lowest):
             keys.setdefault(team, len(keys) + 1)
         for entry in sorted(entries, key=lambda e: nulls_lowest(e["load_no"], e["noc"])):
