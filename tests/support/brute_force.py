@@ -1,4 +1,4 @@
-"""Plain Python statements of results that have no SQL, for small inputs."""
+"""Plain Python statements of results, for small inputs."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow.parquet as pq
 
-from starwright.sources.inputs import SOURCE_TABLE, table_path
+from starwright.schemas import DIMENSIONS
+from starwright.sources.inputs import FACT_TABLE, SOURCE_TABLE, dimension_table, table_path
 
 Row = dict[str, Any]
 
@@ -23,8 +24,23 @@ ATTRIBUTES = {
 
 
 @cache
+def table_rows(data_dir: str, table: str) -> list[Row]:
+    return pq.read_table(table_path(data_dir, table)).to_pylist()
+
+
 def source_rows(data_dir: str) -> list[Row]:
-    return pq.read_table(table_path(data_dir, SOURCE_TABLE)).to_pylist()
+    return table_rows(data_dir, SOURCE_TABLE)
+
+
+def standing_facts(data_dir: str) -> list[Row]:
+    """Each stored fact with the columns of its members, which are null if a key finds none."""
+    facts = table_rows(data_dir, FACT_TABLE)
+    for dimension in DIMENSIONS:
+        rows = table_rows(data_dir, dimension_table(dimension))
+        known = {row[dimension.key]: row for row in rows}
+        blank = dict.fromkeys(dimension.schema.names)
+        facts = [known.get(fact[dimension.key], blank) | fact for fact in facts]
+    return facts
 
 
 def nulls_lowest(*values: Any) -> list[tuple]:
@@ -43,6 +59,11 @@ def grouped(rows: Iterable[Row], *columns: str) -> dict[tuple, list[Row]]:
     return groups
 
 
+def distinct(rows: Iterable[Row], *columns: str) -> set[tuple]:
+    """The combinations of ``columns`` that have no null."""
+    return set(grouped(complete(rows, *columns), *columns))
+
+
 def greatest(rows: Iterable[Row], *columns: str) -> Row:
     return max(rows, key=lambda row: nulls_lowest(*(row[name] for name in columns)))
 
