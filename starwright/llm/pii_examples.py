@@ -30,7 +30,7 @@ SHAPES: list[tuple[str | None, list[str], list[str]]] = [
     ),
     (
         "ip",
-        ["", "", "from", "host", "ip"],
+        ["", "", "from", "is at", "ip"],
         ["1##.%#.#.1##", "%#.1##.1##.%#", "2&&&:&&&:&&&&::&&", "fe80::&&&&:&&&:&&&&:&&&&"]
         + ["2001:&&&&:&&&&:&&&&:&:&&&&:&&&:&&&&", "2001:&&&::&"],
     ),

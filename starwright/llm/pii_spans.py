@@ -32,7 +32,7 @@ _IPV6 = re.compile(r"(?<![\w:])[0-9a-fA-F]{0,4}(?::[0-9a-fA-F]{0,4}){2,7}(?![\w:
 _IBAN = re.compile(r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _NUMBERS = re.compile(r"[+(0-9](?:(?<=[0-9])|[0-9])[0-9]*(?:\)?[ ./-]?\(?[0-9]+)*")
 _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"\w+(?=\W)")
 
 # How many digits a number of each kind has, in at most _MAX_GROUPS groups.
 _DIGIT_COUNTS = {
@@ -82,6 +82,8 @@ def candidate_spans(text: str) -> Iterator[Span]:
 def is_valid(kind: str, value: str) -> bool:
     """Whether ``value`` has the ranges or the checksum of its kind."""
     digits = re.sub("[^0-9]", "", value)
+    if kind == "email":
+        return value[-2:].isalpha()
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0
     if kind == "phone":
@@ -127,9 +129,9 @@ def format_features(text: str, span: Span) -> list[int]:
 
 
 def context_words(text: str, span: Span) -> list[str]:
-    """The three words before a span, lower-cased, as far back as the last digit."""
+    """The three whole words before a span, lower-cased, as far back as the last digit."""
     before = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
-    return _WORD.findall(re.split("[0-9]", before)[-1].lower())[-3:]
+    return _WORD.findall(re.split(r"[0-9]\w*", before)[-1].lower())[-3:]
 
 
 def _span(kind: str, start: int, end: int) -> Span:
