@@ -6,4 +6,4 @@ from starwright.plans.warehouse import run_warehouse
 from starwright.sources.lakehouse import Lakehouse
 
 __all__ = ["Lakehouse", "backfill", "load_deliveries", "load_files", "run_warehouse"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
