@@ -13,7 +13,7 @@ from starwright.operators.facts import INSERTED, UPDATED, fact_changes
 from starwright.operators.lookup import lookup
 from starwright.operators.marks import is_above, stored_mark
 from starwright.operators.silver import to_silver
-from starwright.operators.star import Star, date_keys, with_keys
+from starwright.operators.star import Star, with_keys
 from starwright.schemas import DATE, DELIVERY, DIMENSIONS, RESULT_COLUMNS, SOURCE_ENTRY, Dimension
 from starwright.session import side_by_side
 from starwright.sources.inputs import SOURCE_TABLE, read_lines, read_marks, read_source, read_star
