@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding by a tokenizer file in the JSON format of ``tokenizers``.
 
 The file's own normalizer and pre-tokenizer cut a text into pieces, so that Unicode is treated
-exactly as it was in training. Pieces are merged by ``merge_trees``. A task encodes each distinct
-word of a few megabytes of text once.
+exactly as it was in training. Pieces are merged by ``merge_trees``. A task remembers the ids of the
+words that it has encoded, within a fixed amount of memory.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ _UNSUPPORTED_OPTIONS = (
     "ignore_merges",
 )
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_CACHE_BYTES = 24 * 2**20
 _TRIAL_WORDS = ("It's", " a", "  B.", " 12", " \n-é", " -", " ")
 
 
@@ -102,15 +103,16 @@ def encode_texts(
     A null or empty text has no ids. No special token is put in, but those that a text spells out
     are recognised. With ``round_trip`` the same task also returns the ids ``decoded``.
     """
+    remembered = _WordCache(vocabulary)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         words, indices, bounds = _cut_before_spaces(texts)
-        by_word = _encode_words(words.to_pylist(), vocabulary).take(indices)
+        by_word = remembered.ids_of(words).take(indices)
         ids = as_lists(by_word.flatten(), by_word.offsets.to_numpy()[bounds])
         return [ids, _decode(ids, vocabulary)] if round_trip else [ids]
 
     columns = "ids array<int>, decoded string" if round_trip else "ids array<int>"
-    return map_texts(docs, encode, columns, keep=keep, slice_bytes=8 * 2**20)
+    return map_texts(docs, encode, columns, keep=keep, slice_bytes=2**20)
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -126,6 +128,30 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode(ids)
 
 
+class _WordCache:
+    """Words and their ids. When it is full the earlier half stays, where the frequent ones are."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``words``."""
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+
+        asked_for = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_for.drop_null().to_numpy()] = pc.indices_nonzero(asked_for.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, _encode_words(new.to_pylist(), self._vocabulary)])
+        return self._ids.take(places)
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct words with the white space before them, each word's index, and each text's bounds.
 

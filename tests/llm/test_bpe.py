@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from starwright.llm import bpe
 from starwright.llm.batches import bounds_of
 from starwright.llm.bpe import decode_ids, encode_texts, load_vocabulary
 from starwright.llm.merge_trees import merge_pieces, rank_merges
@@ -64,6 +65,14 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(name):
         assert rows[number].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_stay_right_when_a_task_meets_more_words_than_it_can_remember(monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHE_BYTES", 10_000)
+    texts = [prose(seed, 170_000, 50_000) for seed in range(3)]
+    rows = by_id(encode_texts(documents(texts).coalesce(1), load_vocabulary(TOKENIZER_FILE)))
+    expected = library_tokenizer(TOKENIZER_FILE).encode_batch(texts, add_special_tokens=False)
+    assert [rows[number].ids for number in range(3)] == [encoding.ids for encoding in expected]
+
+
 def test_byte_level_ids_decode_to_the_very_text():
     vocabulary = load_vocabulary(FILES[1])
     encoded = encode_texts(documents(ODD_TEXTS), vocabulary)
