@@ -8,17 +8,19 @@ keys, a lookup meets a wrong key once in a hundred million times.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 
-from starwright.llm.batches import as_lists, flat, run_starts
+from starwright.llm.batches import as_lists, flat, list_bounds, run_starts
 from starwright.llm.files import mounted_path, whole_file
 
-BLOCK_SCHEMA = "shard long, buckets array<short>, remainders array<int>, sums array<array<double>>"
+BLOCK_SCHEMA = (
+    "shard long, buckets array<short>, remainders array<int>, codes array<int>, sums array<double>"
+)
 
 _REMAINDER_BITS = 32
 _BUCKET_BITS = 16
@@ -31,24 +33,6 @@ def chained(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> 29)) * _ODD_MULTIPLIER
 
 
-def sum_by_key(
-    keys: np.ndarray, columns: Sequence[np.ndarray]
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct keys in order, and each column's sums for them."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = run_starts(keys)
-    return keys[firsts], [np.add.reduceat(column[order], firsts) for column in columns]
-
-
-def merge_blocks(blocks: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Add up the blocks of one shard."""
-    buckets = flat(blocks["buckets"]).view(np.uint16).astype(np.uint64)
-    keys = buckets << _REMAINDER_BITS | flat(blocks["remainders"]).view(np.uint32)
-    parts = [[column.values.to_numpy() for column in sums.values] for sums in blocks["sums"]]
-    return sum_by_key(keys, [np.concatenate(column) for column in zip(*parts)])
-
-
 class HashArrays(NamedTuple):
     """A table with ``width`` sums per key, in ``2 ** shard_bits`` files of a shared folder."""
 
@@ -60,35 +44,39 @@ class HashArrays(NamedTuple):
 
     def blocks(self, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         """Partial sums of ``columns`` per hash, as one row of ``BLOCK_SCHEMA`` for each shard."""
-        keys, sums = sum_by_key(hashes, columns)
+        keys, sums = _sum_by_key(hashes, columns)
         shards, buckets, remainders = self._split(keys)
         firsts = run_starts(shards)
         bounds = np.append(firsts, len(keys))
-        by_column = pa.concat_arrays([as_lists(column, bounds) for column in sums])
-        by_shard = by_column.take(np.arange(len(by_column)).reshape(self.width, -1).T.ravel())
+        codes, rows = _distinct_rows(sums, apart=shards.view(np.uint64))
         return pa.record_batch(
             {
                 "shard": shards[firsts],
                 "buckets": as_lists(buckets.astype(np.int16), bounds),
                 "remainders": as_lists(remainders.view(np.int32), bounds),
-                "sums": as_lists(by_shard, np.arange(len(bounds)) * self.width),
+                "codes": as_lists(codes - np.repeat(codes[firsts], np.diff(bounds)), bounds),
+                "sums": as_lists(rows.ravel(), np.append(codes[firsts], len(rows)) * self.width),
             }
         )
 
+    def merge(self, blocks: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Add up the blocks of one shard."""
+        buckets = flat(blocks["buckets"]).view(np.uint16).astype(np.uint64)
+        keys = buckets << _REMAINDER_BITS | flat(blocks["remainders"]).view(np.uint32)
+        first_rows = list_bounds(blocks["sums"])[:-1] // self.width
+        codes = flat(blocks["codes"]) + np.repeat(first_rows, np.diff(list_bounds(blocks["codes"])))
+        columns = flat(blocks["sums"]).reshape(-1, self.width).T
+        return _sum_by_key(keys, (column[codes] for column in columns))
+
     def write(self, shard: int, keys: np.ndarray, sums: Sequence[np.ndarray]) -> None:
-        """Store what ``merge_blocks`` made of a shard, as an Arrow file of one row."""
-        digests = np.zeros(len(keys), np.uint64)
-        for column in sums:
-            digests = chained(digests, column.view(np.uint64))
-        codes = pa.array(digests).dictionary_encode().indices.to_numpy()
-        examples = np.empty(codes.max() + 1, np.int64)
-        examples[codes] = np.arange(len(codes))
+        """Store what ``merge`` made of a shard, as an Arrow file of one row."""
+        codes, rows = _distinct_rows(sums, apart=np.zeros(1, np.uint64))
         buckets = np.arange(2**self._bucket_bits + 1, dtype=np.uint64)
         arrays = {
             "directory": np.searchsorted(keys, buckets << _REMAINDER_BITS).astype(np.int32),
             "remainders": keys.astype(np.uint32),
             "codes": codes.astype(np.min_scalar_type(codes.max())),
-            "sums": np.concatenate([column[examples] for column in sums]),
+            "sums": rows.T.ravel(),
         }
         row = pa.table({name: as_lists(array, [0, len(array)]) for name, array in arrays.items()})
         with whole_file(self.folder, self._file(shard)) as stream:
@@ -130,6 +118,29 @@ class HashArrays(NamedTuple):
         return mapped[name]
 
 
+def _sum_by_key(
+    keys: np.ndarray, columns: Iterable[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys in order, and each column's sums for them."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = run_starts(keys)
+    return keys[firsts], [np.add.reduceat(column[order], firsts) for column in columns]
+
+
+def _distinct_rows(
+    columns: Sequence[np.ndarray], apart: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number among the distinct ones, which come in the order of first appearance."""
+    digests = apart
+    for column in columns:
+        digests = chained(digests, column.view(np.uint64))
+    codes = pa.array(digests).dictionary_encode().indices.to_numpy()
+    examples = np.empty(codes.max() + 1, np.int64)
+    examples[codes] = np.arange(len(codes))
+    return codes, np.column_stack([column[examples] for column in columns])
+
+
 def _search(
     directory: np.ndarray, stored: np.ndarray, buckets: np.ndarray, wanted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

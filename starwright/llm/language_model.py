@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starwright.llm.batches import map_texts, owners_of, text_slices, whole_texts
+from starwright.llm.batches import SLICE_BYTES, map_texts, owners_of, text_slices, whole_texts
 from starwright.llm.files import mounted_path
-from starwright.llm.hash_arrays import BLOCK_SCHEMA, HashArrays, chained, merge_blocks
+from starwright.llm.hash_arrays import BLOCK_SCHEMA, HashArrays, chained
 from starwright.llm.words import split_words
 from starwright.sources.scratch import shared_folder
 from starwright.sources.storage import Folder
@@ -156,7 +156,7 @@ def _count(texts: DataFrame, n: int, table: HashArrays, above: Level | None) ->
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped: dict[str, list[np.ndarray]] = {}
         for batch in batches:
-            for rows in text_slices(batch, 4 * 2**20):
+            for rows in text_slices(batch, SLICE_BYTES):
                 grams, starts = _ngrams(rows["text"], n + bool(above))
                 is_token = np.ones(len(grams[0]))
                 is_token[starts] = 0
@@ -170,8 +170,8 @@ def _count(texts: DataFrame, n: int, table: HashArrays, above: Level | None) ->
 
     def store_shard(blocks: pa.Table) -> pa.Table:
         shard = blocks["shard"][0].as_py()
-        keys, sums = merge_blocks(blocks)
-        counts = [np.rint(column) for column in sums[:3]]
+        keys, sums = table.merge(blocks)
+        counts = [np.rint(column, out=column) for column in sums[:3]]
         discounts = [column.astype(np.float32).astype(np.float64) for column in sums[3:]]
         table.write(shard, keys, counts + discounts)
         adjusted = _adjusted(counts).astype(np.int64)
