@@ -4,7 +4,8 @@ Lists are packed into segments of bounded size, a large list spanning several, a
 to each segment that has a list it probes. A task scans one segment for one block of queries.
 
 Both tables have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or its vector
-is null, zero or has a null or non-finite component. Shorter vectors are padded with zeros.
+is null, zero or has a null or non-finite component. Shorter vectors are padded with zeros. Other
+columns are ignored, and if either table is empty so is the result.
 """
 
 from __future__ import annotations
@@ -118,6 +119,27 @@ def choose_probes(
 
     These are found by brute force over all rows for at most ``max_trials`` distinct queries.
     """
+    truth = _true_neighbours(index, queries, k, max_trials)
+    return math.ceil(truth.agg(F.percentile("turn", recall)).first()[0] or 1)
+
+
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int, *, max_trials: int = 1024
+) -> float:
+    """The share of true neighbours in ``found``, by brute force for at most ``max_trials`` queries.
+
+    A row that ties with the true ``k``-th counts as one. With nothing to find, the recall is 1.
+    """
+    truth = _true_neighbours(index, queries, k, max_trials).groupBy("query_id")
+    bars = materialize(truth.agg(F.min("score").alias("bar"), F.count("*").alias("wanted")))
+    is_true = F.col("score") >= F.col("bar") - 1e-9 * F.abs("bar")
+    hits = found.join(F.broadcast(bars), "query_id").where(is_true).count()
+    wanted = bars.agg(F.sum("wanted")).first()[0]
+    return hits / wanted if wanted else 1.0
+
+
+def _true_neighbours(index: VectorIndex, queries: DataFrame, k: int, max_trials: int) -> DataFrame:
+    """The exact best ``k`` of a sample of queries, each with the ``turn`` of its list."""
     centres, width = index.centres, index.centres.shape[1]
     distinct = _usable(queries).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
     trials = hash_sample(distinct, "vec_id", max_trials).toArrow()
@@ -136,8 +158,7 @@ def choose_probes(
         found = _found(trial_ids, ids, scores)
         yield found.append_column("turn", pa.array(turns[scores > -np.inf]))
 
-    truth = _best(index.rows.mapInArrow(brute_force, f"{_FOUND}, turn long"), k)
-    return math.ceil(truth.agg(F.percentile("turn", recall)).first()[0] or 1)
+    return _best(index.rows.mapInArrow(brute_force, f"{_FOUND}, turn long"), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

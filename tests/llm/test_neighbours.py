@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starwright.llm.dimension_scan import Scan
-from starwright.llm.neighbours import build_index, choose_probes, nearest_neighbours
+from starwright.llm.neighbours import build_index, choose_probes, measure_recall, nearest_neighbours
 from starwright.llm.queries import nearest_embeddings
 from tests.llm.corpus import given_rows, with_clashes
 from tests.support.rows import assert_rows, frame
@@ -52,6 +52,15 @@ def test_clusters_of_uneven_lengths_and_one_very_common_vector_across_segments()
     assert recall_of(result, vectors, range(0, 3000, 20), 10) >= 0.9
 
 
+def test_the_measured_recall_is_the_true_one():
+    vectors = np.random.default_rng(2).normal(size=(900, 16))
+    rows = frame(COLUMNS, enumerate(vectors.tolist()))
+    index, queries = build_index(rows), rows.where("vec_id % 20 = 0")
+    found = nearest_neighbours(index, queries, 10, probes=3)
+    recall = recall_of(found, vectors, range(0, 900, 20), 10)
+    assert recall < 0.9 and measure_recall(index, queries, found, 10) == pytest.approx(recall)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(0, [1.0, 2.0]), (3, [2.0, 0.0]), (2, [2.0]), (2, [2.0]), (1, [-1.0, -1.0, 5.0])]
