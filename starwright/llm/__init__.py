@@ -1,5 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
+All of them read whole texts of any length and treat a null text as empty. An empty table gives an
+empty result. Columns that an operator does not name are left behind, or passed on untouched by
+those that filter or rewrite documents, so no column name can clash with one of theirs.
+
 The code that these operators run in tasks travels with the job, so executors need NumPy, Arrow and
 the other libraries of the ``llm`` extra, but no copy of this package.
 """

@@ -79,7 +79,8 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """For every row: ``doc_id``, the ``certain`` spans, and all ``spans``, which include them.
 
     Spans count code points, the end being exclusive, and are ordered by start and kind. Null and
-    empty texts have none, and a repeated row is searched each time.
+    empty texts have none, and a repeated row is searched each time. Other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def find(texts: pa.Array) -> list[pa.Array]:

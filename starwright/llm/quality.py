@@ -50,6 +50,7 @@ def judge_quality(
 
     ``base_failed`` marks texts that are too short, as null and empty ones are, or mostly repeats.
     ``rule`` spells out the first learned rule that holds. A text is kept if neither rejects it.
+    Repeated rows are each judged, other columns are ignored, and an empty table gives no rows.
     """
     failed, rule = _base_failed(), first_rule(rules, _features())
     verdicts = {"base_failed": failed, "kept": ~failed & rule.isNull(), "rule": rule}

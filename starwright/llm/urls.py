@@ -47,7 +47,8 @@ def filter_urls(
     The longest fitting rule decides, and of equally long ones the first. Without one, a page is
     blocked if its URL is ``listed``: canonically equal to a ``url`` of the ``blocklist``. A null
     URL, or one without ``://``, has an empty host and path, is never listed, and is allowed.
-    Repeated pages are each judged, and repeats in the list do not matter.
+    Repeated pages are each judged, and repeats in the list and other columns do not matter. Either
+    table may be empty.
     """
     entries = materialize(blocklist.select(canonical_url("url").alias("url")).dropna().distinct())
     parts = pages.select(

@@ -48,7 +48,8 @@ def write_archives(pages: DataFrame, folder: str, *, date: datetime | None = Non
     The payload is the ``html`` in UTF-8, empty for null. Of equal payloads, that with the least
     ``page_id`` is a response and the others revisit it. The fields ``Page-ID``, ``Payload-Length``
     and ``Refers-To-Page-ID`` are added to the standard ones. A repeated row is written again as it
-    was, a null id comes after all others, and a null ``url`` is written as ``about:blank``.
+    was, a null id comes after all others, and a null ``url`` is written as ``about:blank``. Other
+    columns are ignored, and an empty table gives a folder without archives.
 
     Each task writes one archive under its own number, so a retry replaces what it had written.
     """
