@@ -88,6 +88,8 @@ def test_held_out_documents_are_told_apart(spark, data_dirs):
     assert all(row.held_out == (fold(n, 3) == 1) for n, row in rows.items())
     assert all(row.predicted == (row.score >= 0.7) for row in rows.values())
     unseen = [label for label in given_rows(folder, "labels") if rows[label["doc_id"]].held_out]
+    # Junk that was made from a toxic text keeps the label, but may have lost every toxic word.
+    unseen = [label for label in unseen if label["quality"] or not label["toxic"]]
     for toxic in (0, 1):
         verdicts = [rows[label["doc_id"]].predicted for label in unseen if label["toxic"] == toxic]
         assert verdicts.count(toxic) >= 0.95 * len(verdicts) > 0
