@@ -12,6 +12,7 @@ from starwright.plans.fact import fact_upsert, merge_fact
 from starwright.plans.repairs import merge_duplicate_members
 from starwright.plans.silver import rebuild_silver
 from starwright.schemas import ATHLETE, DATE, FACT_SCHEMA, SILVER_SCHEMA
+from starwright.session import side_by_side
 from starwright.sources.lakehouse import Lakehouse
 from tests.support.lakes import reopened
 from tests.support.rows import arrow_table, bag, on_day, silver_of, source_of
@@ -32,7 +33,10 @@ def named_tables(lake):
 
 
 def by_name(lake):
-    return [bag(lake.spark.table(table.name), *table.schema.names) for table in named_tables(lake)]
+    def rows_of(table):
+        return bag(lake.spark.sql(f"SELECT {', '.join(table.schema.names)} FROM {table.name}"))
+
+    return list(side_by_side(lake.spark, rows_of, named_tables(lake)).values())
 
 
 def adopt_standing_tables(lake, home, as_files):
@@ -102,8 +106,8 @@ def test_a_rerun_moves_the_names_wherever_the_job_stopped(spark, tmp_path, job):
 def test_only_the_last_two_versions_stay_registered(spark, lake):
     for day in range(1, 5):
         lake.silver.put_partitions({day: silver_of(on_day(day))})
-    names = bag(spark.sql(f"SHOW TABLES IN {lake.prefix}silver"), "tableName")
-    assert set(names) == {"results", "results__v3", "results__v4"}
+    tables = spark.sql(f"SHOW TABLES IN {lake.prefix}silver").where("NOT isTemporary")
+    assert set(bag(tables, "tableName")) == {"results", "results__v3", "results__v4"}
     assert spark.table(lake.silver.name).count() == 4
 
 
