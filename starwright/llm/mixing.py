@@ -93,7 +93,8 @@ def mix_sources(
     )
 
     order = F.xxhash64(F.lit(seed), "source_no", "block").alias("block")
-    pieces = _cut(documents, block_words).join(shard_of_block, ["source_no", "block"])
+    # The blocks all stem from the tree's root, so Spark would take them for one row and broadcast.
+    pieces = _cut(documents, block_words).join(shard_of_block.hint("merge"), ["source_no", "block"])
     return Mix(
         documents.drop("words"),
         pieces.select(
