@@ -19,8 +19,11 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def row_key(*content: str) -> Column:
-    """A join key, never null, that tells rows apart even if their ``doc_id`` is null or reused."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(*content).alias("content"))
+    """A join key, never null, that tells rows apart even if their ``doc_id`` is null or reused.
+
+    It has the type that it will have after Parquet, or else a join would cast it and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: long, content: long>")
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import random
 import re
 import zlib
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -71,6 +73,13 @@ def given_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def shuffles_of_rows(result: DataFrame) -> int:
+    """How many shuffles in the plan carry whole documents."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput.*\b(?:row|text|first)#\d+\b", plan.getvalue()))
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     collected = rows.collect()
     found = {row[key]: row for row in collected}

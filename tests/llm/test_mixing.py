@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from starwright.llm.hypergeometric import deal_quotas, hypergeometric
 from starwright.llm.mixing import mix_sources
 from starwright.llm.queries import source_mix
-from tests.llm.corpus import ODD_TEXTS, by_id, given_rows, prose, with_clashes, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    given_rows,
+    prose,
+    shuffles_of_rows,
+    with_clashes,
+    words,
+)
 from tests.support.rows import bag, frame
 
 COLUMNS = "doc_id long, text string, source string"
@@ -112,6 +120,11 @@ def test_arranging_repeats_whole_rows(mix):
     assert bag(arranged, "doc_id", "text", "source") == +Counter(copies)
 
 
+def test_texts_are_shuffled_once_to_meet_the_plan_and_once_into_shards(mix, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffles_of_rows(mix.arrange(frame(COLUMNS, ROWS))) == 2
+
+
 def test_repeated_rows_and_null_ids_each_count_under_named_weights():
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d", "x"), (1, "e f g h i j", "unnamed")]
     docs = frame(COLUMNS, rows)

@@ -5,6 +5,7 @@ from xxhash import xxh64_intdigest
 from starwright.llm.bk_trees import grow_forest, hamming
 from starwright.llm.queries import simhash_groups
 from starwright.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from starwright.llm.tables import read_table
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -12,6 +13,7 @@ from tests.llm.corpus import (
     given_rows,
     lowered_words,
     prose,
+    shuffles_of_rows,
     with_clashes,
 )
 from tests.support.rows import assert_rows, frame
@@ -105,6 +107,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids():
     assert_rows(kept, "doc_id text", [(5, a), (5, b), (None, c), (9, d), (8, None)])
 
 
+def test_texts_are_shuffled_once(spark, data_dirs, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = read_table(spark, data_dirs["sf0.001"], "documents")
+    assert shuffles_of_rows(drop_near_duplicates(docs)) == 1
+
+
 def test_an_empty_table_has_no_groups():
     assert near_duplicate_groups(documents([])).isEmpty()
     assert drop_near_duplicates(documents([])).isEmpty()
