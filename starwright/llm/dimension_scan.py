@@ -15,7 +15,7 @@ from starwright.llm.batches import run_starts
 
 _BLOCK_DIMENSIONS = 32
 _TILE_ROWS = 256
-_PAIR_BYTES = 8 * 2**20
+_PAIR_BYTES = 2**18
 # Standard deviations of a test: a candidate just as near as the k-th fails one in a thousand times.
 _SIGNIFICANCE = 3.0
 # Covers the rounding of single precision, so that it never decides between near ties.
@@ -73,12 +73,13 @@ class Scan:
             limit = (kth * self._limits[number] + _SLACK).astype(np.float32)
             if number == 0:
                 partial = own_squares[:, None] + their_squares - 2 * own @ theirs.T
-                query, row = np.nonzero(partial <= limit[:, None])
-                partial = partial[query, row]
+                alive = np.flatnonzero(partial <= limit[:, None])
+                query, partial = alive // len(theirs), partial.take(alive)
+                row = alive - query * len(theirs)
             else:
                 partial += own_squares[query] + their_squares[row]
                 partial -= 2 * _products(own, query, theirs, row)
-                alive = partial <= limit[query]
+                alive = np.flatnonzero(partial <= limit[query])
                 query, row, partial = query[alive], row[alive], partial[alive]
         return queries[query], row
 
@@ -125,5 +126,6 @@ def _products(
     step = _PAIR_BYTES // left[0].nbytes + 1
     for first in range(0, len(products), step):
         part = slice(first, first + step)
-        products[part] = np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]])
+        pairs = left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0)
+        products[part] = np.einsum("ij,ij->i", *pairs)
     return products
