@@ -60,7 +60,7 @@ def mark_toxic_tokens(
         for label in (True, False)
     )
     sample = materialize(with_texts(toxic.union(clean), docs))
-    sample = sample.join(F.broadcast(_originals(sample)), "doc_id")
+    sample = sample.join(F.broadcast(materialize(_originals(sample))), "doc_id")
     cues = _cues(sample)
     words, stems = (
         pa.array([row.cue for row in cues if row.is_stem == wanted], pa.large_string())
@@ -109,7 +109,8 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     The score is the greatest token marginal, or the noisy-or of the squared marginals if that is
     more: several suspect tokens add up, but the faint doubts of a very long text do not. A null,
-    empty or wordless text scores 0. Only the text is looked at, so copies score alike.
+    empty or wordless text scores 0. Only the text is looked at, so repeated rows score alike
+    and other columns do not matter. An empty table gives no rows.
     """
 
     def tag(texts: pa.Array) -> list[pa.Array | np.ndarray]:
