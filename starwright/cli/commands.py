@@ -15,6 +15,7 @@ from starwright.plans import cleaning, exports, repairs
 from starwright.plans.backfill import backfill
 from starwright.plans.extract import set_mark
 from starwright.plans.ingest import load_files
+from starwright.plans.restatement import restate_redeliveries
 from starwright.plans.silver import rebuild_silver
 from starwright.plans.warehouse import run_warehouse
 from starwright.schemas import ATHLETE, SOURCE_SCHEMA
@@ -73,7 +74,7 @@ def _load_files(lake: Lakehouse, options: Namespace) -> int:
 
 def _run(lake: Lakehouse, options: Namespace) -> None:
     """Carry the rows above the high-water mark through bronze and silver into the star."""
-    source = _source(lake, options)
+    source = _source(lake, options) if options.source_table or options.source_path else None
     if run_warehouse(lake, source, options.on_conflict, options.on_malformed_mark) is None:
         log.info("no rows were waiting")
 
@@ -88,6 +89,11 @@ def _backfill(lake: Lakehouse, options: Namespace) -> None:
     backfill(lake, _source(lake, options)).groupBy("action").count().show()
 
 
+def _restate(lake: Lakehouse, _options: Namespace) -> None:
+    """Carry the files that were sent again into the star, deleting the facts that they dropped."""
+    restate_redeliveries(lake).groupBy("action").count().show()
+
+
 def _rebuild_silver(lake: Lakehouse, _options: Namespace) -> None:
     """Write silver anew from bronze, in order of day and athlete."""
     rebuild_silver(lake)
@@ -191,6 +197,7 @@ def _parser() -> ArgumentParser:
     )
     add("set-mark", _set_mark).add_argument("date_id")
     add("backfill", _backfill)
+    add("restate", _restate)
     add("rebuild-silver", _rebuild_silver)
     add("clean", _clean).add_argument("what", choices=_CLEANINGS)
     add("repair", _repair).add_argument("what", choices=_REPAIRS)

@@ -11,6 +11,8 @@ from starwright.schemas import GRAIN
 
 INSERTED = "inserted"
 UPDATED = "updated"
+DELETED = "deleted"
+UNCHANGED = "unchanged"
 
 
 def fact_changes(stored: DataFrame, keyed_silver: DataFrame) -> DataFrame:
@@ -47,3 +49,42 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     medal = F.when(F.col("action").isNull(), F.col("medal")).otherwise(F.col("new_medal"))
     matched = lookup(stored, measured(updates), GRAIN, null_safe=True)
     return stack(matched.withColumn("medal", medal).select(*stored.columns), inserts)
+
+
+def restated_facts(stored: DataFrame, keys: DataFrame, keyed_silver: DataFrame) -> DataFrame:
+    """``fact_changes``, and as deleted the stored facts of ``keys`` that no silver row names."""
+    sides = {"stored": stored, "restated": keys, "named": keyed_silver}
+    deleted = (
+        stack(*(rows.select(*GRAIN, F.lit(side).alias("side")) for side, rows in sides.items()))
+        .groupBy(*GRAIN)
+        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
+        .where("stored AND restated AND NOT named")
+        .select(*GRAIN, F.lit(DELETED).alias("action"))
+    )
+    return stack(fact_changes(stored, keyed_silver), deleted)
+
+
+def apply_restatement(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact after ``changes`` that may delete. A deleted fact goes with all its repeats."""
+    deleted = measured(changes.where(F.col("action") == DELETED).select(*GRAIN))
+    return apply_changes(lookup(stored, deleted, GRAIN, "left_anti", null_safe=True), changes)
+
+
+def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per four keys in either state of a fact: ``old_medal``, ``new_medal`` and the ``action``."""
+    is_new = F.col("is_new")
+    action = (
+        F.when(F.every(is_new), INSERTED)
+        .when(F.every(~is_new), DELETED)
+        .when(F.col("old_medal").eqNullSafe(F.col("new_medal")), UNCHANGED)
+        .otherwise(UPDATED)
+    )
+    return (
+        stack(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
+        .groupBy(*GRAIN)
+        .agg(
+            F.max(F.when(~is_new, F.col("medal"))).alias("old_medal"),
+            F.max(F.when(is_new, F.col("medal"))).alias("new_medal"),
+            action.alias("action"),
+        )
+    )

@@ -44,6 +44,19 @@ def rows_between(source: DataFrame, lower: str | None, upper: str) -> DataFrame:
     return source.where(is_above(lower) & (F.col("date_id") <= upper))
 
 
+def not_yet_taken(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """``rows`` less one copy for each row of ``taken``, so that repeats keep their number.
+
+    Rows of loads after the last one taken cannot be among them, and are not shuffled.
+    """
+    last_load = taken.agg(F.max("load_no")).first()[0]
+    if last_load is None:
+        return rows
+    is_later = (F.col("load_no") > last_load).eqNullSafe(True)
+    earlier = rows.where(~is_later).exceptAll(taken.select(*rows.columns))
+    return rows.where(is_later).unionByName(earlier)
+
+
 def marks_by_load(source: DataFrame) -> DataFrame:
     """The ``lower_mark`` and ``upper_mark`` of each load, had an extraction run after every one.
 

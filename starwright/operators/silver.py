@@ -14,10 +14,10 @@ from starwright.schemas import SILVER_SCHEMA
 FAULTS = ("missing_key", "bad_date", "bad_measure", "bad_medal")
 
 
-def to_silver(rows: DataFrame) -> DataFrame:
+def to_silver(rows: DataFrame, *also_kept: str) -> DataFrame:
     """Add ``bmi`` and call the team ``country``, row for row. Works on streams too."""
     derived = rows.withColumn("bmi", body_mass_index()).withColumnRenamed("team", "country")
-    return derived.select(*SILVER_SCHEMA.names)
+    return derived.select(*SILVER_SCHEMA.names, *also_kept)
 
 
 def in_silver_order(silver: DataFrame) -> DataFrame:

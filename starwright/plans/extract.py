@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import DATE_ID, is_fixed_width_date_id
 from starwright.operators import marks
+from starwright.schemas import LINEAGE, SOURCE_SCHEMA, schema_of
 from starwright.sources.inputs import SOURCE_TABLE, read_source
 from starwright.sources.lakehouse import Lakehouse
 
@@ -53,7 +54,8 @@ def write_batch(
     """Write the waiting rows to bronze, leaving the mark as it is.
 
     The upper mark is fixed first, so later dates that land meanwhile wait for the next run. A batch
-    left by an extraction that stopped before storing its mark is replaced, not added to.
+    left by an extraction that stopped before storing its mark is replaced, not added to. Rows that
+    bronze holds already, because the mark was set back or their file was restated, are left out.
     """
     lower = read_mark(lake)
     eligible = source.where(is_fixed_width_date_id()) if on_malformed_mark == "skip" else source
@@ -67,21 +69,41 @@ def write_batch(
     if upper is None:
         return None
     number = _finished_batches(lake, lower) + 1
-    rows = marks.rows_between(source, lower, upper)
-    lake.bronze.put_partitions(
-        {number: rows.withColumn("lower_mark", F.lit(lower).cast("string"))},
-        batch=number,
-        lower_mark=lower,
-    )
+    rows = marks.rows_between(_with_file_name(source), lower, upper)
+    bronze, reach = lake.bronze.snapshot(), bronze_reach(lake)
+    notes = {"batch": number, "lower_mark": lower, "reach": max(reach or "", upper)}
+    if reach is not None and (lower is None or lower < reach):
+        earlier = lake.bronze.read(bronze.folders_but([number]))
+        rows = marks.not_yet_taken(rows, marks.rows_between(earlier, lower, upper))
+        notes["overlapping_batch"] = number
+    stamps = {"lower_mark": F.lit(lower).cast("string"), "batch_no": F.lit(number)}
+    lake.bronze.put_partitions({number: rows.withColumns(stamps)}, **notes)
     return Batch(number, lower, upper)
 
 
+def _with_file_name(source: DataFrame) -> DataFrame:
+    if "file_name" not in source.columns:
+        source = source.withColumn("file_name", F.lit(None).cast("string"))
+    schema = schema_of(*SOURCE_SCHEMA.names, "file_name")
+    return source.select(*schema.names).to(schema)
+
+
+def bronze_reach(lake: Lakehouse) -> str | None:
+    """A ``date_id`` above which bronze holds nothing; None if it was never written."""
+    return lake.bronze.snapshot().notes.get("reach")
+
+
+def may_overlap(lake: Lakehouse, batch: int) -> bool:
+    """Whether batches before ``batch`` may hold dates as late as its own."""
+    return batch <= lake.bronze.snapshot().notes.get("overlapping_batch", 0)
+
+
 def read_mark(lake: Lakehouse) -> str | None:
     return marks.stored_mark(lake.marks.read(), SOURCE_TABLE)
 
 
 def set_mark(lake: Lakehouse, mark: str) -> None:
-    """Store ``mark``. After setting it back, the next run merges the dates above it again."""
+    """Store ``mark``. After setting it back, the next run takes what it lacks above it."""
     lake.marks.replace(marks.with_mark(lake.marks.read(), SOURCE_TABLE, mark))
 
 
@@ -92,7 +114,7 @@ def finished_batches(lake: Lakehouse) -> int:
 
 def _finished_batches(lake: Lakehouse, mark: str | None) -> int:
     last = lake.bronze.snapshot().notes
-    if not last:
+    if "batch" not in last:
         return 0
     # A batch that has gone on to silver is final even if the mark was set back afterwards.
     unfinished = last["lower_mark"] == mark and lake.silver.last_batch() < last["batch"]
@@ -104,4 +126,5 @@ def bronze_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     with Lakehouse.trial(spark) as lake:
         lake.adopt_marks(data_dir)
         extract(lake, read_source(spark, data_dir))
-        return lake.bronze.read().withColumn("new_mark", F.lit(read_mark(lake)).cast("string"))
+        batch = lake.bronze.read().drop(*LINEAGE)
+        return batch.withColumn("new_mark", F.lit(read_mark(lake)).cast("string"))

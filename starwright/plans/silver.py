@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.silver import in_silver_order, to_silver
 from starwright.sources.inputs import read_source
 from starwright.sources.lakehouse import Lakehouse
+from starwright.sources.snapshots import WHOLE
 
 
 def append_silver(lake: Lakehouse, batch: int) -> DataFrame:
@@ -27,10 +30,24 @@ def rebuild_silver(lake: Lakehouse, bronze: DataFrame | None = None) -> None:
     By default that is every batch that has reached gold. Later ones are left to the next run, which
     has to merge them one by one.
     """
-    merged = lake.fact.last_batch()
     if bronze is None:
-        bronze = lake.bronze.read(range(1, merged + 1))
-    lake.silver.replace(in_silver_order(to_silver(bronze)), batch=merged)
+        bronze = merged_bronze(lake)
+    lake.silver.replace(in_silver_order(to_silver(bronze)), batch=lake.fact.last_batch())
+
+
+def refresh_silver(lake: Lakehouse, batches: Collection[int]) -> None:
+    """Derive ``batches`` from bronze again. A rebuild has mixed them all and is done once more."""
+    if WHOLE in lake.silver.snapshot().folders:
+        rebuild_silver(lake)
+    else:
+        rows = to_silver(lake.bronze.read(batches), "batch_no")
+        lake.silver.swap_partitions(batches, rows.withColumnRenamed("batch_no", "batch"))
+
+
+def merged_bronze(lake: Lakehouse) -> DataFrame:
+    """Bronze without the extracted batches that have yet to reach gold."""
+    merged = lake.fact.last_batch()
+    return lake.bronze.read({batch for batch in lake.bronze.snapshot().folders if batch <= merged})
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.plans.dimensions import OnConflict, merge_dimension
-from starwright.plans.extract import Batch, OnMalformedMark, extract, finished_batches
+from starwright.plans.extract import (
+    Batch,
+    OnMalformedMark,
+    extract,
+    finished_batches,
+    may_overlap,
+    set_mark,
+)
 from starwright.plans.fact import merge_fact
 from starwright.plans.ingest import load_deliveries
 from starwright.plans.silver import append_silver
@@ -41,6 +49,16 @@ def run_warehouse(
     return batch
 
 
+def run_from_mark(lake: Lakehouse, mark: str, source: DataFrame | None = None) -> Batch | None:
+    """Set the high-water mark and run, to load the rows that a malformed mark has held back.
+
+    Rows that were taken before are not doubled, and every surrogate key stays as it is.
+    """
+    finish_pending_batches(lake)
+    set_mark(lake, mark)
+    return run_warehouse(lake, source)
+
+
 def finish_pending_batches(lake: Lakehouse, on_conflict: OnConflict = "latest") -> None:
     """Carry every extracted batch that has not reached the fact through to it, oldest first."""
     for table in lake.core_tables():
@@ -52,10 +70,14 @@ def finish_pending_batches(lake: Lakehouse, on_conflict: OnConflict = "latest")
 
 
 def _load_batch(lake: Lakehouse, batch: int, on_conflict: OnConflict) -> None:
-    silver = append_silver(lake, batch)
+    silver = recent = append_silver(lake, batch)
+    if may_overlap(lake, batch):
+        # Late rows must meet the later dates that came before them, or stale attributes would win.
+        first_date = silver.agg(F.min("date_id")).first()[0]
+        recent = lake.silver.read().where(F.col("date_id") >= F.lit(first_date))
 
     def merge_members(dimension: Dimension) -> DataFrame:
-        return merge_dimension(lake.dimension(dimension), silver, dimension, batch, on_conflict)
+        return merge_dimension(lake.dimension(dimension), recent, dimension, batch, on_conflict)
 
     key_maps = side_by_side(lake.spark, merge_members, DIMENSIONS)
     merge_fact(lake, silver, key_maps, batch=batch)

@@ -42,6 +42,7 @@ NUMBER_COLUMNS = tuple(name for name in RESULT_COLUMNS if name not in TEXT_COLUM
 _COLUMN_TYPES = RESULT_TYPES | {
     "load_no": IntegerType(),
     "lower_mark": StringType(),
+    "batch_no": IntegerType(),
     "country": StringType(),
     "bmi": DoubleType(),
     "dim_athlete_key": LongType(),
@@ -128,6 +129,8 @@ ALL_MEMBER_COLUMNS = tuple(name for d in DIMENSIONS for name in (d.business_key,
 
 # A file may be sent again; each sending is one delivery.
 DELIVERY = ("file_name", "delivery_no")
+# How a row came into bronze. One from outside the file load has no file name.
+LINEAGE = ("file_name", "batch_no")
 
 LINES_SCHEMA = schema_of(*DELIVERY, "line_no", "line_text")
 BAD_RECORDS_SCHEMA = schema_of(*LINES_SCHEMA.names, "reason", "bad_column")
@@ -135,7 +138,7 @@ LEDGER_SCHEMA = schema_of(*DELIVERY, "record_count", "bad_records", "status", "l
 SOURCE_SCHEMA = schema_of(*RESULT_COLUMNS, "load_no")
 LOADED_SOURCE_SCHEMA = schema_of(*DELIVERY, *SOURCE_SCHEMA.names)
 MARKS_SCHEMA = schema_of("source_name", "last_load")
-BRONZE_SCHEMA = schema_of(*SOURCE_SCHEMA.names, "lower_mark")
+BRONZE_SCHEMA = schema_of(*SOURCE_SCHEMA.names, "lower_mark", *LINEAGE)
 SILVER_SCHEMA = schema_of(
     *("country" if name == "team" else name for name in SOURCE_SCHEMA.names), "bmi"
 )

@@ -132,7 +132,7 @@ class Lakehouse:
 
     @cached_property
     def bronze(self) -> Table:
-        """The extracted rows, one partition per batch."""
+        """The extracted rows with their lineage, one partition per batch or restatement."""
         return self.table("bronze", "results", schemas.BRONZE_SCHEMA, "batch")
 
     @cached_property
