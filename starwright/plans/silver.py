@@ -46,8 +46,12 @@ def refresh_silver(lake: Lakehouse, batches: Collection[int]) -> None:
 
 def merged_bronze(lake: Lakehouse) -> DataFrame:
     """Bronze without the extracted batches that have yet to reach gold."""
-    merged = lake.fact.last_batch()
-    return lake.bronze.read({batch for batch in lake.bronze.snapshot().folders if batch <= merged})
+    return bronze_up_to(lake, lake.fact.last_batch())
+
+
+def bronze_up_to(lake: Lakehouse, last: int) -> DataFrame:
+    """The restated rows, and the extracted batches up to and including the ``last``."""
+    return lake.bronze.read({batch for batch in lake.bronze.snapshot().folders if batch <= last})
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.silver import to_silver
 from starwright.plans.dimensions import OnConflict, merge_dimension
 from starwright.plans.extract import (
     Batch,
@@ -22,7 +23,7 @@ from starwright.plans.extract import (
 )
 from starwright.plans.fact import merge_fact
 from starwright.plans.ingest import load_deliveries
-from starwright.plans.silver import append_silver
+from starwright.plans.silver import append_silver, bronze_up_to
 from starwright.schemas import ALL_MEMBER_COLUMNS, DIMENSIONS, ENTRY, MEMBER_COLUMNS, Dimension
 from starwright.session import side_by_side
 from starwright.sources.inputs import read_lines, read_source
@@ -74,7 +75,7 @@ def _load_batch(lake: Lakehouse, batch: int, on_conflict: OnConflict) -> None:
     if may_overlap(lake, batch):
         # Late rows must meet the later dates that came before them, or stale attributes would win.
         first_date = silver.agg(F.min("date_id")).first()[0]
-        recent = lake.silver.read().where(F.col("date_id") >= F.lit(first_date))
+        recent = to_silver(bronze_up_to(lake, batch)).where(F.col("date_id") >= F.lit(first_date))
 
     def merge_members(dimension: Dimension) -> DataFrame:
         return merge_dimension(lake.dimension(dimension), recent, dimension, batch, on_conflict)

@@ -1,5 +1,7 @@
 """Restating files that were sent again, and running from a mark that was set back."""
 
+from shutil import copytree
+
 import pytest
 
 from starwright.audits.lineage import changes_since, fact_support
@@ -10,7 +12,8 @@ from starwright.plans.restatement import restate_redeliveries
 from starwright.plans.silver import rebuild_silver
 from starwright.plans.warehouse import run_from_mark, run_warehouse
 from starwright.schemas import ATHLETE, FACT_SCHEMA
-from tests.support.lakes import reopened, stopping_at, versions
+from starwright.sources.lakehouse import Lakehouse
+from tests.support.lakes import gold, local_path, reopened, stopping_at, versions
 from tests.support.rows import HEADER, assert_rows, bag, lines_of, on_day, record, source_of
 
 
@@ -94,3 +97,9 @@ def test_a_mark_set_back_takes_each_row_once_and_keeps_keys_and_later_attributes
     assert lake.bronze.read().count() == 8
     athletes = [(1, 1, 30), (2, 7, 24), (3, 0, 24)]
     assert_rows(lake.dimension(ATHLETE).read(), "dim_athlete_key id age", athletes)
+
+    with Lakehouse.trial(lake.spark) as without_gold:
+        for layer in ("source", "bronze", "silver"):
+            copytree(local_path(lake.root) / layer, local_path(without_gold.root) / layer)
+        run_warehouse(without_gold, source_of())
+        assert gold(without_gold) == gold(lake)
