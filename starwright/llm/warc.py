@@ -27,7 +27,7 @@ from starwright.llm.warc_format import (
     parse_record,
     write_frames,
 )
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import lookup, measured
 from starwright.sources.scratch import materialize
 from starwright.sources.storage import Folder
 
@@ -117,6 +117,30 @@ def read_archives(
     return fetched.unionByName(streamed, allowMissingColumns=True).mapInArrow(read, RECORD_SCHEMA)
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """All ``records`` of ``read_archives``, each revisit with the payload that it stands for.
+
+    That is the payload of a record with the same ``WARC-Payload-Digest``, in whichever archive, or
+    null if there is none. Truncated records lend no payload. No row is lost or repeated, columns
+    beyond ``RECORD_SCHEMA`` are left behind, and no records give no rows. The archives are decoded
+    once, and the revisits of a much copied payload are spread over tasks.
+    """
+    names = StructType.fromDDL(RECORD_SCHEMA).names
+    fields = F.col("fields")
+    stored = materialize(
+        records.select(
+            *names,
+            fields["warc-payload-digest"].alias("digest"),
+            fields["warc-type"].eqNullSafe("revisit").alias("is_revisit"),
+        )
+    )
+    revisits, others = stored.where("is_revisit").drop("payload"), stored.where("NOT is_revisit")
+    whole = others.where(fields["warc-truncated"].isNull()).select("digest", "payload")
+    wanted = lookup(whole, measured(revisits.select("digest").distinct()), ["digest"], "left_semi")
+    payloads = materialize(wanted.dropDuplicates(["digest"]))
+    return others.unionByName(lookup(revisits, payloads, ["digest"])).select(*names)
+
+
 def _page_record(
     page_id: int | None, url: str | None, refers_to: int | None, payload: bytes, date: str
 ) -> bytes:

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from starwright.llm.queries import warc_round_trip
-from starwright.llm.warc import read_archives, write_archives
+from starwright.llm.warc import RECORD_SCHEMA, read_archives, resolve_revisits, write_archives
 from starwright.llm.warc_format import (
     ArchiveError,
     Frames,
@@ -113,6 +113,27 @@ def test_odd_pages_come_back_with_each_payload_stored_once(spark, tmp_path, max_
         write_archives(frame(COLUMNS, plain), folder)
 
 
+def test_revisits_get_their_payloads_back_from_other_archives(spark, tmp_path, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bodies = [*ODD_TEXTS * 2, *["much copied"] * 40]
+    pages = [(n, None, body) for n, body in enumerate(bodies)] + [(3, None, bodies[3])]
+    write_archives(frame(COLUMNS, pages), str(tmp_path / "pages"))
+    clashes = {name: F.lit(name) for name in ("digest", "is_revisit", "_salt")}
+    records = resolve_revisits(read_archives(spark, str(tmp_path / "pages")).withColumns(clashes))
+    read = records.select(F.col("fields")["page-id"].alias("id"), F.col("payload").cast("string"))
+    assert_rows(read, "id payload", [(str(n), body or "") for n, _, body in pages])
+
+
+def test_a_revisit_without_a_whole_original_has_no_payload(spark, tmp_path):
+    named = FIELDS | {"WARC-Payload-Digest": "sha1:" + "A" * 32}
+    cut = format_record(named | {"WARC-Truncated": "length"}, b"half")
+    revisit = format_record(named | {"WARC-Type": "revisit"}, b"")
+    (tmp_path / "a.warc.zst").write_bytes(archive([cut, revisit, b"no record"]))
+    rows = sorted(resolve_revisits(read_archives(spark, str(tmp_path), strict=False)).collect())
+    assert [row.payload for row in rows] == [b"half", None, None]
+    assert resolve_revisits(frame(RECORD_SCHEMA, [])).isEmpty()
+
+
 def test_damage_fails_the_job_or_is_reported_in_its_place(spark, tmp_path):
     content = archive([RECORDS[0], b"no record", RECORDS[1], RECORDS[2]])
     (tmp_path / "cut.warc.zst").write_bytes(content[:-5])
