@@ -69,6 +69,10 @@ class LanguageModel(NamedTuple):
 
     levels: tuple[Level, ...]
 
+    @property
+    def folder(self) -> str:
+        return self.levels[0].table.folder
+
     @property
     def train_tokens(self) -> int:
         return self.levels[0].occurrences
@@ -102,9 +106,15 @@ def train_language_model(
         for n in range(order, 0, -1):
             table = HashArrays(home, f"{n}-grams", 4 if levels else 1, shard_bits)
             levels.insert(0, _count(whole_texts(docs), n, table, levels[0] if levels else None))
-    if not mounted_path(home) and levels[0].table.filled:
-        spark.sparkContext.addFile(home, recursive=True)
-    return LanguageModel(tuple(levels))
+    model = LanguageModel(tuple(levels))
+    bring_to_workers(spark, model)
+    return model
+
+
+def bring_to_workers(spark: SparkSession, model: LanguageModel) -> None:
+    """Have Spark copy the model's arrays to the workers, unless they can map them in place."""
+    if not mounted_path(model.folder) and model.levels[0].table.filled:
+        spark.sparkContext.addFile(model.folder, recursive=True)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
