@@ -1,10 +1,15 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage takes the session, what the stage before it kept, and the data folder.
+Each stage takes the session, what the stage before it kept, and the data folder. As a job:
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +27,10 @@ from starwright.llm.queries import (
 )
 from starwright.llm.simhash import drop_near_duplicates
 from starwright.llm.tables import read_table
+from starwright.session import build_session
 from starwright.sources.scratch import materialize
+from starwright.sources.snapshots import Table
+from starwright.sources.storage import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +82,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's result in ``folder``, and return them all by name.
+
+    A stage counts as done only when all its rows are written, and one that is done is not run
+    again. So an application that was lost is resumed by starting it again. Changed documents or
+    settings need a new folder; one that was begun on another data folder is refused.
+    """
+    docs, origin = read_table(spark, sf_dir, "documents"), Folder(spark, sf_dir).path
+    results = {}
+    for name, stage in STAGES:
+        table = Table(spark, f"{folder}/{name}")
+        if not table.exists():
+            table.replace(stage(spark, docs, sf_dir), origin=origin)
+        elif (other := table.snapshot().notes.get("origin")) != origin:
+            raise ValueError(f"{folder} holds the results for {other}")
+        docs = results[name] = table.read()
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they lie."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new shared folder, or that of a run to resume")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in run_into(spark, given.data_dir, given.output_dir).items():
+        (place,) = Table(spark, f"{given.output_dir}/{name}").snapshot().folders.values()
+        print(name, rows.count(), place, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -86,3 +86,26 @@ def test_a_run_carries_one_redacted_copy_through_to_tokens(spark, tmp_path):
     library = library_tokenizer(corpus_pipeline.TOKENIZER_FILE)
     ids = library.encode(f"{prose(0, 200)} [EMAIL]", add_special_tokens=False).ids
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id n_tokens", [(1, len(ids))])
+
+
+def test_a_lost_job_resumes_after_its_last_whole_stage(
+    spark, data_dirs, tmp_path, monkeypatch, capsys
+):
+    data_dir, folder, stages = data_dirs["sf0.001"], str(tmp_path), corpus_pipeline.STAGES
+    expected = sorted(corpus_pipeline.run(spark, data_dir).collect())
+
+    def lost(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id % 2 = 0, 'lost while writing') IS NULL")
+
+    failing = [(name, lost) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *failing[2:]])
+    with pytest.raises(Exception, match="lost while writing"):
+        corpus_pipeline.run_into(spark, data_dir, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*failing[:2], *stages[2:]])
+    corpus_pipeline.main([data_dir, folder])
+    name, count, place = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert (name, int(count)) == ("bpe", len(expected))
+    assert sorted(spark.read.parquet(place).collect()) == expected != []
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, data_dirs["sf0.01"], folder)
