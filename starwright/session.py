@@ -24,6 +24,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         # by the next batch if all sessions share one class loader.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # A table is many folders of a few files, and by default each is listed by its own task.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     }
     builder = SparkSession.builder.appName("starwright")
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()

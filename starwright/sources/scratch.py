@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.sources.storage import Folder
+from starwright.sources.storage import Folder, unmarked_writer
 
 _folder_of_application: dict[tuple[str, str], str] = {}
 _folder_of_block: ContextVar[str | None] = ContextVar("intermediates", default=None)
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_folder_of_block.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    unmarked_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starwright.sources.catalog import CatalogEntry, Partitions
-from starwright.sources.storage import Folder
+from starwright.sources.storage import Folder, unmarked_writer
 
 # The partition number of a folder that holds a table's rows without any partitioning.
 WHOLE = -1
@@ -181,7 +181,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self._home.path}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        unmarked_writer(rows).parquet(folder)
         return folder
 
     def _publish(

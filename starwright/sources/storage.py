@@ -7,7 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds no ``_SUCCESS`` file, for a folder that nobody knows until it is whole."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 class Folder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
@@ -14,6 +15,12 @@ from starwright.session import build_session
 from starwright.sources.lakehouse import Lakehouse
 from tests.support.awkward import write_awkward_tables, write_empty_tables
 
+# The tests run thousands of tiny jobs, which the optimising compiler only slows down.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=1g", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -22,8 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
