@@ -1,7 +1,8 @@
 """Labelled texts for training a detector where no annotated ones exist.
 
 Every value is made up at random from a shape, in which ``#`` is a digit, ``%`` a digit from 2 to 9,
-``&`` a hexadecimal digit and ``~`` a few letters. Half of the values only look personal.
+``&`` a hexadecimal digit and ``~`` a few letters. Half of the values only look personal. Where
+only the words before a value can tell, they come in English, German, French and Spanish.
 """
 
 from __future__ import annotations
@@ -53,7 +54,8 @@ SHAPES: list[tuple[str | None, list[str], list[str]]] = [
     ),
     (
         "phone",
-        ["call", "call me on", "phone", "phone number", "tel:", "telephone", "mobile", "fax"],
+        ["call", "call me on", "phone", "phone number", "tel:", "telephone", "mobile", "fax"]
+        + ["Telefon", "Rufnummer", "téléphone", "appelez le", "teléfono", "móvil"],
         ["%##-####", "%#########", "0%#########", "%## %## ####", "0%###/######"],
     ),
     (
@@ -63,12 +65,27 @@ SHAPES: list[tuple[str | None, list[str], list[str]]] = [
         + ["GB00 BANK #### #### #### ##", "NL00BANK##########"],
     ),
     ("national_id", ["", "ssn", "social security number"], ["###-##-####"]),
-    ("national_id", ["ssn", "social security", "passport"], ["#########", "### ## ####"]),
-    ("birth_date", ["born", "was born on", "date of birth:", "dob", "birthday"], _DATES),
-    (None, ["", "", "on", "updated", "published on", "date:", "was due on"], _DATES),
+    (
+        "national_id",
+        ["ssn", "social security", "passport", "Reisepass", "passeport", "pasaporte"],
+        ["#########", "### ## ####"],
+    ),
+    (
+        "birth_date",
+        ["born", "was born on", "date of birth:", "dob", "birthday", "geboren am", "Geburtsdatum:"]
+        + ["né le", "née le", "date de naissance :", "nació el", "fecha de nacimiento:"],
+        _DATES,
+    ),
+    (
+        None,
+        ["", "", "on", "updated", "published on", "date:", "was due on", "am", "erschienen am"]
+        + ["le", "publié le", "date de parution :", "el", "publicado el", "fecha de envío:"],
+        _DATES,
+    ),
     (
         None,
-        ["", "", "order", "order number", "invoice", "serial", "id", "total"],
+        ["", "", "order", "order number", "invoice", "serial", "id", "total"]
+        + ["Rechnung", "facture", "voir le", "factura"],
         ["#########", "1#########", "%#########", "1############", "#######", "4###############"]
         + ["#### #### #### ####", "%##-####", "0%#########", "############", "###-#######-#######"],
     ),

@@ -104,6 +104,26 @@ def test_redaction_goes_by_format_and_context(detector):
     assert_rows(redacted, "doc_id text", enumerate([*cases.values(), *clean]))
 
 
+def test_context_is_read_in_german_french_and_spanish(detector):
+    cases = {
+        "sie ist geboren am 23.04.1971 in Ulm": "sie ist geboren am [BIRTH_DATE] in Ulm",
+        "elle est née le 14/03/1985 ici": "elle est née le [BIRTH_DATE] ici",
+        "ella nació el 17/06/1990 allí": "ella nació el [BIRTH_DATE] allí",
+        "mein Telefon 555-0142 ist neu": "mein Telefon [PHONE] ist neu",
+        "su teléfono 555-0142 es nuevo": "su teléfono [PHONE] es nuevo",
+        "son passeport 731904265 expire": "son passeport [NATIONAL_ID] expire",
+    }
+    clean = [
+        "das Fest war am 23.04.1971 in Ulm",
+        "il est paru le 14/03/1985 ici",
+        "se firmó el 17/06/1990 allí",
+        "die Rechnung 555-0142 ist neu",
+        "la facture 731904265 expire",
+    ]
+    redacted = redact_documents(documents([*cases, *clean]), detector)
+    assert_rows(redacted, "doc_id text", enumerate([*cases.values(), *clean]))
+
+
 def test_very_long_texts_and_runs_are_searched_to_their_end(detector):
     runs = ["a" * 10**6, "7" * 10**6, "+1" + " " * 10**6, "1.2.3." + "9" * 10**4]
     bodies = [prose(0, 200_000), *runs]
