@@ -8,15 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.facts import compare_facts
-from starwright.operators.lookup import lookup
-from starwright.operators.star import Star
-from starwright.schemas import ENTRY
+from starwright.operators.lookup import lookup, measured
+from starwright.operators.star import Star, with_keys
+from starwright.schemas import COUNTRY, DATE, ENTRY, EVENT, Dimension
+from starwright.sources.scratch import materialize
 
 
 def fact_support(star: Star, silver: DataFrame) -> DataFrame:
-    """Every fact by business keys, with its medal and the number of its ``silver_rows``."""
-    counted = lookup(star.flatten(ENTRY), silver.groupBy(*ENTRY).count(), ENTRY, null_safe=True)
-    return counted.select(*ENTRY, "medal", F.coalesce("count", F.lit(0)).alias("silver_rows"))
+    """Every fact by business keys, with its medal and the number of its ``silver_rows``.
+
+    The texts among the business keys are shuffled as numbers. The surrogate keys would not do for
+    that, because a member may be stored under several.
+    """
+    codes = {which: _codes(star.dimension(which), which) for which in (DATE, EVENT, COUNTRY)}
+
+    def coded(which: Dimension) -> DataFrame:
+        members, text = star.dimension(which), which.business_key
+        if which not in codes:
+            return members
+        numbered = members.join(codes[which].withColumnRenamed(which.key, "code"), text)
+        return measured(numbered.select(which.key, F.col("code").alias(text)))
+
+    entry = F.struct("id", *(F.col(which.business_key).alias(which.key) for which in codes))
+    facts = replace(star, dimension=coded).flatten(ENTRY).select(entry.alias("entry"), "medal")
+
+    rows = with_keys(silver.select(*ENTRY), codes)
+    for which in codes:
+        # A text that no member has belongs to no fact, and must not pass for a null.
+        rows = rows.where(F.col(which.business_key).isNull() | F.col(which.key).isNotNull())
+    counts = rows.groupBy(F.struct("id", *(which.key for which in codes)).alias("entry")).count()
+
+    counted = lookup(measured(facts), counts, ["entry"]).select("entry.*", "medal", "count")
+    texts = [which.business_key for which in codes]
+    named = Star(fact=lambda: measured(counted), dimension=codes.get).flatten(texts)
+    return named.select(*ENTRY, "medal", F.coalesce("count", F.lit(0)).alias("silver_rows"))
+
+
+def _codes(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A key map with a number of its own for each business key but null."""
+    distinct = members.select(dimension.business_key).dropna().distinct()
+    return materialize(distinct.withColumn(dimension.key, F.monotonically_increasing_id()))
 
 
 def changes_since(earlier_fact: DataFrame, star: Star) -> DataFrame:

@@ -75,7 +75,8 @@ def assign_keys(new_members: DataFrame, dimension: Dimension, greatest: int) ->
 
 def member_changes(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> MemberChanges:
     """Compare the members of ``silver`` with those stored. Only the new ones are sorted."""
-    members = materialize(split_members(stored, silver, dimension))
+    unstored = [name for name in dimension.recency if name not in stored.columns]
+    members = materialize(split_members(stored, silver, dimension).drop(*unstored))
     tallied = stack(members.select("is_new", "is_changed"), stored.select(dimension.key))
     new, changed, greatest = tallied.agg(
         F.count_if("is_new"), F.count_if("is_changed"), F.coalesce(F.max(dimension.key), F.lit(0))
@@ -86,10 +87,13 @@ def member_changes(stored: DataFrame, silver: DataFrame, dimension: Dimension) -
     return MemberChanges(members, range(greatest + 1, greatest + new + 1), changed)
 
 
-def apply_members(stored: DataFrame, changes: MemberChanges, dimension: Dimension) -> DataFrame:
-    """The ``stored`` rows overwritten and the new members added. No key changes and no row goes.
+def apply_members(
+    stored: DataFrame, changes: MemberChanges, dimension: Dimension
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows overwritten, and the new members. No key changes and no row goes.
 
-    Every stored row of a changed business key is overwritten, even if there are several.
+    Every stored row of a changed business key is overwritten, even if there are several. The new
+    members come apart because they are in key order already.
     """
     business_key, key = dimension.business_key, dimension.key
     kept, values = stored, _stored_values(stored, dimension)
@@ -101,7 +105,7 @@ def apply_members(stored: DataFrame, changes: MemberChanges, dimension: Dimensio
             .select(key, business_key, choose("offered", values).alias("kept"))
             .select(key, business_key, "kept.*")
         )
-    return kept.unionByName(changes.members.where("is_new").select(*stored.columns))
+    return kept, changes.members.where("is_new").select(*stored.columns)
 
 
 def overwritten_keys(stored: DataFrame, changes: MemberChanges, dimension: Dimension) -> DataFrame:

@@ -14,6 +14,7 @@ from starwright.operators.dimensions import (
     overwritten_keys,
     split_members,
 )
+from starwright.operators.frames import stack
 from starwright.operators.star import key_map
 from starwright.schemas import ATHLETE, COUNTRY, DATE, EVENT, Dimension
 from starwright.sources.buckets import BucketedTable
@@ -53,8 +54,9 @@ def merge_dimension(
     if batch is not None:
         notes["batch"] = batch
     if not table.exists():
-        members = assign_keys(split_members(stored, silver, dimension), dimension, greatest=0)
-        table.rewrite(members.select(*stored.columns), **notes)
+        members = split_members(stored, silver, dimension).select(*stored.columns)
+        members = assign_keys(members, dimension, greatest=0)
+        table.rewrite_buckets((), stored, settled=members, **notes)
         return members.select(dimension.business_key, dimension.key)
 
     changes = member_changes(stored, silver, dimension)
@@ -64,8 +66,10 @@ def merge_dimension(
     elif changes.changed:
         buckets |= table.buckets_of(overwritten_keys(stored, changes, dimension))
     if buckets:
-        merged = apply_members(table.read_buckets(buckets), changes, dimension)
-        table.rewrite_buckets(buckets, merged, **notes)
+        changed = changes.members.where("is_changed")
+        touched, settled = table.sift_buckets(buckets, changed, [dimension.business_key])
+        overwritten, added = apply_members(touched, changes, dimension)
+        table.rewrite_buckets(buckets, overwritten, stack(settled, added), **notes)
     elif notes:
         table.note(**notes)
     return changes.members.select(dimension.business_key, dimension.key)

@@ -6,7 +6,7 @@ of a dimension, lie in the latest buckets, and a daily run leaves all the others
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Any
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.operators.sizing import scatter
+from starwright.operators.frames import stack
+from starwright.operators.sieve import sift
+from starwright.operators.sizing import fits_broadcast, scatter
 from starwright.sources.snapshots import WHOLE, Table
 
 # Bucket numbers wrap around here, which bounds the number of folders whatever the keys are.
@@ -27,6 +29,9 @@ KEYLESS = MAX_BUCKETS
 ROWS_PER_PIECE = 250_000
 _PIECE = "_piece"
 
+# A rewrite that spares rows the shuffle adds a file to their bucket. Beyond this, they are merged.
+FILES_PER_BUCKET = 4
+
 
 @dataclass(frozen=True)
 class KeySpan:
@@ -87,6 +92,19 @@ class BucketedTable(Table):
         stored = self.read_buckets(buckets)
         return stored.withColumn(_PIECE, F.floor(scatter(stored) / ROWS_PER_PIECE))
 
+    def sift_buckets(
+        self, buckets: Collection[int], changes: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """``read_buckets`` in two parts: the rows that ``changes`` may concern, and settled ones.
+
+        No row is settled in buckets that are small, in many files or not yet divided up.
+        """
+        stored = self.read_buckets(buckets)
+        is_splintered = len(stored.inputFiles()) > FILES_PER_BUCKET * len(buckets)
+        if is_splintered or WHOLE in self.snapshot().folders or fits_broadcast(stored):
+            return stored, stored.limit(0)
+        return sift(stored, changes, keys)
+
     def span_of(self, rows: DataFrame) -> KeySpan:
         """The part of the table in which the keys of ``rows`` belong."""
         key = F.col(self._key)
@@ -97,13 +115,22 @@ class BucketedTable(Table):
     def read_span(self, span: KeySpan) -> DataFrame:
         return self.read_buckets(span.buckets).where(span.covers)
 
-    def rewrite_buckets(self, buckets: Collection[int], rows: DataFrame, **notes: Any) -> None:
+    def rewrite_buckets(
+        self,
+        buckets: Collection[int],
+        rows: DataFrame,
+        settled: DataFrame | None = None,
+        **notes: Any,
+    ) -> None:
         """Replace what ``read_buckets`` gave by ``rows``. This also divides up an adopted table.
 
-        Rebalancing keeps files few while still spreading a large bucket over many tasks.
+        Rebalancing keeps files few while still spreading a large bucket over many tasks. Further
+        rows that are ``settled`` lie together by bucket already, and are written without a shuffle.
         """
         apart = [self.partition_column, *({_PIECE} & set(rows.columns))]
         placed = rows.withColumn(self.partition_column, self._bucket()).hint("rebalance", *apart)
+        if settled is not None:
+            placed = stack(placed, settled.withColumn(self.partition_column, self._bucket()))
         notes[self._width_note] = self._width()
         self.swap_partitions({WHOLE, *buckets}, placed, **notes)
 

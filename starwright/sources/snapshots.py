@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starwright.sources.catalog import CatalogEntry, Partitions
-from starwright.sources.storage import Folder, unmarked_writer
+from starwright.sources.storage import Folder, compact_writer, unmarked_writer
 
 # The partition number of a folder that holds a table's rows without any partitioning.
 WHOLE = -1
@@ -126,7 +126,7 @@ class Table:
         before, column, name = self.snapshot(), self.partition_column, uuid.uuid4().hex
         schema, folder = self._schema_in(before), f"{self._home.path}/data/{name}"
         placed = rows.to(StructType([*schema, rows.schema[column]]))
-        placed.write.partitionBy(column).parquet(folder)
+        compact_writer(placed).partitionBy(column).parquet(folder)
         written = {
             int(entry.removeprefix(f"{column}=")): f"{folder}/{entry}"
             for entry in self._partitions_in(name)

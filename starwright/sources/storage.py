@@ -10,9 +10,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that compresses with Zstandard, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)
+
+
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds no ``_SUCCESS`` file, for a folder that nobody knows until it is whole."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    return compact_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 class Folder:
