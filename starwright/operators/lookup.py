@@ -17,6 +17,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.sieve import sift
 from starwright.operators.sizing import fits_broadcast, scatter, shuffle_partitions
 from starwright.sources.scratch import materialize
 
@@ -123,16 +124,10 @@ def lookup(
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A part of ``table`` that holds all its rows whose ``keys`` occur in ``batch``.
 
-    When few keys meet a large table, the other rows are dropped as they are scanned and never reach
-    a shuffle. In all other cases the part is the whole table. Spark takes a few key columns to be
-    far smaller than they are, so unless the whole batch is small they are written out and measured.
+    Nearly all other rows of a large table are dropped as they are scanned and never reach a
+    shuffle, even if the batch is too large to broadcast. A small table is returned whole.
     """
-    if fits_broadcast(table):
-        return table
-    wanted = batch.select(*keys).distinct()
-    if not fits_broadcast(batch) and not fits_broadcast(wanted := materialize(wanted)):
-        return table
-    return lookup(table, wanted, keys, "left_semi", null_safe=True)
+    return table if fits_broadcast(table) else sift(table, batch, keys)[0]
 
 
 def measured(table: DataFrame) -> DataFrame:

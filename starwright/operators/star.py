@@ -8,12 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.latest import greatest_per_key
 from starwright.operators.lookup import Skew, lookup
-from starwright.schemas import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, Dimension
+from starwright.operators.sizing import fits_broadcast
+from starwright.schemas import ATHLETE, COUNTRY, DATE, DIMENSIONS, EVENT, GRAIN, Dimension
 
 # Per dimension, a frame with one surrogate key for each business key.
 KeyMaps = Mapping[Dimension, DataFrame]
 
+# Of two rows about one entry, the greater in these columns gives the medal.
+RULING = ("load_no", "medal")
+
 # Only the large dimensions may need a shuffle, so they are joined while the rows are narrowest.
 _SMALL_TO_LARGE = (DATE, COUNTRY, EVENT, ATHLETE)
 
@@ -34,6 +39,26 @@ def with_keys(silver: DataFrame, key_maps: KeyMaps) -> DataFrame:
     return rows
 
 
+def ruling_results(silver: DataFrame, key_maps: KeyMaps) -> DataFrame:
+    """Per four keys, the ``RULING`` columns of the greatest row. Every athlete must be mapped.
+
+    The join by athlete brings the rows of an entry together, so they are reduced there without
+    another shuffle. The rows of frequent athletes stay spread out and get their keys by broadcast.
+    """
+    others = {which: keys for which, keys in key_maps.items() if which != ATHLETE}
+    athletes, member = key_maps[ATHLETE], ATHLETE.business_key
+
+    def reduced(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        keyed = with_keys(rows, others).join(keys, member, "left")
+        return greatest_per_key(keyed, [member, *GRAIN], RULING).drop(member)
+
+    salts = None if fits_broadcast(athletes) else Skew(silver).salts(member)
+    if salts is None:
+        return reduced(silver, athletes)
+    frequent = reduced(silver.where(salts > 1), F.broadcast(athletes.where(salts > 1)))
+    return reduced(silver.where(salts == 1), athletes).unionByName(frequent)
+
+
 def date_keys(silver: DataFrame, key_maps: KeyMaps) -> DataFrame:
     """The date keys that the rows of ``silver`` get, null included."""
     return with_keys(silver.select(DATE.business_key).distinct(), {DATE: key_maps[DATE]})

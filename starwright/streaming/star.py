@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.operators.frames import stack
-from starwright.operators.latest import greatest_per_key, outranking
-from starwright.operators.lookup import lookup, narrowed
+from starwright.operators.latest import outranking
+from starwright.operators.lookup import lookup, measured, narrowed
+from starwright.operators.sieve import sift
 from starwright.operators.silver import to_silver
-from starwright.operators.star import KeyMaps, Star, key_map, with_keys
+from starwright.operators.star import RULING, KeyMaps, Star, key_map, ruling_results
 from starwright.plans.dimensions import merge_dimension
 from starwright.schemas import (
     ALL_MEMBER_COLUMNS,
@@ -29,9 +30,6 @@ from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize
 from starwright.streaming.feeds import MicroBatch, for_each_batch
 
-# Of two rows about one entry, the greater in these columns gives the medal.
-_RULING = ("load_no", "medal")
-
 
 def live_dimension(lake: Lakehouse, dimension: Dimension) -> BucketedTable:
     """The table of ``maintain_dimension``."""
@@ -89,19 +87,24 @@ def _merge_members(
 def _merge_facts(
     table: BucketedTable, silver: DataFrame, key_maps: KeyMaps, batch: MicroBatch
 ) -> None:
-    """Compare the batch with the stored facts of its own keys; rewrite only dates that change."""
-    offered = with_keys(silver, key_maps).select(*table.schema.names)
+    """Compare the batch with the stored facts of its own keys; rewrite only dates that change.
+
+    A few late rows touch nearly every date, so the facts that they leave alone are not shuffled.
+    """
+    offered = ruling_results(silver, key_maps)
     if not table.exists():
-        table.rewrite(greatest_per_key(offered, GRAIN, _RULING), **batch.notes)
+        table.rewrite(offered, **batch.notes)
         return
 
     offered = materialize(offered)
-    stored = narrowed(table.read_span(table.span_of(offered)), offered, GRAIN)
-    changes = materialize(outranking(offered, stored, GRAIN, _RULING).drop("outranked"))
+    stored = measured(narrowed(table.read_span(table.span_of(offered)), offered, GRAIN))
+    contested, unopposed = sift(offered, stored, GRAIN)
+    winners = materialize(outranking(contested, stored, GRAIN, RULING).drop("outranked"))
+    changes = stack(unopposed, winners)
     if buckets := table.buckets_of(changes):
-        keys = changes.select(*GRAIN)
-        kept = lookup(table.read_buckets(buckets), keys, GRAIN, "left_anti", null_safe=True)
-        table.rewrite_buckets(buckets, stack(kept, changes), **batch.notes)
+        touched, settled = table.sift_buckets(buckets, winners, GRAIN)
+        kept = lookup(touched, winners.select(*GRAIN), GRAIN, "left_anti", null_safe=True)
+        table.rewrite_buckets(buckets, stack(kept, changes), settled, **batch.notes)
     else:
         table.note(**batch.notes)
 
