@@ -9,6 +9,7 @@ from starwright.functions.aggregates import total
 from starwright.functions.dates import calendar_date, is_fixed_width_date_id
 from starwright.operators.lookup import Skew, lookup, measured
 from starwright.operators.marks import is_above, marks_by_load, stored_mark
+from starwright.operators.sieve import sift
 from starwright.schemas import RESULT_COLUMNS, SOURCE_ENTRY
 from starwright.sources.inputs import SOURCE_TABLE, read_marks, read_source
 from starwright.sources.scratch import materialize
@@ -59,10 +60,7 @@ def missed_rows(source: DataFrame) -> DataFrame:
     missed = materialize(rows.where(~extracted))
 
     # Only the extracted rows of missed entries matter, which spares shuffling the whole source.
-    entries = missed.select(*SOURCE_ENTRY).distinct()
-    rivals = lookup(
-        rows.where(extracted), entries, SOURCE_ENTRY, "left_semi", null_safe=True, skew=Skew(source)
-    )
+    rivals, _ = sift(rows.where(extracted), missed, SOURCE_ENTRY)
     rivals = measured(rivals.select(*RESULT_COLUMNS).distinct())
     known_entries = rivals.select(*SOURCE_ENTRY).distinct().withColumn("known", F.lit(True))
 
