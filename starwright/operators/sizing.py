@@ -1,16 +1,21 @@
-"""What is known about a frame without running it: its size, and how to scatter its rows.
+"""What can cheaply be known about a frame: its size, and how to scatter its rows.
 
 PySpark has no public way to ask about a frame's plan, so this module alone asks the JVM.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The plan nodes after which every row still stems from one row of their input.
 _ROW_BY_ROW = ("Project", "Filter", "Generate", "SubqueryAlias")
 
+# About what a number or a short text takes in a row that Spark holds in memory.
+_BYTES_PER_VALUE = 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
@@ -35,6 +40,14 @@ def scatter(rows: DataFrame) -> Column:
     return F.spark_partition_id()
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many partitions of the session's advisory size ``rows`` fill in memory. Counts them."""
+    spark = rows.sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    return math.ceil(rows.count() * len(rows.columns) * _BYTES_PER_VALUE / size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

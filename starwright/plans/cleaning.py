@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.grouping import summarized
 from starwright.operators.silver import flag_faults, has_fault, to_silver
 from starwright.schemas import RESULT_COLUMNS
 from starwright.session import side_by_side
@@ -17,14 +18,16 @@ def remove_repeats(lake: Lakehouse, source: DataFrame) -> DataFrame:
 
     A correction differs from what it corrects in some column, so both are kept.
     """
-    table = lake.table("silver", "distinct_records")
-    table.replace(
-        source.groupBy(*RESULT_COLUMNS).agg(
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RESULT_COLUMNS).agg(
             F.count("*").alias("copies"),
             F.min("load_no").alias("first_load_no"),
             F.max("load_no").alias("last_load_no"),
         )
-    )
+
+    table = lake.table("silver", "distinct_records")
+    table.replace(summarized(source, RESULT_COLUMNS, counted))
     return table.read()
 
 
