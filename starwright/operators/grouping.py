@@ -15,17 +15,21 @@ from starwright.operators.sizing import tasks_to_hold
 
 
 def summarized(
-    rows: DataFrame, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    growth: int = 1,
 ) -> DataFrame:
     """``summarize(rows)``, for a summary that never combines rows of different ``keys``.
 
-    The rows are first dealt to as many tasks as it takes to hold them. Those of frequent keys are
-    not, so that they still shrink before they are shuffled. ``rows`` is scanned several times.
+    The rows are first dealt to as many tasks as it takes to hold them, or ``growth`` times as many
+    for a summary that widens them. Those of frequent keys are not, so that they still shrink before
+    they are shuffled. ``rows`` is scanned several times.
     """
     tasks = tasks_to_hold(rows)
     if tasks <= 1:
         return summarize(rows)
-    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(tasks * growth, rows.sparkSession.sparkContext.defaultParallelism)
     salts = Skew(rows).salts(*keys)
     if salts is None:
         return summarize(rows.repartition(tasks, *keys))

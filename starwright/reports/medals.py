@@ -13,6 +13,7 @@ from starwright.functions.aggregates import total
 from starwright.functions.measures import is_medal, medal_counts
 from starwright.functions.nulls import none_null
 from starwright.operators.frames import with_blank_rows
+from starwright.operators.grouping import summarized
 from starwright.operators.latest import least_per_key
 from starwright.operators.lookup import lookup
 from starwright.operators.star import Star
@@ -105,18 +106,35 @@ def medal_rollup(star: Star) -> DataFrame:
     """Entries, medal rows and distinct athletes by year, sport and nation, with all subtotals.
 
     ``depth`` says how many of the three are grouped by, which tells a subtotal from a null member.
+    An athlete's first row in each group is marked, so that distinct athletes are plain sums.
     """
     levels, measures = ("year", "sport", "noc"), ("entries", "medal_rows", "athletes")
+    career = Window.partitionBy("id").orderBy(*levels)
+    groups = [F.struct("id", *levels[:depth]) for depth in range(len(levels) + 1)]
+    firsts = {
+        f"first_at_{depth}": F.col("id").isNotNull() & ~F.lag(group).over(career).eqNullSafe(group)
+        for depth, group in enumerate(groups)
+    }
+
+    def per_athlete(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*levels, "id")
+            .agg(F.count("*").alias("entries"), F.count_if(is_medal()).alias("medal_rows"))
+            .withColumns({name: is_first.cast("int") for name, is_first in firsts.items()})
+        )
+
+    facts = materialize(star.flatten([*levels, "id"]).select(*levels, "id", "medal"))
+    depth = len(levels) - F.bit_count(F.grouping_id())
     subtotals = (
-        star.flatten([*levels, "id"])
-        .groupBy(*levels, "id")
-        .agg(F.count("*").alias("entries"), F.count_if(is_medal()).alias("medal_rows"))
+        summarized(facts, ["id"], per_athlete, growth=len(groups))
+        .groupBy(*levels)
+        .agg(*(F.sum(name).alias(name) for name in ("entries", "medal_rows", *firsts)))
         .rollup(*levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            depth.alias("depth"),
             F.sum("entries").alias("entries"),
             F.sum("medal_rows").alias("medal_rows"),
-            F.count_distinct("id").alias("athletes"),
+            F.get(F.array(*map(F.sum, firsts)), depth).alias("athletes"),
         )
     )
     # A rollup of no rows has no grand total, but the report has one.
