@@ -31,7 +31,7 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
     Null matches null. The first part may hold some rows too many, so an exact match has to follow.
     """
     if fits_broadcast(wanted):
-        listed = F.broadcast(wanted.select(F.struct(*keys).alias("_wanted")))
+        listed = F.broadcast(wanted.select(F.struct(*keys).alias("_wanted")).distinct())
         matches = F.struct(*keys) == F.col("_wanted")
         return rows.join(listed, matches, "left_semi"), rows.join(listed, matches, "left_anti")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.facts import INSERTED, apply_changes, fact_changes
 from starwright.operators.frames import stack
-from starwright.operators.star import KeyMaps, date_keys, with_keys
+from starwright.operators.star import KeyMaps, date_keys, ruling_results, with_keys
 from starwright.schemas import ENTRY, GRAIN
 from starwright.sources.inputs import read_as_silver, read_star
 from starwright.sources.lakehouse import Lakehouse
@@ -17,21 +17,31 @@ from starwright.sources.scratch import materialize
 
 
 def merge_fact(
-    lake: Lakehouse, silver: DataFrame, key_maps: KeyMaps | None = None, **notes: Any
+    lake: Lakehouse,
+    silver: DataFrame,
+    key_maps: KeyMaps | None = None,
+    *,
+    all_known: bool = False,
+    **notes: Any,
 ) -> DataFrame:
     """Merge ``silver`` into the fact, creating it if need be, and return what changed.
 
     Without ``key_maps`` the keys come from the dimensions as they stand. Only the facts of silver's
-    dates are compared, and only the buckets with a real change are rewritten.
+    dates are compared, and only the buckets with a real change are rewritten. If silver's members
+    are ``all_known``, as after an upsert of the dimensions, new dates take one shuffle less.
     """
     table, key_maps = lake.fact, key_maps or lake.star().key_maps()
     table.register()
     span = table.span_of(date_keys(silver, key_maps))
     stored = table.read_span(span)
-    changes = fact_changes(stored, with_keys(silver, key_maps))
-    if not table.exists() or (span.buckets and stored.isEmpty()):
-        # A daily run brings only new dates, so there is nothing to compare and all is inserted.
-        added = stack(table.carry_over(span.buckets), changes.drop("action"))
+    # A daily run brings only new dates, so there is nothing to compare and all is inserted.
+    only_inserts = not table.exists() or (span.buckets and stored.isEmpty())
+    if only_inserts and all_known:
+        changes = ruling_results(silver, key_maps)
+    else:
+        changes = fact_changes(stored, with_keys(silver, key_maps))
+    if only_inserts:
+        added = stack(table.carry_over(span.buckets), changes.select("medal", *GRAIN))
         table.rewrite_buckets(span.buckets, added, **notes)
         return table.read_span(span).withColumn("action", F.lit(INSERTED))
 

@@ -81,7 +81,7 @@ def _load_batch(lake: Lakehouse, batch: int, on_conflict: OnConflict) -> None:
         return merge_dimension(lake.dimension(dimension), recent, dimension, batch, on_conflict)
 
     key_maps = side_by_side(lake.spark, merge_members, DIMENSIONS)
-    merge_fact(lake, silver, key_maps, batch=batch)
+    merge_fact(lake, silver, key_maps, all_known=True, batch=batch)
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
