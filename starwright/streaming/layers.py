@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.operators.frames import stack
+from starwright.operators.grouping import summarized
+from starwright.operators.lookup import measured
 from starwright.operators.silver import to_silver
 from starwright.plans.ingest import load_deliveries
 from starwright.schemas import RESULT_COLUMNS, SILVER_SCHEMA, schema_of
@@ -52,12 +54,15 @@ def append_new_records(
     """Append each distinct record to bronze once, however far apart its copies arrive."""
     table = distinct_bronze(lake)
 
+    def unseen(rows: DataFrame) -> DataFrame:
+        records = rows.groupBy(*RESULT_COLUMNS).agg(F.count("seen").alias("seen"))
+        return records.where(F.col("seen") == 0)
+
     def append(rows: DataFrame, batch: MicroBatch) -> None:
         if batch.is_in(table):
             return
-        seen = history_of(table, rows).withColumn("seen", F.lit(True))
-        records = stack(rows, seen).groupBy(*RESULT_COLUMNS).agg(F.count("seen").alias("seen"))
-        append_batch(table, batch, records.where(F.col("seen") == 0))
+        seen = measured(history_of(table, rows)).withColumn("seen", F.lit(True))
+        append_batch(table, batch, summarized(stack(rows, seen), RESULT_COLUMNS, unseen))
 
     return for_each_batch(arrivals.select(*RESULT_COLUMNS), lake, "distinct_bronze", append, every)
 
