@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.measures import MEDALS
 from starwright.functions.nulls import none_null
-from starwright.operators.lookup import Skew, lookup
+from starwright.operators.lookup import lookup
+from starwright.operators.standing import standing_join
 from starwright.sources.inputs import read_as_silver
 from starwright.sources.scratch import materialize
 
@@ -42,26 +43,32 @@ def strength_scores(silver: DataFrame, iterations: int = 10, damping: float = 0.
             *entries.columns, "rate", _own_inflow().alias("from_unit_base")
         )
     )
-    skew = Skew(medallists)
-
-    def received(base: float, passed_on: DataFrame | None) -> DataFrame:
-        """What each medallist gets out of everyone's ``base`` and what medallists ``passed_on``."""
-        rows, amount = medallists.where(F.col("level") > 0), base * F.col("from_unit_base")
-        if passed_on is not None:
-            rows, amount = lookup(rows, passed_on, ["contest"], skew=skew), amount + _own_inflow()
-        return rows.groupBy("id").agg(F.sum(amount).alias("received"))
-
-    # Scores add up to 1, so whatever does not travel along a link makes up the next base.
-    travels_per_unit_base = _travelling(from_unit_base)
-    base, passed_on = 1 / athlete_count, None
-    next_base = (1 - base * travels_per_unit_base) / athlete_count
-    for _ in range(iterations - 1):
-        senders = lookup(medallists, received(base, passed_on), ["id"], "inner", skew=skew)
-        base, passed_on = next_base, materialize(_inflows(senders, F.expr("received * rate")))
-        next_base = (1 - base * travels_per_unit_base - _travelling(passed_on)) / athlete_count
+    winners = medallists.where(F.col("level") > 0).drop("rate")
+
+    with (
+        standing_join(winners, "contest") as winners_with,
+        standing_join(medallists.drop("from_unit_base"), "id") as medallists_with,
+    ):
+
+        def received(base: float, passed_on: DataFrame | None) -> DataFrame:
+            """What each medallist gets of everyone's ``base`` and what medallists ``passed_on``."""
+            rows, amount = winners, base * F.col("from_unit_base")
+            if passed_on is not None:
+                rows, amount = winners_with(passed_on), amount + _own_inflow()
+            return rows.groupBy("id").agg(F.sum(amount).alias("received"))
+
+        # Scores add up to 1, so whatever does not travel along a link makes up the next base.
+        travels_per_unit_base = _travelling(from_unit_base)
+        base, passed_on = 1 / athlete_count, None
+        next_base = (1 - base * travels_per_unit_base) / athlete_count
+        for _ in range(iterations - 1):
+            senders = medallists_with(received(base, passed_on))
+            base, passed_on = next_base, materialize(_inflows(senders, F.expr("received * rate")))
+            next_base = (1 - base * travels_per_unit_base - _travelling(passed_on)) / athlete_count
+        gains = materialize(received(base, passed_on))
 
     score = next_base + F.coalesce("received", F.lit(0.0))
-    return athletes.join(received(base, passed_on), "id", "left").select("id", score.alias("score"))
+    return athletes.join(gains, "id", "left").select("id", score.alias("score"))
 
 
 def _entries(silver: DataFrame) -> DataFrame:
@@ -77,7 +84,8 @@ def _entries(silver: DataFrame) -> DataFrame:
 def _passing_rates(entries: DataFrame, damping: float) -> DataFrame:
     """Per athlete, the ``rate``: what they pass along each of their links per unit of score."""
     above = [F.count_if(F.col("level") > level) for level in (0, *_LEVELS.values())]
-    podiums = materialize(entries.groupBy("contest").agg(F.array(*above).alias("above")))
+    winners = entries.where(F.col("level") > 0)
+    podiums = materialize(winners.groupBy("contest").agg(F.array(*above).alias("above")))
     links = F.sum(F.get("above", F.col("level")))
     rate = F.coalesce(F.try_divide(F.lit(damping), links), F.lit(0.0))
     return materialize(
