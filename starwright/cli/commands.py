@@ -20,7 +20,7 @@ from starwright.plans.silver import rebuild_silver
 from starwright.plans.warehouse import run_warehouse
 from starwright.schemas import ATHLETE, SOURCE_SCHEMA
 from starwright.session import build_session
-from starwright.sources.lakehouse import DATES_PER_BUCKET, MEMBERS_PER_BUCKET, Lakehouse
+from starwright.sources.lakehouse import DATES_PER_BUCKET, Lakehouse
 from starwright.streaming import boards, layers, star
 from starwright.streaming.feeds import watch_parquet
 
@@ -163,8 +163,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument(
         "--members-per-bucket",
         type=int,
-        default=MEMBERS_PER_BUCKET,
-        help="the partition width of a new dimension",
+        help="the partition width of a new dimension; by default it follows the first load",
     )
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--source-path", help="read this Parquet data instead of the loaded files")

@@ -15,26 +15,31 @@ from pyspark.sql import functions as F
 from starwright.operators.frames import stack
 from starwright.operators.lookup import lookup, measured, narrowed
 from starwright.operators.numbering import number_rows
+from starwright.operators.sizing import fits_broadcast
 from starwright.schemas import RECENCY, Dimension
 from starwright.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class MemberChanges:
-    """What a merge does: ``members`` has every offered member with its key, old or new."""
+    """What a merge does: ``members`` has every offered member with its key, old or new.
+
+    The changed members are ``stored_once`` if each has a single stored row, and that has a key.
+    """
 
     members: DataFrame
     new_keys: range
     changed: int
+    stored_once: bool
 
 
 def split_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per business key of ``silver``, with the values of its most recent row.
 
-    Known members carry their smallest stored key, and ``is_changed`` if they would overwrite any
-    stored row; for the others the key is null and ``is_new`` is true. Equally recent rows are
-    decided by their values, so the input order never matters. One aggregation over both tables
-    both reduces and matches, with no join for a hot key to skew.
+    Known members carry their smallest stored key, and ``is_changed`` if they would overwrite any of
+    their ``stored_rows``; for the others the key is null and ``is_new`` is true. Equally recent
+    rows are decided by their values, so the input order never matters. One aggregation over both
+    tables both reduces and matches, with no join for a hot key to skew.
     """
     business_key, key = dimension.business_key, dimension.key
     ranked = [*dimension.recency, *dimension.values]
@@ -56,11 +61,12 @@ def split_members(stored: DataFrame, silver: DataFrame, dimension: Dimension) ->
         .agg(
             F.max("latest").alias("latest"),
             F.min(key).alias(key),
+            F.count("held").alias("stored_rows"),
             least.alias("least"),
             (least != greatest).alias("is_divided"),
         )
         .where(F.col("latest").isNotNull())
-        .select(key, business_key, "latest.*", "least", "is_divided")
+        .select(key, business_key, "latest.*", "stored_rows", "least", "is_divided")
         .withColumns({"is_new": F.col(key).isNull(), "is_changed": is_changed.eqNullSafe(True)})
         .drop("least", "is_divided")
     )
@@ -77,14 +83,18 @@ def member_changes(stored: DataFrame, silver: DataFrame, dimension: Dimension) -
     """Compare the members of ``silver`` with those stored. Only the new ones are sorted."""
     unstored = [name for name in dimension.recency if name not in stored.columns]
     members = materialize(split_members(stored, silver, dimension).drop(*unstored))
-    tallied = stack(members.select("is_new", "is_changed"), stored.select(dimension.key))
-    new, changed, greatest = tallied.agg(
-        F.count_if("is_new"), F.count_if("is_changed"), F.coalesce(F.max(dimension.key), F.lit(0))
+    offered = members.select("is_new", "is_changed", "stored_rows")
+    tallied = stack(offered, stored.select(dimension.key))
+    new, changed, irregular, greatest = tallied.agg(
+        F.count_if("is_new"),
+        F.count_if("is_changed"),
+        F.count_if(F.expr("is_changed AND (is_new OR stored_rows > 1)")),
+        F.coalesce(F.max(dimension.key), F.lit(0)),
     ).first()
     if new:
         added = assign_keys(members.where("is_new"), dimension, greatest)
         members = members.where("NOT is_new").unionByName(added)
-    return MemberChanges(members, range(greatest + 1, greatest + new + 1), changed)
+    return MemberChanges(members, range(greatest + 1, greatest + new + 1), changed, not irregular)
 
 
 def apply_members(
@@ -92,13 +102,17 @@ def apply_members(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``stored`` rows overwritten, and the new members. No key changes and no row goes.
 
-    Every stored row of a changed business key is overwritten, even if there are several. The new
-    members come apart because they are in key order already.
+    Every stored row of a changed business key must be given and is overwritten, even if there are
+    several. The new members come apart because they are in key order already.
     """
     business_key, key = dimension.business_key, dimension.key
     kept, values = stored, _stored_values(stored, dimension)
-    if changes.changed:
-        offers = changes.members.where("is_changed").select(business_key, values.alias("offered"))
+    changed = changes.members.where("is_changed")
+    if changes.stored_once and not fits_broadcast(changed) and stored.count() == changes.changed:
+        # Each of the rows gives way to one changed member, which carries its key already.
+        kept = changed.select(*stored.columns)
+    elif changes.changed:
+        offers = changed.select(business_key, values.alias("offered"))
         choose = F.greatest if _keeps_recency(stored, dimension) else F.coalesce
         kept = (
             lookup(stored, measured(offers), [business_key], null_safe=True)
@@ -110,6 +124,8 @@ def apply_members(
 
 def overwritten_keys(stored: DataFrame, changes: MemberChanges, dimension: Dimension) -> DataFrame:
     """The keys of all ``stored`` rows of the changed members."""
+    if changes.stored_once:
+        return changes.members.where("is_changed").select(dimension.key)
     member = dimension.business_key
     changed = measured(changes.members.where("is_changed").select(member))
     return lookup(stored, changed, [member], "left_semi", null_safe=True).select(dimension.key)

@@ -36,7 +36,9 @@ def is_above(mark: Column | str | None) -> Column:
 
 def next_mark(source: DataFrame, mark: str | None) -> str | None:
     """The greatest ``date_id`` above ``mark``; None if nothing is waiting."""
-    return source.where(is_above(mark)).agg(F.max("date_id")).first()[0]
+    # Hashing away the repeats is several times faster than comparing the text of every row.
+    dates = source.where(is_above(mark)).select("date_id").distinct()
+    return dates.agg(F.max("date_id")).first()[0]
 
 
 def rows_between(source: DataFrame, lower: str | None, upper: str) -> DataFrame:

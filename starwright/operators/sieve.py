@@ -6,7 +6,7 @@ applied by a broadcast join, so the rows that it rules out reach no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +42,34 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
 
     def placed(frame: DataFrame) -> DataFrame:
         block = F.pmod(F.shiftright("_hash", 32), F.lit(blocks))
-        return frame.withColumn("_hash", hashed).withColumn("_block", block)
-
-    words = (F.expr(f"bit_or(IF(word = {n}, mask, 0L))") for n in range(_WORDS_PER_BLOCK))
-    bits = materialize(
-        placed(wanted)
-        .selectExpr("_block", f"{_WORD} AS word", f"{_MASK} AS mask")
-        .groupBy("_block")
-        .agg(F.array(*words).alias("_words"))
-    )
+        place = {"_block": block, "_word": F.expr(_WORD), "_mask": F.expr(_MASK)}
+        return frame.withColumn("_hash", hashed).withColumns(place)
+
+    return _sift_by_bits(rows, wanted, placed)
+
+
+def sift_dense(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``sift`` by a ``key`` of consecutive whole numbers, each of which gets a bit of its own.
+
+    While all keys lie between 0 and ``MAX_BITS``, both excluded, no row too many comes through.
+    """
+    if fits_broadcast(wanted):
+        return sift(rows, wanted, [key])
+    bit = f"pmod(coalesce(bigint(`{key}`), 0L), {MAX_BITS})"
+    place = {
+        "_block": F.expr(f"{bit} DIV {64 * _WORDS_PER_BLOCK}"),
+        "_word": F.expr(f"int({bit} DIV 64 % {_WORDS_PER_BLOCK})"),
+        "_mask": F.expr(f"shiftleft(1L, int({bit} % 64))"),
+    }
+    return _sift_by_bits(rows, wanted, lambda frame: frame.withColumns(place))
+
+
+def _sift_by_bits(
+    rows: DataFrame, wanted: DataFrame, placed: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """``placed`` adds the ``_block``, the ``_word`` in it and the ``_mask`` of each row's bits."""
+    words = (F.expr(f"bit_or(IF(_word = {n}, _mask, 0L))") for n in range(_WORDS_PER_BLOCK))
+    bits = materialize(placed(wanted).groupBy("_block").agg(F.array(*words).alias("_words")))
     probed = placed(rows).join(F.broadcast(bits), "_block", "left")
-    passes = F.expr(f"(~_words[{_WORD}] & ({_MASK})) <=> 0L")
+    passes = F.expr("(~_words[_word] & _mask) <=> 0L")
     return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)

@@ -56,6 +56,7 @@ def merge_dimension(
     if not table.exists():
         members = split_members(stored, silver, dimension).select(*stored.columns)
         members = assign_keys(members, dimension, greatest=0)
+        table.widen_for(members)
         table.rewrite_buckets((), stored, settled=members, **notes)
         return members.select(dimension.business_key, dimension.key)
 
@@ -67,7 +68,8 @@ def merge_dimension(
         buckets |= table.buckets_of(overwritten_keys(stored, changes, dimension))
     if buckets:
         changed = changes.members.where("is_changed")
-        touched, settled = table.sift_buckets(buckets, changed, [dimension.business_key])
+        found_by = dimension.key if changes.stored_once else dimension.business_key
+        touched, settled = table.sift_buckets(buckets, changed, [found_by])
         overwritten, added = apply_members(touched, changes, dimension)
         table.rewrite_buckets(buckets, overwritten, stack(settled, added), **notes)
     elif notes:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import DATE_ID, is_fixed_width_date_id
 from starwright.operators import marks
 from starwright.schemas import LINEAGE, SOURCE_SCHEMA, schema_of
+from starwright.session import small_splits
 from starwright.sources.inputs import SOURCE_TABLE, read_source
 from starwright.sources.lakehouse import Lakehouse
 
@@ -77,7 +78,8 @@ def write_batch(
         rows = marks.not_yet_taken(rows, marks.rows_between(earlier, lower, upper))
         notes["overlapping_batch"] = number
     stamps = {"lower_mark": F.lit(lower).cast("string"), "batch_no": F.lit(number)}
-    lake.bronze.put_partitions({number: rows.withColumns(stamps)}, **notes)
+    with small_splits(lake.spark):
+        lake.bronze.put_partitions({number: rows.withColumns(stamps)}, **notes)
     return Batch(number, lower, upper)
 
 

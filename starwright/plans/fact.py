@@ -11,6 +11,7 @@ from starwright.operators.facts import INSERTED, apply_changes, fact_changes
 from starwright.operators.frames import stack
 from starwright.operators.star import KeyMaps, date_keys, ruling_results, with_keys
 from starwright.schemas import ENTRY, GRAIN
+from starwright.sources.buckets import fill_few_buckets
 from starwright.sources.inputs import read_as_silver, read_star
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.scratch import materialize
@@ -41,8 +42,11 @@ def merge_fact(
     else:
         changes = fact_changes(stored, with_keys(silver, key_maps))
     if only_inserts:
-        added = stack(table.carry_over(span.buckets), changes.select("medal", *GRAIN))
-        table.rewrite_buckets(span.buckets, added, **notes)
+        carried, added = table.carry_over(span.buckets), changes.select("medal", *GRAIN)
+        if fill_few_buckets(silver, span.buckets):
+            table.rewrite_buckets(span.buckets, carried, settled=added, **notes)
+        else:
+            table.rewrite_buckets(span.buckets, stack(carried, added), **notes)
         return table.read_span(span).withColumn("action", F.lit(INSERTED))
 
     changes = materialize(changes)

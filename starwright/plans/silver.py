@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.silver import in_silver_order, to_silver
+from starwright.session import small_splits
 from starwright.sources.inputs import read_source
 from starwright.sources.lakehouse import Lakehouse
 from starwright.sources.snapshots import WHOLE
@@ -19,7 +20,8 @@ def append_silver(lake: Lakehouse, batch: int) -> DataFrame:
     """
     rows = to_silver(lake.bronze.read([batch]))
     if lake.silver.last_batch() < batch:
-        lake.silver.put_partitions({batch: rows}, batch=batch)
+        with small_splits(lake.spark):
+            lake.silver.put_partitions({batch: rows}, batch=batch)
     # A rebuild mixes the batches, so one that is replayed after it has to come from bronze.
     return lake.silver.read([batch]) if batch in lake.silver.snapshot().folders else rows
 

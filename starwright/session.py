@@ -1,9 +1,10 @@
-"""A Spark session for the command line, and a way to run independent jobs side by side."""
+"""A Spark session for the command line, and ways to keep all its cores busy."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SPLITS_PER_CORE = 8
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Master, memory and partition counts come from spark-submit."""
@@ -31,6 +34,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan files in several splits per core inside this block, unless the session names a number.
+
+    Spark aims at one split per core. If the wanted rows lie in a few of them, the other cores idle.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.frames import stack
-from starwright.operators.sieve import sift
+from starwright.operators.sieve import sift, sift_dense
 from starwright.operators.sizing import fits_broadcast, scatter
 from starwright.sources.snapshots import WHOLE, Table
 
@@ -32,6 +32,19 @@ _PIECE = "_piece"
 # A rewrite that spares rows the shuffle adds a file to their bucket. Beyond this, they are merged.
 FILES_PER_BUCKET = 4
 
+# Buckets that may widen do so until the first load fills no more than about this many.
+FIRST_BUCKETS = 16
+
+# Rows that are written where they are leave a file per task in each of at most this many buckets.
+FEW_BUCKETS = 8
+
+
+def fill_few_buckets(rows: DataFrame, buckets: Collection[int]) -> bool:
+    """Whether gathering ``rows`` by their ``buckets`` would leave a few tasks much to write."""
+    if len(buckets) > FEW_BUCKETS or fits_broadcast(rows):
+        return False
+    return rows.count() > ROWS_PER_PIECE * len(buckets)
+
 
 @dataclass(frozen=True)
 class KeySpan:
@@ -45,7 +58,8 @@ class BucketedTable(Table):
     """Rows in buckets of ``width`` values of ``key``. The width of the first write stays in force.
 
     ``unit`` says what the key counts, and names the partition column and the note of the width.
-    Wide buckets keep the files of a small table few, and narrow ones keep rewrites small.
+    Wide buckets keep the files of a small table few, and narrow ones keep rewrites small. A large
+    first load may widen them up to ``max_width``.
     """
 
     def __init__(
@@ -59,6 +73,7 @@ class BucketedTable(Table):
         unit: str,
         width: int,
         shows_partitions: bool,
+        max_width: int | None = None,
     ) -> None:
         if width < 1:
             raise ValueError(f"a bucket holds at least one {unit}")
@@ -71,6 +86,13 @@ class BucketedTable(Table):
             shows_partitions=shows_partitions,
         )
         self._key, self._width_note, self._first_width = key, f"{unit}s_per_bucket", width
+        self._max_width = max_width or width
+
+    def widen_for(self, rows: DataFrame) -> None:
+        """Fit the first write's buckets to ``rows`` of one key each, so that no file is tiny."""
+        if self._first_width < self._max_width and not fits_broadcast(rows):
+            fitting = min(rows.count() // FIRST_BUCKETS + 1, self._max_width)
+            self._first_width = max(self._first_width, fitting)
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that ``rows`` fall into."""
@@ -103,6 +125,8 @@ class BucketedTable(Table):
         is_splintered = len(stored.inputFiles()) > FILES_PER_BUCKET * len(buckets)
         if is_splintered or WHOLE in self.snapshot().folders or fits_broadcast(stored):
             return stored, stored.limit(0)
+        if list(keys) == [self._key]:
+            return sift_dense(stored, changes, self._key)
         return sift(stored, changes, keys)
 
     def span_of(self, rows: DataFrame) -> KeySpan:

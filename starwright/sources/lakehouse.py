@@ -30,6 +30,7 @@ LAYERS = ("source", "bronze", *NAMED_LAYERS)
 # With one date in a bucket, a daily run is a pure append and a correction rewrites only its date.
 DATES_PER_BUCKET = 1
 MEMBERS_PER_BUCKET = 25_000
+MAX_MEMBERS_PER_BUCKET = 1_000_000
 
 
 class Lakehouse:
@@ -37,7 +38,8 @@ class Lakehouse:
 
     Opening a lakehouse creates its namespaces; doing so again is harmless. All state is in the
     folder, so a new session carries on where an earlier one stopped. The bucket widths lay out a
-    fact or dimension that has not been written yet.
+    fact or dimension that has not been written yet. Unless one is given, a dimension's width
+    follows the size of its first load.
     """
 
     def __init__(
@@ -46,7 +48,7 @@ class Lakehouse:
         root: str,
         prefix: str = "",
         dates_per_bucket: int = DATES_PER_BUCKET,
-        members_per_bucket: int = MEMBERS_PER_BUCKET,
+        members_per_bucket: int | None = None,
     ) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_]*", prefix):
             raise ValueError(f"a namespace prefix has only letters, digits and _, not {prefix!r}")
@@ -104,6 +106,7 @@ class Lakehouse:
         )
 
     def dimension_table(self, name: str, schema: StructType, key: str) -> BucketedTable:
+        given = self._members_per_bucket
         return BucketedTable(
             self.spark,
             f"{self.root}/gold/{name}",
@@ -111,8 +114,9 @@ class Lakehouse:
             name=f"{self.prefix}gold.{name}",
             key=key,
             unit="member",
-            width=self._members_per_bucket,
+            width=MEMBERS_PER_BUCKET if given is None else given,
             shows_partitions=False,
+            max_width=given or MAX_MEMBERS_PER_BUCKET,
         )
 
     @cached_property
